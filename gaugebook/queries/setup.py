@@ -1,0 +1,72 @@
+"""The settings and working copies that the ready-made runs share."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gaugebook.functions.names import station_id
+from gaugebook.jobs.report import RunReport
+from gaugebook.operators.stations import Selection
+from gaugebook.sources.catalog_file import export_catalog
+from gaugebook.sources.dataset import read_table
+from gaugebook.sources.file_tree import FileTree
+from gaugebook.sources.observation_files import export_responses
+from gaugebook.sources.table import OBSERVATION_LAYOUT, Layout, Table
+from gaugebook.workspace import scratch_path
+
+RUN_DATE = date(2024, 1, 10)
+AREA_PATTERN = "HOUSTON"
+SERVICE_URL = "https://weather.example/data/v1"
+
+
+def hand_listed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of the stations that are listed by hand and always wanted."""
+    return read_table(spark, data_dir, "extra_stations").select(station_id().alias("station"))
+
+
+def home_area(spark: SparkSession, data_dir: str) -> Selection:
+    """The stations of the daily import: those named after the area, and the hand-listed ones."""
+    return Selection([AREA_PATTERN], hand_listed_ids(spark, data_dir))
+
+
+def new_report(spark: SparkSession) -> RunReport:
+    """An empty report folder."""
+    return RunReport(scratch_path(spark, "report"))
+
+
+def new_table(spark: SparkSession, layout: Layout = OBSERVATION_LAYOUT) -> Table:
+    """A table that does not exist yet."""
+    return Table(spark, scratch_path(spark, "table"), layout)
+
+
+def new_folders(spark: SparkSession) -> FileTree:
+    """A download root that does not exist yet."""
+    return FileTree(spark, scratch_path(spark, "downloads"))
+
+
+def observation_table(spark: SparkSession, data_dir: str) -> Table:
+    """A writable copy of the stored observations."""
+    table = new_table(spark)
+    table.append(read_table(spark, data_dir, "stored_observations"))
+    return table
+
+
+def meter_folders(spark: SparkSession, data_dir: str) -> FileTree:
+    """The archived meter downloads, restored as files."""
+    folders = new_folders(spark)
+    folders.write(read_table(spark, data_dir, "meter_files"))
+    return folders
+
+
+def weather_downloads(spark: SparkSession, data_dir: str) -> FileTree:
+    """The recorded answers of the weather service, restored as files."""
+    downloads = new_folders(spark)
+    export_responses(read_table(spark, data_dir, "service_responses"), downloads)
+    return downloads
+
+
+def catalog_file(spark: SparkSession, data_dir: str) -> str:
+    """The path of the published station list, restored as text."""
+    path = scratch_path(spark, "station-list")
+    export_catalog(read_table(spark, data_dir, "catalog_lines"), path)
+    return path
