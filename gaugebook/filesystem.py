@@ -64,20 +64,24 @@ class Folder:
             raise OSError(f"cannot move {self.path}/{name} to {target.path}/{new_name}")
 
     @contextmanager
-    def new_subfolder(self, prefix: str, keep: bool) -> Iterator[Folder]:
-        """Make a uniquely named subfolder for the block to fill.
+    def new_subfolder(self, prefix: str, keep_marker: str | None = None) -> Iterator[Folder]:
+        """Make a uniquely named subfolder for the block to fill, and remove it afterwards.
 
-        It is removed again if the block fails, and unless ``keep`` is set also if it succeeds.
+        The subfolder stays only if the block has put a file named ``keep_marker`` into it.
         """
         made = self.child(f"{prefix}-{uuid.uuid4().hex}").create()
+
+        def clean_up() -> None:
+            if not (keep_marker and made.holds(keep_marker)):
+                self._fs.delete(made._location, True)
+
+        # After an interrupt the folder is left alone, because tasks may still be writing to it.
         try:
             yield made
         except Exception:
-            keep = False
+            clean_up()
             raise
-        finally:
-            if not keep:
-                self._fs.delete(made._location, True)
+        clean_up()
 
     def _entry(self, name: str):
         return self._new_path(f"{self.path}/{name}")

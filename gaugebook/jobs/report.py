@@ -6,6 +6,8 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 
+from gaugebook.sources.table import Table
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -19,6 +21,11 @@ class RunReport:
         started = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}"
         return cls(f"{root}/{run_date.isoformat()}/{started}-{uuid.uuid4().hex[:8]}")
 
+    @classmethod
+    def beside(cls, table: Table, run_date: date) -> "RunReport":
+        """A new report in the ``_reports`` folder of the table that the run changes."""
+        return cls.start(f"{table.folder.path}/_reports", run_date)
+
     def path_of(self, name: str) -> str:
         """Where the data set of that name lies."""
         return f"{self.path}/{name}"

@@ -23,7 +23,7 @@ from gaugebook.operators.frames import union_batches
 from gaugebook.operators.joins import join_lookup
 from gaugebook.operators.stations import ALL_STATIONS, Selection
 from gaugebook.operators.validation import faulty_rows
-from gaugebook.operators.watermarks import load_summary, trim_last_day
+from gaugebook.operators.watermarks import last_days, load_summary
 from gaugebook.plans.requests import plan_requests
 from gaugebook.sources.file_tree import FileTree
 from gaugebook.sources.observation_files import read_observations
@@ -31,6 +31,8 @@ from gaugebook.sources.table import STATION_LAYOUT, Load, Table
 from gaugebook.sources.writes import append_unique, compact_table
 from gaugebook.workspace import materialize, run_together
 
+_RANGE_KEYS = ("station", "station_name", "start_date")
+
 
 @dataclass(frozen=True)
 class ImportResult:
@@ -42,14 +44,18 @@ class ImportResult:
     report: RunReport
 
 
+def _within(reports: DataFrame, ranges: DataFrame) -> DataFrame:
+    planned = join_lookup(reports, ranges.select(*_RANGE_KEYS, "end_date"), ["station"])
+    return planned.where(F.to_date("date").between(F.col("start_date"), F.col("end_date")))
+
+
 def _append_finished_days(
     reports: DataFrame, plan: DataFrame, table: Table, rules: CleaningRules
 ) -> Load:
-    ranges = plan.where("selected").select("station", "station_name", "start_date", "end_date")
-    wanted = join_lookup(reports, ranges, ["station"]).where(
-        F.to_date("date").between(F.col("start_date"), F.col("end_date"))
-    )
-    return append_unique(best_reports(trim_last_day(wanted), rules), table)
+    # A pass over the keys alone finds the days to hold back, so the wide rows are joined only once.
+    held_back = last_days(_within(reports, plan.where("selected")), _RANGE_KEYS)
+    finished = held_back.withColumn("end_date", F.date_sub("last_day", 1))
+    return append_unique(best_reports(_within(reports, finished), rules), table)
 
 
 def _concerning(raw: DataFrame, plan: DataFrame) -> DataFrame:
@@ -92,7 +98,7 @@ def incremental_import(
         report: where to write ``summary`` and ``faulty_rows``; by default beside the table's data.
     """
     spark = table.spark
-    report = report or RunReport.start(f"{table.folder.path}/_reports", as_of)
+    report = report or RunReport.beside(table, as_of)
     stored = table.ensure().read()
     plan = materialize(plan_requests(stations, stored, as_of, selection, earliest), "plan")
 
@@ -129,7 +135,7 @@ def first_import(
     """Build the tables ``stations`` and ``observations`` under ``target`` from files on hand."""
     table = Table(spark, f"{target}/observations")
     catalog = Table(spark, f"{target}/stations", STATION_LAYOUT)
-    report = RunReport.start(f"{table.folder.path}/_reports", as_of)
+    report = RunReport.beside(table, as_of)
     downloads = FileTree(spark, download_folder)
     stations, raw = run_together(
         spark,

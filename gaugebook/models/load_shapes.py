@@ -103,7 +103,8 @@ def cluster_shapes(intervals: DataFrame, clusters: int = 4, seed: int = 0) -> Sh
     centres: Centres = {}
     if not shapes.isEmpty():
         features = shapes.select(array_to_vector(F.col("shape")).alias("features"))
-        model = KMeans(k=clusters, seed=seed).fit(features)
+        # The block solver fails when there are fewer distinct shapes than clusters.
+        model = KMeans(k=clusters, seed=seed, solver="row").fit(features)
         centres = {n: centre.tolist() for n, centre in enumerate(model.clusterCenters())}
 
     while True:

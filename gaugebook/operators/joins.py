@@ -2,22 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from gaugebook.functions.times import DAY, clock_seconds
 from gaugebook.operators.frames import estimated_bytes, union_batches
 from gaugebook.workspace import materialize
 
+BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SLICE = 500_000
 
+# A lookup made from files this small fits the broadcast limit even if they expand a hundredfold.
+_SURELY_SMALL_BYTES = BROADCAST_BYTES // 100
+
 # Bounds the broadcast list of hot keys. Any further keys are joined unsplit, and just as exactly.
 _MAX_HOT_KEYS = 20_000
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+def _is_surely_small(lookup: DataFrame) -> bool:
+    # The optimizer's estimate does not count the rows that a generator adds.
+    generates_rows = "Generate " in lookup._jdf.queryExecution().optimizedPlan().toString()
+    return not generates_rows and estimated_bytes(lookup) <= _SURELY_SMALL_BYTES
+
+
+def _write_and_measure(lookup: DataFrame) -> tuple[DataFrame, int]:
+    """The materialized lookup and its uncompressed size: a word per field, plus any text."""
+    variable = (StringType, ArrayType, StructType)
+    texts = [F.col(c.name).cast("string") for c in lookup.schema if isinstance(c.dataType, variable)]
+    row_bytes = 8 * (len(lookup.columns) + 1) + F.octet_length(F.concat_ws("", *texts))
+    size = Observation()
+    written = materialize(lookup.observe(size, F.sum(row_bytes).alias("bytes")), "lookup")
+    return written, size.get["bytes"] or 0
 
 
 def join_lookup(
@@ -25,15 +41,18 @@ def join_lookup(
 ) -> DataFrame:
     """Join many rows to a lookup with one row per key, as an inner, left, semi or anti join.
 
-    The lookup is broadcast if it is within the session's broadcast threshold. If its estimate says
-    otherwise it is written out and measured, and if it really is too large the join is salted.
-    Either way the result is not partitioned by key, so later steps do not inherit a hot partition.
+    Unless it comes from tiny files, the lookup is written out and measured. Within
+    :data:`BROADCAST_BYTES` it is broadcast. Beyond that, or if the session forbids broadcasts, the
+    join is salted. Either way the result is not partitioned by key alone, so later steps do not
+    inherit a hot partition.
     """
-    if not _fits_broadcast(lookup):
-        lookup = materialize(lookup, "lookup")
-        if not _fits_broadcast(lookup):
-            return salted_join(rows, lookup, on, how)
-    return rows.join(F.broadcast(lookup), list(on), how)
+    may_broadcast = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    if not _is_surely_small(lookup):
+        lookup, size = _write_and_measure(lookup)
+        may_broadcast &= size <= BROADCAST_BYTES
+    if may_broadcast:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how)
 
 
 def salted_join(
@@ -68,7 +87,7 @@ def salted_join(
     every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
     left = with_slices(rows).select(*rows.columns, salt.alias("_salt"))
     right = with_slices(lookup).select(*lookup.columns, every_salt.alias("_salt"))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def asof_join(

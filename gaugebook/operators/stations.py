@@ -84,7 +84,7 @@ def search_stations(stations: DataFrame, *patterns: str) -> DataFrame:
 
 def select_stations(stations: DataFrame, selection: Selection) -> DataFrame:
     """The catalog entries that the selection picks."""
-    return selection.mark(stations).where("selected").drop("selected")
+    return selection.mark(stations).where("selected").select(*stations.columns)
 
 
 def station_names(stations: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """How far each series has been loaded, and which of its days is still unfinished."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,18 +24,20 @@ def attach_watermarks(series: DataFrame, marks: DataFrame, key: str = "station")
     return series.join(marks, key, "left")
 
 
-def last_days(batch: DataFrame, key: str = "station", time: str = "date") -> DataFrame:
+def last_days(batch: DataFrame, keys: Sequence[str] = ("station",), time: str = "date") -> DataFrame:
     """The last calendar day of each key in a batch, as ``last_day``."""
-    return batch.groupBy(key).agg(F.to_date(F.max(time)).alias("last_day"))
+    return batch.groupBy(*keys).agg(F.to_date(F.max(time)).alias("last_day"))
 
 
-def trim_last_day(batch: DataFrame, key: str = "station", time: str = "date") -> DataFrame:
+def trim_last_day(
+    batch: DataFrame, keys: Sequence[str] = ("station",), time: str = "date"
+) -> DataFrame:
     """Hold back each key's last calendar day, which may be unfinished.
 
     The next load resumes on the day after the last stored one, so a partly stored day would never
     be completed.
     """
-    dated = join_lookup(batch, last_days(batch, key, time), [key])
+    dated = join_lookup(batch, last_days(batch, keys, time), keys)
     return dated.where(F.to_date(time) < F.col("last_day")).select(*batch.columns)
 
 

@@ -3,3 +3,17 @@
 They never change the data folder. Runs that write work on copies in the shared scratch space.
 Beside each module, ``<module>_sql`` states the same results as DuckDB SQL, for the tests.
 """
+
+TOPICS = (
+    "imports",
+    "planning",
+    "files",
+    "cleaning",
+    "maintenance",
+    "steps",
+    "audits",
+    "weather",
+    "meters",
+    "estimates",
+    "streams",
+)

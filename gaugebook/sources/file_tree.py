@@ -13,9 +13,9 @@ from gaugebook.sources.text_lines import numbered_lines
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def _unescape(name: Column) -> Column:
-    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name == task_files.EMPTY_NAME, "").otherwise(F.coalesce(decoded, name))
+def _unescape(segment: Column) -> Column:
+    name = F.regexp_replace(segment, f"^%{task_files.GUARDED_START}", "")
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
 class FileTree:
@@ -38,7 +38,7 @@ class FileTree:
             .sortWithinPartitions(*names, *order)
             .select(*names, F.coalesce("content", F.lit("")))
         )
-        with self.root.new_subfolder("_drafts", keep=False) as staging:
+        with self.root.new_subfolder("_drafts") as staging:
             write = partial(
                 task_files.write_drafts, root=self.root.path, staging=staging.name, header=header
             )

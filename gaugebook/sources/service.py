@@ -178,7 +178,7 @@ def fetch_payloads(
     # Decided before the first download, so that a retried task reports what the lost one did.
     marked = materialize(requests.join(saved.hint("merge"), ["station", "file_name"], "left"), "plan")
     prepared = service.prepare(marked, max_attempts).repartition(parallelism)
-    with downloads.root.new_subfolder("_drafts", keep=False) as staging:
+    with downloads.root.new_subfolder("_drafts") as staging:
         fetch = partial(
             _fetch_requests,
             send=service.send,

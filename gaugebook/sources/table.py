@@ -78,9 +78,13 @@ class Table:
         self.layout = layout
         self._committed: dict[str, list[str]] = {}
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self.folder.holds(_SCHEMA_FILE)
+
     def ensure(self) -> "Table":
         """Create the table, empty, unless it exists. Refuses a folder that holds anything else."""
-        if self.folder.holds(_SCHEMA_FILE):
+        if self.exists():
             found = StructType.fromJson(json.loads(self.folder.read_text(_SCHEMA_FILE)))
             if found != self.layout.schema:
                 raise ValueError(f"{self.folder.path} has other columns: {found.simpleString()}")
@@ -172,13 +176,14 @@ class Table:
         loads = self.ensure()._loads()
         number = int(loads[-1].split("-")[1]) + 1 if loads else 0
         schema = rows.drop(self.layout.partition_name).schema
-        with self.folder.new_subfolder(f"load-{number:06d}", keep=True) as folder:
+        with self.folder.new_subfolder(f"load-{number:06d}", keep_marker=marker) as folder:
             self.write_files(rows, folder)
             written = self._partition_folders(folder.name, folder.names())
             load = Load(self._scan(list(written.values()), schema), list(written))
             if check:
                 check(load)
-        folder.write_text(marker, "")
+            if written:
+                folder.write_text(marker, "")
         return load
 
     def _loads(self) -> list[str]:

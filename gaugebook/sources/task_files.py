@@ -15,13 +15,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 
-EMPTY_NAME = "%"
+# Empty names, and those that Spark would hide, are stored behind a lone percent sign.
+GUARDED_START = "(?=[._]|$)"
 
 
 def escape_name(name: str) -> str:
     """Make any text a single, visible path segment. Ordinary names stay as they are."""
-    escaped = quote(name, safe=" ()+,@&'!")
-    return re.sub(r"^[._]", lambda hit: f"%{ord(hit[0]):02X}", escaped) or EMPTY_NAME
+    return re.sub(f"^{GUARDED_START}", "%", quote(name, safe=" ()+,@&'!"))
+
+
+def unescape_name(segment: str) -> str:
+    """The inverse of :func:`escape_name`."""
+    return unquote(re.sub(f"^%{GUARDED_START}", "", segment))
 
 
 def _connect(uri: str) -> tuple[fs.FileSystem, str]:
@@ -41,7 +46,7 @@ class TaskFiles:
         path = self._root if folder is None else f"{self._root}/{escape_name(folder)}"
         found = self._fs.get_file_info(fs.FileSelector(path, allow_not_found=True))
         return [
-            (unquote(entry.base_name) if entry.base_name != EMPTY_NAME else "", entry.size)
+            (unescape_name(entry.base_name), entry.size)
             for entry in found
             if entry.type == kind and not entry.base_name.startswith((".", "_"))
         ]

@@ -4,14 +4,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugebook.filesystem import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER_SETTING = "spark.gaugebook.runFolder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,9 +36,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/gaugebook-{application}/{label}-{uuid.uuid4().hex}"
+    """A new, unused path in this run's part of the shared folder."""
+    own = f"{shared_folder(spark)}/gaugebook-{spark.sparkContext.applicationId}"
+    return f"{spark.conf.get(_RUN_FOLDER_SETTING, own)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the block a scratch folder of its own, which is removed when it ends.
+
+    DataFrames made in the block may read from that folder, so use them inside it.
+    """
+    with Folder(spark, shared_folder(spark)).new_subfolder("gaugebook") as folder:
+        spark.conf.set(_RUN_FOLDER_SETTING, folder.path)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_RUN_FOLDER_SETTING)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
