@@ -81,5 +81,5 @@ def format_decimal(number: Column) -> Column:
     """A double as a plain decimal, without exponent, that reads back as the same double."""
     text = number.cast("string")
     # The last significant digit of the smallest double is its 325th decimal.
-    spelled_out = F.regexp_replace(F.format_string("%.325f", number), r"0+\z", "0")
+    spelled_out = F.regexp_replace(F.format_string("%.325f", number), r"(?<!\.)0++\z", "")
     return F.when(text.contains("E"), spelled_out).otherwise(text)

@@ -29,7 +29,7 @@ from gaugebook.sources.file_tree import FileTree
 from gaugebook.sources.observation_files import read_observations
 from gaugebook.sources.table import STATION_LAYOUT, Load, Table
 from gaugebook.sources.writes import append_unique, compact_table
-from gaugebook.workspace import materialize, run_together
+from gaugebook.workspace import materialize, materialize_with, run_together
 
 _RANGE_KEYS = ("station", "station_name", "start_date")
 
@@ -100,7 +100,11 @@ def incremental_import(
     spark = table.spark
     report = report or RunReport.beside(table, as_of)
     stored = table.ensure().read()
-    plan = materialize(plan_requests(stations, stored, as_of, selection, earliest), "plan")
+    plan, first_day = materialize_with(
+        plan_requests(stations, stored, as_of, selection, earliest),
+        "plan",
+        F.coalesce(F.min(F.when(F.col("selected"), F.col("start_date"))), F.lit(as_of)),
+    )
 
     # A time just before midnight is rounded into the first day of the range.
     lead_days = int(rules.round_hours)
@@ -108,7 +112,7 @@ def incremental_import(
     raw = raw_reports(source, requests, report)
 
     def load_and_summarise() -> tuple[Load, DataFrame]:
-        recent = filter_raw_days(raw, earliest - timedelta(lead_days), as_of)
+        recent = filter_raw_days(raw, first_day - timedelta(lead_days), as_of)
         load = _append_finished_days(usable_reports(recent, rules), plan, table, rules)
         summary = load_summary(load.rows).withColumn("run_date", F.lit(as_of))
         written = report.write("summary", summary)

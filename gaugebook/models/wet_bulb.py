@@ -49,6 +49,6 @@ def estimate_wet_bulb(stored: DataFrame) -> DataFrame:
     )
     training = rows.where(F.col("row_kind").isNull() & (F.abs("error") <= _FAULT_DEGREES))
     predicted = rule_of_thumb + fit_linear(training, list(features), "error", ridge=1e-6)
-    return rows.select(
+    return rows.where(F.col("row_kind").isNotNull()).select(
         "station", "station_name", "date", "row_kind", "actual", predicted.alias("predicted")
     )

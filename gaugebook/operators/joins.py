@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from gaugebook.functions.times import DAY, clock_seconds
 from gaugebook.operators.frames import estimated_bytes, union_batches
-from gaugebook.workspace import materialize
+from gaugebook.workspace import materialize, materialize_with
 
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SLICE = 500_000
@@ -31,9 +31,7 @@ def _write_and_measure(lookup: DataFrame) -> tuple[DataFrame, int]:
     variable = (StringType, ArrayType, StructType)
     texts = [F.col(c.name).cast("string") for c in lookup.schema if isinstance(c.dataType, variable)]
     row_bytes = 8 * (len(lookup.columns) + 1) + F.octet_length(F.concat_ws("", *texts))
-    size = Observation()
-    written = materialize(lookup.observe(size, F.sum(row_bytes).alias("bytes")), "lookup")
-    return written, size.get["bytes"] or 0
+    return materialize_with(lookup, "lookup", F.coalesce(F.sum(row_bytes), F.lit(0)))
 
 
 def join_lookup(

@@ -120,7 +120,7 @@ NAMED_FILES = r"""named_files AS (
 
 METER_LINES = rf"""{NAMED_FILES},
 meter_text AS (
-    SELECT folder, file_name, file_date, line_no,
+    SELECT folder, file_name, file_date, line_no, header, fields,
            nullif(fields[list_position(header, 'meter_id')], '') AS meter_id,
            fields[list_position(header, 'ts')] AS ts, fields[list_position(header, 'kwh')] AS kwh,
            nullif(fields[list_position(header, 'flag')], '') AS flag

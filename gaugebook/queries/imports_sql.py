@@ -92,8 +92,8 @@ ORDER BY source
 METER_LINES_AFTER_IMPORT = f"""
 WITH {METER_LINES}, {METER_PIECES},
 written AS (
-    SELECT meter_id AS folder, strftime(start_date, '%Y%m%d.csv') AS file_name, meter_id, ts, kwh,
-           nullif(flag, '') AS flag
+    SELECT meter_id AS folder, strftime(start_date, '%Y%m%d.csv') AS file_name,
+           nullif(meter_id, '') AS meter_id, ts, kwh, nullif(flag, '') AS flag
     FROM pieces JOIN meter_intervals USING (meter_id) WHERE ts::DATE BETWEEN start_date AND end_date)
 SELECT * FROM written
 UNION ALL

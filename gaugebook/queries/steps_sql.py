@@ -12,7 +12,7 @@ from gaugebook.queries.common_sql import (
     WINNERS,
     typed_measures,
 )
-from gaugebook.schemas import MEASURES
+from gaugebook.schemas import MEASURES, METER_COLUMNS
 
 _REPORT_KEYS = "seq, station, date, report_type, source"
 _DIRTY_FLAGS = ", ".join(
@@ -23,6 +23,10 @@ _SCRUBBED = ", ".join(
     f"if(dirty_{name}, regexp_replace({name}, '[^0-9.]', '', 'g'), {name}) AS {name}"
     for name in MEASURES
 )
+_BY_LOWER_CASE_NAME = ", ".join(
+    f"nullif(fields[list_position([lower(n) FOR n IN header], '{name}')], '') AS {name}"
+    for name in sorted(METER_COLUMNS)
+)
 _REQUEST_DAYS = """request_days AS (
     SELECT request, station, start_date AS first_day,
            unnest(generate_series(start_date, end_date, INTERVAL 1 DAY))::DATE AS day
@@ -38,8 +42,7 @@ FROM tokens QUALIFY len(token) >= 2
 
 METER_FILE_TEXT = f"""
 WITH {METER_LINES}
-SELECT flag, nullif(kwh, '') AS kwh, meter_id, nullif(ts, '') AS ts
-FROM meter_text WHERE ends_with(file_name, '.csv')
+SELECT {_BY_LOWER_CASE_NAME} FROM meter_text WHERE ends_with(file_name, '.csv')
 """
 
 AREA_ENTRIES = """

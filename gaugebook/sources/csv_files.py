@@ -99,11 +99,7 @@ def _small_and_large(tree: FileTree, glob: str, limit: int) -> tuple[DataFrame,
     return small, tree.read_lines(glob, larger_than=limit) if has_large else None
 
 
-def scan_csv(
-    tree: FileTree, csv: CsvFormat, glob: str = "*.csv", whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """:func:`parse_csv` over the files of a tree, whatever their size."""
-    small, large = _small_and_large(tree, glob, whole_file_bytes)
+def _parse_both(small: DataFrame, large: DataFrame | None, csv: CsvFormat) -> DataFrame:
     lines = _split_contents(small, csv)
     if large is not None:
         headers = _describe_headers(large.where(F.col("line_no") == 1), F.col("line"), csv)
@@ -111,6 +107,13 @@ def scan_csv(
     return _bind(lines, csv)
 
 
+def scan_csv(
+    tree: FileTree, csv: CsvFormat, glob: str = "*.csv", whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """:func:`parse_csv` over the files of a tree, whatever their size."""
+    return _parse_both(*_small_and_large(tree, glob, whole_file_bytes), csv)
+
+
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """The sound lines of a parse, with their fields as columns."""
     sound = parsed.where(F.col("reason").isNull())
@@ -123,13 +126,16 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def read_csv_folder(tree: FileTree, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """All CSV files of a tree as one text table with every column that any header names."""
+    """All CSV files of a tree as one text table with every column that any header names.
+
+    Names are lower-cased, because Spark cannot tell columns apart by case alone.
+    """
     small, large = _small_and_large(tree, "*.csv", whole_file_bytes)
     headers = small.select(first_line(F.col("content")).alias("line"))
     if large is not None:
         headers = headers.union(large.where(F.col("line_no") == 1).select("line"))
     names = (
-        headers.select(F.posexplode(quoted_fields(F.col("line"))).alias("index", "name"))
+        headers.select(F.posexplode(quoted_fields(F.lower("line"))).alias("index", "name"))
         .where(F.col("name") != "")
         .groupBy("name")
         .agg(F.avg("index").alias("index"))
@@ -138,5 +144,5 @@ def read_csv_folder(tree: FileTree, whole_file_bytes: int = WHOLE_FILE_BYTES) ->
     )
     if len(names) > _MAX_DISCOVERED_COLUMNS:
         raise ValueError(f"over {_MAX_DISCOVERED_COLUMNS} column names; do the files have headers?")
-    parsed = scan_csv(tree, CsvFormat([row["name"] for row in names]), "*.csv", whole_file_bytes)
-    return accepted_lines(parsed.drop(*_PLACE_COLUMNS))
+    csv = CsvFormat([row["name"] for row in names], ignore_case=True)
+    return accepted_lines(_parse_both(small, large, csv).drop(*_PLACE_COLUMNS))

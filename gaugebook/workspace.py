@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from gaugebook.filesystem import Folder
 
@@ -67,6 +67,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with(rows: DataFrame, label: str, total: Column) -> tuple[DataFrame, Any]:
+    """:func:`materialize`, along with one aggregate over the rows that costs no further pass."""
+    seen = Observation()
+    written = materialize(rows.observe(seen, total.alias("total")), label)
+    return written, seen.get["total"]
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
