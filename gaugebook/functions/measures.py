@@ -64,6 +64,16 @@ def parse_measure(text: Column, missing: float | None = 0) -> Column:
     return F.coalesce(usual, to_number(fill_missing(cleaned, missing))) + 0.0
 
 
+def all_ordinary(*cells: Column | str) -> Column:
+    """Whether every cell is at most a short number and a code, so that none can be malformed.
+
+    One match over the whole row clears nearly all rows far more cheaply than parsing their cells.
+    """
+    cell = rf"[+-]?+(?:\d{{1,{_MAX_DIGITS - 1}}}+(?:\.\d*+)?+)?+[^\d.,]*+"
+    row = rf"\A{','.join([cell] * len(cells))}\z"
+    return F.array_join(F.array(*cells), ",", "").rlike(row)
+
+
 def letter_code(text: Column) -> Column:
     """What is left of a cell without digits, dots, signs and white space: ``s`` for ``41s``."""
     adorned = F.ltrim(text, F.lit("0123456789.-+")) != ""

@@ -13,7 +13,6 @@ from gaugebook.operators.frames import compute_once
 from gaugebook.operators.joins import join_lookup
 from gaugebook.operators.stations import Selection, select_stations
 from gaugebook.operators.validation import faulty_rows
-from gaugebook.schemas import REPORT_COLUMNS
 from gaugebook.sources.landing import land_raw
 from gaugebook.workspace import materialize, run_together
 
@@ -49,6 +48,6 @@ def backfill(
     writes = [lambda: report.write("faulty_rows", faulty_rows(pulled, stations, rules))]
     if keep_raw:
         raw_folder = report.path_of(f"raw/{first_day}_{last_day}")
-        writes.append(lambda: land_raw(pulled.select(*REPORT_COLUMNS), raw_folder, by=["station"]))
+        writes.append(lambda: land_raw(pulled, raw_folder, by=["station"]))
     run_together(stations.sparkSession, *writes)
     return clean_observations(pulled, stations, rules)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugebook.defaults import METER_START
 from gaugebook.functions.dates import month_start
 from gaugebook.operators.dedupe import top_per_key
+from gaugebook.operators.frames import use_all_cores
 from gaugebook.operators.joins import join_lookup
 from gaugebook.plans.months import meter_marks, plan_months
 from gaugebook.schemas import METER_COLUMNS
@@ -42,8 +43,8 @@ def monthly_import(
 
 def downloaded_readings(files: DataFrame) -> DataFrame:
     """One reading per folder and time in the monthly files: the latest file's last line."""
-    lines = parse_readings(dated_only(files)).withColumn("meter_id", F.col("folder"))
-    timed = lines.where(F.col("ts").isNotNull())
+    lines = parse_readings(dated_only(use_all_cores(files, "folder", "file_name")))
+    timed = lines.where(F.col("ts").isNotNull()).withColumn("meter_id", F.col("folder"))
     return top_per_key(timed, _READING_KEY, "file_name", "line_no").select(*METER_COLUMNS)
 
 

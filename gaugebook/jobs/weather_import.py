@@ -67,9 +67,9 @@ def _concerning(raw: DataFrame, plan: DataFrame) -> DataFrame:
     return planned.where(F.coalesce(wanted, F.lit(True))).select(*raw.columns)
 
 
-def _compact_grown_months(table: Table, load: Load) -> None:
+def _compact_grown_months(table: Table, months: Iterable[str]) -> None:
     folders = table.partitions()
-    grown = [month for month in load.partitions if len(folders[month]) > 1]
+    grown = [month for month in months if len(folders[month]) > 1]
     if grown:
         compact_table(table, grown)
 
@@ -110,20 +110,16 @@ def incremental_import(
     lead_days = int(rules.round_hours)
     requests = plan.where("selected").withColumn("start_date", F.date_sub("start_date", lead_days))
     raw = raw_reports(source, requests, report)
-
-    def load_and_summarise() -> tuple[Load, DataFrame]:
-        recent = filter_raw_days(raw, first_day - timedelta(lead_days), as_of)
-        load = _append_finished_days(usable_reports(recent, rules), plan, table, rules)
-        summary = load_summary(load.rows).withColumn("run_date", F.lit(as_of))
-        written = report.write("summary", summary)
-        if compact:
-            _compact_grown_months(table, load)
-        return load, written
-
-    (load, summary), faulty = run_together(
+    reports = usable_reports(filter_raw_days(raw, first_day - timedelta(lead_days), as_of), rules)
+    load, faulty = run_together(
+        spark,
+        lambda: _append_finished_days(reports, plan, table, rules),
+        lambda: report.write("faulty_rows", _concerning(faulty_rows(raw, stations, rules), plan)),
+    )
+    summary, _ = run_together(
         spark,
-        load_and_summarise,
-        lambda: report.write("faulty_rows", faulty_rows(_concerning(raw, plan), stations, rules)),
+        lambda: report.write("summary", load_summary(load.rows).withColumn("run_date", F.lit(as_of))),
+        lambda: _compact_grown_months(table, load.partitions if compact else []),
     )
     return ImportResult(load.rows, summary, faulty, report)
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from gaugebook.functions.measures import is_dirty, is_filled, parse_measure, scrub_numeric
-from gaugebook.operators.frames import compute_once
 from gaugebook.operators.joins import join_lookup
 from gaugebook.schemas import MEASURES
 
@@ -36,7 +35,7 @@ def cast_measures(
         complaint = F.concat(F.lit("malformed measure: "), text)
         return F.when(parse_measure(text).isNull(), F.raise_error(complaint)).otherwise(value)
 
-    parsed = compute_once(rows, "_values", F.transform(F.array(*measures), parse))
+    parsed = rows.withColumn("_values", F.transform(F.array(*measures), parse))
     typed = {
         name: F.expr(f"CAST(_values[{index}] AS {kind.simpleString()})")
         for index, (name, kind) in enumerate(measures.items())

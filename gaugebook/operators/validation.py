@@ -1,9 +1,13 @@
 """Finding the cells of raw reports that cannot be loaded as they are."""
 
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.functions.measures import parse_measure
+from gaugebook.functions.measures import all_ordinary, parse_measure
 from gaugebook.functions.times import parse_timestamp
 from gaugebook.operators.cleaning import DAILY_RULES, CleaningRules
 from gaugebook.operators.dedupe import source_number
@@ -14,14 +18,24 @@ from gaugebook.operators.measures import measure_name
 MALFORMED_MEASURE = "malformed_measure"
 
 
-def _problem(column: Column, text: Column, reason: str) -> Column:
-    return F.struct(
-        column.alias("column_name"), text.alias("raw_text"), F.lit(reason).alias("reason")
-    )
+class _Check(NamedTuple):
+    column: str
+    reason: str
+    failed: Column
 
 
-def _check(column: str, failed: Column, reason: str) -> Column:
-    return F.when(failed, _problem(F.lit(column), F.col(column), reason))
+def _key_checks(rules: CleaningRules) -> list[_Check]:
+    station = F.col("station")
+    checks = [
+        _Check("station", "no_station", station.isNull()),
+        _Check("station", "unknown_station", station.isNotNull() & F.col("_listed").isNull()),
+        _Check("date", "bad_time", parse_timestamp(F.col("date")).isNull()),
+    ]
+    if rules.priority == "numeric":
+        is_report = F.col("report_type").isin(list(rules.report_types))
+        unranked = source_number(F.col("source")).isNull()
+        checks.append(_Check("source", "bad_source", is_report & unranked))
+    return checks
 
 
 def _mark_listed(raw: DataFrame, stations: DataFrame) -> DataFrame:
@@ -29,20 +43,28 @@ def _mark_listed(raw: DataFrame, stations: DataFrame) -> DataFrame:
     return join_lookup(raw, listed, ["station"], "left")
 
 
-def _key_checks() -> list[Column]:
-    station = F.col("station")
-    return [
-        _check("station", station.isNull(), "no_station"),
-        _check("station", station.isNotNull() & F.col("_listed").isNull(), "unknown_station"),
-        _check("date", parse_timestamp(F.col("date")).isNull(), "bad_time"),
-    ]
+def _is_suspect(rules: CleaningRules) -> Column:
+    """A cheap test that every row with a problem passes, and few others do."""
+    failures = [check.failed for check in _key_checks(rules)]
+    return reduce(or_, [*failures, ~all_ordinary(*rules.measures)])
 
 
-def unkeyed_rows(raw: DataFrame, stations: DataFrame) -> DataFrame:
-    """The raw rows without a listed station or a real time, with the first ``reason`` that applies."""
-    reason = F.coalesce(*_key_checks())["reason"]
-    judged = _mark_listed(raw, stations).select(*raw.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+def _problems(rules: CleaningRules) -> Column:
+    def problem(column: Column, text: Column, reason: str) -> Column:
+        return F.struct(
+            column.alias("column_name"), text.alias("raw_text"), F.lit(reason).alias("reason")
+        )
+
+    def if_malformed(text: Column, index: Column) -> Column:
+        found = problem(measure_name(index, rules.measures), text, MALFORMED_MEASURE)
+        return F.when(parse_measure(text).isNull(), found)
+
+    in_keys = (
+        F.when(failed, problem(F.lit(column), F.col(column), reason))
+        for column, reason, failed in _key_checks(rules)
+    )
+    in_measures = F.transform(F.array(*rules.measures), if_malformed)
+    return F.array_compact(F.concat(F.array(*in_keys), in_measures))
 
 
 def inspect_rows(
@@ -53,19 +75,8 @@ def inspect_rows(
     The reasons are ``no_station``, ``unknown_station``, ``bad_time``, ``malformed_measure`` and,
     where the rules rank sources as numbers, ``bad_source``. A sound row has an empty list.
     """
-    checks = _key_checks()
-    if rules.priority == "numeric":
-        is_report = F.col("report_type").isin(list(rules.report_types))
-        unranked = source_number(F.col("source")).isNull()
-        checks.append(_check("source", is_report & unranked, "bad_source"))
-
-    def check_measure(text: Column, index: Column) -> Column:
-        problem = _problem(measure_name(index, rules.measures), text, MALFORMED_MEASURE)
-        return F.when(parse_measure(text).isNull(), problem)
-
-    found = F.concat(F.array(*checks), F.transform(F.array(*rules.measures), check_measure))
-    marked = _mark_listed(raw, stations)
-    return compute_once(marked, "problems", F.array_compact(found)).select(*raw.columns, "problems")
+    problems = F.when(_is_suspect(rules), _problems(rules)).otherwise(F.array())
+    return _mark_listed(raw, stations).select(*raw.columns, problems.alias("problems"))
 
 
 def faulty_rows(
@@ -77,8 +88,17 @@ def faulty_rows(
     ``set_aside`` if the row cannot be loaded at all.
     """
     only_measures = F.forall("problems", lambda problem: problem["reason"] == MALFORMED_MEASURE)
+    action = F.when(only_measures, "nulled").otherwise("set_aside")
+    suspects = _mark_listed(raw, stations).where(_is_suspect(rules))
     return (
-        inspect_rows(raw, stations, rules)
+        compute_once(suspects, "problems", _problems(rules))
         .where(F.size("problems") > 0)
-        .withColumn("action", F.when(only_measures, "nulled").otherwise("set_aside"))
+        .select(*raw.columns, "problems", action.alias("action"))
     )
+
+
+def unkeyed_rows(raw: DataFrame, stations: DataFrame) -> DataFrame:
+    """The raw rows without a listed station or a real time, with the first ``reason`` of those."""
+    reason = F.coalesce(*(F.when(check.failed, check.reason) for check in _key_checks(DAILY_RULES)))
+    judged = _mark_listed(raw, stations).select(*raw.columns, reason.alias("reason"))
+    return judged.where(F.col("reason").isNotNull())

@@ -37,8 +37,14 @@ LANDING_LAYOUT = Layout(
 
 
 def land_raw(raw: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Write raw rows as CSV into a new folder, with subfolders for the values of ``by``."""
-    raw.hint("rebalance", *by).write.options(**VERBATIM_CSV).partitionBy(*by).csv(path)
+    """Write raw reports as CSV into a new folder, with subfolders for the values of ``by``.
+
+    Each file holds a stretch of one subfolder's reports in arrival order, so that small subfolders
+    get a single file and large ones are written by many tasks.
+    """
+    ordered = raw.repartitionByRange(*by, "seq").sortWithinPartitions(*by, "seq")
+    reports = ordered.select(*by, *(name for name in REPORT_COLUMNS if name not in by))
+    reports.write.options(**VERBATIM_CSV).partitionBy(*by).csv(path)
 
 
 def read_landed(landing: Table) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugebook.filesystem import Folder
+from gaugebook.operators.frames import use_all_cores
 from gaugebook.sources.file_tree import FileTree
 from gaugebook.streaming.runtime import Schedule, read_inbox
 
@@ -29,8 +30,9 @@ def replay_rows(
     """Deliver a whole archive to a job in ``seq`` order, restarting the job for each delivery."""
     work = Folder(archive.sparkSession, work_folder)
     waiting, inbox = work.child("waiting"), work.child("inbox").create()
-    numbered = archive.withColumn("delivery", _delivery_number(archive, "seq", deliveries))
-    numbered.hint("rebalance", "delivery").write.partitionBy("delivery").parquet(waiting.path)
+    delivery = _delivery_number(archive, "seq", deliveries)
+    numbered = use_all_cores(archive, "seq").withColumn("delivery", delivery)
+    numbered.write.partitionBy("delivery").parquet(waiting.path)
 
     stream = read_inbox(work.spark, inbox.path, archive.schema)
     for number in range(deliveries):

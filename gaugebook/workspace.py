@@ -35,10 +35,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _run_folder(spark: SparkSession) -> str:
+    of_application = f"{shared_folder(spark)}/gaugebook-{spark.sparkContext.applicationId}"
+    return spark.conf.get(_RUN_FOLDER_SETTING, of_application)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in this run's part of the shared folder."""
-    own = f"{shared_folder(spark)}/gaugebook-{spark.sparkContext.applicationId}"
-    return f"{spark.conf.get(_RUN_FOLDER_SETTING, own)}/{label}-{uuid.uuid4().hex}"
+    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -47,12 +51,13 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 
     DataFrames made in the block may read from that folder, so use them inside it.
     """
+    outer = _run_folder(spark)
     with Folder(spark, shared_folder(spark)).new_subfolder("gaugebook") as folder:
         spark.conf.set(_RUN_FOLDER_SETTING, folder.path)
         try:
             yield
         finally:
-            spark.conf.unset(_RUN_FOLDER_SETTING)
+            spark.conf.set(_RUN_FOLDER_SETTING, outer)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from gaugebook.session import build_session
+from gaugebook.workspace import temporary_scratch
 from tests.awkward_data import write_awkward_folder
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -21,7 +22,8 @@ def spark():
     }
     session = build_session(min(os.cpu_count(), 8), settings)
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    with temporary_scratch(session):
+        yield session
 
 
 @pytest.fixture(scope="session")

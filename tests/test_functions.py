@@ -5,6 +5,7 @@ import io
 import math
 import re
 from datetime import date
+from itertools import compress
 
 import pytest
 from hypothesis import given, settings
@@ -68,10 +69,12 @@ def measure_by_hand(cell: str) -> float | None:
 @few_large_examples
 @given(st.randoms(use_true_random=True))
 def test_random_cells_agree_with_plain_python(apply, rng):
-    alphabet = "00112599..--++eE sdxp\t\n\x01 "
+    alphabet = "00112599..--++eE ,sdxp\t\n\x01 "
     cells = ["".join(rng.choices(alphabet, k=rng.randrange(7))) for _ in range(3_000)]
     assert apply(measures.parse_measure, cells) == [measure_by_hand(cell) for cell in cells]
     assert apply(measures.is_number, cells) == [is_well_formed(cell) for cell in cells]
+    ordinary = apply(lambda cell: measures.all_ordinary(F.lit(None).cast("string"), cell), cells)
+    assert None not in map(measure_by_hand, compress(cells, ordinary))
 
 
 @few_large_examples
