@@ -1,17 +1,15 @@
 """Lasting shifts in a station's temperature, as a moved or replaced sensor causes.
 
 Weather moves a station's temperature far more than a shift does, so each station is compared with
-stations that have the same weather. The catalog has no coordinates; instead, stations are similar if
-their barometers rise and fall together, which a faulty thermometer cannot affect.
+stations that have the same weather.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugebook.models.weather_groups import weather_groups
 from gaugebook.operators.joins import join_lookup
 from gaugebook.operators.readings import TEMPERATURE, distinct_observations, temperatures
 from gaugebook.workspace import materialize
@@ -19,12 +17,6 @@ from gaugebook.workspace import materialize
 _PRESSURES = ("hourlyaltimetersetting", "hourlysealevelpressure", "hourlystationpressure")
 _MIN_HOURS = 20
 
-# Days match if their last three pressure changes, in inches of mercury, fall into the same cells.
-_PATTERN_DAYS = 3
-_CELL_WIDTH = 0.06
-_CELL_OFFSETS = (0.0, 0.5)
-_MIN_MATCHES = 6
-
 # Two stations that drift apart do not show which of them moved.
 _MIN_GROUP = 3
 _MIN_LEVEL_DAYS = 7
@@ -32,7 +24,10 @@ _MIN_SIGNIFICANCE = 6.0
 
 
 def _station_days(stored: DataFrame) -> DataFrame:
-    """Mean temperature and pressures of the days on which nearly every hour has a temperature."""
+    """Mean temperature, and pressure change since the day before, of each well-covered day."""
+    by_day = Window.partitionBy("station").orderBy("day")
+    follows_on = F.datediff("day", F.lag("day").over(by_day)) == 1
+    change = F.coalesce(*(F.col(name) - F.lag(name).over(by_day) for name in _PRESSURES))
     measures = (TEMPERATURE, *_PRESSURES)
     means = [F.expr(f"avg(nullif({name}, 0))").alias(name) for name in measures]
     return (
@@ -42,48 +37,16 @@ def _station_days(stored: DataFrame) -> DataFrame:
         .groupBy("station", "day")
         .agg(*means, F.count(TEMPERATURE).alias("hours"))
         .where(F.col("hours") >= _MIN_HOURS)
-        .select("station", "day", F.col(TEMPERATURE).alias("temperature"), *_PRESSURES)
-    )
-
-
-def _weather_groups(days: DataFrame) -> DataFrame:
-    """Each station's ``anchor``: the long-running station whose pressure it most often shares.
-
-    Stations with the same pressure pattern on a day all vote for the one of them with the longest
-    record, so the work grows with the station days and not with pairs of stations.
-    """
-    by_day = Window.partitionBy("station").orderBy("day")
-    change = F.coalesce(*(F.col(name) - F.lag(name).over(by_day) for name in _PRESSURES))
-    recent = F.array(*(F.lag("change", back).over(by_day) for back in range(_PATTERN_DAYS)))
-    unbroken = F.datediff("day", F.lag("day", _PATTERN_DAYS).over(by_day)) == _PATTERN_DAYS
-    seniority = F.struct(F.count("*").over(Window.partitionBy("station")).alias("days"), "station")
-    cell = F.transform("recent", lambda step: F.floor(step / _CELL_WIDTH + F.col("offset")))
-    patterns = (
-        days.withColumn("change", change)
-        .withColumns({"recent": F.when(unbroken, recent), "seniority": seniority})
-        .where(F.size(F.array_compact("recent")) == _PATTERN_DAYS)
-        .withColumn("offset", F.explode(F.lit(list(_CELL_OFFSETS))))
-        .select("station", "seniority", F.xxhash64("day", "offset", cell).alias("pattern"))
-    )
-    leaders = (
-        patterns.groupBy("pattern")
-        .agg(F.max("seniority")["station"].alias("anchor"), F.count("*").alias("stations"))
-        .where(F.col("stations") > 1)
-    )
-    return (
-        join_lookup(patterns, leaders, ["pattern"])
-        .groupBy("station", "anchor")
-        .count()
-        .where(F.col("count") >= _MIN_MATCHES)
-        .groupBy("station")
-        .agg(F.max(F.struct("count", "anchor"))["anchor"].alias("anchor"))
+        .withColumn("pressure_change", F.when(follows_on, change))
+        .select("station", "day", F.col(TEMPERATURE).alias("temperature"), "pressure_change")
     )
 
 
 def _group_series(members: DataFrame, guide: DataFrame) -> DataFrame:
     """Each group's daily median, after removing every member's usual distance from ``guide``."""
     temperature = F.col("temperature")
-    usual_distance = F.median(temperature - F.col("typical")).over(Window.partitionBy("station"))
+    membership = Window.partitionBy("station", "anchor")
+    usual_distance = F.median(temperature - F.col("typical")).over(membership)
     return (
         members.join(guide.select("anchor", "day", "typical"), ["anchor", "day"], "left")
         .withColumn("aligned", temperature - usual_distance)
@@ -131,16 +94,26 @@ def detect_shifts(stored: DataFrame, min_shift: float = 3.0) -> DataFrame:
     report cannot be judged.
     """
     days = materialize(_station_days(stored), "station-days")
-    members = materialize(days.drop(*_PRESSURES).join(_weather_groups(days), "station"), "members")
+    members = materialize(days.join(weather_groups(days), "station"), "members")
     anchors = days.selectExpr("station AS anchor", "day", "temperature AS typical")
     # The anchor may have shifted itself, so it only guides a first estimate of its group's series.
     series = _group_series(members, _group_series(members, anchors))
-    find = partial(_station_shifts, min_shift=min_shift)
+    # A station is judged within the group that backs most of its days with the most stations.
+    backing = F.sum(F.least("stations", F.lit(2 * _MIN_GROUP)))
+    best_anchor = F.max(F.struct("backing", "anchor")).over(Window.partitionBy("station"))["anchor"]
+
+    def find(station_days: pa.Table) -> pa.Table:
+        return _station_shifts(station_days, min_shift)
+
     return (
         members.join(series.where(F.col("stations") >= _MIN_GROUP), ["anchor", "day"])
+        .repartition("station")
+        .withColumn("backing", backing.over(Window.partitionBy("station", "anchor")))
+        .withColumn("best_anchor", best_anchor)
+        .where(F.col("anchor") == F.col("best_anchor"))
         .select("station", "day", (F.col("temperature") - F.col("typical")).alias("departure"))
         .groupBy("station")
-        .applyInArrow(lambda group: find(group), "station string, shift_day date, shift double")
+        .applyInArrow(find, "station string, shift_day date, shift double")
     )
 
 

@@ -51,7 +51,7 @@ def _fit_meter(days: pa.Table) -> pa.Table:
 def score_days(
     intervals: DataFrame, meters: DataFrame, stored: DataFrame, threshold: float = 5.0
 ) -> DataFrame:
-    """Judge each meter day against what that meter uses on such a day in such weather.
+    """Compare each meter day with what that meter uses on such a day in such weather.
 
     ``score`` is the difference from ``expected_kwh`` in robust standard deviations. Beyond the
     threshold, ``verdict`` is ``high`` (a fault, something left on) or ``low`` (an absence, a dead

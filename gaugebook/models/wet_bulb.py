@@ -17,7 +17,7 @@ def _within(value: Column, low: float, high: float) -> Column:
 
 
 def estimate_wet_bulb(stored: DataFrame) -> DataFrame:
-    """Estimates for rows whose wet bulb is ``missing``, and for ``holdout`` rows to judge them by.
+    """Estimates for rows whose wet bulb is ``missing``, and for ``holdout`` rows that show their error.
 
     The model is the rule of thumb, a third of the way from dry bulb to dew point, plus a polynomial
     correction. It is learned from all other rows; those on :data:`HOLDOUT_DAYS` are never seen.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.quality import coverage, sensors
-from gaugebook.queries.setup import RUN_DATE
+from gaugebook.queries.workbench import RUN_DATE
 from gaugebook.sources.dataset import read_table, read_tables
 
 

@@ -7,7 +7,7 @@ from gaugebook.operators.cleaning import clean_for_analysis, hourly_observations
 from gaugebook.operators.frames import use_all_cores
 from gaugebook.operators.measures import cast_measures, dirty_columns
 from gaugebook.quality import archive
-from gaugebook.queries.setup import RUN_DATE, new_report
+from gaugebook.queries.workbench import RUN_DATE, new_report
 from gaugebook.schemas import MEASURES
 from gaugebook.sources.dataset import read_table, read_tables
 from gaugebook.workspace import scratch_path

@@ -9,7 +9,7 @@ from gaugebook.models.sensor_shifts import adjust_history, detect_shifts
 from gaugebook.models.usage_anomalies import score_days
 from gaugebook.models.wet_bulb import estimate_wet_bulb
 from gaugebook.queries.meters import METERS_AND_WEATHER
-from gaugebook.queries.setup import RUN_DATE, new_report
+from gaugebook.queries.workbench import RUN_DATE, new_report
 from gaugebook.sources.dataset import read_table, read_tables
 
 

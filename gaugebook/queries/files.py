@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.operators.ranges import slice_observations
 from gaugebook.quality.downloads import header_layouts, missing_months
-from gaugebook.queries import setup
+from gaugebook.queries import workbench
 from gaugebook.schemas import METER_COLUMNS, REPORT_COLUMNS
 from gaugebook.sources import service
 from gaugebook.sources.dataset import read_table, read_tables
@@ -19,14 +19,14 @@ def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every recorded request with bounded retries, and give how each one ended."""
     responses = read_table(spark, data_dir, "service_responses")
     recorded = service.RecordedService(responses)
-    outcomes = service.fetch_payloads(responses, recorded, setup.new_folders(spark))
-    setup.new_report(spark).write("failed_requests", service.failed_requests(outcomes))
+    outcomes = service.fetch_payloads(responses, recorded, workbench.new_folders(spark))
+    workbench.new_report(spark).write("failed_requests", service.failed_requests(outcomes))
     return outcomes
 
 
 def read_observation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All downloaded observation files as one text table, whatever their headers, in line order."""
-    downloads = setup.weather_downloads(spark, data_dir)
+    downloads = workbench.weather_downloads(spark, data_dir)
     reports = read_observations(downloads, scratch_path(spark, "quarantine"))
     response_id = F.col("seq.file_no").alias("response_id")
     return number_records(reports).select(response_id, "record_no", *REPORT_COLUMNS)
@@ -34,7 +34,7 @@ def read_observation_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_folder_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """All meter CSV files as one typed table, with their columns aligned by name."""
-    return read_readings(setup.meter_folders(spark, data_dir), scratch_path(spark, "quarantine"))
+    return read_readings(workbench.meter_folders(spark, data_dir), scratch_path(spark, "quarantine"))
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def slice_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_raw_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the archive as CSV by month, land December 2023 anew, and read it all back."""
     raw = read_table(spark, data_dir, "raw_observations")
-    landing = setup.new_table(spark, LANDING_LAYOUT)
+    landing = workbench.new_table(spark, LANDING_LAYOUT)
     landing.replace(raw)
     landing.replace(raw.where(observation_month() == "2023-12"))
     return read_landed(landing)

@@ -10,8 +10,8 @@ from gaugebook.jobs.catalog import bootstrap_catalog
 from gaugebook.jobs.meter_import import monthly_import
 from gaugebook.operators.frames import sort_observations
 from gaugebook.operators.stations import Selection
-from gaugebook.queries import setup
-from gaugebook.queries.setup import RUN_DATE
+from gaugebook.queries import workbench
+from gaugebook.queries.workbench import RUN_DATE
 from gaugebook.sources.dataset import read_table, read_tables
 from gaugebook.sources.meter_files import read_dated_readings
 from gaugebook.sources.table import STATION_LAYOUT, Table
@@ -22,9 +22,9 @@ def incremental_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the home area's missing, finished days, and give the span added for each station."""
     result = weather_import.incremental_import(
         *read_tables(spark, data_dir, "raw_observations", "stations"),
-        setup.observation_table(spark, data_dir),
+        workbench.observation_table(spark, data_dir),
         RUN_DATE,
-        selection=setup.home_area(spark, data_dir),
+        selection=workbench.home_area(spark, data_dir),
         compact=True,
     )
     return result.summary.select("station", "station_name", "min_date", "max_date")
@@ -33,7 +33,7 @@ def incremental_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_import_all_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring every catalog station up to date, and give the observation table afterwards."""
     raw, stations = read_tables(spark, data_dir, "raw_observations", "stations")
-    table = setup.observation_table(spark, data_dir)
+    table = workbench.observation_table(spark, data_dir)
     weather_import.incremental_import(raw, stations, table, RUN_DATE)
     return table.read()
 
@@ -43,8 +43,8 @@ def first_import_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_path(spark, "tables")
     weather_import.first_import(
         spark,
-        setup.catalog_file(spark, data_dir),
-        setup.weather_downloads(spark, data_dir).root.path,
+        workbench.catalog_file(spark, data_dir),
+        workbench.weather_downloads(spark, data_dir).root.path,
         target,
         RUN_DATE,
         read_table(spark, data_dir, "extra_stations"),
@@ -56,14 +56,14 @@ def replay_scheduled_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay six weekly imports into an empty table, and give what each added per station."""
     raw, stations = read_tables(spark, data_dir, "raw_observations", "stations")
     run_dates = [RUN_DATE - timedelta(weeks=back) for back in range(6)]
-    return weather_import.replay_imports(raw, stations, setup.new_table(spark), run_dates)
+    return weather_import.replay_imports(raw, stations, workbench.new_table(spark), run_dates)
 
 
 def station_catalog_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an empty catalog from the published list and the hand-listed stations."""
     return bootstrap_catalog(
-        setup.new_table(spark, STATION_LAYOUT),
-        setup.catalog_file(spark, data_dir),
+        workbench.new_table(spark, STATION_LAYOUT),
+        workbench.catalog_file(spark, data_dir),
         read_table(spark, data_dir, "extra_stations"),
     )
 
@@ -72,10 +72,10 @@ def backfill_station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull and clean 1980 to 2023 for the hand-listed stations, keeping the raw rows as CSV."""
     return backfill(
         *read_tables(spark, data_dir, "raw_observations", "stations"),
-        Selection(ids=setup.hand_listed_ids(spark, data_dir)),
+        Selection(ids=workbench.hand_listed_ids(spark, data_dir)),
         date(1980, 1, 1),
         date(2023, 12, 31),
-        setup.new_report(spark),
+        workbench.new_report(spark),
         keep_raw=True,
     )
 
@@ -84,16 +84,16 @@ def backfill_area_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull and clean 2020 to 2023 for the stations named after the area, sorted by source."""
     observations = backfill(
         *read_tables(spark, data_dir, "raw_observations", "stations"),
-        Selection([setup.AREA_PATTERN]),
+        Selection([workbench.AREA_PATTERN]),
         date(2020, 1, 1),
         date(2023, 12, 31),
-        setup.new_report(spark),
+        workbench.new_report(spark),
     )
     return sort_observations(observations, by=["source", "date", "station"])
 
 
 def monthly_meter_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each meter's missing settled months to its folder, and give the folders' readings."""
-    folders = setup.meter_folders(spark, data_dir)
+    folders = workbench.meter_folders(spark, data_dir)
     monthly_import(*read_tables(spark, data_dir, "meter_intervals", "meters"), folders, RUN_DATE)
     return read_dated_readings(folders)

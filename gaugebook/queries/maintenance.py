@@ -6,7 +6,7 @@ from gaugebook.jobs import repair
 from gaugebook.jobs.catalog import refresh_catalog
 from gaugebook.jobs.meter_import import merge_revisions
 from gaugebook.operators.stations import add_stations
-from gaugebook.queries.setup import new_table, observation_table
+from gaugebook.queries.workbench import new_table, observation_table
 from gaugebook.sources.catalog_file import split_catalog
 from gaugebook.sources.dataset import read_table, read_tables
 from gaugebook.sources.table import READING_LAYOUT, STATION_LAYOUT

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.analytics import usage
 from gaugebook.models.degree_days import fit_degree_days
-from gaugebook.queries.setup import RUN_DATE
+from gaugebook.queries.workbench import RUN_DATE
 from gaugebook.sources.dataset import read_table, read_tables
 
 METERS_AND_WEATHER = ("meter_intervals", "meters", "stored_observations")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.operators import stations as catalog
 from gaugebook.plans import months, requests
-from gaugebook.queries.setup import RUN_DATE, SERVICE_URL, home_area
+from gaugebook.queries.workbench import RUN_DATE, SERVICE_URL, home_area
 from gaugebook.sources.dataset import read_table, read_tables
 
 SEARCH_PATTERNS = ("HOUSTON", "SUGAR", "^HOUSTON[ /]")

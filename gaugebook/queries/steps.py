@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.functions.dates import resume_date, resume_month
 from gaugebook.operators import cleaning, dedupe, frames, ranges, stations, watermarks
-from gaugebook.queries import setup
+from gaugebook.queries import workbench
 from gaugebook.sources import catalog_file, csv_files
 from gaugebook.sources.dataset import read_table, read_tables
 
@@ -18,19 +18,19 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the published station list, each with the number of its line in the file."""
-    return catalog_file.read_station_catalog(spark, setup.catalog_file(spark, data_dir))
+    return catalog_file.read_station_catalog(spark, workbench.catalog_file(spark, data_dir))
 
 
 def read_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meter files as untyped text, under whichever columns their headers name."""
-    lines = csv_files.read_csv_folder(setup.meter_folders(spark, data_dir))
+    lines = csv_files.read_csv_folder(workbench.meter_folders(spark, data_dir))
     return lines.select(*sorted(lines.columns))
 
 
 def select_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog entries that put a station into the daily import."""
     catalog = read_table(spark, data_dir, "stations")
-    return stations.select_stations(catalog, setup.home_area(spark, data_dir))
+    return stations.select_stations(catalog, workbench.home_area(spark, data_dir))
 
 
 def filter_report_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugebook.queries.setup import new_table
+from gaugebook.queries.workbench import new_table
 from gaugebook.sources.dataset import read_table, read_tables
 from gaugebook.streaming import meters, observations, outages
 from gaugebook.streaming.replay import replay_files, replay_rows

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugebook.analytics import weather
 from gaugebook.analytics.clipping import clipped_monthly_temperatures
 from gaugebook.analytics.sites import site_histories
-from gaugebook.queries.setup import home_area
+from gaugebook.queries.workbench import home_area
 from gaugebook.sources.dataset import read_table, read_tables
 
 

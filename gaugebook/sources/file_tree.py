@@ -87,7 +87,7 @@ class FileTree:
             .load(self.root.path)
         )
         text = F.col("content").cast("string")
-        without_mark = F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+        without_mark = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
         return files.select(
             *self._address(), F.col("length").alias("size"), without_mark.alias("content")
         )

@@ -51,10 +51,10 @@ def number_records(reports: DataFrame) -> DataFrame:
 
 
 def export_responses(responses: DataFrame, downloads: FileTree) -> int:
-    """Save recorded successful responses as the files ``<response_id>.csv``, a folder per month."""
+    """Save recorded successful responses as the files ``<response_id>.csv``, 100 to a folder."""
     return downloads.write(
         responses.where(F.col("status") == 200).select(
-            F.substring(F.col("fetched_at").cast("string"), 1, 7).alias("folder"),
+            F.expr("CAST(response_id div 100 AS string)").alias("folder"),
             F.format_string("%d.csv", "response_id").alias("file_name"),
             F.col("body").alias("content"),
         )

@@ -17,8 +17,8 @@ from gaugebook.sources.dataset import TABLE_SCHEMAS
 CELLS = [
     *"41s|-3s|2.50V|T|Ts|VRB|*|-|+0.04|090|12.9|-12.9|-0|-0.4|1e3|1E-2|1e999|1.2.3|.|-.|s.".split("|"),
     *"5.|.5|5d|NaN|Infinity|0x1p3|--5|5-|+-5|s-5|999999999999999|1000000000000000".split("|"),
-    *[None, "", " ", " 7 ", "\t-7\n", " - 7s", "\x01-5", "٣", "5 ", "9" * 24],
-    *['say "2", then\\', "two\r\nlines 4", "#1", " -8"],
+    *[None, "", " ", " 7 ", "\t-7\n", " - 7s", "\x01-5", "٣", "5\u2028", "9" * 24],
+    *['say "2", then\\', "two\r\nlines 4", "#1", "\u00a0-8"],
 ]
 SOURCES = ["7", "7", "7", "4", "07", "10", "O", "", None, "1234567890", " 7"]
 TYPES = ["FM-15"] * 8 + ["FM-12", "FM-16", "SOD  ", "fm-15", "FM-15 ", None]
@@ -155,7 +155,7 @@ def _service_responses(rng: random.Random) -> list[dict]:
 def _catalog_lines() -> list[dict]:
     lines = ["title", "", "1 2 NO ENTRY", " ", "x", "y", " AWSMSC\tWBAN  NAME"]
     lines += [" ".join(entry) for entry in CATALOG[:3]]
-    lines += ["", "lonely", " 000004　00003\tSugar/Houston  Two ", "000009 00009", "000009 00009 B"]
+    lines += ["", "lonely", "\u00a0000004\u300000003\tSugar/Houston  Two ", "000009 00009", "000009 00009 B"]
     return [{"line_no": 200_000 * number - 7, "line": line} for number, line in enumerate(lines)]
 
 

@@ -57,7 +57,7 @@ def test_publishing_twice_is_harmless_but_a_lost_draft_is_an_error(tmp_path):
 def test_columns_are_discovered_and_aligned_by_name(tree_of):
     tree = tree_of(
         {
-            "20230201.csv": "﻿id,ts,kwh\n001,a,0.25\n001,a,0.25\n",
+            "20230201.csv": "\ufeffid,ts,kwh\n001,a,0.25\n001,a,0.25\n",
             "20230301.csv": 'KWH,id,ts,"the, `flag`"\r\n0.75,001,b,E\r\n',
             "notes.txt": "no,table\n1,2\n",
         }
@@ -76,7 +76,7 @@ def test_large_files_read_in_splits_equal_files_read_whole(spark, tree_of):
     lines = [f"{n},A" if n % 50 else "" if n % 100 else "too,wide,line" for n in range(3_000)]
     tree = tree_of(
         {
-            "m 1/a+b.csv": "\r\n".join(["﻿kwh,flag", *lines]),
+            "m 1/a+b.csv": "\r\n".join(["\ufeffkwh,flag", *lines]),
             "m 2/b.csv": "\n".join(["flag,kwh", *lines, ""]),
             "m 2/small.csv": "kwh\n1\n",
         }
