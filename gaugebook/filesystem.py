@@ -64,16 +64,16 @@ class Folder:
             raise OSError(f"cannot move {self.path}/{name} to {target.path}/{new_name}")
 
     @contextmanager
-    def new_subfolder(self, prefix: str, keep_marker: str | None = None) -> Iterator[Folder]:
+    def new_subfolder(self, prefix: str, keep_marker: str | None = None) -> Iterator[OwnFolder]:
         """Make a uniquely named subfolder for the block to fill, and remove it afterwards.
 
         The subfolder stays only if the block has put a file named ``keep_marker`` into it.
         """
-        made = self.child(f"{prefix}-{uuid.uuid4().hex}").create()
+        made = OwnFolder(self, prefix)
 
         def clean_up() -> None:
             if not (keep_marker and made.holds(keep_marker)):
-                self._fs.delete(made._location, True)
+                made.remove()
 
         # After an interrupt the folder is left alone, because tasks may still be writing to it.
         try:
@@ -85,3 +85,15 @@ class Folder:
 
     def _entry(self, name: str):
         return self._new_path(f"{self.path}/{name}")
+
+
+class OwnFolder(Folder):
+    """A folder that this process has just made, under a unique name. No other can be removed."""
+
+    def __init__(self, parent: Folder, prefix: str) -> None:
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+        self.create()
+
+    def remove(self, name: str | None = None) -> None:
+        """Remove one entry of the folder, or without a name the whole folder."""
+        self._fs.delete(self._entry(name) if name else self._location, True)

@@ -16,7 +16,7 @@ from gaugebook.sources.file_tree import FileTree
 from gaugebook.sources.meter_files import dated_only, parse_readings, write_readings
 from gaugebook.sources.table import Table
 from gaugebook.sources.writes import load_or_bootstrap, upsert
-from gaugebook.workspace import materialize
+from gaugebook.workspace import materialize, materialize_with
 
 _READING_KEY = ["ts", "meter_id"]
 
@@ -34,10 +34,11 @@ def monthly_import(
     pieces = plan_months(meter_marks(meters, files), as_of, floor).select(
         "meter_id", month_start("start_date").alias("month"), "start_date", "file_name"
     )
-    plan = materialize(pieces, "plan")
-    if plan.isEmpty():
+    plan, first_day = materialize_with(pieces, "plan", F.min("start_date"))
+    if first_day is None:
         return 0
-    rows = join_lookup(portal.withColumn("month", month_start("ts")), plan, ["meter_id", "month"])
+    recent = portal.where(F.col("ts") >= F.lit(first_day).cast("timestamp_ntz"))
+    rows = join_lookup(recent.withColumn("month", month_start("ts")), plan, ["meter_id", "month"])
     return write_readings(rows.where(F.to_date("ts") >= F.col("start_date")), folders)
 
 

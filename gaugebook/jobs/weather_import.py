@@ -27,7 +27,7 @@ from gaugebook.operators.watermarks import last_days, load_summary
 from gaugebook.plans.requests import plan_requests
 from gaugebook.sources.file_tree import FileTree
 from gaugebook.sources.observation_files import read_observations
-from gaugebook.sources.table import STATION_LAYOUT, Load, Table
+from gaugebook.sources.table import STATION_LAYOUT, Table
 from gaugebook.sources.writes import append_unique, compact_table
 from gaugebook.workspace import materialize, materialize_with, run_together
 
@@ -49,13 +49,12 @@ def _within(reports: DataFrame, ranges: DataFrame) -> DataFrame:
     return planned.where(F.to_date("date").between(F.col("start_date"), F.col("end_date")))
 
 
-def _append_finished_days(
-    reports: DataFrame, plan: DataFrame, table: Table, rules: CleaningRules
-) -> Load:
+def _finished_days(reports: DataFrame, plan: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The clean observations of the planned ranges, without each station's last day among them."""
     # A pass over the keys alone finds the days to hold back, so the wide rows are joined only once.
     held_back = last_days(_within(reports, plan.where("selected")), _RANGE_KEYS)
     finished = held_back.withColumn("end_date", F.date_sub("last_day", 1))
-    return append_unique(best_reports(_within(reports, finished), rules), table)
+    return best_reports(_within(reports, finished), rules)
 
 
 def _concerning(raw: DataFrame, plan: DataFrame) -> DataFrame:
@@ -103,7 +102,7 @@ def incremental_import(
     plan, first_day = materialize_with(
         plan_requests(stations, stored, as_of, selection, earliest),
         "plan",
-        F.coalesce(F.min(F.when(F.col("selected"), F.col("start_date"))), F.lit(as_of)),
+        F.least(F.min(F.when(F.col("selected"), F.col("start_date"))), F.lit(as_of)),
     )
 
     # A time just before midnight is rounded into the first day of the range.
@@ -113,8 +112,8 @@ def incremental_import(
     reports = usable_reports(filter_raw_days(raw, first_day - timedelta(lead_days), as_of), rules)
     load, faulty = run_together(
         spark,
-        lambda: _append_finished_days(reports, plan, table, rules),
-        lambda: report.write("faulty_rows", _concerning(faulty_rows(raw, stations, rules), plan)),
+        lambda: append_unique(_finished_days(reports, plan, rules), table),
+        lambda: report.write("faulty_rows", faulty_rows(_concerning(raw, plan), stations, rules)),
     )
     summary, _ = run_together(
         spark,
@@ -157,7 +156,7 @@ def replay_imports(
     for run_date in sorted(run_dates):
         plan = materialize(plan_requests(stations, table.read(), run_date), "plan")
         arrived = reports.where(F.to_date("received_at") <= F.lit(run_date))
-        load = _append_finished_days(arrived, plan, table, DAILY_RULES)
+        load = table.append(_finished_days(arrived, plan, DAILY_RULES))
         summaries.append(
             load_summary(load.rows)
             .join(plan.select("station", "start_date"), "station")

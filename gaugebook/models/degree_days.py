@@ -19,7 +19,7 @@ def _slope(term: str, other: str) -> Column:
     own, others = F.col(f"{term}_variance"), F.col(f"{other}_variance")
     with_usage, others_with_usage = F.col(f"{term}_usage"), F.col(f"{other}_usage")
     shared = F.col("covariance")
-    jointly = (with_usage * others - others_with_usage * shared) / (own * others - shared * shared)
+    jointly = F.try_divide(with_usage * others - others_with_usage * shared, own * others - shared * shared)
     return F.when(own == 0, 0.0).when(others == 0, with_usage / own).otherwise(jointly)
 
 

@@ -16,6 +16,9 @@ _HOURS = range(24)
 # Refinement ends once at most this share of the days is nearer to another cluster's mean.
 _MISPLACED_SHARE = 0.005
 
+# Shares and distances that differ by less than this differ only by rounding error.
+_RESOLUTION = 2.0**-42
+
 Centres = dict[int, list[float]]
 
 
@@ -30,13 +33,13 @@ class ShapeClusters:
 def daily_shapes(intervals: DataFrame) -> DataFrame:
     """For each complete day with consumption, the ``shape``: its 24 hourly shares of the total."""
     used = consumed(F.col("kwh"))
-    # Summing in time order gives equal days exactly equal shapes, however the rows are partitioned.
     quarters = F.sort_array(F.collect_list(F.struct("ts", used.alias("used"))))["used"]
     hourly = F.transform(
         F.lit([4 * hour for hour in _HOURS]),
         lambda first: sum(F.get("quarters", first + n) for n in range(4)),
     )
     total = F.aggregate("quarters", F.lit(0.0), lambda so_far, kwh: so_far + kwh)
+    shares = F.transform(hourly, lambda kwh: F.rint(kwh / F.col("total") / _RESOLUTION) * _RESOLUTION)
     days = (
         grid_readings(intervals)
         .groupBy("meter_id", F.to_date("ts").alias("day"))
@@ -46,9 +49,7 @@ def daily_shapes(intervals: DataFrame) -> DataFrame:
     return (
         compute_once(days, "total", total)
         .where(F.col("total") > 0)
-        .select(
-            "meter_id", "day", F.transform(hourly, lambda kwh: kwh / F.col("total")).alias("shape")
-        )
+        .select("meter_id", "day", shares.alias("shape"))
     )
 
 
@@ -118,7 +119,7 @@ def cluster_shapes(intervals: DataFrame, clusters: int = 4, seed: int = 0) -> Sh
         scored = compute_once(assigned, "distances", _distances(means)).withColumn(
             "distance", F.col("distances")[F.col("cluster_id")]
         )
-        misplaced = F.array_min(F.map_values("distances")) < F.col("distance")
+        misplaced = F.array_min(F.map_values("distances")) < F.col("distance") - _RESOLUTION
         if (scored.agg(F.avg(misplaced.cast("int"))).first()[0] or 0) <= _MISPLACED_SHARE:
             days = scored.select("meter_id", "day", "cluster_id", "distance")
             return ShapeClusters(days, _mean_shapes(assigned))

@@ -62,8 +62,8 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that cuts hot keys into slices and copies their lookup row to each slice.
 
-    Costs one extra counting pass over the key columns. The salt is a hash of the row, so a retried
-    task sends every row to the same place.
+    Costs one extra counting pass over the key columns. The salt comes from a row's input partition,
+    which separates even identical rows and, unlike a random number, is the same in a retried task.
     """
     keys = list(on)
     hot = materialize(
@@ -81,7 +81,7 @@ def salted_join(
         return side.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
 
     slices = F.coalesce("_slices", F.lit(1))
-    salt = F.pmod(F.xxhash64(*rows.columns), slices)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id()), slices)
     every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
     left = with_slices(rows).select(*rows.columns, salt.alias("_salt"))
     right = with_slices(lookup).select(*lookup.columns, every_salt.alias("_salt"))

@@ -78,18 +78,15 @@ def find_runs(
 def with_next(rows: DataFrame, key: str, position: str, bucket_size: int) -> DataFrame:
     """Add ``next``, the following row of the same key as a struct, or null for its last row."""
     row = F.struct(position, *(name for name in rows.columns if name not in (key, position)))
-    bucketed = rows.withColumn("_bucket", F.floor(F.col(position) / bucket_size))
-    next_bucket = F.lead("_head").over(Window.partitionBy(key).orderBy("_bucket"))
-    heads = (
-        bucketed.groupBy("_bucket", key)
-        .agg(F.min(row).alias("_head"))
-        .select("_bucket", key, next_bucket.alias("_next_head"))
-    )
     in_bucket = Window.partitionBy("_bucket", key).orderBy(position)
+    following = F.lead(row).over(in_bucket)
+    is_inside = F.col("_previous").isNotNull() & F.col("next").isNotNull()
     return (
-        bucketed.withColumn("next", F.lead(row).over(in_bucket))
-        .join(heads, ["_bucket", key])
-        .select(*rows.columns, F.coalesce("next", "_next_head").alias("next"))
+        rows.withColumn("_bucket", F.floor(F.col(position) / bucket_size))
+        .withColumns({"_previous": F.lag(position).over(in_bucket), "next": following})
+        # The first and last rows of all buckets meet in the null bucket.
+        .withColumn("_bucket", F.when(is_inside, F.col("_bucket")))
+        .select(*rows.columns, F.coalesce("next", following).alias("next"))
     )
 
 

@@ -41,15 +41,18 @@ def sign_losses(raw: DataFrame) -> DataFrame:
     cells = measure_cells(use_all_cores(raw, "seq"), ["seq", "file_id"]).drop("measure_no")
     unusual = materialize(cells.where(at_risk | is_dirty(text)), "unusual-cells")
     dirty = unusual.where(is_dirty(text)).select("file_id", "measure").distinct()
+    exposed = join_lookup(unusual.where(at_risk), dirty, ["file_id", "measure"], "left_semi")
+    scrubbed = scrub_numeric(text, keep_sign=False)
+    both_ways = F.transform(F.array(text, scrubbed), lambda cell: parse_measure(cell))
     return (
-        join_lookup(unusual.where(at_risk), dirty, ["file_id", "measure"], "left_semi")
+        compute_once(exposed, "values", both_ways)
         .select(
             "seq",
             "measure",
             "file_id",
             text,
-            parse_measure(text).alias("cell_rule_value"),
-            parse_measure(scrub_numeric(text, keep_sign=False)).alias("file_rule_value"),
+            F.col("values")[0].alias("cell_rule_value"),
+            F.col("values")[1].alias("file_rule_value"),
         )
         .where(~F.col("cell_rule_value").eqNullSafe(F.col("file_rule_value")))
     )

@@ -64,4 +64,5 @@ def land_raw_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = workbench.new_table(spark, LANDING_LAYOUT)
     landing.replace(raw)
     landing.replace(raw.where(observation_month() == "2023-12"))
+    landing.drop_own_retired()
     return read_landed(landing)

@@ -14,7 +14,10 @@ _SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-_LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=25 "
+    "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m -XX:CICompilerCount=8"
+)
 
 
 def _local_settings(cores: int) -> dict[str, str]:
@@ -24,6 +27,8 @@ def _local_settings(cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
         "spark.buffer.pageSize": "4m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # Local files are cheap to open and to list, unlike those of an object store.
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",

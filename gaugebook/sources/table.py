@@ -9,7 +9,7 @@ marker file has been put beside the data::
         load-000001-<id>/_REPLACES  month=2023-12/
         load-000002-<id>/           month=2024-01/     no marker: stopped, never read
 
-Committed files are never changed or removed, so a DataFrame read before a write keeps its rows.
+A write never changes or removes committed files, so a DataFrame read before it keeps its rows.
 A table takes one writer at a time.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugebook import schemas
-from gaugebook.filesystem import Folder
+from gaugebook.filesystem import Folder, OwnFolder
 from gaugebook.functions.dates import month_label
 
 _SCHEMA_FILE = "_schema.json"
@@ -77,6 +77,7 @@ class Table:
         self.folder = Folder(spark, path)
         self.layout = layout
         self._committed: dict[str, list[str]] = {}
+        self._own_loads: list[OwnFolder] = []
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -109,7 +110,7 @@ class Table:
 
     def retired_folders(self) -> list[str]:
         """Replaced and abandoned folders, which may be expired while no job uses the table."""
-        live = {path for paths in self.partitions().values() for path in paths}
+        live = self._live_folders()
         return [
             path
             for load in self._loads()
@@ -117,6 +118,21 @@ class Table:
             if path not in live
         ]
 
+    def drop_own_retired(self) -> None:
+        """Remove the folders that this object wrote and that have been replaced since.
+
+        DataFrames that were read before the replacement stop working.
+        """
+        live = self._live_folders()
+        for load in list(self._own_loads):
+            folders = set(self._partition_folders(load.name, load.names()).values())
+            if folders & live:
+                for path in folders - live:
+                    load.remove(path.rpartition("/")[2])
+            else:
+                load.remove()
+                self._own_loads.remove(load)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows committed so far, of all partitions or only of those named."""
         chosen = [
@@ -142,16 +158,16 @@ class Table:
         check: Check | None = None,
         *,
         notes: Sequence[str] = (),
-        clustered: bool = False,
+        key_ranges: int | None = None,
     ) -> Load:
         """Replace each partition in which ``rows`` occur, and leave the others alone.
 
         Args:
             check: sees the written rows first; if it raises, the table stays as it was.
             notes: further columns to keep in the returned load. The table does not show them.
-            clustered: give each file its own range of keys, at the cost of a sampling pass.
+            key_ranges: cut the rows into this many ranges of keys, at the cost of a sampling pass.
         """
-        return self._commit(_REPLACES, self._arrange(rows, notes, clustered), check)
+        return self._commit(_REPLACES, self._arrange(rows, notes, key_ranges), check)
 
     def write_files(self, rows: DataFrame, folder: Folder) -> None:
         """Write arranged rows into the folder of a load that is not yet committed."""
@@ -159,7 +175,7 @@ class Table:
         writer.partitionBy(self.layout.partition_name).mode("append").save(folder.path)
 
     def _arrange(
-        self, rows: DataFrame, notes: Sequence[str] = (), clustered: bool = False
+        self, rows: DataFrame, notes: Sequence[str] = (), key_ranges: int | None = None
     ) -> DataFrame:
         layout = self.layout
         order = [layout.partition_name, *layout.keys]
@@ -167,8 +183,8 @@ class Table:
             *(f"CAST(`{c.name}` AS {c.dataType.simpleString()}) `{c.name}`" for c in layout.schema),
             *notes,
         ).withColumn(layout.partition_name, layout.partition_label())
-        if clustered:
-            return typed.repartitionByRange(*order).sortWithinPartitions(*order)
+        if key_ranges:
+            return typed.repartitionByRange(key_ranges, *order).sortWithinPartitions(*order)
         # Rebalancing packs small partitions into one task and splits large ones over many.
         return typed.hint("rebalance", layout.partition_name).sortWithinPartitions(*order)
 
@@ -184,8 +200,12 @@ class Table:
                 check(load)
             if written:
                 folder.write_text(marker, "")
+                self._own_loads.append(folder)
         return load
 
+    def _live_folders(self) -> set[str]:
+        return {path for paths in self.partitions().values() for path in paths}
+
     def _loads(self) -> list[str]:
         loads = [name for name in self.folder.names() if name.startswith("load-")]
         return sorted(loads, key=lambda name: int(name.split("-")[1]))

@@ -8,9 +8,13 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugebook.operators.frames import estimated_bytes
 from gaugebook.operators.merge import merge_rows
 from gaugebook.sources.table import Load, Table
 
+_SMALLEST_FILE_BYTES = 2**20
+_LARGEST_FILE_BYTES = 128 * 2**20
+
 
 class KeyClashError(ValueError):
     """A write would have stored a key twice, or a null key. Nothing was stored."""
@@ -67,16 +71,24 @@ def upsert(changes: DataFrame, table: Table, remember: Sequence[str] = ()) -> Da
     return load.rows.unionByName(untouched.withColumns(as_kept))
 
 
+def _key_ranges(rows: DataFrame, partitions: int) -> int:
+    """Enough ranges to keep files within their size, and more for idle cores if still worth a file."""
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    spare_files = len(rows.inputFiles()) - partitions
+    return max(size // _LARGEST_FILE_BYTES + 1, min(cores, size // _SMALLEST_FILE_BYTES, spare_files // 2))
+
+
 def compact_table(table: Table, partitions: Collection[str] | None = None) -> Load:
     """Rewrite partitions, by default all, as few files that each hold a sorted range of keys.
 
     The new files take over only after their rows have been counted.
     """
-    before = table.read(partitions)
+    names = table.partitions() if partitions is None else partitions
+    before = table.read(names)
 
     def same_count(load: Load) -> None:
         expected, found = before.count(), load.rows.count()
         if found != expected:
             raise RowCountError(f"compaction wrote {found} of {expected} rows")
 
-    return table.replace(before, same_count, clustered=True)
+    return table.replace(before, same_count, key_ranges=_key_ranges(before, len(names)))

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from gaugebook.functions.dates import resume_date
 from gaugebook.functions.times import add_hours
-from gaugebook.operators.cleaning import best_reports, usable_reports
+from gaugebook.operators.cleaning import usable_reports
 from gaugebook.operators.dedupe import dedupe_text_priority, top_per_key
 from gaugebook.operators.measures import cast_measures
 from gaugebook.operators.stations import attach_station_name
@@ -88,7 +88,7 @@ def merge_reports(raw: DataFrame, stations: DataFrame, table: Table) -> None:
     reports = attach_station_name(usable_reports(raw), stations)
     months = table.partitions_of(reports)
     if months:
-        offered = best_reports(reports).select(*table.layout.schema.names)
+        offered = cast_measures(reports).select(*table.layout.schema.names)
         table.replace(dedupe_text_priority(offered.unionByName(table.read(months))))
 
 
@@ -105,7 +105,7 @@ def stream_upserts(
             lambda: set_aside.replace(unkeyed),
         )
 
-    return schedule.for_each_batch(raw, handle)
+    return schedule.keep_current(table, raw, handle)
 
 
 def station_progress(raw: DataFrame) -> DataFrame:
@@ -134,4 +134,4 @@ def stream_watermarks(raw: DataFrame, schedule: Schedule, table: Table) -> Strea
     def publish(changed: DataFrame, _: int) -> None:
         table.replace(top_per_key(changed.unionByName(table.read()), ["station"], "reports"))
 
-    return schedule.for_each_batch(station_progress(raw), publish, mode="update")
+    return schedule.keep_current(table, station_progress(raw), publish, mode="update")

@@ -69,7 +69,8 @@ def stream_outages(
 
     Time is that of the stream, which must be in arrival order: the latest arrival from any station.
     """
-    return schedule.for_each_batch(
+    return schedule.keep_current(
+        table,
         raw.select("station", "received_at"),
         lambda batch, batch_id: record_silences(batch, batch_id, table, limit_hours),
     )

@@ -9,6 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from gaugebook.functions.times import clock_seconds
+from gaugebook.sources.table import Table
+
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_inbox(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -38,14 +42,30 @@ class Schedule:
 
     def append_to(self, rows: DataFrame, path: str) -> StreamingQuery:
         """Append each row exactly once to a Parquet folder."""
-        return self._start(rows.writeStream.format("parquet").option("path", path))
+        return self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path))
 
-    def for_each_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    def keep_current(
+        self,
+        table: Table,
+        rows: DataFrame,
+        update: Callable[[DataFrame, int], None],
+        mode: str = "append",
     ) -> StreamingQuery:
-        """Pass each batch to ``handle``, which may see a batch again after a restart."""
-        return self._start(rows.writeStream.outputMode(mode).foreachBatch(handle))
+        """Have ``update`` apply each batch to the table. It may see a batch again after a restart.
+
+        Files that the job replaces are removed one batch later, which gives readers time to finish.
+        """
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            table.drop_own_retired()
+            update(batch, batch_id)
+
+        return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(handle))
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        # State grows with the open readings, so it goes to disk unless the session has chosen otherwise.
+        if spark.conf.get(_STATE_STORE_SETTING, None) is None:
+            spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+            spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", True)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()

@@ -14,13 +14,16 @@ pytest.register_assert_rewrite("tests.comparison")
 
 @pytest.fixture(scope="session")
 def spark():
+    cores = min(os.cpu_count(), 8)
     settings = {
+        # As on a cluster, a failed task is tried again.
+        "spark.master": f"local[{cores},2]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving exposes any step that treats zone-less times as zoned.
         "spark.sql.session.timeZone": "America/Chicago",
     }
-    session = build_session(min(os.cpu_count(), 8), settings)
+    session = build_session(cores, settings)
     session.sparkContext.setLogLevel("ERROR")
     with temporary_scratch(session):
         yield session

@@ -3,14 +3,16 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from gaugebook.operators.watermarks import file_watermark
+from gaugebook.sources import task_files
 from gaugebook.sources.csv_files import read_csv_folder, scan_csv
 from gaugebook.sources.file_tree import FileTree
 from gaugebook.sources.meter_files import METER_CSV, read_readings
 from gaugebook.sources.observation_files import number_records, read_observations
-from gaugebook.sources.task_files import TaskFiles
 from tests.builders import at, frame, tuples
+from tests.faults import file_states
 
 
 @pytest.fixture
@@ -43,9 +45,24 @@ def test_a_file_of_many_batches_is_written_in_order(spark, tmp_path):
     assert (tmp_path / "f/n").read_text().split() == ["head", *map(str, range(25_000))]
 
 
+@pytest.mark.parametrize("step", ["write_drafts", "publish_drafts"])
+def test_tasks_lost_after_their_work_leave_each_file_once(spark, tmp_path, monkeypatch, step):
+    work = getattr(task_files, step)
+
+    def lost_at_first(batches, **options):
+        yield from work(batches, **options)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    monkeypatch.setattr(task_files, step, lost_at_first)
+    lines = spark.range(4).selectExpr("'f' folder", "string(id div 2) file_name", "string(id) content")
+    assert FileTree(spark, tmp_path).write(lines, order=["content"]) == 2
+    assert {path.name: path.read_text() for path in file_states(tmp_path)} == {"0": "01", "1": "23"}
+
+
 def test_publishing_twice_is_harmless_but_a_lost_draft_is_an_error(tmp_path):
     (tmp_path / "_drafts").mkdir()
-    files = TaskFiles(f"file:{tmp_path}")
+    files = task_files.TaskFiles(f"file:{tmp_path}")
     draft = files.write_draft("_drafts", [b"text"])
     files.publish(draft, "folder", "name")
     files.publish(draft, "folder", "name")

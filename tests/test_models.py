@@ -139,7 +139,12 @@ def test_every_distinct_shape_gets_a_cluster_while_there_are_enough(spark, disti
 
 
 def test_degree_day_fit_recovers_planted_slopes(spark):
-    climates = {"both": [40, 50, 60, 70, 80, 65, 55], "cold": [40, 50, 60] * 3, "flat": [40, 50] * 4}
+    climates = {
+        "both": [40, 50, 60, 70, 80, 65, 55],
+        "cold": [40, 50, 60] * 3,
+        "flat": [40, 50] * 4,
+        "undetermined": [61, 69],
+    }
     weather, readings = [], []
     for name, temperatures in climates.items():
         for day, degrees in enumerate(temperatures):

@@ -31,7 +31,7 @@ def series(spark, points):
 @pytest.fixture(scope="module")
 def hot_rows(spark):
     keys = ["hot"] * 300 + [None] * 200 + ["cold", "unknown"]
-    return frame(spark, "n int, key string", list(enumerate(keys)))
+    return frame(spark, "n int, key string", list(enumerate(keys))).repartition(40, "n")
 
 
 @pytest.fixture(scope="module")

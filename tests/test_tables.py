@@ -98,6 +98,17 @@ def test_compaction_keeps_the_rows_in_fewer_sorted_files(spark, table):
         assert stations == sorted(stations)
 
 
+def test_a_table_drops_only_retired_files_that_it_wrote_itself(spark, table):
+    later_run = Table(spark, table.folder.path)
+    compact_table(later_run)
+    of_earlier_run = later_run.retired_folders()
+    compact_table(later_run)
+    upsert(store(spark, [NEW]), later_run)
+    later_run.drop_own_retired()
+    assert later_run.retired_folders() == of_earlier_run != []
+    assert tuples(Table(spark, table.folder.path).read()) == tuples(store(spark, [*STORED, NEW]))
+
+
 def test_compaction_that_loses_rows_is_not_committed(spark, table):
     class LossyTable(Table):
         def write_files(self, rows, folder):
