@@ -8,9 +8,13 @@ _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 _CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 
 
+def _replace(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
+
+
 def lines_of(content: Column) -> Column:
     """The lines of a text whose lines end in LF or CRLF."""
-    return F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.split(_replace(content, "\r\n", "\n"), "\n")
 
 
 def first_line(content: Column) -> Column:
@@ -43,10 +47,16 @@ def quoted_fields(line: Column) -> Column:
     """The unquoted fields of a CSV line, or null if its quoting is broken."""
 
     def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        inner = _replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
         return F.when(field.startswith('"'), inner).otherwise(field)
 
+    # Most lines merely put quotes around every field, or every non-empty one. Taking the quotes out
+    # and putting them back proves that several times faster than a regular expression can.
+    bare = _replace(line, '"', "")
+    requoted = F.concat(F.lit('"'), _replace(bare, ",", '","'), F.lit('"'))
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
-    return F.when(~line.contains('"'), plain_fields(line)).when(
-        line.rlike(_CSV_LINE), F.transform(fields, unquote)
+    return (
+        F.when(~line.contains('"'), plain_fields(line))
+        .when(line.isin(_replace(requoted, '""', ""), requoted), plain_fields(bare))
+        .when(line.rlike(_CSV_LINE), F.transform(fields, unquote))
     )

@@ -5,7 +5,7 @@ import io
 import math
 import re
 from datetime import date
-from itertools import compress
+from itertools import compress, product
 
 import pytest
 from hypothesis import given, settings
@@ -163,10 +163,19 @@ def test_fields_read_back_what_a_csv_writer_wrote(apply, records):
     assert apply(text.quoted_fields, written.getvalue().splitlines()) == records
 
 
+def test_every_short_line_is_split_or_rejected_by_the_grammar(apply):
+    lines = ["".join(chars) for size in range(1, 8) for chars in product('a,"', repeat=size)]
+    field = '("([^"]|"")*"|[^,"]*)'
+    expected = [
+        next(csv.reader([line])) if re.fullmatch(f"{field}(,{field})*", line) else None for line in lines
+    ]
+    assert apply(text.quoted_fields, lines) == expected
+
+
 def test_broken_quoting_gives_null(check):
     check(text.quoted_fields, dict.fromkeys(['"a', 'a"b', '"a"b', '"a" ,b', '"a""']))
 
 
 def test_very_long_lines_do_not_exhaust_the_stack(apply):
-    lines = ['"' + 'a""' * 100_000 + '"', ",".join(['"a"'] * 100_000)]
+    lines = ['"' + 'a""' * 100_000 + '"', ",".join(['"a,b"'] * 100_000)]
     assert apply(lambda line: F.size(text.quoted_fields(line)), lines) == [1, 100_000]
