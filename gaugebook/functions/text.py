@@ -19,8 +19,9 @@ def lines_of(content: Column) -> Column:
 
 def first_line(content: Column) -> Column:
     """The first line without its line ending; empty for null or empty text."""
-    line = F.substring_index(F.substring_index(content, "\r\n", 1), "\n", 1)
-    return F.coalesce(line, F.lit(""))
+    line = F.substring_index(content, "\n", 1)
+    ended = F.when(line != content, F.regexp_replace(line, r"\r\z", ""))
+    return F.coalesce(ended, content, F.lit(""))
 
 
 def has_data_line(content: Column) -> Column:
@@ -50,13 +51,6 @@ def quoted_fields(line: Column) -> Column:
         inner = _replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    # Most lines merely put quotes around every field, or every non-empty one. Taking the quotes out
-    # and putting them back proves that several times faster than a regular expression can.
-    bare = _replace(line, '"', "")
-    requoted = F.concat(F.lit('"'), _replace(bare, ",", '","'), F.lit('"'))
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
-    return (
-        F.when(~line.contains('"'), plain_fields(line))
-        .when(line.isin(_replace(requoted, '""', ""), requoted), plain_fields(bare))
-        .when(line.rlike(_CSV_LINE), F.transform(fields, unquote))
-    )
+    if_sound = F.when(line.rlike(_CSV_LINE), F.transform(fields, unquote))
+    return F.when(line.contains('"'), if_sound).otherwise(plain_fields(line))

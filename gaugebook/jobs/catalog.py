@@ -37,7 +37,7 @@ def refresh_catalog(table: Table, edition: DataFrame) -> DataFrame:
         .otherwise("unchanged")
     )
     compared = materialize(
-        _first_entries(table.read(), "old")
+        _first_entries(table.ensure().read(), "old")
         .join(_first_entries(edition, "new"), "station", "full")
         .withColumns({"outcome": outcome, "entry": F.coalesce(new, old)}),
         "catalog-changes",

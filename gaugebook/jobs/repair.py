@@ -25,7 +25,7 @@ def append_requested(
     keys = list(table.layout.keys)
     reports = usable_reports(archive).withColumn("day", F.to_date("date"))
     requested = best_reports(join_lookup(reports, covered_days(requests), ["station", "day"]))
-    stored_keys = table.read().select(*keys, F.lit(True).alias("is_stored"))
+    stored_keys = table.ensure().read().select(*keys, F.lit(True).alias("is_stored"))
     offered = materialize(
         attach_station_name(requested, stations).join(stored_keys, keys, "left"), "offered"
     )
@@ -50,7 +50,7 @@ def replay_archive(archive: DataFrame, stations: DataFrame, table: Table) -> Dat
     Returns the rows before, added, skipped and after for each station and name.
     """
     offered = materialize(clean_observations(archive, stations), "offered")
-    before = table.read()
+    before = table.ensure().read()
     added = append_unique(offered, table, on_conflict="skip").rows
     stages = {"before": before, "offered": offered, "added": added, "after": table.read()}
     names = ["station", "station_name"]

@@ -154,7 +154,7 @@ def replay_imports(
     reports = materialize(usable_reports(archive), "reports")
     summaries = []
     for run_date in sorted(run_dates):
-        plan = materialize(plan_requests(stations, table.read(), run_date), "plan")
+        plan = materialize(plan_requests(stations, table.ensure().read(), run_date), "plan")
         arrived = reports.where(F.to_date("received_at") <= F.lit(run_date))
         load = table.append(_finished_days(arrived, plan, DAILY_RULES))
         summaries.append(

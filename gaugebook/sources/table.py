@@ -10,7 +10,7 @@ marker file has been put beside the data::
         load-000002-<id>/           month=2024-01/     no marker: stopped, never read
 
 A write never changes or removes committed files, so a DataFrame read before it keeps its rows.
-A table takes one writer at a time.
+A table takes one writer at a time; a write that finds another one overlapping it is abandoned.
 """
 
 import json
@@ -69,6 +69,10 @@ class Load:
 Check = Callable[[Load], None]
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another write overlapped this one, which was therefore not committed."""
+
+
 class Table:
     """A partitioned table in a folder; by default one of hourly observations."""
 
@@ -97,6 +101,8 @@ class Table:
 
     def partitions(self) -> dict[str, list[str]]:
         """The folders that currently make up each partition."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.folder.path}")
         current: dict[str, list[str]] = {}
         for load in self._loads():
             entries = self._committed.get(load) or self.folder.child(load).names()
@@ -189,7 +195,7 @@ class Table:
         return typed.hint("rebalance", layout.partition_name).sortWithinPartitions(*order)
 
     def _commit(self, marker: str, rows: DataFrame, check: Check | None) -> Load:
-        loads = self.ensure()._loads()
+        before, loads = self.ensure().partitions(), self._loads()
         number = int(loads[-1].split("-")[1]) + 1 if loads else 0
         schema = rows.drop(self.layout.partition_name).schema
         with self.folder.new_subfolder(f"load-{number:06d}", keep_marker=marker) as folder:
@@ -198,6 +204,8 @@ class Table:
             load = Load(self._scan(list(written.values()), schema), list(written))
             if check:
                 check(load)
+            if set(self._loads()) - {*loads, folder.name} or self.partitions() != before:
+                raise ConcurrentWriteError(f"another job is writing to {self.folder.path}")
             if written:
                 folder.write_text(marker, "")
                 self._own_loads.append(folder)

@@ -49,7 +49,7 @@ def append_unique(
     """
     keys = list(table.layout.keys)
     if on_conflict == "skip":
-        new = rows.join(table.read().select(*keys), keys, "left_anti")
+        new = rows.join(table.ensure().read().select(*keys), keys, "left_anti")
         return table.append(new, lambda load: require_unique(load.rows, keys))
     return table.append(
         rows, lambda load: require_unique(table.read(load.partitions).unionByName(load.rows), keys)
@@ -63,7 +63,7 @@ def upsert(changes: DataFrame, table: Table, remember: Sequence[str] = ()) -> Da
     is evaluated twice, so materialize it first if it is costly.
     """
     keys = table.layout.keys
-    touched = table.partitions_of(changes)
+    touched = table.ensure().partitions_of(changes)
     untouched = table.read(table.partitions().keys() - set(touched))
     as_kept = {**{f"old_{name}": F.col(name) for name in remember}, "outcome": F.lit("kept")}
     merged = merge_rows(table.read(touched), changes, keys, remember)

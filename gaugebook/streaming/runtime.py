@@ -60,6 +60,7 @@ class Schedule:
             table.drop_own_retired()
             update(batch, batch_id)
 
+        table.ensure()
         return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(handle))
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:

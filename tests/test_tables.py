@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugebook.sources.landing import LANDING_LAYOUT, read_landed
-from gaugebook.sources.table import STATION_LAYOUT, Table
+from gaugebook.sources.table import STATION_LAYOUT, ConcurrentWriteError, Table
 from gaugebook.sources.writes import (
     KeyClashError,
     RowCountError,
@@ -36,6 +36,20 @@ def test_a_new_table_is_empty_but_typed(spark, tmp_path):
     assert table.read().isEmpty()
 
 
+def test_reading_a_mistyped_path_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Table(spark, tmp_path / "obsevations").read()
+
+
+def test_a_rewrite_overlapped_by_an_append_is_abandoned(spark, table):
+    def meanwhile(_):
+        Table(spark, table.folder.path).append(store(spark, [NEW]))
+
+    with pytest.raises(ConcurrentWriteError):
+        table.replace(table.read(), check=meanwhile)
+    assert tuples(table.read()) == tuples(store(spark, [*STORED, NEW]))
+
+
 def test_folders_with_other_content_are_refused(spark, table, tmp_path):
     with pytest.raises(ValueError, match="other columns"):
         Table(spark, table.folder.path, STATION_LAYOUT).ensure()
