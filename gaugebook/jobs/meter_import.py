@@ -16,7 +16,7 @@ from gaugebook.sources.file_tree import FileTree
 from gaugebook.sources.meter_files import dated_only, parse_readings, write_readings
 from gaugebook.sources.table import Table
 from gaugebook.sources.writes import load_or_bootstrap, upsert
-from gaugebook.workspace import materialize, materialize_with
+from gaugebook.workspace import materialize_with
 
 _READING_KEY = ["ts", "meter_id"]
 
@@ -57,4 +57,4 @@ def merge_revisions(files: DataFrame, portal: DataFrame, table: Table) -> DataFr
     """
     load_or_bootstrap(table, lambda: downloaded_readings(files))
     latest = top_per_key(portal, _READING_KEY, "seq").select(*METER_COLUMNS)
-    return upsert(materialize(latest, "revisions"), table, remember=["kwh"])
+    return upsert(latest, table, remember=["kwh"])

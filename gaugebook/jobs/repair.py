@@ -49,7 +49,7 @@ def replay_archive(archive: DataFrame, stations: DataFrame, table: Table) -> Dat
 
     Returns the rows before, added, skipped and after for each station and name.
     """
-    offered = materialize(clean_observations(archive, stations), "offered")
+    offered = clean_observations(archive, stations)
     before = table.ensure().read()
     added = append_unique(offered, table, on_conflict="skip").rows
     stages = {"before": before, "offered": offered, "added": added, "after": table.read()}
@@ -69,7 +69,7 @@ def replay_archive(archive: DataFrame, stations: DataFrame, table: Table) -> Dat
 
 def merge_corrections(archive: DataFrame, stations: DataFrame, table: Table) -> DataFrame:
     """Merge late and corrected reports into the table, and return it with each row's ``outcome``."""
-    return upsert(materialize(clean_observations(archive, stations), "corrections"), table)
+    return upsert(clean_observations(archive, stations), table)
 
 
 def unify_names(table: Table, stations: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.defaults import WEATHER_START
@@ -31,8 +31,6 @@ from gaugebook.sources.table import STATION_LAYOUT, Table
 from gaugebook.sources.writes import append_unique, compact_table
 from gaugebook.workspace import materialize, materialize_with, run_together
 
-_RANGE_KEYS = ("station", "station_name", "start_date")
-
 
 @dataclass(frozen=True)
 class ImportResult:
@@ -44,24 +42,26 @@ class ImportResult:
     report: RunReport
 
 
-def _within(reports: DataFrame, ranges: DataFrame) -> DataFrame:
-    planned = join_lookup(reports, ranges.select(*_RANGE_KEYS, "end_date"), ["station"])
-    return planned.where(F.to_date("date").between(F.col("start_date"), F.col("end_date")))
+def _in_range(day: Column) -> Column:
+    return day.between(F.col("start_date"), F.col("end_date"))
 
 
 def _finished_days(reports: DataFrame, plan: DataFrame, rules: CleaningRules) -> DataFrame:
     """The clean observations of the planned ranges, without each station's last day among them."""
-    # A pass over the keys alone finds the days to hold back, so the wide rows are joined only once.
-    held_back = last_days(_within(reports, plan.where("selected")), _RANGE_KEYS)
+    # The days to hold back come from the distinct days alone, so the reports are joined only once.
+    days = reports.select("station", F.to_date("date").alias("day")).distinct()
+    planned_days = days.join(plan.where("selected"), "station").where(_in_range(F.col("day")))
+    held_back = last_days(planned_days, ["station", "station_name", "start_date"], "day")
     finished = held_back.withColumn("end_date", F.date_sub("last_day", 1))
-    return best_reports(_within(reports, finished), rules)
+    wanted = join_lookup(reports, finished, ["station"]).where(_in_range(F.to_date("date")))
+    return best_reports(wanted, rules)
 
 
 def _concerning(raw: DataFrame, plan: DataFrame) -> DataFrame:
     """The raw rows that are, or because of a bad station or time might be, part of the plan."""
     day = F.to_date(parse_timestamp(F.col("date")))
     ranges = plan.select("station", "selected", "start_date", "end_date")
-    wanted = F.col("selected") & day.between(F.col("start_date"), F.col("end_date"))
+    wanted = F.col("selected") & _in_range(day)
     planned = join_lookup(raw, ranges, ["station"], "left")
     return planned.where(F.coalesce(wanted, F.lit(True))).select(*raw.columns)
 

@@ -58,7 +58,8 @@ def dedupe_numeric_priority(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_file_scrub(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean observations under the older per-file scrub, to compare with tables loaded that way."""
     raw, catalog = read_tables(spark, data_dir, "raw_observations", "stations")
-    return cleaning.clean_observations(raw, catalog, cleaning.CleaningRules(keep_sign=False))
+    rules = cleaning.CleaningRules(keep_sign=False)
+    return cleaning.clean_observations(frames.use_all_cores(raw, "seq"), catalog, rules)
 
 
 def last_days(spark: SparkSession, data_dir: str) -> DataFrame:

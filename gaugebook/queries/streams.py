@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.queries.workbench import new_table
+from gaugebook.schemas import MEASURES
 from gaugebook.sources.dataset import read_table, read_tables
 from gaugebook.streaming import meters, observations, outages
 from gaugebook.streaming.replay import replay_files, replay_rows
@@ -41,7 +42,8 @@ def stream_station_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each station's newest report and resume date up to date."""
     table = new_table(spark, observations.WATERMARK_LAYOUT)
     job = partial(observations.stream_watermarks, table=table)
-    replay_rows(read_table(spark, data_dir, "raw_observations"), job, scratch_path(spark, "replay"))
+    without_measures = read_table(spark, data_dir, "raw_observations").drop(*MEASURES)
+    replay_rows(without_measures, job, scratch_path(spark, "replay"))
     return table.read()
 
 
@@ -57,5 +59,6 @@ def stream_station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag stations whose deliveries stop for over four days, including those still silent."""
     table = new_table(spark, outages.SILENCE_LAYOUT)
     job = partial(outages.stream_outages, table=table)
-    replay_rows(read_table(spark, data_dir, "raw_observations"), job, scratch_path(spark, "replay"))
+    without_measures = read_table(spark, data_dir, "raw_observations").drop(*MEASURES)
+    replay_rows(without_measures, job, scratch_path(spark, "replay"))
     return outages.read_outages(table)

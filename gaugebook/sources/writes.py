@@ -60,14 +60,20 @@ def upsert(changes: DataFrame, table: Table, remember: Sequence[str] = ()) -> Da
     """Merge changes into the table, rewriting only the partitions in which they fall.
 
     Returns the whole table afterwards, with the columns that :func:`merge_rows` adds. ``changes``
-    is evaluated twice, so materialize it first if it is costly.
+    is read twice, the first time only for its partitions, and must give the same rows both times.
     """
     keys = table.layout.keys
     touched = table.ensure().partitions_of(changes)
     untouched = table.read(table.partitions().keys() - set(touched))
     as_kept = {**{f"old_{name}": F.col(name) for name in remember}, "outcome": F.lit("kept")}
     merged = merge_rows(table.read(touched), changes, keys, remember)
-    load = table.replace(merged, lambda load: require_unique(load.rows, keys), notes=list(as_kept))
+
+    def check(load: Load) -> None:
+        if not set(load.partitions) <= set(touched):
+            raise ValueError("the changes moved to other partitions while they were being merged")
+        require_unique(load.rows, keys)
+
+    load = table.replace(merged, check, notes=list(as_kept))
     return load.rows.unionByName(untouched.withColumns(as_kept))
 
 

@@ -1,6 +1,7 @@
 """Reading an inbox as a stream, and starting a job on it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,6 @@ from pyspark.sql.types import StructType
 from gaugebook.functions.times import clock_seconds
 from gaugebook.sources.table import Table
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -29,6 +29,24 @@ def event_time(time: Column) -> Column:
     return F.timestamp_seconds(clock_seconds(time))
 
 
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Keep a new stream's state on disk, one part per core, unless the session says otherwise."""
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 @dataclass(frozen=True)
 class Schedule:
     """Where a job saves its progress, and how often it looks for input.
@@ -64,9 +82,6 @@ class Schedule:
         return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(handle))
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        # State grows with the open readings, so it goes to disk unless the session has chosen otherwise.
-        if spark.conf.get(_STATE_STORE_SETTING, None) is None:
-            spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-            spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", True)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        with _state_defaults(spark):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()

@@ -87,6 +87,13 @@ def test_upsert_rewrites_only_touched_months_and_is_repeatable(spark, table):
     assert tuples(earlier_view) == tuples(store(spark, STORED))
 
 
+def test_upsert_never_replaces_a_month_that_it_did_not_read(spark, table, monkeypatch):
+    monkeypatch.setattr(table, "partitions_of", lambda _: ["2023-12"])
+    with pytest.raises(ValueError, match="other partitions"):
+        upsert(store(spark, [NEW]), table)
+    assert tuples(table.read()) == tuples(store(spark, STORED))
+
+
 @pytest.mark.parametrize("write", [append_unique, upsert, lambda _, table: compact_table(table)])
 def test_a_killed_write_changes_nothing_and_can_be_repeated(spark, table, write):
     rows = store(spark, [observation("B", "2024-01-01T02:00"), NEW])
