@@ -13,6 +13,7 @@ from gaugebook.operators.readings import (
     TEMPERATURE,
     consumed,
     current_readings,
+    day_temperatures,
     interval_of_day,
     meter_days,
     settled_readings,
@@ -80,7 +81,7 @@ def usage_per_band(
     """Each meter's consumption on complete days, by band of outdoor temperature."""
     band_start = F.floor(F.col("temperature") / band_degrees) * band_degrees
     return (
-        with_day_temperature(meter_days(intervals), meters, stored)
+        with_day_temperature(meter_days(intervals), meters, day_temperatures(stored))
         .groupBy("meter_id", band_start.alias("band_start"))
         .agg(
             F.count("*").alias("days"),

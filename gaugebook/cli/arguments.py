@@ -107,6 +107,9 @@ def build_parser() -> ArgumentParser:
     append = command("append", commands.append, "rows", "target")
     append.add_argument("--skip-existing", action="store_true", help="skip keys already stored")
     command("merge-corrections", commands.merge_corrections, "archive", "stations", "target")
+    command("merge-revisions", commands.merge_meter_revisions, "folders", "portal", "target")
+    command("land", commands.land, "archive", "target")
+    command("quarantine", commands.quarantine, "archive", "stations", "output")
     command("unify-names", commands.unify_names, "stations", "target")
     command("compact", commands.compact, "target")
 

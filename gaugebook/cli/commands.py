@@ -14,16 +14,19 @@ from gaugebook.jobs import repair
 from gaugebook.jobs.backfill import backfill
 from gaugebook.jobs.catalog import bootstrap_catalog, refresh_catalog
 from gaugebook.jobs.downloads import Download, Source
-from gaugebook.jobs.meter_import import monthly_import
+from gaugebook.jobs.meter_import import merge_revisions, monthly_import
 from gaugebook.jobs.report import RunReport
+from gaugebook.jobs.screening import quarantine_archive
 from gaugebook.jobs.weather_import import ImportResult, first_import, incremental_import
 from gaugebook.operators.cleaning import BACKFILL_RULES, DAILY_RULES, CleaningRules
 from gaugebook.operators.frames import sort_observations
 from gaugebook.operators.stations import ALL_STATIONS, Selection, add_stations
 from gaugebook.sources.catalog_file import read_station_catalog
 from gaugebook.sources.file_tree import FileTree
+from gaugebook.sources.landing import LANDING_LAYOUT
+from gaugebook.sources.meter_files import DATED_FILES
 from gaugebook.sources.service import HttpService
-from gaugebook.sources.table import STATION_LAYOUT, Table
+from gaugebook.sources.table import READING_LAYOUT, STATION_LAYOUT, Table
 from gaugebook.sources.writes import append_unique, compact_table
 from gaugebook.streaming import meters, observations, outages
 from gaugebook.streaming.runtime import Schedule, read_inbox
@@ -63,6 +66,10 @@ def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(schemas.RAW_OBSERVATIONS).parquet(args.archive)
 
 
+def _portal(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(schemas.METER_INTERVALS).parquet(args.portal)
+
+
 def _source(spark: SparkSession, args: Namespace, label: str) -> Source:
     if args.archive:
         return _archive(spark, args)
@@ -84,6 +91,10 @@ def _rules(args: Namespace, base: CleaningRules) -> CleaningRules:
     )
 
 
+def _show_counts(rows: DataFrame, by: str) -> None:
+    rows.groupBy(by).count().orderBy(by).show()
+
+
 def _show_import(result: ImportResult) -> None:
     result.summary.orderBy("station").show(_ROWS_SHOWN, truncate=False)
     print(f"{result.faulty.count()} faulty rows. Full report: {result.report.path}")
@@ -129,10 +140,9 @@ def backfill_range(spark: SparkSession, args: Namespace) -> None:
 
 def import_meters(spark: SparkSession, args: Namespace) -> None:
     """Add each meter's missing, settled months to its download folder."""
-    portal = spark.read.schema(schemas.METER_INTERVALS).parquet(args.portal)
     wanted = spark.read.schema(schemas.METERS).parquet(args.meters)
     folders = FileTree(spark, args.folders)
-    written = monthly_import(portal, wanted, folders, args.run_date, args.earliest)
+    written = monthly_import(_portal(spark, args), wanted, folders, args.run_date, args.earliest)
     print(f"{written} monthly files written")
 
 
@@ -148,7 +158,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     entries = read_station_catalog(spark, args.catalog_file)
     edition = add_stations(entries, _extra_stations(spark, args))
     changes = refresh_catalog(Table(spark, args.target, STATION_LAYOUT), edition)
-    changes.groupBy("outcome").count().orderBy("outcome").show()
+    _show_counts(changes, "outcome")
 
 
 def append(spark: SparkSession, args: Namespace) -> None:
@@ -162,7 +172,25 @@ def merge_corrections(spark: SparkSession, args: Namespace) -> None:
     """Merge late and corrected reports into the observation table."""
     table = Table(spark, args.target)
     merged = repair.merge_corrections(_archive(spark, args), _stations(spark, args), table)
-    merged.groupBy("outcome").count().orderBy("outcome").show()
+    _show_counts(merged, "outcome")
+
+
+def merge_meter_revisions(spark: SparkSession, args: Namespace) -> None:
+    """Bring a table of meter readings, first filled from the downloads, up to the portal's values."""
+    files = FileTree(spark, args.folders).read(DATED_FILES)
+    table = Table(spark, args.target, READING_LAYOUT)
+    _show_counts(merge_revisions(files, _portal(spark, args), table), "outcome")
+
+
+def land(spark: SparkSession, args: Namespace) -> None:
+    """Keep raw reports as CSV by month, replacing the months in which they fall."""
+    load = Table(spark, args.target, LANDING_LAYOUT).replace(_archive(spark, args))
+    print("landed", *load.partitions)
+
+
+def quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Split raw reports into those that a strict load accepts and those that it refuses."""
+    _show_counts(quarantine_archive(_archive(spark, args), _stations(spark, args), args.output), "reason")
 
 
 def unify_names(spark: SparkSession, args: Namespace) -> None:

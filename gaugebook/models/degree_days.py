@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.operators.readings import (
     cooling_degrees,
+    day_temperatures,
     heating_degrees,
     meter_days,
     with_day_temperature,
@@ -44,7 +45,7 @@ def fit_degree_days(intervals: DataFrame, meters: DataFrame, stored: DataFrame)
     }
     unexplained = usage - F.col("heating_slope") * heating - F.col("cooling_slope") * cooling
     return (
-        with_day_temperature(meter_days(intervals), meters, stored)
+        with_day_temperature(meter_days(intervals), meters, day_temperatures(stored))
         .withColumn("heating", heating_degrees(temperature))
         .withColumn("cooling", cooling_degrees(temperature))
         .withColumns({name: moment.over(meter) for name, moment in moments.items()})

@@ -93,21 +93,11 @@ def _split_widest(assigned: DataFrame, centres: Centres, new_id: int) -> Centres
     return {**centres, widest["cluster_id"]: widest.inner.shape, new_id: widest.outer.shape}
 
 
-def cluster_shapes(intervals: DataFrame, clusters: int = 4, seed: int = 0) -> ShapeClusters:
-    """Group meter days by the shape of their load.
+def settle_clusters(shapes: DataFrame, centres: Centres, clusters: int) -> ShapeClusters:
+    """Take k-means steps from the given centres until nearly all days are nearest to their own mean.
 
-    MLlib finds the centres. It may stop early or leave a cluster empty, so further k-means steps
-    follow until nearly all days are nearest to their own cluster's mean, and every cluster is used
-    that the number of distinct shapes allows.
+    Clusters that are empty are refilled, as far as the number of distinct shapes allows.
     """
-    shapes = materialize(daily_shapes(intervals), "shapes")
-    centres: Centres = {}
-    if not shapes.isEmpty():
-        features = shapes.select(array_to_vector(F.col("shape")).alias("features"))
-        # The block solver fails when there are fewer distinct shapes than clusters.
-        model = KMeans(k=clusters, seed=seed, solver="row").fit(features)
-        centres = {n: centre.tolist() for n, centre in enumerate(model.clusterCenters())}
-
     while True:
         assigned = _assign(shapes, centres)
         means = {row["cluster_id"]: row["shape"] for row in _mean_shapes(assigned).collect()}
@@ -124,3 +114,18 @@ def cluster_shapes(intervals: DataFrame, clusters: int = 4, seed: int = 0) -> Sh
             days = scored.select("meter_id", "day", "cluster_id", "distance")
             return ShapeClusters(days, _mean_shapes(assigned))
         centres = means
+
+
+def cluster_shapes(intervals: DataFrame, clusters: int = 4, seed: int = 0) -> ShapeClusters:
+    """Group meter days by the shape of their load.
+
+    MLlib finds the centres. It may stop early or leave a cluster empty, so its result is then settled.
+    """
+    shapes = materialize(daily_shapes(intervals), "shapes")
+    centres: Centres = {}
+    if not shapes.isEmpty():
+        features = shapes.select(array_to_vector(F.col("shape")).alias("features"))
+        # The block solver fails when there are fewer distinct shapes than clusters.
+        model = KMeans(k=clusters, seed=seed, solver="row").fit(features)
+        centres = {n: centre.tolist() for n, centre in enumerate(model.clusterCenters())}
+    return settle_clusters(shapes, centres, clusters)

@@ -11,6 +11,7 @@ from gaugebook.operators.readings import (
     INTERVALS_PER_DAY,
     cooling_degrees,
     heating_degrees,
+    median_day_temperatures,
     meter_days,
     with_day_temperature,
 )
@@ -59,7 +60,8 @@ def score_days(
     Days that lack up to four hours are scaled to a full day; shorter ones cannot be judged.
     """
     temperature, score = F.col("temperature"), F.col("score")
-    days = with_day_temperature(meter_days(intervals, _MIN_READINGS), meters, stored, "left").select(
+    metered = meter_days(intervals, _MIN_READINGS)
+    days = with_day_temperature(metered, meters, median_day_temperatures(stored), "left").select(
         "meter_id",
         "day",
         temperature,

@@ -51,6 +51,15 @@ def day_temperatures(stored: DataFrame) -> DataFrame:
     )
 
 
+def median_day_temperatures(stored: DataFrame) -> DataFrame:
+    """Each station's median ``temperature`` per ``day``, which a sensor spike does not move."""
+    return (
+        stored.where(F.col(TEMPERATURE) != 0)
+        .groupBy("station", F.to_date("date").alias("day"))
+        .agg(F.median(TEMPERATURE).alias("temperature"))
+    )
+
+
 def heating_degrees(temperature: Column) -> Column:
     """How far a day's temperature lies below the balance temperature."""
     return F.greatest(BALANCE_TEMPERATURE - temperature, F.lit(0.0))
@@ -111,11 +120,11 @@ def meter_days(intervals: DataFrame, min_readings: int = INTERVALS_PER_DAY) -> D
 
 
 def with_day_temperature(
-    days: DataFrame, meters: DataFrame, stored: DataFrame, how: str = "inner"
+    days: DataFrame, meters: DataFrame, station_days: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """Add to meter days the day ``temperature`` at the meter's station.
+    """Add to meter days the ``temperature`` that ``station_days`` gives for the meter's station.
 
     Days without one are dropped, or kept with a null if ``how`` is ``"left"``.
     """
     located = join_lookup(days, meters, ["meter_id"], how)
-    return join_lookup(located, day_temperatures(stored), ["station", "day"], how)
+    return join_lookup(located, station_days, ["station", "day"], how)

@@ -21,7 +21,7 @@ SILENCE_LAYOUT = Layout(
 )
 
 
-def record_silences(deliveries: DataFrame, batch_id: int, table: Table, limit_hours: int) -> None:
+def record_silences(deliveries: DataFrame, table: Table, limit_hours: int) -> None:
     """Advance a table in :data:`SILENCE_LAYOUT` by the next batch of deliveries, in one write.
 
     Deliveries no later than a station's last known one end nothing, so a repeated batch is harmless.
@@ -37,7 +37,8 @@ def record_silences(deliveries: DataFrame, batch_id: int, table: Table, limit_ho
         now = spans.agg(F.max("last").cast("string")).first()[0]
         if now is not None:
             silences = _silences(spans, table.read([_ONGOING]), now, limit_hours)
-            ended_in = F.when(F.col("resumed_at").isNotNull(), batch_id)
+            # Numbered by the table, not by the stream, so that a new checkpoint overwrites nothing.
+            ended_in = F.when(F.col("resumed_at").isNotNull(), len(table.partitions()))
             table.replace(silences.withColumn("ended_in", ended_in))
     finally:
         spans.unpersist()
@@ -72,7 +73,7 @@ def stream_outages(
     return schedule.keep_current(
         table,
         raw.select("station", "received_at"),
-        lambda batch, batch_id: record_silences(batch, batch_id, table, limit_hours),
+        lambda batch, _: record_silences(batch, table, limit_hours),
     )
 
 

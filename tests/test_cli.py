@@ -50,10 +50,21 @@ def test_catalog_bootstrap_and_refresh(spark, run, tmp_path):
     assert tuples(stored, "station", "name") == [("0102", "SOME FIELD"), ("0304", "EXTRA")]
 
 
-def test_meter_import(spark, run, tmp_path):
-    inputs = "--portal {data}/meter_intervals.parquet --meters {data}/meters.parquet"
-    printed = run(f"meter-import {inputs} --folders {{tmp}} --run-date 2024-01-10")
-    assert FileTree(spark, tmp_path).listing().count() == int(printed.split()[0]) > 0
+def test_meter_import_and_revisions(spark, run, tmp_path):
+    inputs = "--portal {data}/meter_intervals.parquet --folders {tmp}/folders"
+    printed = run(f"meter-import {inputs} --meters {{data}}/meters.parquet --run-date 2024-01-10")
+    assert FileTree(spark, tmp_path / "folders").listing().count() == int(printed.split()[0]) > 0
+    printed = run(f"merge-revisions {inputs} --target {{tmp}}/readings")
+    assert "unchanged" in printed
+    assert "updated" not in printed
+
+
+def test_archive_upkeep(run):
+    assert "2023-12" in run("land --archive {data}/raw_observations.parquet --target {tmp}/landed")
+    assert "bad_time" in run(f"quarantine {ARCHIVE} --output {{tmp}}/split")
+    merged = run(f"merge-corrections {ARCHIVE} --target {{tmp}}/table")
+    remaining = run("unify-names --stations {data}/stations.parquet --target {tmp}/table")
+    assert f"|inserted|{remaining.split()[0]}|" in merged.replace(" ", "")
 
 
 def test_stream(spark, run, small_dir, tmp_path):

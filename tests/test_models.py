@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gaugebook.analytics.clipping import clipped_monthly_temperatures
 from gaugebook.models.degree_days import fit_degree_days
 from gaugebook.models.forecast import forecast_day_ahead
-from gaugebook.models.load_shapes import cluster_shapes
+from gaugebook.models.load_shapes import cluster_shapes, daily_shapes, settle_clusters
 from gaugebook.models.sensor_shifts import adjust_history, detect_shifts
 from gaugebook.models.usage_anomalies import score_days
 from gaugebook.models.wet_bulb import HOLDOUT_DAYS, estimate_wet_bulb
@@ -138,6 +138,15 @@ def test_every_distinct_shape_gets_a_cluster_while_there_are_enough(spark, disti
     assert tuples(clusters.days, "distance") == [(0,)] * len(busy_hours)
 
 
+def test_empty_clusters_are_refilled_and_scaled_days_count_as_equal(spark):
+    busy_hours = [[0, 1, 2], [6, 7, 8], [12, 13, 14], [18, 19, 20]] * 3
+    rows = [row for n, hours in enumerate(busy_hours) for row in day_of_readings("M", n, 0.7 + n, hours)]
+    clusters = settle_clusters(daily_shapes(portal(spark, rows)), {2: [1 / 24] * 24}, clusters=4)
+    ids = [cluster for _, cluster in tuples(clusters.days, "day", "cluster_id")]
+    assert sorted(ids[:4]) == [0, 1, 2, 3]
+    assert ids == ids[:4] * 3
+
+
 def test_degree_day_fit_recovers_planted_slopes(spark):
     climates = {
         "both": [40, 50, 60, 70, 80, 65, 55],
@@ -170,14 +179,15 @@ def test_clipping_repeats_and_spares_a_value_at_exactly_three_deviations(spark):
     assert tuples(clipped, "station", "removed", "rounds") == [("edge", 0, 0), ("nested", 3, 3)]
 
 
-def test_faults_and_absences_are_flagged_but_cold_days_and_weekends_are_not(spark):
+def test_faults_and_absences_are_flagged_but_cold_days_weekends_and_sensor_spikes_are_not(spark):
     rng = np.random.default_rng(1)
     factors = {10: 2.5, 30: 0.2, 31: 0.2, 32: 0.2}
     weather, readings = [], day_of_readings("new", 0, 500)
     for day in range(56):
         degrees = 15 if day == 20 else int(rng.integers(35, 80))
         usage = 20 + max(65 - degrees, 0) + 15 * (day % 7 >= 5) + rng.normal()
-        weather.append(observation("A", START + timedelta(day), degrees))
+        with_spike = [degrees, degrees, -60 if day == 40 else degrees]
+        weather += [observation("A", START + timedelta(day, hours=n), t) for n, t in enumerate(with_spike)]
         readings += day_of_readings("home", day, usage * factors.get(day, 1))[day % 3 :]
         readings += day_of_readings("no station", day, 0 if day == 5 else 10)
     meters = frame(spark, METERS, [("home", "A"), ("new", "A")])

@@ -85,7 +85,7 @@ def test_an_outage_opens_while_silent_and_closes_on_resuming(spark, feed, tmp_pa
     deliver(*resumed)
     assert tuples(outages.read_outages(table)) == [(*outage, at("2024-01-06"))]
 
-    outages.record_silences(archive(spark, resumed), 2, table, limit_hours=96)
+    outages.record_silences(archive(spark, resumed), table, limit_hours=96)
     assert tuples(outages.read_outages(table)) == [(*outage, at("2024-01-06"))]
 
 
