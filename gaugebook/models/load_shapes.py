@@ -124,7 +124,10 @@ def cluster_shapes(intervals: DataFrame, clusters: int = 4, seed: int = 0) -> Sh
     shapes = materialize(daily_shapes(intervals), "shapes")
     centres: Centres = {}
     if not shapes.isEmpty():
-        features = shapes.select(array_to_vector(F.col("shape")).alias("features"))
+        # The seed gives the same centres again only if the rows come in the same order.
+        keys, cores = ("meter_id", "day"), shapes.sparkSession.sparkContext.defaultParallelism
+        ordered = shapes.repartition(cores, *keys).sortWithinPartitions(*keys)
+        features = ordered.select(array_to_vector(F.col("shape")).alias("features"))
         # The block solver fails when there are fewer distinct shapes than clusters.
         model = KMeans(k=clusters, seed=seed, solver="row").fit(features)
         centres = {n: centre.tolist() for n, centre in enumerate(model.clusterCenters())}

@@ -64,6 +64,7 @@ def _breaks(series: np.ndarray, min_shift: float) -> list[int]:
         sizes = np.arange(_MIN_LEVEL_DAYS, len(part) - _MIN_LEVEL_DAYS + 1)
         if not len(sizes):
             continue
+        # A day or two with a stuck or spiking sensor must not pass for a step, or hide one.
         part = np.clip(part, *np.sort(part)[[2, -3]])
         weight = np.sqrt(sizes * (len(part) - sizes) / len(part))
         best = np.argmax(np.abs(np.cumsum(part - part.mean())[sizes - 1]) / weight)
@@ -120,7 +121,7 @@ def detect_shifts(stored: DataFrame, min_shift: float = 3.0) -> DataFrame:
 def adjust_history(stored: DataFrame, shifts: DataFrame) -> DataFrame:
     """Every temperature, with the ``adjustment`` that brings it to its sensor's present level.
 
-    The adjustment is the sum of the station's later shifts, of which ``next_shift_day`` is the first.
+    The adjustment is the sum of the station's later shifts, of which ``next_shift`` is the first.
     """
     per_station = shifts.groupBy("station").agg(
         F.sort_array(F.collect_list(F.struct("shift_day", "shift"))).alias("shifts")
@@ -134,7 +135,8 @@ def adjust_history(stored: DataFrame, shifts: DataFrame) -> DataFrame:
             "station",
             "date",
             "temperature",
-            F.array_min("later.shift_day").alias("next_shift_day"),
+            F.get("later.shift_day", 0).alias("next_shift_day"),
+            F.get("later.shift", 0).alias("next_shift"),
             F.coalesce(total, F.lit(0.0)).alias("adjustment"),
         )
         .withColumn("adjusted_temperature", F.col("temperature") + F.col("adjustment"))

@@ -53,7 +53,9 @@ def label_requests(plan: DataFrame) -> DataFrame:
 
 def monthly_chunks(plan: DataFrame) -> DataFrame:
     """Cut planned ranges into calendar months, so that a failed request is cheap to repeat."""
-    return month_bounds(plan).select(
+    # A first load becomes hundreds of rows, which Spark cannot foresee when it sizes the tasks.
+    cores = plan.sparkSession.sparkContext.defaultParallelism
+    return month_bounds(plan.repartition(cores, "station")).select(
         "station",
         "chunk_no",
         "start_date",

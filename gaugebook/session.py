@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs run many small plans that share generated code; keep it compiled across them.
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -25,6 +25,7 @@ def _local_settings(cores: int) -> dict[str, str]:
         "spark.master": f"local[{cores}]",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
         "spark.buffer.pageSize": "4m",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",

@@ -125,12 +125,13 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).drop("record")
 
 
-def read_csv_folder(tree: FileTree, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_csv_folder(tree: FileTree, quarantine: str | None = None) -> DataFrame:
     """All CSV files of a tree as one text table with every column that any header names.
 
-    Names are lower-cased, because Spark cannot tell columns apart by case alone.
+    Names are lower-cased, because Spark cannot tell columns apart by case alone. Ill-formed lines are
+    left out, and written to the new folder ``quarantine`` if given.
     """
-    small, large = _small_and_large(tree, "*.csv", whole_file_bytes)
+    small, large = _small_and_large(tree, "*.csv", WHOLE_FILE_BYTES)
     headers = small.select(first_line(F.col("content")).alias("line"))
     if large is not None:
         headers = headers.union(large.where(F.col("line_no") == 1).select("line"))
@@ -145,4 +146,7 @@ def read_csv_folder(tree: FileTree, whole_file_bytes: int = WHOLE_FILE_BYTES) ->
     if len(names) > _MAX_DISCOVERED_COLUMNS:
         raise ValueError(f"over {_MAX_DISCOVERED_COLUMNS} column names; do the files have headers?")
     csv = CsvFormat([row["name"] for row in names], ignore_case=True)
-    return accepted_lines(_parse_both(small, large, csv).drop(*_PLACE_COLUMNS))
+    parsed = _parse_both(small, large, csv)
+    if quarantine:
+        rejected_lines(parsed).write.parquet(quarantine)
+    return accepted_lines(parsed.drop(*_PLACE_COLUMNS))

@@ -132,6 +132,7 @@ def stream_watermarks(raw: DataFrame, schedule: Schedule, table: Table) -> Strea
     """After each batch, publish the stations that changed to a table in :data:`WATERMARK_LAYOUT`."""
 
     def publish(changed: DataFrame, _: int) -> None:
-        table.replace(top_per_key(changed.unionByName(table.read()), ["station"], "reports"))
+        # The count only grows, so it tells the newer row even when a batch is repeated.
+        table.replace(top_per_key(table.read().unionByName(changed), ["station"], "reports"))
 
     return schedule.keep_current(table, station_progress(raw), publish, mode="update")

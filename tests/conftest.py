@@ -18,7 +18,6 @@ def spark():
     settings = {
         # As on a cluster, a failed task is tried again.
         "spark.master": f"local[{cores},2]",
-        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving exposes any step that treats zone-less times as zoned.
         "spark.sql.session.timeZone": "America/Chicago",

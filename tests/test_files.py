@@ -71,15 +71,16 @@ def test_publishing_twice_is_harmless_but_a_lost_draft_is_an_error(tmp_path):
         files.publish(draft, "folder", "other name")
 
 
-def test_columns_are_discovered_and_aligned_by_name(tree_of):
+def test_columns_are_discovered_and_aligned_by_name(spark, tree_of, tmp_path):
     tree = tree_of(
         {
-            "20230201.csv": "\ufeffid,ts,kwh\n001,a,0.25\n001,a,0.25\n",
+            "20230201.csv": "\ufeffid,ts,kwh\n001,a,0.25\n001,a,0.25\n1,2,3,4\n",
             "20230301.csv": 'KWH,id,ts,"the, `flag`"\r\n0.75,001,b,E\r\n',
             "notes.txt": "no,table\n1,2\n",
         }
     )
-    table = read_csv_folder(tree)
+    table = read_csv_folder(tree, str(tmp_path / "quarantine"))
+    assert tuples(spark.read.parquet(str(tmp_path / "quarantine")), "line") == [("1,2,3,4",)]
     assert table.columns == ["id", "kwh", "ts", "the, `flag`"]
     assert tuples(table) == [("001", "0.25", "a", None)] * 2 + [("001", "0.75", "b", "E")]
 
