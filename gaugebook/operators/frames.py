@@ -47,6 +47,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The total size of the inputs, which unlike the estimate does not multiply with each join."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(scans.apply(n).stats().sizeInBytes())) for n in range(scans.size()))
+
+
 def use_all_cores(rows: DataFrame, *by: str) -> DataFrame:
     """Spread an input that is too small to give every core a split, ahead of costly row work.
 

@@ -24,11 +24,15 @@ from pyspark.sql.types import StructType
 from gaugebook import schemas
 from gaugebook.filesystem import Folder, OwnFolder
 from gaugebook.functions.dates import month_label
+from gaugebook.operators.frames import input_bytes
 
 _SCHEMA_FILE = "_schema.json"
 _APPENDS = "_APPENDS"
 _REPLACES = "_REPLACES"
 
+_INPUT_BYTES_PER_SLICE = 8 * 2**20
+_MAX_SLICES = 16
+
 
 def _single_partition() -> Column:
     return F.lit("all")
@@ -191,8 +195,15 @@ class Table:
         ).withColumn(layout.partition_name, layout.partition_label())
         if key_ranges:
             return typed.repartitionByRange(key_ranges, *order).sortWithinPartitions(*order)
-        # Rebalancing packs small partitions into one task and splits large ones over many.
-        return typed.hint("rebalance", layout.partition_name).sortWithinPartitions(*order)
+        # Rebalancing packs small partitions into one task and splits very large ones over many.
+        # A few slices per partition also share out a busy month that stays below that size.
+        slices = min(input_bytes(rows) // _INPUT_BYTES_PER_SLICE + 1, _MAX_SLICES)
+        return (
+            typed.withColumn("_slice", F.pmod(F.xxhash64(*layout.keys), slices))
+            .hint("rebalance", layout.partition_name, "_slice")
+            .drop("_slice")
+            .sortWithinPartitions(*order)
+        )
 
     def _commit(self, marker: str, rows: DataFrame, check: Check | None) -> Load:
         before, loads = self.ensure().partitions(), self._loads()

@@ -32,7 +32,8 @@ def replay_rows(
     waiting, inbox = work.child("waiting"), work.child("inbox").create()
     delivery = _delivery_number(archive, "seq", deliveries)
     numbered = use_all_cores(archive, "seq").withColumn("delivery", delivery)
-    numbered.write.partitionBy("delivery").parquet(waiting.path)
+    # A delivery may come from only a few tasks; small row groups let every core read it.
+    numbered.write.option("parquet.block.size", 2 * 2**20).partitionBy("delivery").parquet(waiting.path)
 
     stream = read_inbox(work.spark, inbox.path, archive.schema)
     for number in range(deliveries):
