@@ -51,11 +51,14 @@ class TaskFiles:
             if entry.type == kind and not entry.base_name.startswith((".", "_"))
         ]
 
+    def open(self, folder: str, file_name: str) -> pa.NativeFile:
+        """One file, for reading at any position."""
+        return self._fs.open_input_file(f"{self._root}/{escape_name(folder)}/{escape_name(file_name)}")
+
     def read(self, folder: str, file_name: str) -> bytes:
         """The content of one file."""
-        path = f"{self._root}/{escape_name(folder)}/{escape_name(file_name)}"
-        with self._fs.open_input_stream(path, compression=None) as stream:
-            return stream.readall()
+        with self.open(folder, file_name) as file:
+            return file.readall()
 
     def write_draft(self, staging: str, chunks: Iterable[bytes]) -> str:
         """Write a file under a name that no other task attempt uses, and return that name."""
