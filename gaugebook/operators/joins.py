@@ -83,8 +83,8 @@ def salted_join(
     slices = F.coalesce("_slices", F.lit(1))
     salt = F.pmod(F.xxhash64(F.spark_partition_id()), slices)
     every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
-    left = with_slices(rows).select(*rows.columns, salt.alias("_salt"))
-    right = with_slices(lookup).select(*lookup.columns, every_salt.alias("_salt"))
+    left = with_slices(rows).withColumn("_salt", salt).drop(*hot.columns)
+    right = with_slices(lookup).withColumn("_salt", every_salt).drop(*hot.columns)
     return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

@@ -8,17 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from gaugebook.sources.dataset import TABLE_SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(database.sql(sql))
 
 
