@@ -1,13 +1,15 @@
 """Lasting shifts in a station's temperature, as a moved or replaced sensor causes.
 
 Weather moves a station's temperature far more than a shift does, so each station is compared with
-stations that have the same weather.
+stations that have the same weather. Where there are too few, it is compared with the temperature that
+its own dew point and humidity imply, which other instruments measure.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gaugebook.models.weather_groups import weather_groups
 from gaugebook.operators.joins import join_lookup
@@ -15,30 +17,59 @@ from gaugebook.operators.readings import TEMPERATURE, distinct_observations, tem
 from gaugebook.workspace import materialize
 
 _PRESSURES = ("hourlyaltimetersetting", "hourlysealevelpressure", "hourlystationpressure")
-_MIN_HOURS = 20
+
+# Constants of the Magnus formula for vapour pressure over water (Alduchov and Eskridge, 1996).
+_MAGNUS_SLOPE, _MAGNUS_CELSIUS = 17.625, 243.04
 
 # Two stations that drift apart do not show which of them moved.
 _MIN_GROUP = 3
 _MIN_LEVEL_DAYS = 7
 _MIN_SIGNIFICANCE = 6.0
+# Readings are whole degrees, so even a series that looks steadier is taken to be this noisy.
+_LEAST_NOISE = 0.5
+# Neighbours are preferred while they cover at least this share of the days that humidity does.
+_NEIGHBOUR_SHARE = 0.9
+
+_FINDING_SCHEMA = pa.schema(
+    {
+        "station": pa.string(),
+        "compared_with": pa.string(),
+        "first_day": pa.date32(),
+        "last_day": pa.date32(),
+        "shifts": pa.list_(pa.struct({"shift_day": pa.date32(), "shift": pa.float64()})),
+    }
+)
+
+
+def implied_temperature() -> Column:
+    """The temperature at which a row's dew point gives its humidity; null if either is missing."""
+    dew_point, humidity = F.col("hourlydewpointtemperature"), F.col("hourlyrelativehumidity")
+    dew_celsius = (dew_point - 32) / 1.8
+    saturation = _MAGNUS_SLOPE * dew_celsius / (_MAGNUS_CELSIUS + dew_celsius) - F.log(humidity / 100)
+    is_measured = (dew_point != 0) & dew_point.between(-100, 100) & humidity.between(1, 100)
+    return F.when(is_measured, 32 + 1.8 * _MAGNUS_CELSIUS * saturation / (_MAGNUS_SLOPE - saturation))
 
 
 def _station_days(stored: DataFrame) -> DataFrame:
-    """Mean temperature, and pressure change since the day before, of each well-covered day."""
+    """For every day with a temperature: its level, its excess over the implied one, the pressure change.
+
+    Each hour counts by its distance from the station's mean for that hour, so that a day with few
+    reports is not warmer or colder for the hours at which they fell.
+    """
     by_day = Window.partitionBy("station").orderBy("day")
     follows_on = F.datediff("day", F.lag("day").over(by_day)) == 1
     change = F.coalesce(*(F.col(name) - F.lag(name).over(by_day) for name in _PRESSURES))
-    measures = (TEMPERATURE, *_PRESSURES)
-    means = [F.expr(f"avg(nullif({name}, 0))").alias(name) for name in measures]
+    means = [F.expr(f"avg(nullif({name}, 0))").alias(name) for name in _PRESSURES]
+    measured, hourly = F.col(TEMPERATURE), F.col("temperature")
     return (
         distinct_observations(stored)
-        .groupBy("station", "day", F.hour("date"))
-        .agg(*means)
+        .where(measured != 0)
+        .groupBy("station", "day", F.hour("date").alias("hour"))
+        .agg(F.avg(measured).alias("temperature"), F.avg(measured - implied_temperature()).alias("excess"), *means)
+        .withColumn("temperature", hourly - F.avg(hourly).over(Window.partitionBy("station", "hour")))
         .groupBy("station", "day")
-        .agg(*means, F.count(TEMPERATURE).alias("hours"))
-        .where(F.col("hours") >= _MIN_HOURS)
-        .withColumn("pressure_change", F.when(follows_on, change))
-        .select("station", "day", F.col(TEMPERATURE).alias("temperature"), "pressure_change")
+        .agg(F.median("temperature").alias("temperature"), F.median("excess").alias("excess"), *means)
+        .select("station", "day", "temperature", "excess", F.when(follows_on, change).alias("pressure_change"))
     )
 
 
@@ -55,8 +86,27 @@ def _group_series(members: DataFrame, guide: DataFrame) -> DataFrame:
     )
 
 
-def _breaks(series: np.ndarray, min_shift: float) -> list[int]:
-    """Where new levels start: split at the clearest step, then look within both sides."""
+def _neighbour_departures(days: DataFrame) -> DataFrame:
+    """Each station's ``departure`` from its group, on the days on which enough of the group report."""
+    members = materialize(days.join(weather_groups(days), "station"), "members")
+    anchors = days.selectExpr("station AS anchor", "day", "temperature AS typical")
+    # The anchor may have shifted itself, so it only guides a first estimate of its group's series.
+    series = _group_series(members, _group_series(members, anchors))
+    # A station is judged within the group that backs most of its days with the most stations.
+    backing = F.sum(F.least("stations", F.lit(2 * _MIN_GROUP)))
+    best_anchor = F.max(F.struct("backing", "anchor")).over(Window.partitionBy("station"))["anchor"]
+    return (
+        members.join(series.where(F.col("stations") >= _MIN_GROUP), ["anchor", "day"])
+        .repartition("station")
+        .withColumn("backing", backing.over(Window.partitionBy("station", "anchor")))
+        .withColumn("best_anchor", best_anchor)
+        .where(F.col("anchor") == F.col("best_anchor"))
+        .select("station", "day", (F.col("temperature") - F.col("typical")).alias("departure"))
+    )
+
+
+def _breaks(series: np.ndarray) -> list[int]:
+    """Where new levels start: split at the clearest step if it is significant, then look within both sides."""
     found, pending = [], [(0, len(series))]
     while pending:
         start, end = pending.pop()
@@ -70,74 +120,66 @@ def _breaks(series: np.ndarray, min_shift: float) -> list[int]:
         best = np.argmax(np.abs(np.cumsum(part - part.mean())[sizes - 1]) / weight)
         before, after = np.split(part, [sizes[best]])
         step = abs(np.median(after) - np.median(before))
-        noise = np.concatenate([before - before.mean(), after - after.mean()]).std()
-        if step >= min_shift and step * weight[best] >= _MIN_SIGNIFICANCE * noise:
+        noise = max(np.concatenate([before - before.mean(), after - after.mean()]).std(), _LEAST_NOISE)
+        if step * weight[best] >= _MIN_SIGNIFICANCE * noise:
             found.append(start + len(before))
             pending += [(start, found[-1]), (found[-1], end)]
     return sorted(found)
 
 
-def _station_shifts(days: pa.Table, min_shift: float) -> pa.Table:
-    days = days.sort_by("day")
-    departures = days["departure"].to_numpy()
-    starts = _breaks(departures, min_shift)
-    levels = [np.median(level) for level in np.split(departures, starts)]
-    first_days = days.take(pa.array(starts, pa.int64()))
-    return pa.table(
-        {"station": first_days["station"], "shift_day": first_days["day"], "shift": np.diff(levels)}
-    )
-
-
-def detect_shifts(stored: DataFrame, min_shift: float = 3.0) -> DataFrame:
-    """One row per shift of at least ``min_shift`` degrees that lasts a week or more.
-
-    ``shift_day`` is the first day at the new level. Days on which fewer than two similar stations
-    report cannot be judged.
+def _judge_station(days: pa.Table) -> pa.Table:
+    by_neighbours, by_humidity = (days.select(["day", name]).drop_null().sort_by("day") for name in ("departure", "excess"))
+    has_neighbours = len(by_neighbours) >= _NEIGHBOUR_SHARE * len(by_humidity)
+    compared = by_neighbours if has_neighbours else by_humidity
+    finding = {"station": days["station"][0].as_py(), "shifts": []}
+    if len(compared) >= 2 * _MIN_LEVEL_DAYS:
+        dates, departures = compared[0].to_pylist(), compared[1].to_numpy()
+        starts = _breaks(departures)
+        steps = np.diff([np.median(level) for level in np.split(departures, starts)])
+        finding |= {
+            "compared_with": "neighbours" if has_neighbours else "humidity",
+            "first_day": dates[0],
+            "last_day": dates[-1],
+            "shifts": [{"shift_day": dates[start], "shift": step} for start, step in zip(starts, steps)],
+        }
+    return pa.Table.from_pylist([finding], _FINDING_SCHEMA)
+
+
+def detect_shifts(stored: DataFrame) -> DataFrame:
+    """One row per station with a temperature, listing its significant ``shifts`` of a week or more.
+
+    A shift's ``shift_day`` is the first day at the new level. From ``first_day`` through ``last_day``
+    the station was ``compared_with`` its ``neighbours`` or its own ``humidity``. These three are null
+    for a station that has under two weeks of either.
     """
     days = materialize(_station_days(stored), "station-days")
-    members = materialize(days.join(weather_groups(days), "station"), "members")
-    anchors = days.selectExpr("station AS anchor", "day", "temperature AS typical")
-    # The anchor may have shifted itself, so it only guides a first estimate of its group's series.
-    series = _group_series(members, _group_series(members, anchors))
-    # A station is judged within the group that backs most of its days with the most stations.
-    backing = F.sum(F.least("stations", F.lit(2 * _MIN_GROUP)))
-    best_anchor = F.max(F.struct("backing", "anchor")).over(Window.partitionBy("station"))["anchor"]
+    compared = days.join(_neighbour_departures(days), ["station", "day"], "left")
+    return compared.groupBy("station").applyInArrow(_judge_station, from_arrow_schema(_FINDING_SCHEMA))
 
-    def find(station_days: pa.Table) -> pa.Table:
-        return _station_shifts(station_days, min_shift)
 
-    return (
-        members.join(series.where(F.col("stations") >= _MIN_GROUP), ["anchor", "day"])
-        .repartition("station")
-        .withColumn("backing", backing.over(Window.partitionBy("station", "anchor")))
-        .withColumn("best_anchor", best_anchor)
-        .where(F.col("anchor") == F.col("best_anchor"))
-        .select("station", "day", (F.col("temperature") - F.col("typical")).alias("departure"))
-        .groupBy("station")
-        .applyInArrow(find, "station string, shift_day date, shift double")
-    )
-
-
-def adjust_history(stored: DataFrame, shifts: DataFrame) -> DataFrame:
+def adjust_history(stored: DataFrame, findings: DataFrame) -> DataFrame:
     """Every temperature, with the ``adjustment`` that brings it to its sensor's present level.
 
     The adjustment is the sum of the station's later shifts, of which ``next_shift`` is the first.
+    ``status`` is ``adjusted`` or ``sound``. On days that were compared with nothing it is ``unjudged``,
+    and the adjustment is null unless a later shift is known.
     """
-    per_station = shifts.groupBy("station").agg(
-        F.sort_array(F.collect_list(F.struct("shift_day", "shift"))).alias("shifts")
-    )
     later = F.filter("shifts", lambda shift: shift["shift_day"] > F.col("day"))
     total = F.aggregate("later.shift", F.lit(0.0), lambda so_far, shift: so_far + shift)
+    is_judged, is_shifted = F.col("day").between(F.col("first_day"), F.col("last_day")), F.size("later") > 0
+    status = F.when(is_judged & is_shifted, "adjusted").when(is_judged, "sound").otherwise("unjudged")
     return (
-        join_lookup(temperatures(stored), per_station, ["station"], "left")
+        join_lookup(temperatures(stored), findings, ["station"], "left")
         .withColumn("later", later)
         .select(
             "station",
             "date",
             "temperature",
+            status.alias("status"),
+            "compared_with",
             F.get("later.shift_day", 0).alias("next_shift_day"),
             F.get("later.shift", 0).alias("next_shift"),
-            F.coalesce(total, F.lit(0.0)).alias("adjustment"),
+            F.when(is_judged | is_shifted, total).alias("adjustment"),
         )
-        .withColumn("adjusted_temperature", F.col("temperature") + F.col("adjustment"))
+        .withColumn("adjusted_temperature", F.col("temperature") + F.coalesce("adjustment", F.lit(0.0)))
     )

@@ -7,20 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugebook.functions.dates import is_weekend
+from gaugebook.functions.times import on_quarter_hour
+from gaugebook.operators.ranges import day_spine
 from gaugebook.operators.readings import (
     INTERVALS_PER_DAY,
+    consumed,
     cooling_degrees,
     heating_degrees,
+    latest_revision,
     median_day_temperatures,
-    meter_days,
     with_day_temperature,
 )
-from gaugebook.schemas import BIGINT, DOUBLE, schema_of
+from gaugebook.schemas import DOUBLE, schema_of
 
 _TERMS = ("weekend", "heating", "cooling", "no_weather")
-_FIT_COLUMNS = schema_of(expected_kwh=DOUBLE, spread=DOUBLE, history_days=BIGINT)
+_FIT_COLUMNS = schema_of(expected_kwh=DOUBLE, spread=DOUBLE, history_days=DOUBLE)
 
-_MIN_READINGS = 80
+# A day that lacks more than four hours is reported as incomplete, whatever its use.
+_COMPLETE_READINGS = 80
 _MIN_DAYS = 14
 _REWEIGHTINGS = 25
 _DEVIATIONS_PER_MAD = 1.4826
@@ -31,57 +35,91 @@ _LEAST_SPREAD_SHARE = 0.05
 _LEAST_SPREAD_KWH = 0.05
 
 
+def _every_day(intervals: DataFrame) -> DataFrame:
+    """The ``readings`` and ``kwh_used`` of each day from a meter's first published row to its last."""
+    counts = F.col("kwh").isNotNull() & on_quarter_hour(F.col("ts"))
+    published = (
+        intervals.groupBy("meter_id", "ts")
+        .agg(*latest_revision())
+        .groupBy("meter_id", F.to_date("ts").alias("day"))
+        .agg(F.count_if(counts).alias("readings"), F.sum(F.when(counts, consumed(F.col("kwh")))).alias("kwh_used"))
+    )
+    spans = published.groupBy("meter_id").agg(F.min("day").alias("start_date"), F.max("day").alias("end_date"))
+    return day_spine(spans).join(published, ["meter_id", "day"], "left").fillna(0, ["readings"])
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    return values[order][np.searchsorted(np.cumsum(weights[order]), weights.sum() / 2)]
+
+
 def _fit_meter(days: pa.Table) -> pa.Table:
-    """Fit one meter's days by least absolute deviations, which the odd days cannot pull along."""
+    """Fit one meter's days by least absolute deviations, which the odd days cannot pull along.
+
+    A day weighs as much as it was metered, so a dead one gets an expectation without shaping any.
+    """
     days = days.sort_by("day")
-    usage = days["usage_kwh"].to_numpy()
+    usage, coverage = np.nan_to_num(days["usage_kwh"].to_numpy()), days["coverage"].to_numpy()
     design = np.column_stack([np.ones(len(usage)), *(days[term].to_numpy() for term in _TERMS)])
-    least_spread = max(_LEAST_SPREAD_SHARE * np.median(usage), _LEAST_SPREAD_KWH)
-    scale = np.ones(len(usage))
+    least_spread = max(_LEAST_SPREAD_SHARE * _weighted_median(usage, coverage), _LEAST_SPREAD_KWH)
+    scale = coverage
     for _ in range(_REWEIGHTINGS):
         expected = design @ np.linalg.lstsq(design * scale[:, None], usage * scale, rcond=None)[0]
-        scale = np.maximum(np.abs(usage - expected), least_spread) ** -0.5
-    spread = max(_DEVIATIONS_PER_MAD * np.median(np.abs(usage - expected)), least_spread)
+        scale = coverage * np.maximum(np.abs(usage - expected), least_spread) ** -0.5
+    spread = max(_DEVIATIONS_PER_MAD * _weighted_median(np.abs(usage - expected), coverage), least_spread)
     return (
         days.append_column("expected_kwh", [np.maximum(expected, 0)])
         .append_column("spread", [np.full(len(usage), spread)])
-        .append_column("history_days", [np.full(len(usage), len(usage))])
+        .append_column("history_days", [np.full(len(usage), coverage.sum())])
     )
 
 
 def score_days(
     intervals: DataFrame, meters: DataFrame, stored: DataFrame, threshold: float = 5.0
 ) -> DataFrame:
-    """Compare each meter day with what that meter uses on such a day in such weather.
+    """Compare every day of each meter's span with what it uses on such a day in such weather.
+
+    ``usage_kwh`` is scaled to a full day, and ``score`` is its difference from ``expected_kwh`` in
+    robust standard deviations, which widen with the part of the day that is missing. The ``verdict``
+    is the first of these that applies:
+
+    - ``no_readings``: a dead day;
+    - ``high`` or ``low``: a score beyond the threshold, as from a fault or an absence;
+    - ``incomplete``: over four hours are missing, on a day other than the span's first or last;
+    - ``too_little_history``: the meter has under two weeks of readings, and gets no score;
+    - ``normal``.
 
-    ``score`` is the difference from ``expected_kwh`` in robust standard deviations. Beyond the
-    threshold, ``verdict`` is ``high`` (a fault, something left on) or ``low`` (an absence, a dead
-    meter); otherwise it is ``normal``, or ``too_little_history`` for a meter with under two weeks.
-    Days that lack up to four hours are scaled to a full day; shorter ones cannot be judged.
+    All but the last two are ``abnormal``.
     """
-    temperature, score = F.col("temperature"), F.col("score")
-    metered = meter_days(intervals, _MIN_READINGS)
-    days = with_day_temperature(metered, meters, median_day_temperatures(stored), "left").select(
+    temperature, score, readings = F.col("temperature"), F.col("score"), F.col("readings")
+    days = with_day_temperature(_every_day(intervals), meters, median_day_temperatures(stored), "left").select(
         "meter_id",
         "day",
         temperature,
-        (F.col("kwh_used") * INTERVALS_PER_DAY / F.col("readings")).alias("usage_kwh"),
+        readings,
+        F.col("day").isin(F.col("start_date"), F.col("end_date")).alias("is_edge"),
+        (readings / INTERVALS_PER_DAY).alias("coverage"),
+        F.try_divide(F.col("kwh_used") * INTERVALS_PER_DAY, readings).alias("usage_kwh"),
         is_weekend("day").cast("double").alias("weekend"),
         heating_degrees(temperature).alias("heating"),
         cooling_degrees(temperature).alias("cooling"),
         temperature.isNull().cast("double").alias("no_weather"),
     )
+    has_history = F.col("history_days") >= _MIN_DAYS
+    deviation = F.hypot("spread", F.col("expected_kwh") * (1 - F.col("coverage")))
     verdict = (
-        F.when(F.col("history_days") < _MIN_DAYS, "too_little_history")
+        F.when(readings == 0, "no_readings")
         .when(score > threshold, "high")
         .when(score < -threshold, "low")
+        .when((readings < _COMPLETE_READINGS) & ~F.col("is_edge"), "incomplete")
+        .when(~has_history, "too_little_history")
         .otherwise("normal")
     )
     return (
         days.groupBy("meter_id")
         .applyInArrow(_fit_meter, StructType([*days.schema, *_FIT_COLUMNS]))
-        .withColumn("score", (F.col("usage_kwh") - F.col("expected_kwh")) / F.col("spread"))
+        .withColumn("score", F.when(has_history, (F.col("usage_kwh") - F.col("expected_kwh")) / deviation))
         .withColumn("verdict", verdict)
-        .select("meter_id", "day", temperature, "usage_kwh", "expected_kwh", score, "verdict")
-        .withColumn("abnormal", F.col("verdict").isin("high", "low"))
+        .select("meter_id", "day", temperature, readings, "usage_kwh", "expected_kwh", score, "verdict")
+        .withColumn("abnormal", ~F.col("verdict").isin("too_little_history", "normal"))
     )

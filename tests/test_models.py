@@ -202,6 +202,17 @@ def test_faults_and_absences_are_flagged_but_cold_days_weekends_and_sensor_spike
     ]
 
 
+def test_every_day_of_a_meter_has_a_verdict_dead_ones_too(spark):
+    days = {day: day_of_readings("M", day, 10) for day in range(30)}
+    days |= {0: days[0][90:], 5: [], 9: day_of_readings("M", 9, 2_500)[:79], 12: days[12][:40]}
+    days |= {day: [{**row, "kwh": None} for row in days[day]] for day in (6, 29)}
+    readings = portal(spark, [row for rows in days.values() for row in rows])
+    scored = tuples(score_days(readings, frame(spark, METERS, []), store(spark, [])), "day", "verdict", "abnormal")
+    assert len(scored) == 30
+    odd = {5: "no_readings", 6: "no_readings", 9: "high", 12: "incomplete", 29: "no_readings"}
+    assert [row[1:] for row in scored] == [(odd.get(day, "normal"), day in odd) for day in range(30)]
+
+
 def test_sensor_shifts_are_found_and_undone_but_a_regional_cold_spell_is_not(spark):
     rng = np.random.default_rng(2)
     planted = {"north 1": {25: 6}, "south 4": {15: -5, 40: 8}}
@@ -215,17 +226,57 @@ def test_sensor_shifts_are_found_and_undone_but_a_regional_cold_spell_is_not(spa
                 shift = sum(size for since, size in planted.get(station, {}).items() if day >= since)
                 degrees = round(weather[day] + number + shift + rng.normal(0, 0.5))
                 barometer = {"hourlystationpressure": pressure[day] - number + rng.normal(0, 0.003)}
-                times = (START + timedelta(days=day, hours=hour) for hour in range(24))
+                times = (START + timedelta(days=day, hours=hour) for hour in range(0, 24, 3 if number == 1 else 1))
                 rows += [observation(station, time, degrees, **barometer) for time in times]
     stored = store(spark, rows)
 
-    shifts = detect_shifts(stored)
+    findings = detect_shifts(stored)
+    shifts = findings.select("station", F.inline("shifts"))
     found = tuples(shifts, "station", F.datediff("shift_day", F.lit(START.date())), "shift")
     assert [row[:2] for row in found] == [("north 1", 25), ("south 4", 15), ("south 4", 40)]
     assert [row[2] for row in found] == pytest.approx([6, -5, 8], abs=1)
 
-    adjusted = adjust_history(stored, shifts)
+    adjusted = adjust_history(stored, findings)
     assert adjusted.count() == len(rows)
     levels = tuples(adjusted.where("adjustment != 0").groupBy("station", "adjustment").count())
     assert [row[1] for row in levels] == pytest.approx([6, 3, 8], abs=1)
-    assert [row[2] // 24 for row in levels] == [25, 15, 25]
+    assert [row[2] for row in levels] == [25 * 8, 15 * 24, 25 * 24]
+
+
+def test_a_lone_station_is_judged_by_its_humidity_or_marked_unjudged(spark):
+    rows = []
+    for day in range(30):
+        degrees, time = 40 + day * 7 % 20, START + timedelta(day)
+        saturated = {"hourlydewpointtemperature": degrees, "hourlyrelativehumidity": 100}
+        rows += [observation("humid", time, degrees - 2 * (day >= 18), **saturated), observation("bare", time, degrees)]
+    stored = store(spark, rows)
+    adjusted = adjust_history(stored, detect_shifts(stored))
+    assert tuples(adjusted.groupBy("station", "status", "compared_with", F.round("adjustment")).count()) == [
+        ("bare", "unjudged", None, None, 30),
+        ("humid", "adjusted", "humidity", -2, 18),
+        ("humid", "sound", "humidity", 0, 12),
+    ]
+
+
+def test_the_sample_shifts_that_dew_point_and_humidity_show_are_found_and_no_others(spark, large_dir):
+    # By the Clausius-Clapeyron relation, which the detector does not use.
+    off_days = """
+        SELECT station, min(day) AS first_day, median(excess) AS size FROM (
+            SELECT station, date::DATE AS day, median(hourlydrybulbtemperature + 459.67 - 1.8 / (
+                1.8 / (hourlydewpointtemperature + 459.67) + ln(hourlyrelativehumidity / 100) / 5350)) AS excess
+            FROM stored_observations
+            WHERE hourlydrybulbtemperature <> 0 AND hourlydewpointtemperature <> 0
+              AND hourlyrelativehumidity BETWEEN 1 AND 100
+            GROUP BY 1, 2
+            QUALIFY abs(excess) > 2 AND abs(median(excess) OVER (
+                PARTITION BY station ORDER BY day ROWS BETWEEN CURRENT ROW AND 6 FOLLOWING)) > 2
+              AND day >= min(day) OVER (PARTITION BY station) + 7)
+        GROUP BY station HAVING count(*) >= 7 ORDER BY station"""
+    expected = run_sql(off_days, large_dir).to_pylist()
+    findings = detect_shifts(read_table(spark, large_dir, "stored_observations"))
+    found = tuples(findings, "station", F.inline("shifts"))
+    assert [row[0] for row in found] == [row["station"] for row in expected]
+    assert len(found) >= 4
+    for (_, day, size), truth in zip(found, expected):
+        assert abs(day - truth["first_day"]) <= timedelta(2)
+        assert size == pytest.approx(truth["size"], abs=1)
