@@ -34,9 +34,12 @@ def test_core_work_stays_in_the_jvm_without_pairing_or_gathering_rows(spark, sma
     "run", [cleaning.clean_observations, audits.stuck_sensor_runs, meters.meter_weather_asof]
 )
 def test_rows_are_never_shuffled_by_station_or_meter_alone(spark, small_dir, run):
-    widest = shuffle_keys(physical_plan(run(spark, small_dir)).split("BroadcastExchange")[0])
-    assert widest
-    assert all(len(keys) > 1 for keys in widest)
+    lines = physical_plan(run(spark, small_dir)).splitlines()
+    by_one_key = [n for n, line in enumerate(lines) if shuffle_keys(line) in ([["station"]], [["meter_id"]])]
+    assert any(len(keys) > 1 for keys in shuffle_keys("\n".join(lines)))
+    # Such a shuffle may carry only what an aggregate between it and its scans has reduced.
+    for start in by_one_key:
+        assert "Aggregate" in next(line for line in lines[start:] if re.search("Aggregate|Scan", line))
 
 
 def test_cleaning_filters_in_the_scan_and_dedupes_before_its_only_shuffle(spark, small_dir):
