@@ -9,16 +9,18 @@ from gaugebook.defaults import FETCH_PARALLELISM, METER_START, WEATHER_START
 
 _PATHS = {
     "archive": "Parquet table of raw reports",
-    "catalog-file": "the published station list, as text",
+    "catalog-file": "the published station list: a text file, or its http(s) address",
     "checkpoint": "folder in which the stream saves its progress",
     "data-dir": "folder with one <table>.parquet per input table",
     "downloads": "folder of downloaded observation CSV files",
     "folders": "root of the meters' download folders",
     "inbox": "folder in which new files arrive",
+    "list-url": "address of the published station list",
     "meters": "Parquet table of the meters to load",
     "output": "new folder for the result",
     "portal": "Parquet table of the supplier's published readings",
     "rows": "Parquet files of clean observations",
+    "service-url": "address of the weather service, without a query",
     "stations": "the station catalog, as a table or as plain Parquet",
     "target": "folder to load into; created if absent",
 }
@@ -50,18 +52,30 @@ def _add_extra_stations(parser: ArgumentParser) -> None:
     )
 
 
+def _add_download_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--keep-downloads", metavar="FOLDER", help="keep and reuse fetched files")
+    parser.add_argument("--parallel-requests", type=int, default=FETCH_PARALLELISM)
+
+
 def _add_weather_options(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--archive", help=_PATHS["archive"])
-    source.add_argument("--service-url", help="address of the weather service, without a query")
-    parser.add_argument("--keep-downloads", metavar="FOLDER", help="keep and reuse fetched files")
-    parser.add_argument("--parallel-requests", type=int, default=FETCH_PARALLELISM)
+    source.add_argument("--service-url", help=_PATHS["service-url"])
+    _add_download_options(parser)
 
     selection = parser.add_argument_group("station selection (repeatable; default: all stations)")
     selection.add_argument("--name", action="append", default=[], help="pattern of station names")
     selection.add_argument("--station", action="append", default=[], help="a station id")
 
     rules = parser.add_argument_group("cleaning")
+    rules.add_argument(
+        "--measure",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "TYPE"),
+        help="a further measure, as the service spells it, such as HourlyCloudBase bigint; may be repeated",
+    )
     rules.add_argument("--round-hours", action="store_true", help="round times to the hour")
     rules.add_argument("--keep-missing", action="store_true", help="store missing values as null")
     rules.add_argument("--file-scrub", action="store_true", help="use the older per-file scrub")
@@ -91,15 +105,20 @@ def build_parser() -> ArgumentParser:
     _add_run_date(first)
     _add_extra_stations(first)
 
+    onboard = command("onboard-stations", commands.onboard, "list-url", "service-url", "stations", "target")
+    _add_download_options(onboard)
+    _add_run_date(onboard)
+
     backfill = command("backfill", commands.backfill_range, "stations", "output")
     _add_weather_options(backfill)
     _add_day(backfill, "first-day", "first day to pull")
     _add_day(backfill, "last-day", "last day to pull")
     backfill.add_argument("--keep-raw", action="store_true", help="keep the pulled rows as CSV")
 
-    monthly = command("meter-import", commands.import_meters, "portal", "meters", "folders")
-    _add_run_date(monthly)
-    _add_day(monthly, "earliest", "first day for a meter never loaded", METER_START)
+    for name, run in (("meter-import", commands.import_meters), ("meter-repair", commands.repair_meters)):
+        monthly = command(name, run, "portal", "meters", "folders")
+        _add_run_date(monthly)
+        _add_day(monthly, "earliest", "first day that is wanted of any meter", METER_START)
 
     _add_extra_stations(command("bootstrap-catalog", commands.bootstrap, "catalog-file", "target"))
     _add_extra_stations(command("refresh-catalog", commands.refresh, "catalog-file", "target"))
@@ -117,6 +136,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("job", choices=commands.STREAM_JOBS)
     stream.add_argument("--stations", help=f"{_PATHS['stations']}; needed for upserts")
     stream.add_argument("--every", help="keep running, with a batch every so often: '5 minutes'")
+    stream.add_argument("--state-partitions", type=int, help="parts of the state; fixed at the first start")
 
     runs = commands.ready_made_runs()
     query = command("query", commands.query, "data-dir")

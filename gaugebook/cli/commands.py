@@ -8,24 +8,25 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DataType, StructType
 
 from gaugebook import queries, schemas
 from gaugebook.jobs import repair
 from gaugebook.jobs.backfill import backfill
 from gaugebook.jobs.catalog import bootstrap_catalog, refresh_catalog
 from gaugebook.jobs.downloads import Download, Source
-from gaugebook.jobs.meter_import import merge_revisions, monthly_import
+from gaugebook.jobs.meter_import import merge_revisions, monthly_import, repair_folders
 from gaugebook.jobs.report import RunReport
 from gaugebook.jobs.screening import quarantine_archive
-from gaugebook.jobs.weather_import import ImportResult, first_import, incremental_import
+from gaugebook.jobs.weather_import import ImportResult, first_import, incremental_import, onboard_stations
 from gaugebook.operators.cleaning import BACKFILL_RULES, DAILY_RULES, CleaningRules
 from gaugebook.operators.frames import sort_observations
 from gaugebook.operators.stations import ALL_STATIONS, Selection, add_stations
 from gaugebook.sources.catalog_file import read_station_catalog
 from gaugebook.sources.file_tree import FileTree
 from gaugebook.sources.landing import LANDING_LAYOUT
-from gaugebook.sources.meter_files import DATED_FILES
-from gaugebook.sources.service import HttpService
+from gaugebook.sources.meter_files import dated_blocks
+from gaugebook.sources.service import HttpService, fetch_page
 from gaugebook.sources.table import READING_LAYOUT, STATION_LAYOUT, Table
 from gaugebook.sources.writes import append_unique, compact_table
 from gaugebook.streaming import meters, observations, outages
@@ -62,21 +63,30 @@ def _extra_stations(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.createDataFrame(entries, schemas.EXTRA_STATIONS)
 
 
+def _catalog_file(spark: SparkSession, args: Namespace) -> str:
+    given = args.catalog_file
+    return fetch_page(spark, HttpService(given), given) if given.startswith(("http://", "https://")) else given
+
+
 def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.schema(schemas.RAW_OBSERVATIONS).parquet(args.archive)
+    further = schemas.schema_of(**{name.lower(): schemas.TEXT for name, _ in getattr(args, "measure", ())})
+    return spark.read.schema(StructType([*schemas.RAW_OBSERVATIONS, *further])).parquet(args.archive)
 
 
 def _portal(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(schemas.METER_INTERVALS).parquet(args.portal)
 
 
-def _source(spark: SparkSession, args: Namespace, label: str) -> Source:
-    if args.archive:
-        return _archive(spark, args)
+def _download(spark: SparkSession, args: Namespace, label: str) -> Download:
     root = args.keep_downloads or scratch_path(spark, "downloads")
     return Download(HttpService(args.service_url), f"{root}/{label}", args.parallel_requests)
 
 
+def _source(spark: SparkSession, args: Namespace, label: str) -> Source:
+    with_measures = "_".join([label, *(name for name, _ in args.measure)])
+    return _archive(spark, args) if args.archive else _download(spark, args, with_measures)
+
+
 def _selection(args: Namespace) -> Selection:
     return Selection(args.name, args.station) if args.name or args.station else ALL_STATIONS
 
@@ -88,6 +98,7 @@ def _rules(args: Namespace, base: CleaningRules) -> CleaningRules:
         keep_sign=not args.file_scrub,
         missing=None if args.keep_missing else 0,
         strict=args.strict,
+        measures={**base.measures, **{name: DataType.fromDDL(kind) for name, kind in args.measure}},
     )
 
 
@@ -98,6 +109,8 @@ def _show_counts(rows: DataFrame, by: str) -> None:
 def _show_import(result: ImportResult) -> None:
     result.summary.orderBy("station").show(_ROWS_SHOWN, truncate=False)
     print(f"{result.faulty.count()} faulty rows. Full report: {result.report.path}")
+    if result.failed is not None and (failures := result.failed.count()):
+        raise SystemExit(f"{failures} requests failed; their stations resume there in the next run")
 
 
 def import_weather(spark: SparkSession, args: Namespace) -> None:
@@ -117,10 +130,17 @@ def import_weather(spark: SparkSession, args: Namespace) -> None:
 
 def import_files(spark: SparkSession, args: Namespace) -> None:
     """Build the station and observation tables from a station list and downloaded files."""
-    paths = (args.catalog_file, args.downloads, args.target)
+    paths = (_catalog_file(spark, args), args.downloads, args.target)
     _show_import(first_import(spark, *paths, args.run_date, _extra_stations(spark, args)))
 
 
+def onboard(spark: SparkSession, args: Namespace) -> None:
+    """Add newly published stations to the catalog table, and load their history from the service."""
+    tables = (Table(spark, args.stations, STATION_LAYOUT), Table(spark, args.target))
+    added = onboard_stations(args.list_url, _download(spark, args, str(args.run_date)), *tables, args.run_date)
+    added.orderBy("station").show(_ROWS_SHOWN, truncate=False)
+
+
 def backfill_range(spark: SparkSession, args: Namespace) -> None:
     """Pull and clean a fixed range of days, as one data set sorted by source."""
     report = RunReport(args.output)
@@ -146,16 +166,24 @@ def import_meters(spark: SparkSession, args: Namespace) -> None:
     print(f"{written} monthly files written")
 
 
+def repair_meters(spark: SparkSession, args: Namespace) -> None:
+    """Add the readings that failed, skipped or cut-off downloads left out of the meters' folders."""
+    wanted = spark.read.schema(schemas.METERS).parquet(args.meters)
+    folders = FileTree(spark, args.folders)
+    repaired = repair_folders(_portal(spark, args), wanted, folders, args.run_date, args.earliest)
+    repaired.orderBy("folder", "month_start").show(_ROWS_SHOWN, truncate=False)
+
+
 def bootstrap(spark: SparkSession, args: Namespace) -> None:
     """Fill the station catalog from the published list, unless it is filled already."""
     table = Table(spark, args.target, STATION_LAYOUT)
-    stored = bootstrap_catalog(table, args.catalog_file, _extra_stations(spark, args))
+    stored = bootstrap_catalog(table, _catalog_file(spark, args), _extra_stations(spark, args))
     print(f"{stored.count()} catalog entries")
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge a new edition of the published list into the station catalog."""
-    entries = read_station_catalog(spark, args.catalog_file)
+    entries = read_station_catalog(spark, _catalog_file(spark, args))
     edition = add_stations(entries, _extra_stations(spark, args))
     changes = refresh_catalog(Table(spark, args.target, STATION_LAYOUT), edition)
     _show_counts(changes, "outcome")
@@ -177,9 +205,9 @@ def merge_corrections(spark: SparkSession, args: Namespace) -> None:
 
 def merge_meter_revisions(spark: SparkSession, args: Namespace) -> None:
     """Bring a table of meter readings, first filled from the downloads, up to the portal's values."""
-    files = FileTree(spark, args.folders).read(DATED_FILES)
+    blocks = dated_blocks(FileTree(spark, args.folders))
     table = Table(spark, args.target, READING_LAYOUT)
-    _show_counts(merge_revisions(files, _portal(spark, args), table), "outcome")
+    _show_counts(merge_revisions(blocks, _portal(spark, args), table), "outcome")
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
@@ -200,14 +228,14 @@ def unify_names(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the observation table as few sorted files, and list the folders no longer in use."""
+    """Merge the observation table's small files, and list the folders and files no longer in use."""
     table = Table(spark, args.target)
     compact_table(table)
-    print(*table.retired_folders(), sep="\n")
+    print(*table.retired_paths(), sep="\n")
 
 
 def _start_stream(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    schedule, target = Schedule(args.checkpoint, args.every), args.target
+    schedule, target = Schedule(args.checkpoint, args.every, args.state_partitions), args.target
     if args.job == "meter-files":
         return meters.stream_new_files(FileTree(spark, args.inbox), schedule, target)
     if args.job == "settled-months":

@@ -36,6 +36,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._location))
 
+    def file_sizes(self) -> dict[str, int]:
+        """The size of each file that Spark would read from the folder, by name."""
+        sizes = {entry.getPath().getName(): entry.getLen() for entry in self._fs.listStatus(self._location)}
+        return {name: size for name, size in sizes.items() if not name.startswith((".", "_"))}
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of that name lies in this one."""
         return self._fs.exists(self._entry(name))

@@ -4,8 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a line is.
-_CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
-_CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
+_WITHIN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+CSV_FIELD = rf'(?:"{_WITHIN_QUOTES}"|[^,"]*+)'
+CSV_LINE = rf"{CSV_FIELD}(?:,{CSV_FIELD})*+"
 
 
 def _replace(text: Column, old: str, new: str) -> Column:
@@ -13,8 +14,10 @@ def _replace(text: Column, old: str, new: str) -> Column:
 
 
 def lines_of(content: Column) -> Column:
-    """The lines of a text whose lines end in LF or CRLF."""
-    return F.split(_replace(content, "\r\n", "\n"), "\n")
+    """The lines of a text whose lines end in LF or CRLF. The last may be without an ending."""
+    plain = _replace(content, "\r\n", "\n")
+    unended = plain.cast("binary").substr(F.lit(1), F.octet_length(plain) - 1).cast("string")
+    return F.when(content != "", F.split(F.when(content.endswith("\n"), unended).otherwise(plain), "\n"))
 
 
 def first_line(content: Column) -> Column:
@@ -51,6 +54,16 @@ def quoted_fields(line: Column) -> Column:
         inner = _replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
-    if_sound = F.when(line.rlike(_CSV_LINE), F.transform(fields, unquote))
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CSV_FIELD}),"), 1)
+    if_sound = F.when(line.rlike(rf"\A{CSV_LINE}\z"), F.transform(fields, unquote))
     return F.when(line.contains('"'), if_sound).otherwise(plain_fields(line))
+
+
+def opens_quotes(line: Column) -> Column:
+    """Whether a line is the sound beginning of a CSV record that breaks off within a quoted field."""
+    return line.contains('"') & line.rlike(rf'\A(?:{CSV_FIELD},)*+"{_WITHIN_QUOTES}\z')
+
+
+def closes_quotes(line: Column) -> Column:
+    """Whether a line is the sound end of a CSV record that broke off within a quoted field."""
+    return line.contains('"') & line.rlike(rf'\A{_WITHIN_QUOTES}"(?:,{CSV_FIELD})*+\z')

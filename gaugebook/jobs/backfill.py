@@ -6,17 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.times import parse_timestamp
-from gaugebook.jobs.downloads import Source, raw_reports
+from gaugebook.jobs.downloads import Download, Source, download_reports
 from gaugebook.jobs.report import RunReport
-from gaugebook.operators.cleaning import BACKFILL_RULES, CleaningRules, clean_observations
-from gaugebook.operators.frames import compute_once
+from gaugebook.operators.cleaning import BACKFILL_RULES, CleaningRules, clean_observations, within_raw_days
+from gaugebook.operators.frames import lowercase_columns, union_batches
 from gaugebook.operators.joins import join_lookup
+from gaugebook.operators.pushdown import listed_stations, may_be_among
 from gaugebook.operators.stations import Selection, select_stations
 from gaugebook.operators.validation import faulty_rows
 from gaugebook.sources.landing import land_raw
+from gaugebook.sources.service import DownloadError
 from gaugebook.workspace import materialize, run_together
 
 
+def pull_from_archive(
+    archive: DataFrame, wanted: DataFrame, first_day: date, last_day: date
+) -> tuple[DataFrame, DataFrame]:
+    """The wanted stations' rows whose time text lies within the days, and their other bad times.
+
+    Stations and days are pushed into the scan. Bad times can be anywhere, so they are looked for in a
+    scan of ``seq``, ``station`` and ``date`` alone, and come with only those columns.
+    """
+    ids, raw = listed_stations(wanted), lowercase_columns(archive)
+    of_stations = raw.where(may_be_among(ids))
+    if ids is None:
+        of_stations = join_lookup(raw, wanted, ["station"], "left_semi").select(*raw.columns)
+    within = within_raw_days(first_day, last_day)
+    untimed = ~within.eqNullSafe(True) & parse_timestamp(F.col("date")).isNull()
+    return of_stations.where(within), of_stations.select("seq", "station", "date").where(untimed)
+
+
 def backfill(
     source: Source,
     stations: DataFrame,
@@ -33,19 +52,23 @@ def backfill(
     Unlike the daily import, this ranks sources as numbers, holds no day back and changes no table.
     Rows with a bad time, source or measure go to the report's ``faulty_rows``. With ``keep_raw`` the
     pulled rows are also kept there as CSV, under ``raw/<first day>_<last day>/station=<id>``.
+
+    No later run completes a backfill, so any failed request raises :class:`DownloadError`. The report
+    lists those requests, and a rerun with the same download folder does not fetch saved months again.
     """
-    plan = (
-        select_stations(stations, selection)
-        .select("station", F.lit(first_day).alias("start_date"), F.lit(last_day).alias("end_date"))
-        .distinct()
-    )
-    raw = raw_reports(source, plan, report)
-    of_stations = join_lookup(raw, plan.select("station"), ["station"], "left_semi")
-    dated = compute_once(of_stations, "_day", F.to_date(parse_timestamp(F.col("date"))))
-    wanted = F.col("_day").isNull() | F.col("_day").between(F.lit(first_day), F.lit(last_day))
-    pulled = materialize(dated.where(wanted).select(*raw.columns), "pulled")
-
-    writes = [lambda: report.write("faulty_rows", faulty_rows(pulled, stations, rules))]
+    wanted = select_stations(stations, selection).select("station").distinct()
+    if isinstance(source, Download):
+        plan = wanted.withColumns({"start_date": F.lit(first_day), "end_date": F.lit(last_day)})
+        pulled, failed = download_reports(source, plan, rules.measures, report)
+        if failures := failed.count():
+            raise DownloadError(f"{failures} requests failed; see {report.path_of('failed_requests')}")
+        suspects = pulled
+    else:
+        in_range, untimed = pull_from_archive(source, wanted, first_day, last_day)
+        pulled = materialize(in_range, "pulled")
+        suspects = union_batches(pulled, untimed)
+
+    writes = [lambda: report.write("faulty_rows", faulty_rows(suspects, stations, rules))]
     if keep_raw:
         raw_folder = report.path_of(f"raw/{first_day}_{last_day}")
         writes.append(lambda: land_raw(pulled, raw_folder, by=["station"]))

@@ -22,6 +22,13 @@ def _first_entries(stations: DataFrame, side: str) -> DataFrame:
     return stations.groupBy("station").agg(entry.alias(side), F.count("*").alias(f"{side}_entries"))
 
 
+def new_entries(edition: DataFrame, stored: DataFrame) -> DataFrame:
+    """The edition's first entry of each id that the stored catalog lacks, numbered after all of its rows."""
+    last_row_no = stored.agg(F.max("row_no")).first()[0] or 0
+    firsts = _first_entries(edition.join(stored, "station", "left_anti"), "entry").select("entry.*", "station")
+    return firsts.withColumn("row_no", F.col("row_no") + last_row_no)
+
+
 def refresh_catalog(table: Table, edition: DataFrame) -> DataFrame:
     """Merge a new edition of the catalog into the stored one, leaving one row per id.
 

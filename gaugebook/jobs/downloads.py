@@ -1,22 +1,19 @@
 """Where a weather job gets its raw reports: from an archive table, or from the service."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugebook.defaults import FETCH_PARALLELISM
 from gaugebook.jobs.report import RunReport
-from gaugebook.operators.frames import lowercase_columns
 from gaugebook.plans.requests import monthly_chunks
 from gaugebook.sources.file_tree import FileTree
-from gaugebook.sources.observation_files import read_observations
+from gaugebook.sources.observation_files import read_answers
 from gaugebook.sources.service import Service, failed_requests, fetch_payloads
 
 
-class DownloadError(RuntimeError):
-    """Some requests failed. Loading the rest would leave holes that no later run fills."""
-
-
 @dataclass(frozen=True)
 class Download:
     """Fetch from ``service`` into ``folder``. A rerun with the same folder fetches only the rest."""
@@ -29,13 +26,36 @@ class Download:
 Source = DataFrame | Download
 
 
-def raw_reports(source: Source, plan: DataFrame, report: RunReport) -> DataFrame:
-    """Raw rows that include all those the plan asks for; the caller selects among them."""
-    if isinstance(source, DataFrame):
-        return lowercase_columns(source)
+def download_reports(
+    source: Download, plan: DataFrame, measures: Iterable[str], report: RunReport
+) -> tuple[DataFrame, DataFrame]:
+    """Fetch the planned ranges month by month. Returns their raw reports, and the failed requests.
+
+    A request fails unless it ends with status 200 and an observation header. A station's reports stop
+    before its first failed month, so that loading them cannot carry its mark past a gap. The report
+    gets the ``failed_requests`` and the ``rejected_lines``.
+    """
     downloads = FileTree(plan.sparkSession, source.folder)
-    outcomes = fetch_payloads(monthly_chunks(plan), source.service, downloads, source.parallelism)
-    failures = report.write("failed_requests", failed_requests(outcomes)).count()
-    if failures:
-        raise DownloadError(f"{failures} requests failed; see {report.path_of('failed_requests')}")
-    return read_observations(downloads, report.path_of("rejected_lines"))
+    outcomes = fetch_payloads(
+        monthly_chunks(plan), source.service, downloads, source.parallelism, measures=measures, check_bodies=True
+    )
+    failed = report.write("failed_requests", failed_requests(outcomes))
+    answers = (
+        outcomes.where(F.col("path").isNotNull())
+        .join(first_failures(failed), "station", "left")
+        .where(F.col("failed_from").isNull() | (F.col("start_date") < F.col("failed_from")))
+        .select(
+            "path",
+            F.col("station").alias("folder"),
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.col("body_bytes").alias("size"),
+            "start_date",
+            "end_date",
+        )
+    )
+    return read_answers(downloads, answers, report.path_of("rejected_lines"), measures), failed
+
+
+def first_failures(failed: DataFrame) -> DataFrame:
+    """For each station with a failed request, the first day of the earliest, as ``failed_from``."""
+    return failed.groupBy("station").agg(F.min("start_date").alias("failed_from"))

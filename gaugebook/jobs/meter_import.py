@@ -1,4 +1,4 @@
-"""The monthly meter import, and merging later revisions into what it downloaded."""
+"""The monthly meter import, and going back over what it downloaded: repairs and later revisions."""
 
 from datetime import date
 
@@ -7,18 +7,26 @@ from pyspark.sql import functions as F
 
 from gaugebook.defaults import METER_START
 from gaugebook.functions.dates import month_start
+from gaugebook.functions.names import dated_name
+from gaugebook.jobs.report import RunReport
 from gaugebook.operators.dedupe import top_per_key
-from gaugebook.operators.frames import use_all_cores
+from gaugebook.operators.frames import union_batches
 from gaugebook.operators.joins import join_lookup
+from gaugebook.operators.watermarks import file_watermark
 from gaugebook.plans.months import meter_marks, plan_months
 from gaugebook.schemas import METER_COLUMNS
 from gaugebook.sources.file_tree import FileTree
-from gaugebook.sources.meter_files import dated_only, parse_readings, write_readings
+from gaugebook.sources.meter_files import dated_only, text_lines, typed_lines, write_lines, written_fields
 from gaugebook.sources.table import Table
 from gaugebook.sources.writes import load_or_bootstrap, upsert
-from gaugebook.workspace import materialize_with
+from gaugebook.workspace import materialize, materialize_with
 
 _READING_KEY = ["ts", "meter_id"]
+_FILE_KEY = ["folder", "file_name"]
+
+
+def _folders_of(meters: DataFrame) -> DataFrame:
+    return meters.select(F.col("meter_id").alias("folder"))
 
 
 def monthly_import(
@@ -30,8 +38,8 @@ def monthly_import(
     so a stopped run can simply be started again. Months without portal rows give no file.
     """
     folders.root.create()
-    files = folders.listing(meters.select(F.col("meter_id").alias("folder")))
-    pieces = plan_months(meter_marks(meters, files), as_of, floor).select(
+    marks = meter_marks(meters, folders.listing(_folders_of(meters)))
+    pieces = plan_months(marks, as_of, floor).select(
         "meter_id", month_start("start_date").alias("month"), "start_date", "file_name"
     )
     plan, first_day = materialize_with(pieces, "plan", F.min("start_date"))
@@ -39,22 +47,78 @@ def monthly_import(
         return 0
     recent = portal.where(F.col("ts") >= F.lit(first_day).cast("timestamp_ntz"))
     rows = join_lookup(recent.withColumn("month", month_start("ts")), plan, ["meter_id", "month"])
-    return write_readings(rows.where(F.to_date("ts") >= F.col("start_date")), folders)
+    pending = rows.where(F.to_date("ts") >= F.col("start_date"))
+    addressed = pending.withColumns({"folder": F.col("meter_id"), "time": F.col("ts")})
+    return write_lines(written_fields(addressed), folders, order=["time", "seq"])
+
+
+def _lacking_readings(portal: DataFrame, files: DataFrame, held: DataFrame, as_of: date, floor: date) -> DataFrame:
+    """The last published row of each time that a folder lacks, with the ``file_name`` it belongs in."""
+    first, end = (F.lit(day).cast("timestamp_ntz") for day in (floor, as_of.replace(day=1)))
+    settled = portal.where((F.col("ts") >= first) & (F.col("ts") < end)).withColumns(
+        {"folder": F.col("meter_id"), "month_start": month_start("ts")}
+    )
+    passed = join_lookup(settled, file_watermark(files), ["folder"]).where(
+        F.col("month_start") < F.add_months("mark", 1)
+    )
+    key = ["ts", "folder"]
+    lacking = top_per_key(passed, key, "seq").join(held.select(*key).distinct(), key, "left_anti")
+    latest_files = files.groupBy("folder", month_start("file_date").alias("month_start")).agg(
+        F.max("file_name").alias("file_name")
+    )
+    file_name = F.coalesce("file_name", dated_name(F.col("month_start")))
+    return join_lookup(lacking, latest_files, ["folder", "month_start"], "left").select(
+        "folder", "month_start", file_name.alias("file_name"), *METER_COLUMNS
+    )
+
+
+def repair_folders(
+    portal: DataFrame, meters: DataFrame, folders: FileTree, as_of: date, floor: date = METER_START
+) -> DataFrame:
+    """Fetch what failed, skipped or cut-off downloads left out of the months that the import has passed.
+
+    A lacking reading is added to the latest file of its month, after that file's own lines, whose
+    fields are kept as they were written. Each such file is replaced in one step, and no other file is
+    touched. Lines that cannot be read are kept in a report under the root's ``_reports``.
+
+    Returns one row per repaired month: ``folder``, ``month_start``, ``file_name``, ``rows_added``, and
+    the ``rows_after`` and ``kwh_after`` of the file as read back.
+    """
+    report = RunReport.start(f"{folders.root.path}/_reports", as_of)
+    dated_files = dated_only(folders.listing(_folders_of(meters)))
+    files = materialize(dated_files, "meter-files")
+    lines = materialize(text_lines(folders.read_blocks(files), report.path_of("rejected_lines")), "meter-lines")
+    lacking = materialize(_lacking_readings(portal, files, typed_lines(lines), as_of, floor), "lacking")
+    repaired = report.write(
+        "repaired_months", lacking.groupBy("folder", "month_start", "file_name").agg(F.count("*").alias("rows_added"))
+    )
+
+    earlier = join_lookup(lines, repaired.select(*_FILE_KEY), _FILE_KEY, "left_semi")
+    added = written_fields(lacking.withColumn("time", F.col("ts")))
+    write_lines(union_batches(earlier, added), folders, order=["time", "line_no"])
+
+    rewritten = folders.read_blocks(dated_files.join(repaired, _FILE_KEY))
+    return (
+        typed_lines(text_lines(rewritten, report.path_of("rejected_afterwards")))
+        .groupBy(*repaired.columns)
+        .agg(F.count("*").alias("rows_after"), F.sum("kwh").alias("kwh_after"))
+    )
 
 
-def downloaded_readings(files: DataFrame) -> DataFrame:
+def downloaded_readings(blocks: DataFrame, quarantine: str) -> DataFrame:
     """One reading per folder and time in the monthly files: the latest file's last line."""
-    lines = parse_readings(dated_only(use_all_cores(files, "folder", "file_name")))
+    lines = typed_lines(text_lines(dated_only(blocks), quarantine))
     timed = lines.where(F.col("ts").isNotNull()).withColumn("meter_id", F.col("folder"))
     return top_per_key(timed, _READING_KEY, "file_name", "line_no").select(*METER_COLUMNS)
 
 
-def merge_revisions(files: DataFrame, portal: DataFrame, table: Table) -> DataFrame:
+def merge_revisions(blocks: DataFrame, portal: DataFrame, table: Table) -> DataFrame:
     """Bring a reading table up to the portal's last published values, even withdrawn ones.
 
-    An empty table is first filled from the downloaded ``files``. Returns the table afterwards, with
-    each reading's ``old_kwh`` and ``outcome``.
+    An empty table is first filled from the ``blocks`` of the downloaded files, whose rejected lines
+    are reported beside it. Returns the table afterwards, with each reading's ``old_kwh`` and ``outcome``.
     """
-    load_or_bootstrap(table, lambda: downloaded_readings(files))
+    quarantine = RunReport.beside(table, date.today()).path_of("rejected_lines")
+    load_or_bootstrap(table, lambda: downloaded_readings(blocks, quarantine))
     latest = top_per_key(portal, _READING_KEY, "seq").select(*METER_COLUMNS)
     return upsert(latest, table, remember=["kwh"])

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from gaugebook.jobs.report import RunReport
 from gaugebook.operators.cleaning import (
@@ -12,9 +13,35 @@ from gaugebook.operators.cleaning import (
 )
 from gaugebook.operators.frames import use_all_cores
 from gaugebook.operators.validation import faulty_rows, inspect_rows
+from gaugebook.sources.table import Table
 from gaugebook.sources.writes import RowCountError
 
 
+class ScreeningMark:
+    """The greatest ``seq`` of a table's archive up to which rows without a key have been reported.
+
+    It is kept as a file name in the table's ``_screened`` folder. It never affects what is loaded.
+    """
+
+    def __init__(self, table: Table) -> None:
+        self._folder = table.folder.child("_screened")
+        self._reached: int | None = None
+
+    def unscreened(self, raw: DataFrame) -> DataFrame:
+        """The rows beyond the mark. Those read from files have no running number, and are all new."""
+        if not isinstance(raw.schema["seq"].dataType, IntegralType):
+            return raw
+        marks = [int(name) for name in self._folder.names() if not name.startswith(".")]
+        new = raw.where(F.col("seq") > max(marks)) if marks else raw
+        self._reached = new.agg(F.max("seq")).first()[0]
+        return new
+
+    def advance(self) -> None:
+        """Move the mark past the rows that :meth:`unscreened` gave, once they have been reported."""
+        if self._reached is not None:
+            self._folder.write_text(str(self._reached), "")
+
+
 def clean_archive(
     raw: DataFrame, stations: DataFrame, report: RunReport, rules: CleaningRules = DAILY_RULES
 ) -> DataFrame:

@@ -2,43 +2,44 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.defaults import WEATHER_START
 from gaugebook.functions.times import parse_timestamp
-from gaugebook.jobs.catalog import bootstrap_catalog
-from gaugebook.jobs.downloads import Source, raw_reports
+from gaugebook.jobs.catalog import bootstrap_catalog, new_entries
+from gaugebook.jobs.downloads import Download, Source, download_reports, first_failures
 from gaugebook.jobs.report import RunReport
-from gaugebook.operators.cleaning import (
-    DAILY_RULES,
-    CleaningRules,
-    best_reports,
-    filter_raw_days,
-    usable_reports,
-)
-from gaugebook.operators.frames import union_batches
+from gaugebook.jobs.screening import ScreeningMark
+from gaugebook.operators.cleaning import DAILY_RULES, CleaningRules, best_reports, usable_reports
+from gaugebook.operators.frames import lowercase_columns, union_batches
 from gaugebook.operators.joins import join_lookup
-from gaugebook.operators.stations import ALL_STATIONS, Selection
+from gaugebook.operators.pushdown import may_be_requested
+from gaugebook.operators.stations import ALL_STATIONS, Selection, add_stations
 from gaugebook.operators.validation import faulty_rows
-from gaugebook.operators.watermarks import last_days, load_summary
-from gaugebook.plans.requests import plan_requests
+from gaugebook.operators.watermarks import load_summary
+from gaugebook.plans.requests import monthly_chunks, plan_from_table, plan_requests
+from gaugebook.schemas import observation_schema
+from gaugebook.sources.catalog_file import read_station_catalog
 from gaugebook.sources.file_tree import FileTree
 from gaugebook.sources.observation_files import read_observations
-from gaugebook.sources.table import STATION_LAYOUT, Table
-from gaugebook.sources.writes import append_unique, compact_table
-from gaugebook.workspace import materialize, materialize_with, run_together
+from gaugebook.sources.service import fetch_page
+from gaugebook.sources.table import STATION_LAYOUT, Load, Table
+from gaugebook.sources.writes import append_unique, merge_small_loads
+from gaugebook.workspace import in_background, materialize, materialize_with, run_together
 
 
 @dataclass(frozen=True)
 class ImportResult:
-    """The rows that a run added, their summary per station, and the rows it found fault with."""
+    """What a run planned and added, with the reports that it wrote. Only downloads can have ``failed``."""
 
+    plan: DataFrame
     loaded: DataFrame
     summary: DataFrame
     faulty: DataFrame
+    failed: DataFrame | None
     report: RunReport
 
 
@@ -46,31 +47,28 @@ def _in_range(day: Column) -> Column:
     return day.between(F.col("start_date"), F.col("end_date"))
 
 
-def _finished_days(reports: DataFrame, plan: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The clean observations of the planned ranges, without each station's last day among them."""
-    # The days to hold back come from the distinct days alone, so the reports are joined only once.
-    days = reports.select("station", F.to_date("date").alias("day")).distinct()
-    planned_days = days.join(plan.where("selected"), "station").where(_in_range(F.col("day")))
-    held_back = last_days(planned_days, ["station", "station_name", "start_date"], "day")
-    finished = held_back.withColumn("end_date", F.date_sub("last_day", 1))
-    wanted = join_lookup(reports, finished, ["station"]).where(_in_range(F.to_date("date")))
-    return best_reports(wanted, rules)
+def _finished_ranges(days: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each station's range from its ``first_day`` with reports to the eve of its last ``day`` with any."""
+    return (
+        days.join(plan.where("selected"), "station")
+        .where(_in_range(F.col("day")))
+        .groupBy("station", "station_name", "start_date")
+        .agg(F.min("day").alias("first_day"), F.date_sub(F.max("day"), 1).alias("end_date"))
+        .where(F.col("first_day") <= F.col("end_date"))
+    )
 
 
-def _concerning(raw: DataFrame, plan: DataFrame) -> DataFrame:
-    """The raw rows that are, or because of a bad station or time might be, part of the plan."""
-    day = F.to_date(parse_timestamp(F.col("date")))
-    ranges = plan.select("station", "selected", "start_date", "end_date")
-    wanted = F.col("selected") & _in_range(day)
-    planned = join_lookup(raw, ranges, ["station"], "left")
-    return planned.where(F.coalesce(wanted, F.lit(True))).select(*raw.columns)
+def _observations(reports: DataFrame, finished: DataFrame, rules: CleaningRules) -> DataFrame:
+    return best_reports(join_lookup(reports, finished, ["station"]).where(_in_range(F.to_date("date"))), rules)
 
 
-def _compact_grown_months(table: Table, months: Iterable[str]) -> None:
-    folders = table.partitions()
-    grown = [month for month in months if len(folders[month]) > 1]
-    if grown:
-        compact_table(table, grown)
+def _suspects(requested: DataFrame, finished: DataFrame, unscreened: DataFrame, plan: DataFrame) -> DataFrame:
+    """The raw rows of the days being loaded, and new ones whose bad station or time fits no range."""
+    day = F.to_date(parse_timestamp(F.col("date")))
+    loading = join_lookup(requested, finished, ["station"]).where(_in_range(day))
+    listed = join_lookup(unscreened, plan.select("station", "selected"), ["station"], "left")
+    unkeyed = listed.where(F.col("selected").isNull() | (F.col("selected") & day.isNull()))
+    return loading.select(*requested.columns).union(unkeyed.select(*requested.columns))
 
 
 def incremental_import(
@@ -89,38 +87,53 @@ def incremental_import(
 
     Each station resumes on the day after its latest stored time, and its last day with reports is
     held back. The rows become visible all at once and only under a unique key, so a stopped run can
-    simply be started again, and a second run adds nothing.
+    simply be started again, and a second run adds nothing. The reports are written first, so no
+    load is ever without them.
+
+    A run reads the days that it loads, and what the archive has gained since the last one. Malformed
+    measures are reported when their day is loaded, and rows without a usable key when first seen.
 
     Args:
-        source: an archive of raw reports, or a download from the service.
-        compact: afterwards, rewrite the months to which rows were added.
+        source: an archive of raw reports, or a download from the service. There, a failed month ends
+            its station's load for this run, and the next run asks for it again.
+        rules: its measures are requested, read and stored; the table gains those that it lacks.
+        compact: afterwards, merge the small files that loads have left.
         report: where to write ``summary`` and ``faulty_rows``; by default beside the table's data.
     """
-    spark = table.spark
     report = report or RunReport.beside(table, as_of)
-    stored = table.ensure().read()
-    plan, first_day = materialize_with(
-        plan_requests(stations, stored, as_of, selection, earliest),
-        "plan",
-        F.least(F.min(F.when(F.col("selected"), F.col("start_date"))), F.lit(as_of)),
-    )
-
+    table.add_columns(observation_schema(rules.measures))
+    plan = plan_from_table(stations, table, as_of, selection, earliest)
     # A time just before midnight is rounded into the first day of the range.
-    lead_days = int(rules.round_hours)
-    requests = plan.where("selected").withColumn("start_date", F.date_sub("start_date", lead_days))
-    raw = raw_reports(source, requests, report)
-    reports = usable_reports(filter_raw_days(raw, first_day - timedelta(lead_days), as_of), rules)
-    load, faulty = run_together(
-        spark,
-        lambda: append_unique(_finished_days(reports, plan, rules), table),
-        lambda: report.write("faulty_rows", faulty_rows(_concerning(raw, plan), stations, rules)),
-    )
-    summary, _ = run_together(
-        spark,
-        lambda: report.write("summary", load_summary(load.rows).withColumn("run_date", F.lit(as_of))),
-        lambda: _compact_grown_months(table, load.partitions if compact else []),
-    )
-    return ImportResult(load.rows, summary, faulty, report)
+    requests = plan.where("selected").withColumn("start_date", F.date_sub("start_date", int(rules.round_hours)))
+    if isinstance(source, Download):
+        raw, failed = download_reports(source, requests, rules.measures, report)
+        requested = raw
+    else:
+        raw, failed = lowercase_columns(source), None
+        requested = raw.where(may_be_requested(requests, as_of))
+
+    reports = usable_reports(requested, rules)
+    days = reports.select("station", F.to_date("date").alias("day")).distinct()
+    finished = materialize(_finished_ranges(days, plan), "finished")
+    unlisted_measures = {name: F.lit(None) for name in table.layout.schema.names if name not in rules.columns}
+    mark, written = ScreeningMark(table), {}
+
+    def write_faults() -> DataFrame:
+        suspects = _suspects(requested, finished, mark.unscreened(raw), plan)
+        return report.write("faulty_rows", faulty_rows(suspects, stations, rules))
+
+    with in_background(table.spark, write_faults) as faults:
+
+        def write_reports(load: Load) -> None:
+            summary = load_summary(load.rows).withColumn("run_date", F.lit(as_of))
+            written.update(summary=report.write("summary", summary), faulty=faults.result())
+
+        rows = _observations(reports, finished, rules).withColumns(unlisted_measures)
+        load = append_unique(rows, table, before_commit=write_reports)
+    mark.advance()
+    if compact:
+        merge_small_loads(table)
+    return ImportResult(plan, load.rows, failed=failed, report=report, **written)
 
 
 def first_import(
@@ -144,6 +157,30 @@ def first_import(
     return incremental_import(raw, stations, table, as_of, report=report)
 
 
+def onboard_stations(list_url: str, source: Download, catalog: Table, table: Table, as_of: date) -> DataFrame:
+    """Fetch the published station list, load the history of the ids that the catalog lacks, and add them.
+
+    A failed answer or a page that is not the list raises before anything is written. The catalog is
+    written last, so a stopped run finds the same stations new and goes on with them.
+
+    Returns one row per new station, with its number of ``requests``, the day that it ``failed_from``,
+    if any, and the number and span of the rows added.
+    """
+    spark = table.spark
+    edition = add_stations(read_station_catalog(spark, fetch_page(spark, source.service, list_url)))
+    entries = materialize(new_entries(edition, catalog.ensure().read()), "new-stations")
+    result = incremental_import(source, entries, table, as_of)
+    catalog.append(entries)
+    requests = monthly_chunks(result.plan).groupBy("station").agg(F.count("*").alias("requests"))
+    return (
+        result.plan.join(requests, "station", "left")
+        .join(first_failures(result.failed), "station", "left")
+        .join(result.summary.drop("station_name"), "station", "left")
+        .select("station", "station_name", "requests", "failed_from", "rows_added", "min_date", "max_date")
+        .fillna(0, ["requests", "rows_added"])
+    )
+
+
 def replay_imports(
     archive: DataFrame, stations: DataFrame, table: Table, run_dates: Iterable[date]
 ) -> DataFrame:
@@ -151,15 +188,21 @@ def replay_imports(
 
     Returns one row per run and station that gained rows, with the ``start_date`` of its range.
     """
-    reports = materialize(usable_reports(archive), "reports")
+    dated = {"day": F.to_date("date"), "arrival": F.to_date("received_at")}
+    reports = materialize(usable_reports(archive).withColumns(dated), "reports")
+    days = materialize(reports.groupBy("station", "day").agg(F.min("arrival").alias("arrival")), "days")
     summaries = []
     for run_date in sorted(run_dates):
-        plan = materialize(plan_requests(stations, table.ensure().read(), run_date), "plan")
-        arrived = reports.where(F.to_date("received_at") <= F.lit(run_date))
-        load = table.append(_finished_days(arrived, plan, DAILY_RULES))
+        has_arrived = F.col("arrival") <= F.lit(run_date)
+        plan = plan_requests(stations, table.ensure().read(), run_date)
+        finished, first_day = materialize_with(
+            _finished_ranges(days.where(has_arrived), plan), "finished", F.min("first_day")
+        )
+        seen = reports.where(has_arrived & (F.col("day") >= F.lit(first_day or run_date)))
+        load = table.append(_observations(seen, finished, DAILY_RULES))
         summaries.append(
             load_summary(load.rows)
-            .join(plan.select("station", "start_date"), "station")
+            .join(finished.select("station", "start_date"), "station")
             .withColumn("run_date", F.lit(run_date))
         )
     return union_batches(*summaries).select(

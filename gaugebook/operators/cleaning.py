@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -15,7 +15,7 @@ from gaugebook.operators.dedupe import dedupe_numeric_priority, dedupe_text_prio
 from gaugebook.operators.frames import arrange_columns, compute_once, lowercase_columns
 from gaugebook.operators.measures import cast_measures, scrub_dirty_columns
 from gaugebook.operators.stations import attach_station_name
-from gaugebook.schemas import MEASURES
+from gaugebook.schemas import MEASURES, SERVICE_MEASURES, observation_schema
 
 # The service's codes for rain too light to measure, and for wind without a steady direction.
 TRACE_CODES = ("T", "Ts")
@@ -33,7 +33,8 @@ class CleaningRules:
         missing: the value of a missing measure; ``None`` keeps it null.
         strict: fail on a malformed measure, an unlisted station or a non-numeric priority.
         report_types: the types that count as observations.
-        measures: the measure columns and their clean types.
+        measures: the measures as the service spells them, with their clean types. This one list
+            decides what is requested, read and stored.
     """
 
     priority: Literal["text", "numeric"] = "text"
@@ -42,12 +43,17 @@ class CleaningRules:
     missing: float | None = 0
     strict: bool = False
     report_types: Sequence[str] = REPORT_TYPES
-    measures: Mapping[str, DataType] = field(default_factory=MEASURES.copy)
+    measures: Mapping[str, DataType] = field(default_factory=SERVICE_MEASURES.copy)
+
+    @property
+    def measure_columns(self) -> dict[str, DataType]:
+        """The measures under their column names."""
+        return {name.lower(): kind for name, kind in self.measures.items()}
 
     @property
     def columns(self) -> list[str]:
         """The columns of a clean observation, in order."""
-        return ["station", "station_name", "date", "report_type", "source", *self.measures]
+        return observation_schema(self.measures).names
 
 
 DAILY_RULES = CleaningRules()
@@ -59,10 +65,10 @@ def filter_report_types(rows: DataFrame, types: Sequence[str] = REPORT_TYPES) ->
     return rows.where(F.col("report_type").isin(list(types)))
 
 
-def filter_raw_days(raw: DataFrame, first: date, last: date) -> DataFrame:
-    """Drop raw rows whose time text lies outside these days, with a filter that the scan can use."""
+def within_raw_days(first: date, last: date) -> Column:
+    """Whether a raw row's time text lies within these days, as a filter that the scan can use."""
     # After the day comes a space or a T, and both sort before the tilde.
-    return raw.where(F.col("date").between(first.isoformat(), f"{last.isoformat()}~"))
+    return F.col("date").between(first.isoformat(), f"{last.isoformat()}~")
 
 
 def parse_times(raw: DataFrame) -> DataFrame:
@@ -79,7 +85,7 @@ def usable_reports(raw: DataFrame, rules: CleaningRules = DAILY_RULES) -> DataFr
     """
     raw = lowercase_columns(raw)
     if not rules.keep_sign:
-        raw = scrub_dirty_columns(raw, rules.measures)
+        raw = scrub_dirty_columns(raw, rules.measure_columns)
     reports = parse_times(filter_report_types(raw, rules.report_types))
     if rules.round_hours:
         time = F.col("date")
@@ -93,9 +99,8 @@ def best_reports(reports: DataFrame, rules: CleaningRules = DAILY_RULES) -> Data
         winners = dedupe_numeric_priority(reports, on_error="error" if rules.strict else "drop")
     else:
         winners = dedupe_text_priority(reports)
-    return cast_measures(
-        winners, rules.measures, missing=rules.missing, on_error="error" if rules.strict else "null"
-    )
+    on_error = "error" if rules.strict else "null"
+    return cast_measures(winners, rules.measure_columns, missing=rules.missing, on_error=on_error)
 
 
 def clean_observations(

@@ -26,7 +26,7 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
-def sort_observations(rows: DataFrame, by: Sequence[str] = ("date", "source")) -> DataFrame:
+def sort_observations(rows: DataFrame, by: Sequence[str] = ("date", "source", "station")) -> DataFrame:
     """Sort for output, ascending with nulls last.
 
     End ``by`` with selective columns: rows that tie on all of them are sorted by a single task.

@@ -1,33 +1,37 @@
-"""Merging changed rows into stored ones."""
+"""Comparing changed rows with stored ones."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Given a stored row and a change with its key, as structs: whether the change takes its place.
+Replaces = Callable[[Column, Column], Column]
 
-def merge_rows(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], remember: Sequence[str] = ()
+
+def if_different(old: Column, new: Column) -> Column:
+    """Any difference replaces the stored row. Two nulls are equal."""
+    return old != new
+
+
+def if_outranking(*rank: str) -> Replaces:
+    """Only a change that is greater in these columns replaces the stored row. Null ranks lowest."""
+
+    def rank_of(row: Column) -> Column:
+        return F.struct(*(row[name].alias(name) for name in rank))
+
+    return lambda old, new: rank_of(new) > rank_of(old)
+
+
+def match_changes(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], replaces: Replaces, *of_stored: Column
 ) -> DataFrame:
-    """Replace stored rows whole by the changes with their key, and add the other changes.
+    """The keys that both sides hold, whether each ``is_replaced``, and the columns ``of_stored``.
 
-    ``outcome`` is ``inserted``, ``updated``, ``unchanged`` or, without a change, ``kept``. For each
-    column in ``remember``, ``old_<column>`` holds the stored value. Keys must be unique on both
-    sides.
+    Keys must be unique on both sides. Only the columns that the changes have are compared.
     """
-    values = [name for name in stored.columns if name not in keys]
-    old, new = F.col("_old"), F.col("_new")
-    paired = stored.select(*keys, F.struct(*values).alias("_old")).join(
-        changes.select(*keys, F.struct(*values).alias("_new")), list(keys), "full"
-    )
-    outcome = (
-        F.when(old.isNull(), "inserted")
-        .when(new.isNull(), "kept")
-        .when(old == new, "unchanged")
-        .otherwise("updated")
-    )
-    return paired.withColumn("_row", F.coalesce(new, old)).select(
-        *(name if name in keys else f"_row.{name}" for name in stored.columns),
-        *(old[name].alias(f"old_{name}") for name in remember),
-        outcome.alias("outcome"),
+    values = F.struct(*(name for name in changes.columns if name not in keys))
+    paired = stored.select(*keys, values.alias("_old"), *of_stored).join(
+        changes.select(*keys, values.alias("_new")), list(keys)
     )
+    return paired.withColumn("is_replaced", replaces(F.col("_old"), F.col("_new"))).drop("_old", "_new")

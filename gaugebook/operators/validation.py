@@ -46,7 +46,7 @@ def _mark_listed(raw: DataFrame, stations: DataFrame) -> DataFrame:
 def _is_suspect(rules: CleaningRules) -> Column:
     """A cheap test that every row with a problem passes, and few others do."""
     failures = [check.failed for check in _key_checks(rules)]
-    return reduce(or_, [*failures, ~all_ordinary(*rules.measures)])
+    return reduce(or_, [*failures, ~all_ordinary(*rules.measure_columns)])
 
 
 def _problems(rules: CleaningRules) -> Column:
@@ -56,14 +56,14 @@ def _problems(rules: CleaningRules) -> Column:
         )
 
     def if_malformed(text: Column, index: Column) -> Column:
-        found = problem(measure_name(index, rules.measures), text, MALFORMED_MEASURE)
+        found = problem(measure_name(index, rules.measure_columns), text, MALFORMED_MEASURE)
         return F.when(parse_measure(text).isNull(), found)
 
     in_keys = (
         F.when(failed, problem(F.lit(column), F.col(column), reason))
         for column, reason, failed in _key_checks(rules)
     )
-    in_measures = F.transform(F.array(*rules.measures), if_malformed)
+    in_measures = F.transform(F.array(*rules.measure_columns), if_malformed)
     return F.array_compact(F.concat(F.array(*in_keys), in_measures))
 
 

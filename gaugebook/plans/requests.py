@@ -1,5 +1,6 @@
 """Which days to request for each weather station."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,12 +9,16 @@ from pyspark.sql import functions as F
 from gaugebook.defaults import SERVICE_DATASET, WEATHER_START
 from gaugebook.functions.dates import day_count, format_date, resume_date
 from gaugebook.functions.names import batch_name, request_url
+from gaugebook.operators.pushdown import listed_stations, may_be_among
 from gaugebook.operators.ranges import covered_days, month_bounds
 from gaugebook.operators.series import find_runs
 from gaugebook.operators.stations import ALL_STATIONS, Selection, station_roster
 from gaugebook.operators.watermarks import attach_watermarks, high_watermarks
 from gaugebook.schemas import SERVICE_MEASURES
+from gaugebook.sources.table import Table
+from gaugebook.workspace import materialize
 
+_RECENT_MONTHS = 2
 _DAYS_PER_BUCKET = 4_096
 
 
@@ -39,10 +44,33 @@ def plan_requests(
     return with_run_date(resumed, as_of)
 
 
-def address_requests(plan: DataFrame, base_url: str, dataset: str = SERVICE_DATASET) -> DataFrame:
-    """Add the ``url`` at which the service answers each planned request."""
+def plan_from_table(
+    stations: DataFrame, table: Table, as_of: date, selection: Selection, earliest: date = WEATHER_START
+) -> DataFrame:
+    """:func:`plan_requests` for a table, written out. Only the ranges of selected stations are valid.
+
+    Marks are looked for in the latest months first, and in older ones only for stations not found there.
+    """
+
+    def plan_from(stored: DataFrame) -> DataFrame:
+        return materialize(plan_requests(stations, stored, as_of, selection, earliest), "plan")
+
+    months = sorted(table.ensure().partitions())
+    plan = plan_from(table.read(months[-_RECENT_MONTHS:]))
+    older = set(months[:-_RECENT_MONTHS])
+    unmarked = listed_stations(plan.where("selected AND mark IS NULL")) if older else []
+    if unmarked == []:
+        return plan
+    history = table.read(older).where(may_be_among(unmarked)).select("station", "date")
+    return plan_from(history.union(plan.select("station", "mark")))
+
+
+def address_requests(
+    plan: DataFrame, base_url: str, dataset: str = SERVICE_DATASET, measures: Iterable[str] = SERVICE_MEASURES
+) -> DataFrame:
+    """Add the ``url`` at which the service answers each planned request for these measures."""
     request = (F.col("station"), F.col("start_date"), F.col("end_date"))
-    return plan.withColumn("url", request_url(base_url, dataset, SERVICE_MEASURES, *request))
+    return plan.withColumn("url", request_url(base_url, dataset, measures, *request))
 
 
 def label_requests(plan: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.functions.dates import day_count, month_start
 from gaugebook.functions.times import on_quarter_hour
-from gaugebook.operators.cleaning import best_reports, filter_raw_days, usable_reports
+from gaugebook.operators.cleaning import best_reports, usable_reports, within_raw_days
 from gaugebook.operators.dedupe import REPORT_KEY, top_per_key
 from gaugebook.operators.joins import join_lookup
 from gaugebook.operators.readings import INTERVALS_PER_DAY, interval_of_day, settled_readings
@@ -20,7 +20,7 @@ from gaugebook.schemas import MEASURES
 def freshness(stations: DataFrame, stored: DataFrame, raw: DataFrame, as_of: date) -> DataFrame:
     """How far each catalog station's stored data lags behind the run date and behind the archive."""
     reported = (
-        usable_reports(filter_raw_days(raw, date.min, as_of))
+        usable_reports(raw.where(within_raw_days(date.min, as_of)))
         .groupBy("station", F.to_date("date").alias("day"))
         .agg(F.max("date").alias("latest"))
     )

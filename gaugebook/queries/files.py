@@ -12,29 +12,28 @@ from gaugebook.sources.dataset import read_table, read_tables
 from gaugebook.sources.landing import LANDING_LAYOUT, observation_month, read_landed
 from gaugebook.sources.meter_files import read_readings
 from gaugebook.sources.observation_files import number_records, read_observations
-from gaugebook.workspace import scratch_path
+from gaugebook.sources.recordings import RecordedService
 
 
 def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every recorded request with bounded retries, and give how each one ended."""
     responses = read_table(spark, data_dir, "service_responses")
-    recorded = service.RecordedService(responses)
-    outcomes = service.fetch_payloads(responses, recorded, workbench.new_folders(spark))
+    outcomes = service.fetch_payloads(responses, RecordedService(responses), workbench.new_folders(spark))
     workbench.new_report(spark).write("failed_requests", service.failed_requests(outcomes))
-    return outcomes
+    return outcomes.drop("reason", "path", "url")
 
 
 def read_observation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All downloaded observation files as one text table, whatever their headers, in line order."""
     downloads = workbench.weather_downloads(spark, data_dir)
-    reports = read_observations(downloads, scratch_path(spark, "quarantine"))
+    reports = read_observations(downloads, workbench.new_quarantine(spark))
     response_id = F.col("seq.file_no").alias("response_id")
     return number_records(reports).select(response_id, "record_no", *REPORT_COLUMNS)
 
 
 def meter_folder_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """All meter CSV files as one typed table, with their columns aligned by name."""
-    return read_readings(workbench.meter_folders(spark, data_dir), scratch_path(spark, "quarantine"))
+    return read_readings(workbench.meter_folders(spark, data_dir), workbench.new_quarantine(spark))
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

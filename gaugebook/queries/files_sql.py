@@ -4,9 +4,6 @@ from gaugebook.queries.common_sql import METER_LINES, NAMED_FILES, TIMED, months
 from gaugebook.schemas import METER_COLUMNS, REPORT_COLUMNS
 
 _FIELD = '(?:"(?:[^"]|"")*"|[^,"]*)'
-_BOUND_COLUMNS = ", ".join(
-    f"nullif(fields[list_position(header, '{name}')], '') AS {name}" for name in REPORT_COLUMNS
-)
 
 FETCH_OUTCOMES = """
 WITH attempts AS (
@@ -22,23 +19,37 @@ WHERE n = 3 OR n = recorded OR (status <> 429 AND status NOT BETWEEN 500 AND 599
 QUALIFY row_number() OVER (PARTITION BY station, start_date, end_date ORDER BY n) = 1
 """
 
-DOWNLOADED_RECORDS = rf"""
+
+def csv_records(bodies: str, columns: tuple[str, ...] = REPORT_COLUMNS) -> str:
+    """The sound lines of the observation files that ``bodies`` holds by ``response_id``."""
+    bound = ", ".join(f"nullif(fields[list_position(header, '{name}')], '') AS {name}" for name in columns)
+    return rf"""
 WITH lines AS (
     SELECT response_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
     FROM (SELECT response_id, regexp_split_to_array(body, '\r?\n') AS parts
-          FROM service_responses WHERE status = 200)),
+          FROM {bodies})),
 split AS (
     SELECT *, [CASE WHEN starts_with(f, '"') THEN replace(f[2:-2], '""', '"') ELSE f END
                FOR f IN regexp_extract_all(line || ',', '({_FIELD}),', 1)] AS fields
     FROM lines WHERE regexp_full_match(line, '{_FIELD}(?:,{_FIELD})*')),
 headers AS (SELECT response_id, [lower(f) FOR f IN fields] AS header FROM split WHERE line_no = 1)
 SELECT response_id, row_number() OVER (PARTITION BY response_id ORDER BY line_no) AS record_no,
-       {_BOUND_COLUMNS}
+       {bound}
 FROM split JOIN headers USING (response_id)
 WHERE line_no > 1 AND line <> '' AND len(fields) <= len(header)
   AND list_has_all(header, ['station', 'date'])
 """
 
+
+def has_observation_header(body: str) -> str:
+    """Whether the first line of a body is sound CSV with a station and a date column."""
+    line = rf"lower(regexp_split_to_array({body}, '\r?\n')[1])"
+    names = f"[regexp_replace(f, '^\"(.*)\"$', '\\1') FOR f IN regexp_extract_all({line} || ',', '({_FIELD}),', 1)]"
+    return f"regexp_full_match({line}, '{_FIELD}(?:,{_FIELD})*') AND list_has_all({names}, ['station', 'date'])"
+
+
+DOWNLOADED_RECORDS = csv_records("service_responses WHERE status = 200")
+
 ALL_METER_LINES = f"""
 WITH {METER_LINES}
 SELECT folder, file_name, meter_id, ts, kwh, flag FROM meter_lines WHERE ends_with(file_name, '.csv')

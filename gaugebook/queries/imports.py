@@ -3,15 +3,18 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugebook.jobs import weather_import
 from gaugebook.jobs.backfill import backfill
 from gaugebook.jobs.catalog import bootstrap_catalog
 from gaugebook.jobs.meter_import import monthly_import
-from gaugebook.operators.frames import sort_observations
+from gaugebook.operators.cleaning import CleaningRules
+from gaugebook.operators.frames import sort_observations, union_batches
 from gaugebook.operators.stations import Selection
 from gaugebook.queries import workbench
 from gaugebook.queries.workbench import RUN_DATE
+from gaugebook.schemas import BIGINT, SERVICE_MEASURES
 from gaugebook.sources.dataset import read_table, read_tables
 from gaugebook.sources.meter_files import read_dated_readings
 from gaugebook.sources.table import STATION_LAYOUT, Table
@@ -38,6 +41,42 @@ def incremental_import_all_stations(spark: SparkSession, data_dir: str) -> DataF
     return table.read()
 
 
+def import_from_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import from the service, and again after it has recovered, and give the rows that each run added."""
+    stations, table = read_table(spark, data_dir, "stations"), workbench.observation_table(spark, data_dir)
+    at_first = workbench.recorded_months(spark, data_dir)
+    runs = [
+        weather_import.incremental_import(workbench.new_download(spark, service), stations, table, RUN_DATE)
+        for service in (at_first, at_first.last_answers())
+    ]
+    return union_batches(*(run.loaded.withColumn("run_no", F.lit(number)) for number, run in enumerate(runs, 1)))
+
+
+def import_added_measure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start collecting the cloud base for the home area, and give the table with its new column."""
+    table = workbench.observation_table(spark, data_dir)
+    weather_import.incremental_import(
+        workbench.new_download(spark, workbench.recorded_months(spark, data_dir)),
+        read_table(spark, data_dir, "stations"),
+        table,
+        RUN_DATE,
+        selection=workbench.home_area(spark, data_dir),
+        rules=CleaningRules(measures={**SERVICE_MEASURES, "HourlyCloudBase": BIGINT}),
+    )
+    return table.read()
+
+
+def onboard_new_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the newly published stations to the catalog, load their history, and give how each fared."""
+    return weather_import.onboard_stations(
+        workbench.STATION_LIST_URL,
+        workbench.new_download(spark, workbench.recorded_months(spark, data_dir)),
+        workbench.station_table(spark, data_dir),
+        workbench.observation_table(spark, data_dir),
+        RUN_DATE,
+    )
+
+
 def first_import_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build new tables from the station list and downloaded files, and give the observations."""
     target = scratch_path(spark, "tables")
@@ -96,4 +135,4 @@ def monthly_meter_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each meter's missing settled months to its folder, and give the folders' readings."""
     folders = workbench.meter_folders(spark, data_dir)
     monthly_import(*read_tables(spark, data_dir, "meter_intervals", "meters"), folders, RUN_DATE)
-    return read_dated_readings(folders)
+    return read_dated_readings(folders, workbench.new_quarantine(spark))

@@ -11,10 +11,13 @@ from gaugebook.queries.common_sql import (
     NAMES,
     RANGES,
     REPORTS,
+    measure_value,
+    months_between,
     real_time,
     typed_measures,
 )
-from gaugebook.queries.files_sql import DOWNLOADED_RECORDS
+from gaugebook.queries.files_sql import DOWNLOADED_RECORDS, csv_records, has_observation_header
+from gaugebook.schemas import REPORT_COLUMNS
 
 _LOADED = f"""{CLEAN}, {RANGES},
 loaded AS (
@@ -52,6 +55,71 @@ QUALIFY date::DATE < max(date::DATE) OVER (PARTITION BY station)
         ORDER BY source DESC NULLS LAST, response_id DESC, record_no DESC) = 1
 """
 
+
+def _service_run(n: int, stored: str, answers: str) -> str:
+    """``requests<n>`` and ``loaded<n>``: what a run asks for and adds, for the stations of ``names``."""
+    return f"""chunks{n} AS (
+    SELECT station, month, greatest(first_day, month) AS first_day,
+           least(last_day(month), DATE '2024-01-10') AS final_day
+    FROM (
+        SELECT *, {months_between("first_day", "DATE '2024-01-10'")} AS month
+        FROM (SELECT station, coalesce(max(date)::DATE + 1, DATE '2000-01-01') AS first_day
+              FROM names LEFT JOIN {stored} USING (station) GROUP BY station)
+        WHERE first_day <= DATE '2024-01-10')),
+endings{n} AS (
+    SELECT station, month, response_id, body, coalesce(status = 200 AND {has_observation_header("body")}, false) AS ok
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY station, month ORDER BY response_id) AS n,
+               count(*) OVER (PARTITION BY station, month) AS recorded
+        FROM {answers})
+    WHERE n = 3 OR n = recorded OR (status <> 429 AND status NOT BETWEEN 500 AND 599)
+    QUALIFY row_number() OVER (PARTITION BY station, month ORDER BY n) = 1),
+requests{n} AS MATERIALIZED (
+    SELECT *, min(first_day) FILTER (NOT ok) OVER (PARTITION BY station) AS failed_from
+    FROM chunks{n} LEFT JOIN endings{n} USING (station, month)),
+records{n} AS (
+    SELECT * REPLACE ({real_time("date")} AS date)
+    FROM ({csv_records(f"requests{n} WHERE ok", (*REPORT_COLUMNS, "hourlycloudbase"))})),
+loaded{n} AS MATERIALIZED (
+    SELECT station, station_name, date, report_type, source, {typed_measures()},
+           trunc({measure_value("hourlycloudbase")})::BIGINT AS hourlycloudbase
+    FROM records{n} JOIN requests{n} USING (response_id, station) JOIN names USING (station)
+    WHERE {IS_REPORT} AND date::DATE BETWEEN first_day AND final_day AND coalesce(first_day < failed_from, true)
+    QUALIFY date::DATE < max(date::DATE) OVER (PARTITION BY station)
+        AND row_number() OVER (PARTITION BY station, date ORDER BY source DESC NULLS LAST, record_no DESC) = 1)"""
+
+
+_FIRST_RUN = f"""answers AS (SELECT *, date_trunc('month', start_date)::DATE AS month FROM monthly_responses),
+{_service_run(1, "stored_observations", "answers")}"""
+
+ROWS_OF_TWO_DOWNLOADS = f"""
+WITH {NAMES}, {_FIRST_RUN},
+stored AS (SELECT station, date FROM stored_observations UNION ALL SELECT station, date FROM loaded1),
+last_answers AS (SELECT * FROM answers QUALIFY response_id = max(response_id) OVER (PARTITION BY station, month)),
+{_service_run(2, "stored", "last_answers")}
+SELECT * EXCLUDE (hourlycloudbase), 1 AS run_no FROM loaded1
+UNION ALL SELECT * EXCLUDE (hourlycloudbase), 2 FROM loaded2
+"""
+
+OBSERVATIONS_WITH_CLOUD_BASE = f"""
+WITH {AREA},
+names AS (SELECT station, arg_min(name, row_no) AS station_name FROM stations SEMI JOIN area USING (station) GROUP BY 1),
+{_FIRST_RUN}
+SELECT * FROM stored_observations UNION ALL BY NAME SELECT * FROM loaded1
+"""
+
+NEW_STATION_LOADS = f"""
+WITH {EDITION},
+names AS (
+    SELECT station, arg_min(name, row_no) AS station_name FROM edition ANTI JOIN stations USING (station) GROUP BY 1),
+{_FIRST_RUN},
+asked AS (SELECT station, count(*) AS n, min(failed_from) AS failed_from FROM requests1 GROUP BY 1)
+SELECT station, station_name, coalesce(n, 0) AS requests, failed_from,
+       count(date) AS rows_added, min(date) AS min_date, max(date) AS max_date
+FROM names LEFT JOIN asked USING (station) LEFT JOIN loaded1 USING (station, station_name)
+GROUP BY ALL
+"""
+
 WEEKLY_LOADS = f"""
 WITH RECURSIVE {REPORTS},
 runs(run_date, station, start_date, rows_added, min_date, max_date) AS (

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.jobs import repair
 from gaugebook.jobs.catalog import refresh_catalog
-from gaugebook.jobs.meter_import import merge_revisions
+from gaugebook.jobs.meter_import import merge_revisions, repair_folders
+from gaugebook.operators.frames import use_all_cores
 from gaugebook.operators.stations import add_stations
-from gaugebook.queries.workbench import new_table, observation_table
+from gaugebook.queries.workbench import RUN_DATE, meter_folders, new_table, observation_table, station_table
 from gaugebook.sources.catalog_file import split_catalog
+from gaugebook.sources.csv_files import as_blocks
 from gaugebook.sources.dataset import read_table, read_tables
-from gaugebook.sources.table import READING_LAYOUT, STATION_LAYOUT
+from gaugebook.sources.table import READING_LAYOUT
 
 
 def append_unique_checked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +40,19 @@ def unify_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest station list into the catalog, and give what happened to each id."""
-    lines, extra, stored = read_tables(spark, data_dir, "catalog_lines", "extra_stations", "stations")
-    table = new_table(spark, STATION_LAYOUT)
-    table.append(stored)
+    lines, extra = read_tables(spark, data_dir, "catalog_lines", "extra_stations")
     _, entries = split_catalog(lines)
-    return refresh_catalog(table, add_stations(entries, extra))
+    return refresh_catalog(station_table(spark, data_dir), add_stations(entries, extra))
 
 
 def meter_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current table of meter readings, from old downloads and the portal's later revisions."""
-    inputs = read_tables(spark, data_dir, "meter_files", "meter_intervals")
-    return merge_revisions(*inputs, new_table(spark, READING_LAYOUT))
+    files, portal = read_tables(spark, data_dir, "meter_files", "meter_intervals")
+    blocks = as_blocks(use_all_cores(files, "folder", "file_name"))
+    return merge_revisions(blocks, portal, new_table(spark, READING_LAYOUT))
+
+
+def repair_meter_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the readings that earlier downloads left out, and give the months that gained any."""
+    inputs = read_tables(spark, data_dir, "meter_intervals", "meters")
+    return repair_folders(*inputs, meter_folders(spark, data_dir), RUN_DATE)

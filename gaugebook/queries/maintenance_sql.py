@@ -72,3 +72,24 @@ SELECT meter_id, ts, CASE WHEN seq IS NULL THEN d.kwh ELSE p.kwh END AS kwh,
             ELSE 'unchanged' END AS outcome
 FROM downloaded d FULL JOIN published p USING (meter_id, ts)
 """
+
+REPAIRED_METER_MONTHS = f"""
+WITH {METER_LINES}, {READINGS},
+held AS (SELECT * FROM meter_lines WHERE file_date IS NOT NULL),
+marks AS (SELECT folder AS meter_id, max(file_date) AS mark FROM named_files GROUP BY 1),
+short AS (
+    SELECT meter_id AS folder, date_trunc('month', ts)::DATE AS month_start, count(*) AS rows_added, sum(kwh) AS added
+    FROM published JOIN marks USING (meter_id) SEMI JOIN meters USING (meter_id)
+    WHERE ts >= DATE '2023-02-01' AND ts < DATE '2024-01-01' AND date_trunc('month', ts) < mark + INTERVAL 1 MONTH
+      AND NOT EXISTS (SELECT 1 FROM held WHERE held.folder = published.meter_id AND held.ts = published.ts)
+    GROUP BY ALL),
+targets AS (
+    SELECT short.*, coalesce(max(file_name), strftime(month_start, '%Y%m%d.csv')) AS file_name
+    FROM short LEFT JOIN named_files
+      ON named_files.folder = short.folder AND date_trunc('month', file_date) = month_start
+    GROUP BY short.folder, month_start, rows_added, added)
+SELECT folder, month_start, file_name, rows_added, rows_added + count(line_no) AS rows_after,
+       coalesce(added + sum(kwh), added, sum(kwh)) AS kwh_after
+FROM targets LEFT JOIN held USING (folder, file_name)
+GROUP BY folder, month_start, file_name, rows_added, added
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugebook.functions.dates import resume_date, resume_month
 from gaugebook.operators import cleaning, dedupe, frames, ranges, stations, watermarks
 from gaugebook.queries import workbench
-from gaugebook.sources import catalog_file, csv_files
+from gaugebook.sources import catalog_file, csv_folder
 from gaugebook.sources.dataset import read_table, read_tables
 
 _REPORT_KEYS = ("seq", "station", "date", "report_type", "source")
@@ -23,7 +23,7 @@ def read_station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meter files as untyped text, under whichever columns their headers name."""
-    lines = csv_files.read_csv_folder(workbench.meter_folders(spark, data_dir))
+    lines = csv_folder.read_csv_folder(workbench.meter_folders(spark, data_dir), workbench.new_quarantine(spark))
     return lines.select(*sorted(lines.columns))
 
 

@@ -17,7 +17,7 @@ def stream_new_meter_files(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_path(spark, "readings")
     job = partial(meters.stream_new_files, target=target)
     replay_files(read_table(spark, data_dir, "meter_files"), job, scratch_path(spark, "replay"))
-    return spark.read.schema(meters.FILE_READING_SCHEMA).parquet(target)
+    return meters.read_file_readings(spark, target)
 
 
 def stream_complete_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.functions.names import station_id
+from gaugebook.jobs.downloads import Download
 from gaugebook.jobs.report import RunReport
 from gaugebook.operators.stations import Selection
 from gaugebook.sources.catalog_file import export_catalog
 from gaugebook.sources.dataset import read_table
 from gaugebook.sources.file_tree import FileTree
 from gaugebook.sources.observation_files import export_responses
-from gaugebook.sources.table import OBSERVATION_LAYOUT, Layout, Table
+from gaugebook.sources.recordings import RecordedMonths, recorded_page
+from gaugebook.sources.service import Service
+from gaugebook.sources.table import OBSERVATION_LAYOUT, STATION_LAYOUT, Layout, Table
 from gaugebook.workspace import scratch_path
 
 RUN_DATE = date(2024, 1, 10)
 AREA_PATTERN = "HOUSTON"
 SERVICE_URL = "https://weather.example/data/v1"
+STATION_LIST_URL = "https://weather.example/stations.txt"
 
 
 def hand_listed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +38,22 @@ def new_report(spark: SparkSession) -> RunReport:
     return RunReport(scratch_path(spark, "report"))
 
 
+def new_quarantine(spark: SparkSession) -> str:
+    """A path for rejected lines."""
+    return scratch_path(spark, "quarantine")
+
+
+def new_download(spark: SparkSession, service: Service) -> Download:
+    """A download that has nothing saved yet."""
+    return Download(service, scratch_path(spark, "downloads"))
+
+
+def recorded_months(spark: SparkSession, data_dir: str) -> RecordedMonths:
+    """The weather service, as it answered an import month by month and published its station list."""
+    station_list = recorded_page(STATION_LIST_URL, read_table(spark, data_dir, "catalog_lines"))
+    return RecordedMonths(read_table(spark, data_dir, "monthly_responses"), station_list, SERVICE_URL)
+
+
 def new_table(spark: SparkSession, layout: Layout = OBSERVATION_LAYOUT) -> Table:
     """A table that does not exist yet."""
     return Table(spark, scratch_path(spark, "table"), layout)
@@ -51,6 +71,13 @@ def observation_table(spark: SparkSession, data_dir: str) -> Table:
     return table
 
 
+def station_table(spark: SparkSession, data_dir: str) -> Table:
+    """A writable copy of the stored catalog."""
+    table = new_table(spark, STATION_LAYOUT)
+    table.append(read_table(spark, data_dir, "stations"))
+    return table
+
+
 def meter_folders(spark: SparkSession, data_dir: str) -> FileTree:
     """The archived meter downloads, restored as files."""
     folders = new_folders(spark)

@@ -1,5 +1,7 @@
 """Column names and types of the weather and meter tables."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -43,15 +45,24 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
-REPORT_COLUMNS = ("station", "date", "report_type", "source", *MEASURES)
+def report_columns(measures: Iterable[str]) -> tuple[str, ...]:
+    """The columns of a raw report with these measures."""
+    return ("station", "date", "report_type", "source", *map(str.lower, measures))
+
+
+def observation_schema(measures: Mapping[str, DataType]) -> StructType:
+    """The columns of a clean observation with these measures."""
+    typed = {name.lower(): kind for name, kind in measures.items()}
+    return schema_of(station=TEXT, station_name=TEXT, date=TIME, report_type=TEXT, source=TEXT, **typed)
+
+
+REPORT_COLUMNS = report_columns(MEASURES)
 METER_COLUMNS = ("meter_id", "ts", "kwh", "flag")
 
 RAW_OBSERVATIONS = schema_of(
     seq=BIGINT, file_id=BIGINT, received_at=TIME, **dict.fromkeys(REPORT_COLUMNS, TEXT)
 )
-OBSERVATIONS = schema_of(
-    station=TEXT, station_name=TEXT, date=TIME, report_type=TEXT, source=TEXT, **MEASURES
-)
+OBSERVATIONS = observation_schema(MEASURES)
 STATIONS = schema_of(row_no=BIGINT, awsmsc=TEXT, wban=TEXT, name=TEXT, station=TEXT)
 EXTRA_STATIONS = schema_of(entry_no=BIGINT, awsmsc=TEXT, wban=TEXT, name=TEXT)
 CATALOG_LINES = schema_of(line_no=BIGINT, line=TEXT)

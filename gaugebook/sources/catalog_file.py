@@ -28,7 +28,7 @@ def read_station_catalog(
 
     A wrong header, as on an error page saved in place of the list, raises ``ValueError``.
     """
-    header, entries = split_catalog(numbered_lines(spark.read.text(path), False), skip_lines)
+    header, entries = split_catalog(numbered_lines(spark.read.text(path)), skip_lines)
     if header != CATALOG_HEADER:
         raise ValueError(f"line {skip_lines + 1} of {path} names {header}, not {CATALOG_HEADER}")
     return entries

@@ -2,24 +2,31 @@
 
 Spark's CSV reader binds the fields of all files by position, so reordered columns would silently
 swap values. Here every file's own header decides where its columns are, in one scan over all files.
+
+One rule holds for files of any size, in batches and streams: lines end in LF or CRLF, and a byte-order
+mark before the header is ignored.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.text import first_line, lines_of, plain_fields, quoted_fields
 from gaugebook.operators.frames import compute_once
-from gaugebook.operators.joins import join_lookup
 from gaugebook.sources.file_tree import FileTree
 
-# Files up to this size are read as one value, without a shuffle. Larger ones are read in splits.
-WHOLE_FILE_BYTES = 32 * 2**20
+PLACE_COLUMNS = ("path", "folder", "file_name", "line_no")
+
 
-_MAX_DISCOVERED_COLUMNS = 2_000
-_PLACE_COLUMNS = ("path", "folder", "file_name", "line_no")
+def _number_repeats(names: Column) -> Column:
+    def numbered(name: Column, index: Column) -> Column:
+        turn = F.size(F.filter(F.slice(names, 1, index + 1), lambda earlier: earlier == name))
+        is_plain = (turn == 1) & ~name.rlike(r"\A\z|#\d+\z")
+        return F.when(is_plain, name).otherwise(F.concat_ws("#", name, turn))
+
+    return F.transform(names, numbered)
 
 
 @dataclass(frozen=True)
@@ -31,20 +38,46 @@ class CsvFormat:
         required: names without which a file is rejected.
         quoted: whether fields may stand in double quotes.
         ignore_case: whether header names are lower-cased before they are matched.
+        number_repeats: whether repeated and empty names are told apart by a number, as ``name#2``.
     """
 
     columns: Sequence[str]
     required: Sequence[str] = ()
     quoted: bool = True
     ignore_case: bool = False
+    number_repeats: bool = False
+
+    def with_columns(self, columns: Sequence[str]) -> "CsvFormat":
+        """The same format, looking for other names."""
+        return replace(self, columns=columns)
 
     def fields(self, line: Column) -> Column:
         """The fields of a line, or null if its quoting is broken."""
         return quoted_fields(line) if self.quoted else plain_fields(line)
 
+    def names(self, header: Column) -> Column:
+        """The column names in the first line of a text."""
+        line = F.regexp_replace(first_line(header), "\\A\ufeff", "")
+        names = self.fields(F.lower(line) if self.ignore_case else line)
+        # Binding the names to a variable keeps them from being split again for each column.
+        return F.transform(F.array(names), _number_repeats)[0] if self.number_repeats else names
+
+
+def csv_files(tree: FileTree) -> DataFrame:
+    """The listing of a tree's files whose names end in ``.csv``."""
+    return tree.listing().where(F.col("file_name").endswith(".csv"))
+
+
+def as_blocks(files: DataFrame) -> DataFrame:
+    """Rows that hold a whole file in ``content``, in the form of :meth:`FileTree.read_blocks`."""
+    return files.withColumns({"header": F.col("content"), "lines_before": F.lit(0).cast("long")})
 
-def _describe_headers(rows: DataFrame, header: Column, csv: CsvFormat) -> DataFrame:
-    """Add ``_header``: its width, whether it is usable, and each wanted column's index or -1."""
+
+def split_lines(blocks: DataFrame, csv: CsvFormat) -> DataFrame:
+    """One row per ``line``, with its ``line_no`` and a description of its file's header.
+
+    The description is the header's width, whether it is usable, and each wanted column's index or -1.
+    """
     names = F.col("_names")
     required = F.lit(list(csv.required)).cast("array<string>")
     wanted = F.lit(list(csv.columns)).cast("array<string>")
@@ -53,17 +86,17 @@ def _describe_headers(rows: DataFrame, header: Column, csv: CsvFormat) -> DataFr
         (F.size(F.array_except(required, names)) == 0).eqNullSafe(True).alias("usable"),
         F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int")).alias("at"),
     )
-    named = compute_once(rows, "_names", csv.fields(F.lower(header) if csv.ignore_case else header))
-    return compute_once(named, "_header", description).drop("_names")
-
-
-def _split_contents(files: DataFrame, csv: CsvFormat) -> DataFrame:
-    described = _describe_headers(files, first_line(F.col("content")), csv)
-    lines = described.select("*", F.posexplode(lines_of(F.col("content"))).alias("line_no", "line"))
-    return lines.withColumn("line_no", F.col("line_no").cast("long") + 1).drop("content")
+    named = compute_once(blocks, "_names", csv.names(F.col("header"))).drop("header")
+    return (
+        compute_once(named, "_header", description)
+        .select("*", F.posexplode(lines_of(F.col("content"))).alias("line_no", "line"))
+        .withColumn("line_no", F.col("lines_before") + F.col("line_no") + 1)
+        .drop("_names", "content", "lines_before")
+    )
 
 
-def _bind(lines: DataFrame, csv: CsvFormat) -> DataFrame:
+def bind_fields(lines: DataFrame, csv: CsvFormat) -> DataFrame:
+    """Keep the non-empty data lines of :func:`split_lines`, and add their fields and any ``reason``."""
     is_header, usable, fields = F.col("line_no") == 1, F.col("_header.usable"), F.col("_fields")
     kept = lines.where(F.when(usable, ~is_header & (F.col("line") != "")).otherwise(is_header))
     reason = (
@@ -71,82 +104,32 @@ def _bind(lines: DataFrame, csv: CsvFormat) -> DataFrame:
         .when(fields.isNull(), "broken_quoting")
         .when(F.size(fields) > F.col("_header.width"), "too_wide")
     )
-    values = ", ".join(
-        f"nullif(get(_fields, _header.at[{index}]), '') AS `{name.replace('`', '``')}`"
-        for index, name in enumerate(csv.columns)
-    )
-    return (
-        compute_once(kept, "_fields", csv.fields(F.col("line")))
-        .withColumns({"reason": reason, "record": F.expr(f"struct({values})")})
-        .drop("_header", "_fields")
-    )
+    return compute_once(kept, "_fields", csv.fields(F.col("line"))).withColumn("reason", reason)
 
 
-def parse_csv(files: DataFrame, csv: CsvFormat) -> DataFrame:
-    """Parse a DataFrame, or stream, that holds one file per row in ``content``.
+def parse_csv(blocks: DataFrame, csv: CsvFormat) -> DataFrame:
+    """Parse a DataFrame, or stream, of blocks, for :func:`accepted_lines` and :func:`rejected_lines`.
 
-    Gives one row per non-empty data line, with the file's other columns, ``line_no``, ``line``, the
-    text fields as ``record`` and, if the line is rejected, a ``reason``. Short lines are padded and
-    empty fields are null. A file with an unusable header gives only that line.
+    Gives one row per non-empty data line, with the block's other columns, ``line_no``, ``line`` and,
+    if the line is rejected, a ``reason``. A file with an unusable header gives only that line.
     """
-    return _bind(_split_contents(files, csv), csv)
-
-
-def _small_and_large(tree: FileTree, glob: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    files = tree.read(glob)
-    has_large = not files.where(F.col("size") > limit).isEmpty()
-    small = files.where(F.col("size") <= limit).drop("size")
-    return small, tree.read_lines(glob, larger_than=limit) if has_large else None
-
-
-def _parse_both(small: DataFrame, large: DataFrame | None, csv: CsvFormat) -> DataFrame:
-    lines = _split_contents(small, csv)
-    if large is not None:
-        headers = _describe_headers(large.where(F.col("line_no") == 1), F.col("line"), csv)
-        lines = lines.unionByName(join_lookup(large, headers.select("path", "_header"), ["path"]))
-    return _bind(lines, csv)
+    return bind_fields(split_lines(blocks, csv), csv)
 
 
-def scan_csv(
-    tree: FileTree, csv: CsvFormat, glob: str = "*.csv", whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """:func:`parse_csv` over the files of a tree, whatever their size."""
-    return _parse_both(*_small_and_large(tree, glob, whole_file_bytes), csv)
+def with_fields(parsed: DataFrame, csv: CsvFormat) -> DataFrame:
+    """Parsed lines with their fields as text columns. Short lines are padded; empty fields are null."""
+    values = (
+        f"nullif(get(_fields, _header.at[{index}]), '') AS `{name.replace('`', '``')}`"
+        for index, name in enumerate(csv.columns)
+    )
+    return parsed.selectExpr(*parsed.drop("_header", "_fields").columns, *values)
 
 
-def accepted_lines(parsed: DataFrame) -> DataFrame:
+def accepted_lines(parsed: DataFrame, csv: CsvFormat) -> DataFrame:
     """The sound lines of a parse, with their fields as columns."""
-    sound = parsed.where(F.col("reason").isNull())
-    return sound.select(*sound.drop("line", "reason", "record").columns, "record.*")
+    return with_fields(parsed.where(F.col("reason").isNull()).drop("line", "reason"), csv)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The rejected lines and headers of a parse, with where they stand and why."""
-    return parsed.where(F.col("reason").isNotNull()).drop("record")
-
-
-def read_csv_folder(tree: FileTree, quarantine: str | None = None) -> DataFrame:
-    """All CSV files of a tree as one text table with every column that any header names.
-
-    Names are lower-cased, because Spark cannot tell columns apart by case alone. Ill-formed lines are
-    left out, and written to the new folder ``quarantine`` if given.
-    """
-    small, large = _small_and_large(tree, "*.csv", WHOLE_FILE_BYTES)
-    headers = small.select(first_line(F.col("content")).alias("line"))
-    if large is not None:
-        headers = headers.union(large.where(F.col("line_no") == 1).select("line"))
-    names = (
-        headers.select(F.posexplode(quoted_fields(F.lower("line"))).alias("index", "name"))
-        .where(F.col("name") != "")
-        .groupBy("name")
-        .agg(F.avg("index").alias("index"))
-        .orderBy("index", "name")
-        .take(_MAX_DISCOVERED_COLUMNS + 1)
-    )
-    if len(names) > _MAX_DISCOVERED_COLUMNS:
-        raise ValueError(f"over {_MAX_DISCOVERED_COLUMNS} column names; do the files have headers?")
-    csv = CsvFormat([row["name"] for row in names], ignore_case=True)
-    parsed = _parse_both(small, large, csv)
-    if quarantine:
-        rejected_lines(parsed).write.parquet(quarantine)
-    return accepted_lines(parsed.drop(*_PLACE_COLUMNS))
+    return parsed.where(F.col("reason").isNotNull()).drop("_header", "_fields")

@@ -8,6 +8,7 @@ TABLE_SCHEMAS = {
     "raw_observations": schemas.RAW_OBSERVATIONS,
     "stored_observations": schemas.OBSERVATIONS,
     "service_responses": schemas.SERVICE_RESPONSES,
+    "monthly_responses": schemas.SERVICE_RESPONSES,
     "catalog_lines": schemas.CATALOG_LINES,
     "stations": schemas.STATIONS,
     "extra_stations": schemas.EXTRA_STATIONS,

@@ -3,13 +3,17 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugebook.filesystem import Folder
-from gaugebook.sources import task_files
-from gaugebook.sources.text_lines import numbered_lines
+from gaugebook.sources import task_blocks, task_files
+from gaugebook.workspace import materialize, materialize_with
 
+SPLIT_BYTES = 16 * 2**20
+_SPLITS_PER_TASK = 8
+
+_FILE_COLUMNS = "path string, folder string, file_name string, size long"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -21,9 +25,10 @@ def _unescape(segment: Column) -> Column:
 class FileTree:
     """Named text files in the subfolders of a root. Files in the root itself have a null folder."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, split_bytes: int = SPLIT_BYTES) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
+        self._split_bytes = split_bytes
 
     def write(self, pieces: DataFrame, order: Sequence[str] = (), header: str = "") -> int:
         """Write a file per ``folder`` and ``file_name``: the header, then ``content`` in ``order``.
@@ -52,46 +57,70 @@ class FileTree:
         return ordered.mapInArrow(publish, drafts.schema).count()
 
     def listing(self, folders: DataFrame | None = None) -> DataFrame:
-        """``(folder, file_name, size)`` of the files, empty ones included, in some or all folders."""
+        """``(path, folder, file_name, size)`` of the files, empty ones too, in some or all folders."""
         if folders is None:
             list_folders = partial(task_files.list_folders, root=self.root.path)
-            folders = self.spark.range(1, numPartitions=1).mapInArrow(list_folders, "folder string")
+            wanted = self.spark.range(1, numPartitions=1).mapInArrow(list_folders, "path string")
+        else:
+            wanted = folders.select("folder")
         list_files = partial(task_files.list_files, root=self.root.path)
-        return (
-            folders.select("folder")
-            .repartition(self.spark.sparkContext.defaultParallelism, "folder")
-            .mapInArrow(list_files, "folder string, file_name string, size long")
-        )
-
-    def read(self, glob: str = "*") -> DataFrame:
-        """One row per non-empty file: ``path``, ``folder``, ``file_name``, ``size``, ``content``."""
-        return self._whole_files(self.spark.read, glob)
+        return wanted.repartition(self._tasks(0), *wanted.columns).mapInArrow(list_files, _FILE_COLUMNS)
 
-    def read_stream(self, glob: str = "*") -> DataFrame:
-        """Like :meth:`read`, as a stream of the files not seen before, however old they look."""
-        return self._whole_files(self.spark.readStream.option("maxFileAge", "36500d"), glob)
+    def read_blocks(self, files: DataFrame) -> DataFrame:
+        """Listed files as blocks of whole lines. Files of any size are shared out among tasks.
 
-    def read_lines(self, glob: str = "*", larger_than: int = 0) -> DataFrame:
-        """Files as numbered lines that end in LF or CRLF, for those too large to read whole."""
-        reader = self.spark.read.options(**self._scope(glob), lineSep="\n")
-        text = reader.text(self.root.path).where(F.col("_metadata.file_size") > larger_than)
-        return numbered_lines(text, per_file=True).select(
-            *self._address(), "line_no", F.regexp_replace("line", r"\r\z", "").alias("line")
-        )
-
-    def _whole_files(self, reader, glob: str) -> DataFrame:
-        files = (
-            reader.format("binaryFile")
+        A block has the listing's columns but ``size``, its ``content``, its file's first line as
+        ``header``, and the number of that file's ``lines_before`` it. Empty files give no block.
+        """
+        sizes = F.struct(F.sum("size"), F.max("size"))
+        files, (total, largest) = materialize_with(files, "files", sizes)
+        tasks = self._tasks(total or 0)
+        splits = self._splits(files, tasks)
+        if (largest or 0) <= self._split_bytes:
+            return self._read_splits(splits.withColumn("lines_before", F.lit(0).cast("long")))
+        count = partial(task_blocks.count_lines, root=self.root.path)
+        counted = materialize(splits.mapInArrow(count, f"{splits.schema.toDDL()}, lines long"), "splits")
+        earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+        numbered = counted.withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+        return self._read_splits(numbered.drop("lines").repartition(tasks, "path", "start"))
+
+    def new_files(self, glob: str = "*") -> DataFrame:
+        """A stream of the :meth:`listing` rows of files not seen before, however old they look."""
+        arrivals = (
+            self.spark.readStream.format("binaryFile")
             .schema(_BINARY_FILE_SCHEMA)
-            .options(**self._scope(glob))
+            .options(recursiveFileLookup="true", pathGlobFilter=glob, maxFileAge="36500d")
             .load(self.root.path)
         )
-        text = F.col("content").cast("string")
-        without_mark = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
-        return files.select(
-            *self._address(), F.col("length").alias("size"), without_mark.alias("content")
+        return arrivals.select(*self._address(), F.col("length").alias("size"))
+
+    def stream_blocks(self, files: DataFrame) -> DataFrame:
+        """:meth:`read_blocks` for a stream of files, in which lines are ordered but not counted.
+
+        A block's ``lines_before`` is the position of its split, which is at least their number.
+        """
+        splits = self._splits(files, self._tasks(0))
+        return self._read_splits(splits.withColumn("lines_before", F.col("start")))
+
+    def _tasks(self, total_bytes: int) -> int:
+        by_size = total_bytes // (_SPLITS_PER_TASK * self._split_bytes)
+        return max(self.spark.sparkContext.defaultParallelism, by_size)
+
+    def _splits(self, files: DataFrame, tasks: int) -> DataFrame:
+        starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(self._split_bytes))
+        return (
+            files.where(F.col("size") > 0)
+            .withColumn("start", F.explode(starts))
+            .withColumn("end", F.least(F.col("start") + self._split_bytes, F.col("size")))
+            .repartition(tasks, "path", "start")
         )
 
+    def _read_splits(self, splits: DataFrame) -> DataFrame:
+        read = partial(task_blocks.read_blocks, root=self.root.path)
+        blocks = splits.mapInArrow(read, f"{splits.schema.toDDL()}, header binary, content binary")
+        as_text = {name: F.col(name).cast("string") for name in ("header", "content")}
+        return blocks.withColumns(as_text).drop("size", "start", "end")
+
     def _address(self) -> list[Column]:
         relative = F.substr(F.col("path"), F.lit(len(self.root.path) + 2))
         folder = F.nullif(F.regexp_extract(relative, r"\A(.*)/", 1), F.lit(""))
@@ -100,7 +129,3 @@ class FileTree:
             _unescape(folder).alias("folder"),
             _unescape(F.substring_index(relative, "/", -1)).alias("file_name"),
         ]
-
-    @staticmethod
-    def _scope(glob: str) -> dict[str, str]:
-        return {"recursiveFileLookup": "true", "pathGlobFilter": glob}

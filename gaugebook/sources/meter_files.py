@@ -1,6 +1,10 @@
-"""Meter download folders: one folder per meter, one unquoted CSV file per month."""
+"""Meter download folders: one folder per meter, one unquoted CSV file per month.
 
-from pyspark.sql import DataFrame
+Unquoted fields cannot hold commas or line breaks. Text with any is therefore written URL-encoded,
+behind a prefix that tells the reader to decode it: ``A,E`` becomes ``urlencoded:A%2CE``.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.measures import format_decimal, parse_decimal
@@ -8,18 +12,24 @@ from gaugebook.functions.names import date_from_name
 from gaugebook.functions.times import format_timestamp, parse_timestamp
 from gaugebook.operators.frames import compute_once
 from gaugebook.schemas import METER_COLUMNS
-from gaugebook.sources.csv_files import (
-    CsvFormat,
-    accepted_lines,
-    parse_csv,
-    rejected_lines,
-    scan_csv,
-)
+from gaugebook.sources.csv_files import CsvFormat, accepted_lines, csv_files, parse_csv, rejected_lines
 from gaugebook.sources.file_tree import FileTree
 
 METER_CSV = CsvFormat(METER_COLUMNS, quoted=False)
 DATED_FILES = "[0-9]" * 8 + ".csv"
 
+_ENCODED = "urlencoded:"
+
+
+def _encode(text: Column) -> Column:
+    is_awkward = text.contains(",") | text.contains("\n") | text.contains("\r") | text.startswith(_ENCODED)
+    return F.when(is_awkward, F.concat(F.lit(_ENCODED), F.url_encode(text))).otherwise(text)
+
+
+def _decode(field: Column) -> Column:
+    decoded = F.try_url_decode(F.substr(field, F.lit(len(_ENCODED) + 1)))
+    return F.coalesce(F.when(field.startswith(_ENCODED), decoded), field)
+
 
 def dated_only(files: DataFrame) -> DataFrame:
     """Keep rows whose ``file_name`` is a real ``yyyyMMdd.csv`` date, and add it as ``file_date``."""
@@ -27,50 +37,49 @@ def dated_only(files: DataFrame) -> DataFrame:
     return dated.where(F.col("file_date").isNotNull())
 
 
-def _typed(parsed: DataFrame) -> DataFrame:
-    return accepted_lines(parsed).withColumns(
-        {"ts": parse_timestamp(F.col("ts")), "kwh": parse_decimal(F.col("kwh"))}
-    )
+def dated_blocks(folders: FileTree) -> DataFrame:
+    """The blocks of the monthly files, without stray exports or copies."""
+    return folders.read_blocks(dated_only(folders.listing()))
 
 
-def parse_readings(files: DataFrame) -> DataFrame:
-    """The typed lines of files held in a ``content`` column. Unreadable values are null."""
-    return _typed(parse_csv(files, METER_CSV))
+def text_lines(blocks: DataFrame, quarantine: str) -> DataFrame:
+    """The lines of meter files, aligned by column name, with their fields as they are written.
 
+    Lines with too many fields are written to the new folder ``quarantine`` instead.
+    """
+    parsed = parse_csv(blocks, METER_CSV)
+    rejected_lines(parsed).write.parquet(quarantine)
+    return accepted_lines(parsed, METER_CSV)
 
-def read_readings(folders: FileTree, quarantine: str | None = None) -> DataFrame:
-    """The typed lines of all CSV files in the folders, aligned by column name; repeats stay.
 
-    Lines with too many fields are left out, and written to the new folder ``quarantine`` if given.
-    """
-    parsed = scan_csv(folders, METER_CSV)
-    if quarantine:
-        rejected_lines(parsed).write.parquet(quarantine)
-    return _typed(parsed).select("folder", "file_name", *METER_COLUMNS)
-
-
-def read_dated_readings(folders: FileTree) -> DataFrame:
-    """Like :func:`read_readings`, but only of the monthly files, without stray exports or copies."""
-    parsed = dated_only(scan_csv(folders, METER_CSV, DATED_FILES))
-    return _typed(parsed).select("folder", "file_name", *METER_COLUMNS)
-
-
-def write_readings(readings: DataFrame, folders: FileTree) -> int:
-    """Write portal rows into their meter's folder under their ``file_name``, in time order."""
-    fields = [
-        F.col("meter_id"),
-        format_timestamp(F.col("ts")),
-        F.coalesce(format_decimal(F.col("kwh")), F.lit("")),
-        F.coalesce("flag", F.lit("")),
-    ]
-    line = F.concat(F.concat_ws(",", *fields), F.lit("\n"))
-    needs_quotes = F.concat_ws("", "meter_id", "flag").rlike(r"[,\r\n]")
-    complaint = F.concat(F.lit("a meter file cannot hold commas or line breaks in a field: "), line)
-    lines = readings.select(
-        F.col("meter_id").alias("folder"),
-        "file_name",
-        "ts",
-        "seq",
-        F.when(needs_quotes, F.raise_error(complaint)).otherwise(line).alias("content"),
-    )
-    return folders.write(lines, order=["ts", "seq"], header=",".join(METER_COLUMNS) + "\n")
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Written fields as readings. Unreadable values are null."""
+    parsers = {"meter_id": _decode, "ts": parse_timestamp, "kwh": parse_decimal, "flag": _decode}
+    return lines.withColumns({name: parse(F.col(name)) for name, parse in parsers.items()})
+
+
+def written_fields(readings: DataFrame) -> DataFrame:
+    """The inverse of :func:`typed_lines`."""
+    formats = {"meter_id": _encode, "ts": format_timestamp, "kwh": format_decimal, "flag": _encode}
+    return readings.withColumns({name: spell(F.col(name)) for name, spell in formats.items()})
+
+
+def read_readings(folders: FileTree, quarantine: str) -> DataFrame:
+    """The typed :func:`text_lines` of all CSV files in the folders; repeats stay."""
+    lines = text_lines(folders.read_blocks(csv_files(folders)), quarantine)
+    return typed_lines(lines).select("folder", "file_name", *METER_COLUMNS)
+
+
+def read_dated_readings(folders: FileTree, quarantine: str) -> DataFrame:
+    """Like :func:`read_readings`, but only of the monthly files."""
+    lines = text_lines(dated_blocks(folders), quarantine)
+    return typed_lines(lines).select("folder", "file_name", *METER_COLUMNS)
+
+
+def write_lines(lines: DataFrame, folders: FileTree, order: list[str]) -> int:
+    """Write fields as the lines of their ``folder`` and ``file_name``; returns the files written."""
+    line = F.array_join(F.array(*METER_COLUMNS), ",", "")
+    # A line that itself ends in CR would lose it to an LF ending.
+    ending = F.when(F.col(METER_COLUMNS[-1]).endswith("\r"), "\r\n").otherwise("\n")
+    pieces = lines.select("folder", "file_name", *order, F.concat(line, ending).alias("content"))
+    return folders.write(pieces, order=order, header=",".join(METER_COLUMNS) + "\n")

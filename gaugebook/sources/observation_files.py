@@ -1,43 +1,81 @@
 """Observation files as the weather service delivers them."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.operators.frames import number_rows, union_batches
-from gaugebook.schemas import REPORT_COLUMNS
-from gaugebook.sources.csv_files import CsvFormat, accepted_lines, rejected_lines, scan_csv
+from gaugebook.functions.text import CSV_FIELD, CSV_LINE
+from gaugebook.functions.times import parse_timestamp
+from gaugebook.operators.frames import compute_once, number_rows, union_batches
+from gaugebook.schemas import MEASURES, report_columns
+from gaugebook.sources.csv_files import PLACE_COLUMNS, CsvFormat, csv_files, parse_csv, with_fields
 from gaugebook.sources.file_tree import FileTree
 from gaugebook.workspace import materialize
 
-OBSERVATION_CSV = CsvFormat(REPORT_COLUMNS, required=("station", "date"), ignore_case=True)
-
+_REQUIRED = ("station", "date")
 _LINES_PER_BLOCK_BITS = 18
 
 
-def read_observations(downloads: FileTree, quarantine: str) -> DataFrame:
-    """Read downloaded CSV files as raw reports, with every value as text.
+def header_fault(body: bytes) -> str | None:
+    """The reason for which the readers below would reject a whole body, judged by its first line."""
+    if not body:
+        return "empty_file"
+    line = re.split(rb"\r?\n", body, maxsplit=1)[0].decode("utf-8-sig", "replace").lower()
+    fields = re.findall(f"({CSV_FIELD}),", f"{line},") if re.fullmatch(CSV_LINE, line) else []
+    return None if all(name in fields or f'"{name}"' in fields for name in _REQUIRED) else "bad_header"
+
+
+def _parse(downloads: FileTree, files: DataFrame, measures: Iterable[str]) -> DataFrame:
+    csv = CsvFormat(report_columns(measures), required=_REQUIRED, ignore_case=True)
+    return with_fields(parse_csv(downloads.read_blocks(files), csv), csv)
+
+
+def _sound_reports(lines: DataFrame, files: DataFrame, quarantine: str) -> DataFrame:
+    """Write the empty files and the lines with a ``reason`` to the quarantine, and return the rest."""
+    is_rejected = F.col("reason").isNotNull()
+    lines = materialize(lines.withColumn("line", F.when(is_rejected, F.col("line"))), "parsed-downloads")
+    rejected = lines.where(is_rejected).select(*PLACE_COLUMNS, "line", "reason")
+    empty = files.where(F.col("size") == 0).selectExpr("path", "folder", "file_name", "'empty_file' AS reason")
+    union_batches(rejected, empty).write.parquet(quarantine)
+    digits = F.regexp_extract("file_name", r"\A(-?\d+)\.csv\z", 1)
+    file_no = F.nullif(digits, F.lit("")).try_cast("long").alias("file_no")
+    return lines.where(~is_rejected).select(
+        F.struct(file_no, "path", "line_no").alias("seq"),
+        F.col("path").alias("file_id"),
+        *lines.drop(*rejected.columns).columns,
+    )
+
+
+def read_observations(downloads: FileTree, quarantine: str, measures: Iterable[str] = MEASURES) -> DataFrame:
+    """Read downloaded CSV files as raw reports of these measures, with every value as text.
 
     Rejected lines, and files that are empty or no observation CSV, are written to the new folder
     ``quarantine`` with a reason. ``seq`` orders the reports by file and line; files that are named
     by a number, given as ``file_no``, go in numeric order, and others in path order.
     """
-    parsed = materialize(scan_csv(downloads, OBSERVATION_CSV), "parsed-downloads")
-    empty_files = (
-        downloads.listing()
-        .where((F.col("size") == 0) & F.col("file_name").endswith(".csv"))
-        .select("folder", "file_name", F.lit("empty_file").alias("reason"))
-    )
-    union_batches(rejected_lines(parsed), empty_files).write.parquet(quarantine)
-    file_no = F.regexp_extract("file_name", r"\A(-?\d+)\.csv\z", 1)
-    return (
-        accepted_lines(parsed)
-        .withColumn("file_no", F.nullif(file_no, F.lit("")).try_cast("long"))
-        .select(
-            F.struct("file_no", "path", "line_no").alias("seq"),
-            F.col("path").alias("file_id"),
-            *REPORT_COLUMNS,
-        )
+    files = materialize(csv_files(downloads), "downloads")
+    return _sound_reports(_parse(downloads, files, measures), files, quarantine)
+
+
+def read_answers(
+    downloads: FileTree, answers: DataFrame, quarantine: str, measures: Iterable[str] = MEASURES
+) -> DataFrame:
+    """:func:`read_observations` for listed files that each answer one request.
+
+    The request's station is the ``folder``, and its days are ``start_date`` through ``end_date``.
+    Lines of any other station or day, or without a real time, are quarantined as well.
+    """
+    day = F.col("_day")
+    stray = (
+        F.when(~F.col("station").eqNullSafe(F.col("folder")), "other_station")
+        .when(day.isNull(), "bad_time")
+        .when(~day.between(F.col("start_date"), F.col("end_date")), "other_day")
     )
+    lines = compute_once(_parse(downloads, answers, measures), "_day", F.to_date(parse_timestamp(F.col("date"))))
+    judged = lines.withColumn("reason", F.coalesce("reason", stray)).drop("_day", "start_date", "end_date")
+    return _sound_reports(judged, answers, quarantine)
 
 
 def number_records(reports: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from itertools import count, islice
 from typing import Any, NamedTuple, Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, IntegerType
@@ -21,10 +21,11 @@ from gaugebook.defaults import FETCH_ATTEMPTS, FETCH_PARALLELISM, SERVICE_DATASE
 from gaugebook.functions.dates import format_date
 from gaugebook.functions.names import batch_name
 from gaugebook.plans.requests import address_requests
-from gaugebook.schemas import BIGINT, DATE, TEXT, schema_of
+from gaugebook.schemas import BIGINT, DATE, SERVICE_MEASURES, TEXT, schema_of
 from gaugebook.sources.file_tree import FileTree
-from gaugebook.sources.task_files import TaskFiles
-from gaugebook.workspace import materialize
+from gaugebook.sources.observation_files import header_fault
+from gaugebook.sources.task_files import TaskFiles, path_of
+from gaugebook.workspace import materialize, scratch_path
 
 REQUEST_KEY = ["station", "start_date", "end_date"]
 
@@ -37,9 +38,15 @@ _OUTCOME_SCHEMA = schema_of(
     succeeded=BooleanType(),
     body_bytes=BIGINT,
     body_sha256=TEXT,
+    reason=TEXT,
+    path=TEXT,
 )
 
 
+class DownloadError(RuntimeError):
+    """Something that the job cannot do without was not delivered."""
+
+
 class Response(NamedTuple):
     """The answer to one attempt. The status is ``None`` if no answer came."""
 
@@ -51,6 +58,11 @@ class Response(NamedTuple):
         """Whether the failure may pass: no answer, too many requests or a server error."""
         return self.status is None or self.status == 429 or 500 <= self.status <= 599
 
+    @property
+    def fault(self) -> str | None:
+        """Why the attempt failed, judging by its status alone."""
+        return {200: None, None: "no_answer"}.get(self.status, f"status_{self.status}")
+
 
 Sender = Callable[[Any], Iterator[Response]]
 
@@ -58,8 +70,14 @@ Sender = Callable[[Any], Iterator[Response]]
 class Service(Protocol):
     """Something that answers requests."""
 
+    base_url: str
+    dataset: str
+
     def prepare(self, plan: DataFrame, max_attempts: int) -> DataFrame:
-        """Add ``request`` to each plan row: all that a task needs to ask for it."""
+        """Add ``request`` to each plan row, which has a ``url``: all that a task needs to ask for it."""
+
+    def prepare_pages(self, addresses: DataFrame) -> DataFrame:
+        """The same for rows that have nothing but a ``url``."""
 
     def send(self, request: Any) -> Iterator[Response]:
         """Make one attempt each time an answer is drawn. Runs in tasks, so it must be picklable."""
@@ -77,8 +95,11 @@ class HttpService:
 
     def prepare(self, plan: DataFrame, max_attempts: int) -> DataFrame:
         """A request is its address."""
-        addressed = address_requests(plan, self.base_url, self.dataset)
-        return addressed.withColumnRenamed("url", "request")
+        return self.prepare_pages(plan)
+
+    def prepare_pages(self, addresses: DataFrame) -> DataFrame:
+        """A request is its address."""
+        return addresses.withColumn("request", F.col("url"))
 
     def send(self, request: str) -> Iterator[Response]:
         """Ask for the address again for as long as answers are drawn."""
@@ -96,31 +117,6 @@ class HttpService:
             return Response(None)
 
 
-@dataclass(frozen=True)
-class RecordedService:
-    """Answers from a table of recorded responses: a request's nth attempt gets its nth row."""
-
-    responses: DataFrame
-
-    def prepare(self, plan: DataFrame, max_attempts: int) -> DataFrame:
-        """A request is the list of its first ``max_attempts`` recorded answers."""
-        attempt = F.row_number().over(Window.partitionBy(*REQUEST_KEY).orderBy("response_id"))
-        answers = F.array_sort(F.collect_list(F.struct("attempt", "status", "body")))
-        recorded = (
-            self.responses.withColumn("attempt", attempt)
-            .where(F.col("attempt") <= max_attempts)
-            .groupBy(*REQUEST_KEY)
-            .agg(answers.alias("request"))
-        )
-        # Bodies compress so well that their size on disk is no guide to the cost of a broadcast.
-        return plan.join(recorded.hint("merge"), REQUEST_KEY, "left")
-
-    @staticmethod
-    def send(request: list[dict] | None) -> Iterator[Response]:
-        """Play the answers back until they run out."""
-        return (Response(row["status"], (row["body"] or "").encode()) for row in request or ())
-
-
 def attempt_request(answers: Iterator[Response], max_attempts: int) -> tuple[int, Response]:
     """Draw answers until one is final; returns the number of attempts and the last answer."""
     attempts, last = 0, Response(None)
@@ -132,25 +128,31 @@ def attempt_request(answers: Iterator[Response], max_attempts: int) -> tuple[int
 
 
 def _fetch_requests(
-    batches: Iterable[pa.RecordBatch], send: Sender, max_attempts: int, root: str, staging: str
+    batches: Iterable[pa.RecordBatch], send: Sender, max_attempts: int, check_bodies: bool, root: str, staging: str
 ) -> Iterator[pa.RecordBatch]:
     files, schema = TaskFiles(root), to_arrow_schema(_OUTCOME_SCHEMA)
 
+    def fault_of(answer: Response) -> str | None:
+        return answer.fault or (header_fault(answer.body) if check_bodies else None)
+
     def fetch(row: dict) -> dict:
-        if row["saved"]:
-            attempts, last = 0, Response(200, files.read(row["station"], row["file_name"]))
-        else:
+        place = row["station"], row["file_name"]
+        attempts, last = 0, Response(200, files.read(*place)) if row["saved"] else Response(None)
+        if fault_of(last):
             attempts, last = attempt_request(send(row["request"]), max_attempts)
-        succeeded = last.status == 200
-        if succeeded and not row["saved"]:
-            files.publish(files.write_draft(staging, [last.body]), row["station"], row["file_name"])
+        reason = fault_of(last)
+        is_kept = not reason and (not check_bodies or b"\n" in last.body.rstrip(b"\r\n"))
+        if is_kept and attempts:
+            files.publish(files.write_draft(staging, [last.body]), *place)
         return {
-            **{name: row[name] for name in REQUEST_KEY},
+            **row,
             "attempts": attempts,
             "status": last.status,
-            "succeeded": succeeded,
-            "body_bytes": len(last.body) if succeeded else None,
-            "body_sha256": hashlib.sha256(last.body).hexdigest() if succeeded else None,
+            "succeeded": not reason,
+            "body_bytes": None if reason else len(last.body),
+            "body_sha256": None if reason else hashlib.sha256(last.body).hexdigest(),
+            "reason": reason,
+            "path": path_of(*place) if is_kept else None,
         }
 
     for batch in batches:
@@ -163,13 +165,21 @@ def fetch_payloads(
     downloads: FileTree,
     parallelism: int = FETCH_PARALLELISM,
     max_attempts: int = FETCH_ATTEMPTS,
+    *,
+    measures: Iterable[str] = SERVICE_MEASURES,
+    check_bodies: bool = False,
 ) -> DataFrame:
     """Download each distinct request of the plan to ``<station>/<start>_<end>.csv``.
 
     At most ``parallelism`` requests are in flight, to spare the service. Returns one row per request
-    with its ``attempts``, last ``status``, whether it ``succeeded`` and, if so, the body's length and
-    SHA-256. A body saved by an earlier run is not fetched again and shows zero attempts.
+    with its ``url``, ``attempts``, last ``status`` and whether it ``succeeded``. If so, it has the
+    body's length, SHA-256 and ``path``, and otherwise a ``reason``. A body saved by an earlier run is
+    not fetched again and shows zero attempts.
+
+    With ``check_bodies``, an answer fails unless it begins with an observation header, and a saved
+    body without one is fetched again. A header without lines succeeds, but is not worth a file.
     """
+    addressed = partial(address_requests, base_url=service.base_url, dataset=service.dataset, measures=measures)
     file_name = batch_name(format_date(F.col("start_date")), format_date(F.col("end_date")))
     requests = plan.select(*REQUEST_KEY, file_name.alias("file_name")).distinct()
     saved = downloads.listing().select(
@@ -177,18 +187,40 @@ def fetch_payloads(
     )
     # Decided before the first download, so that a retried task reports what the lost one did.
     marked = materialize(requests.join(saved.hint("merge"), ["station", "file_name"], "left"), "plan")
-    prepared = service.prepare(marked, max_attempts).repartition(parallelism)
+    prepared = service.prepare(addressed(marked), max_attempts).drop("url").repartition(parallelism, *REQUEST_KEY)
     with downloads.root.new_subfolder("_drafts") as staging:
         fetch = partial(
             _fetch_requests,
             send=service.send,
             max_attempts=max_attempts,
+            check_bodies=check_bodies,
             root=downloads.root.path,
             staging=staging.name,
         )
-        return materialize(prepared.mapInArrow(fetch, _OUTCOME_SCHEMA), "fetched")
+        return addressed(materialize(prepared.mapInArrow(fetch, _OUTCOME_SCHEMA), "fetched"))
 
 
 def failed_requests(outcomes: DataFrame) -> DataFrame:
     """The requests of a fetch that did not succeed."""
-    return outcomes.where(~F.col("succeeded")).select(*REQUEST_KEY, "attempts", "status")
+    return outcomes.where(~F.col("succeeded")).select(*REQUEST_KEY, "attempts", "status", "reason", "url")
+
+
+def fetch_page(spark: SparkSession, service: Service, url: str, max_attempts: int = FETCH_ATTEMPTS) -> str:
+    """Download one address into the scratch space, with bounded retries, and return the file's path."""
+    root, send = FileTree(spark, scratch_path(spark, "page")).root, service.send
+    root_path, place = root.path, ("page", "body")
+
+    def fetch(batches: Iterable[pa.RecordBatch], staging: str) -> Iterator[pa.RecordBatch]:
+        files = TaskFiles(root_path)
+        for batch in batches:
+            _, last = attempt_request(send(batch["request"][0].as_py()), max_attempts)
+            if not last.fault:
+                files.publish(files.write_draft(staging, [last.body]), *place)
+            yield pa.record_batch({"fault": pa.array([last.fault], pa.string())})
+
+    prepared = service.prepare_pages(spark.range(1, numPartitions=1).select(F.lit(url).alias("url")))
+    with root.new_subfolder("_drafts") as staging:
+        (outcome,) = prepared.mapInArrow(partial(fetch, staging=staging.name), "fault string").collect()
+    if outcome.fault:
+        raise DownloadError(f"{url}: {outcome.fault}")
+    return f"{root_path}/{path_of(*place)}"

@@ -5,9 +5,12 @@ marker file has been put beside the data::
 
     observations/
         _schema.json
-        load-000000-<id>/_APPENDS   month=2023-11/  month=2023-12/
-        load-000001-<id>/_REPLACES  month=2023-12/
-        load-000002-<id>/           month=2024-01/     no marker: stopped, never read
+        load-000000-<id>/_COMMITTED  month=2023-11/  month=2023-12/
+        load-000001-<id>/_COMMITTED  month=2023-12/
+        load-000002-<id>/            month=2024-01/     no marker: stopped, never read
+
+A marker lists the folders that make up the table from then on, and any files in them that have been
+replaced, so only the newest one is ever read.
 
 A write never changes or removes committed files, so a DataFrame read before it keeps its rows.
 A table takes one writer at a time; a write that finds another one overlapping it is abandoned.
@@ -15,11 +18,12 @@ A table takes one writer at a time; a write that finds another one overlapping i
 
 import json
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from gaugebook import schemas
 from gaugebook.filesystem import Folder, OwnFolder
@@ -27,12 +31,15 @@ from gaugebook.functions.dates import month_label
 from gaugebook.operators.frames import input_bytes
 
 _SCHEMA_FILE = "_schema.json"
-_APPENDS = "_APPENDS"
-_REPLACES = "_REPLACES"
+_MARKER = "_COMMITTED"
 
 _INPUT_BYTES_PER_SLICE = 8 * 2**20
 _MAX_SLICES = 16
 
+# A correction rewrites the file that it falls in, so a file holds only a small share of a write.
+_INPUT_BYTES_PER_FILE_ROW = 200
+_FEWEST_FILE_ROWS, _MOST_FILE_ROWS = 1_000, 8_000_000
+
 
 def _single_partition() -> Column:
     return F.lit("all")
@@ -48,11 +55,12 @@ class Layout:
     partition_label: Callable[[], Column] = _single_partition
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    time: str | None = None
 
 
 def monthly_layout(schema: StructType, keys: Sequence[str], time: str) -> Layout:
     """A Parquet layout with one partition per calendar month of ``time``."""
-    return Layout(schema, keys, "month", lambda: month_label(time))
+    return Layout(schema, keys, "month", lambda: month_label(time), time=time)
 
 
 OBSERVATION_LAYOUT = monthly_layout(
@@ -73,6 +81,27 @@ class Load:
 Check = Callable[[Load], None]
 
 
+@dataclass(frozen=True)
+class _Contents:
+    """What a marker says, in paths relative to the table."""
+
+    folders: list[str] = field(default_factory=list)
+    retired_files: list[str] = field(default_factory=list)
+
+
+def _parent(path: str) -> str:
+    return path.rpartition("/")[0]
+
+
+def _label(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def file_of_row() -> Column:
+    """For rows read straight from a table: their file, as :meth:`Table.files` names it."""
+    return F.substring_index(F.col("_metadata.file_path"), "/", -3)
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another write overlapped this one, which was therefore not committed."""
 
@@ -84,7 +113,6 @@ class Table:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.layout = layout
-        self._committed: dict[str, list[str]] = {}
         self._own_loads: list[OwnFolder] = []
 
     def exists(self) -> bool:
@@ -103,55 +131,78 @@ class Table:
             self.folder.write_text(_SCHEMA_FILE, self.layout.schema.json())
         return self
 
+    def schema(self) -> StructType:
+        """The layout's columns, followed by those that have been added."""
+        columns = list(self.layout.schema)
+        while self.folder.holds(name := f"_column-{len(columns) + 1}.json"):
+            columns.append(StructField.fromJson(json.loads(self.folder.read_text(name))))
+        return StructType(columns)
+
+    def add_columns(self, wanted: StructType) -> None:
+        """Add the columns that the table lacks. They are null in all rows written without them."""
+        known = {column.name: column.dataType for column in self.ensure().schema()}
+        if retyped := [c.name for c in wanted if known.get(c.name, c.dataType) != c.dataType]:
+            raise ValueError(f"{self.folder.path} holds {retyped} in other types")
+        for number, column in enumerate((c for c in wanted if c.name not in known), len(known) + 1):
+            self.folder.write_text(f"_column-{number}.json", column.json())
+
     def partitions(self) -> dict[str, list[str]]:
         """The folders that currently make up each partition."""
-        if not self.exists():
-            raise FileNotFoundError(f"there is no table at {self.folder.path}")
         current: dict[str, list[str]] = {}
-        for load in self._loads():
-            entries = self._committed.get(load) or self.folder.child(load).names()
-            if _APPENDS not in entries and _REPLACES not in entries:
-                continue
-            self._committed[load] = entries
-            for label, path in self._partition_folders(load, entries).items():
-                earlier = [] if _REPLACES in entries else current.get(label, [])
-                current[label] = [*earlier, path]
+        for folder in self._contents().folders:
+            current.setdefault(_label(folder), []).append(f"{self.folder.path}/{folder}")
         return current
 
-    def retired_folders(self) -> list[str]:
-        """Replaced and abandoned folders, which may be expired while no job uses the table."""
-        live = self._live_folders()
-        return [
-            path
-            for load in self._loads()
-            for path in self._partition_folders(load, self.folder.child(load).names()).values()
-            if path not in live
-        ]
+    def files(self, partitions: Collection[str]) -> dict[str, int]:
+        """The size of each current file of some partitions, by its path within the table."""
+        contents = self._contents()
+        folders = (folder for folder in contents.folders if _label(folder) in partitions)
+        return {file: size for folder in folders for file, size in self._files_in(folder, contents).items()}
+
+    def retired_paths(self) -> list[str]:
+        """Replaced and abandoned folders and files, which may be expired while no job uses the table."""
+        contents = self._contents()
+        retired = (path for load in self._loads() for path in self._retired_in(load, contents))
+        return [f"{self.folder.path}/{path}" for path in retired]
 
     def drop_own_retired(self) -> None:
-        """Remove the folders that this object wrote and that have been replaced since.
+        """Remove the folders and files that this object wrote and that have been replaced since.
 
         DataFrames that were read before the replacement stop working.
         """
-        live = self._live_folders()
-        for load in list(self._own_loads):
-            folders = set(self._partition_folders(load.name, load.names()).values())
-            if folders & live:
-                for path in folders - live:
-                    load.remove(path.rpartition("/")[2])
+        contents = self._contents()
+        in_use = set(map(_parent, contents.folders))
+        for load in self._own_loads:
+            if load.name in in_use:
+                for path in self._retired_in(load.name, contents):
+                    load.remove(path.partition("/")[2])
             else:
                 load.remove()
-                self._own_loads.remove(load)
+        self._own_loads = [load for load in self._own_loads if load.name in in_use]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows committed so far, of all partitions or only of those named."""
-        chosen = [
+        contents = self._contents()
+        partly_retired = set(map(_parent, contents.retired_files))
+        paths = [
             path
-            for label, paths in self.partitions().items()
-            if partitions is None or label in partitions
-            for path in paths
+            for folder in contents.folders
+            if partitions is None or _label(folder) in partitions
+            for path in (self._files_in(folder, contents) if folder in partly_retired else [folder])
         ]
-        return self._scan(chosen, self.layout.schema)
+        return self.read_files(paths)
+
+    def read_days(self, first: date, last: date) -> DataFrame:
+        """The rows of a monthly table from ``first`` through ``last``. No other month is opened."""
+        if self.layout.time is None:
+            raise ValueError(f"{self.folder.path} is not partitioned by month")
+        months = {label for label in self.partitions() if str(first)[:7] <= label <= str(last)[:7]}
+        return self.read(months).where(F.to_date(self.layout.time).between(F.lit(first), F.lit(last)))
+
+    def read_files(self, paths: Collection[str]) -> DataFrame:
+        """The rows of some files or folders, given by their paths within the table."""
+        reader = self.spark.read.format(self.layout.file_format).options(**self.layout.options)
+        return reader.schema(self.schema()).load([f"{self.folder.path}/{path}" for path in paths])
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which these rows fall."""
@@ -159,84 +210,111 @@ class Table:
         return [row[0] for row in labels.collect()]
 
     def append(self, rows: DataFrame, check: Check | None = None) -> Load:
-        """Add rows, matching columns by name. If ``check`` raises, the table stays as it was."""
-        return self._commit(_APPENDS, self._arrange(rows), check)
+        """Add rows, matching columns by name.
 
-    def replace(
-        self,
-        rows: DataFrame,
-        check: Check | None = None,
-        *,
-        notes: Sequence[str] = (),
-        key_ranges: int | None = None,
-    ) -> Load:
+        ``check`` sees the written rows before they count. If it raises, the table stays as it was.
+        """
+        return self._commit(rows, check)
+
+    def replace(self, rows: DataFrame, check: Check | None = None, key_ranges: int | None = None) -> Load:
         """Replace each partition in which ``rows`` occur, and leave the others alone.
 
-        Args:
-            check: sees the written rows first; if it raises, the table stays as it was.
-            notes: further columns to keep in the returned load. The table does not show them.
-            key_ranges: cut the rows into this many ranges of keys, at the cost of a sampling pass.
+        ``key_ranges`` cuts the rows into so many ranges of keys, at the cost of a sampling pass, and
+        writes each range of a partition as one file.
         """
-        return self._commit(_REPLACES, self._arrange(rows, notes, key_ranges), check)
+        return self._commit(rows, check, key_ranges, replaces_partitions=True)
+
+    def replace_files(
+        self, files: Collection[str], rows: DataFrame, check: Check | None = None, key_ranges: int | None = None
+    ) -> Load:
+        """Like :meth:`replace`, but the rows take the place of some files only. No rows change nothing."""
+        return self._commit(rows, check, key_ranges, replaced_files=files)
 
-    def write_files(self, rows: DataFrame, folder: Folder) -> None:
+    def write_files(self, rows: DataFrame, folder: Folder, file_rows: int) -> None:
         """Write arranged rows into the folder of a load that is not yet committed."""
-        writer = rows.write.format(self.layout.file_format).options(**self.layout.options)
-        writer.partitionBy(self.layout.partition_name).mode("append").save(folder.path)
+        writer = rows.write.format(self.layout.file_format).partitionBy(self.layout.partition_name)
+        writer.options(**self.layout.options, maxRecordsPerFile=file_rows).mode("append").save(folder.path)
 
-    def _arrange(
-        self, rows: DataFrame, notes: Sequence[str] = (), key_ranges: int | None = None
-    ) -> DataFrame:
-        layout = self.layout
+    def _arrange(self, rows: DataFrame, key_ranges: int | None) -> tuple[DataFrame, int]:
+        """The rows in the order in which they are written, and how many go into a file; 0 is any."""
+        layout, schema, size = self.layout, self.schema(), input_bytes(rows)
         order = [layout.partition_name, *layout.keys]
+        absent = set(schema.names) - set(layout.schema.names) - set(map(str.lower, rows.columns))
+        values = {name: "NULL" if name in absent else f"`{name}`" for name in schema.names}
         typed = rows.selectExpr(
-            *(f"CAST(`{c.name}` AS {c.dataType.simpleString()}) `{c.name}`" for c in layout.schema),
-            *notes,
+            *(f"CAST({values[c.name]} AS {c.dataType.simpleString()}) `{c.name}`" for c in schema)
         ).withColumn(layout.partition_name, layout.partition_label())
         if key_ranges:
-            return typed.repartitionByRange(key_ranges, *order).sortWithinPartitions(*order)
+            return typed.repartitionByRange(key_ranges, *order).sortWithinPartitions(*order), 0
         # Rebalancing packs small partitions into one task and splits very large ones over many.
         # A few slices per partition also share out a busy month that stays below that size.
-        slices = min(input_bytes(rows) // _INPUT_BYTES_PER_SLICE + 1, _MAX_SLICES)
-        return (
+        slices = min(size // _INPUT_BYTES_PER_SLICE + 1, _MAX_SLICES)
+        balanced = (
             typed.withColumn("_slice", F.pmod(F.xxhash64(*layout.keys), slices))
             .hint("rebalance", layout.partition_name, "_slice")
             .drop("_slice")
-            .sortWithinPartitions(*order)
         )
+        file_rows = min(max(size // _INPUT_BYTES_PER_FILE_ROW, _FEWEST_FILE_ROWS), _MOST_FILE_ROWS)
+        return balanced.sortWithinPartitions(*order), file_rows
 
-    def _commit(self, marker: str, rows: DataFrame, check: Check | None) -> Load:
-        before, loads = self.ensure().partitions(), self._loads()
+    def _commit(
+        self,
+        rows: DataFrame,
+        check: Check | None,
+        key_ranges: int | None = None,
+        *,
+        replaces_partitions: bool = False,
+        replaced_files: Collection[str] = (),
+    ) -> Load:
+        before, loads = self.ensure()._contents(), self._loads()
         number = int(loads[-1].split("-")[1]) + 1 if loads else 0
-        schema = rows.drop(self.layout.partition_name).schema
-        with self.folder.new_subfolder(f"load-{number:06d}", keep_marker=marker) as folder:
-            self.write_files(rows, folder)
-            written = self._partition_folders(folder.name, folder.names())
-            load = Load(self._scan(list(written.values()), schema), list(written))
+        arranged, file_rows = self._arrange(rows, key_ranges)
+        with self.folder.new_subfolder(f"load-{number:06d}", keep_marker=_MARKER) as folder:
+            self.write_files(arranged, folder, file_rows)
+            written = self._folders_of(folder.name)
+            load = Load(self.read_files(written), list(map(_label, written)))
             if check:
                 check(load)
-            if set(self._loads()) - {*loads, folder.name} or self.partitions() != before:
+            if set(self._loads()) - {*loads, folder.name} or self._contents() != before:
                 raise ConcurrentWriteError(f"another job is writing to {self.folder.path}")
             if written:
-                folder.write_text(marker, "")
+                kept = self._without(before, set(load.partitions if replaces_partitions else ()), replaced_files)
+                after = _Contents(kept.folders + written, kept.retired_files)
+                folder.write_text(_MARKER, json.dumps(asdict(after)))
                 self._own_loads.append(folder)
         return load
 
-    def _live_folders(self) -> set[str]:
-        return {path for paths in self.partitions().values() for path in paths}
+    def _without(self, contents: _Contents, partitions: set[str], files: Collection[str]) -> _Contents:
+        touched = set(map(_parent, files)) & set(contents.folders)
+        current = {file for folder in touched for file in self._files_in(folder, contents)}
+        if not current.issuperset(files):
+            raise ConcurrentWriteError(f"another job has replaced files of {self.folder.path}")
+        emptied = touched - set(map(_parent, current.difference(files)))
+        folders = [name for name in contents.folders if _label(name) not in partitions and name not in emptied]
+        staying = set(folders)
+        return _Contents(folders, [file for file in [*contents.retired_files, *files] if _parent(file) in staying])
+
+    def _contents(self) -> _Contents:
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.folder.path}")
+        for load in reversed(self._loads()):
+            if self.folder.holds(marker := f"{load}/{_MARKER}"):
+                return _Contents(**json.loads(self.folder.read_text(marker)))
+        return _Contents()
 
     def _loads(self) -> list[str]:
         loads = [name for name in self.folder.names() if name.startswith("load-")]
         return sorted(loads, key=lambda name: int(name.split("-")[1]))
 
-    def _partition_folders(self, load: str, entries: Sequence[str]) -> dict[str, str]:
+    def _folders_of(self, load: str) -> list[str]:
         prefix = f"{self.layout.partition_name}="
-        return {
-            name.removeprefix(prefix): f"{self.folder.path}/{load}/{name}"
-            for name in entries
-            if name.startswith(prefix)
-        }
+        return [f"{load}/{name}" for name in self.folder.child(load).names() if name.startswith(prefix)]
 
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.format(self.layout.file_format).options(**self.layout.options)
-        return reader.schema(schema).load(paths)
+    def _files_in(self, folder: str, contents: _Contents) -> dict[str, int]:
+        sizes = {f"{folder}/{name}": size for name, size in self.folder.child(folder).file_sizes().items()}
+        return {file: sizes[file] for file in sorted(sizes.keys() - contents.retired_files)}
+
+    def _retired_in(self, load: str, contents: _Contents) -> list[str]:
+        folders = sorted(set(self._folders_of(load)).difference(contents.folders))
+        files = (file for file in contents.retired_files if file.startswith(f"{load}/"))
+        return [*folders, *filter(self.folder.holds, files)]

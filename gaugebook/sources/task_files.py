@@ -7,7 +7,7 @@ on both. These helpers handle one batch of rows at a time; Spark distributes the
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from urllib.parse import quote, unquote
 
 import numpy as np
@@ -18,6 +18,8 @@ from pyarrow import fs
 # Empty names, and those that Spark would hide, are stored behind a lone percent sign.
 GUARDED_START = "(?=[._]|$)"
 
+NAMES_PER_BATCH = 10_000
+
 
 def escape_name(name: str) -> str:
     """Make any text a single, visible path segment. Ordinary names stay as they are."""
@@ -29,6 +31,11 @@ def unescape_name(segment: str) -> str:
     return unquote(re.sub(f"^%{GUARDED_START}", "", segment))
 
 
+def path_of(folder: str, file_name: str) -> str:
+    """Where a file is published, relative to its root."""
+    return f"{escape_name(folder)}/{escape_name(file_name)}"
+
+
 def _connect(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), uri.removeprefix("file:")
@@ -41,19 +48,30 @@ class TaskFiles:
     def __init__(self, root: str) -> None:
         self._fs, self._root = _connect(root)
 
-    def entries(self, folder: str | None, kind: fs.FileType) -> list[tuple[str, int | None]]:
-        """Names and sizes of the visible entries of a subfolder, or of the root for ``None``."""
-        path = self._root if folder is None else f"{self._root}/{escape_name(folder)}"
-        found = self._fs.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        return [
-            (unescape_name(entry.base_name), entry.size)
-            for entry in found
-            if entry.type == kind and not entry.base_name.startswith((".", "_"))
-        ]
+    def entries(self, path: str | None) -> list[fs.FileInfo]:
+        """The visible entries of a folder, given relative to the root, or of the root for ``None``."""
+        location = self._root if path is None else f"{self._root}/{path}"
+        found = self._fs.get_file_info(fs.FileSelector(location, allow_not_found=True))
+        return [entry for entry in found if not entry.base_name.startswith((".", "_"))]
+
+    def files_in(self, path: str | None) -> Iterator[dict]:
+        """The files in and below a subfolder, or for ``None`` those in the root itself."""
+        folder = path and "/".join(map(unescape_name, path.split("/")))
+        for entry in self.entries(path):
+            inner = f"{path}/{entry.base_name}" if path else entry.base_name
+            if entry.is_file:
+                name = unescape_name(entry.base_name)
+                yield {"path": inner, "folder": folder, "file_name": name, "size": entry.size}
+            elif path:
+                yield from self.files_in(inner)
+
+    def open_path(self, path: str) -> pa.NativeFile:
+        """The file at a listed path, for reading at any position."""
+        return self._fs.open_input_file(f"{self._root}/{path}")
 
     def open(self, folder: str, file_name: str) -> pa.NativeFile:
-        """One file, for reading at any position."""
-        return self._fs.open_input_file(f"{self._root}/{escape_name(folder)}/{escape_name(file_name)}")
+        """The file that was published under a name."""
+        return self.open_path(path_of(folder, file_name))
 
     def read(self, folder: str, file_name: str) -> bytes:
         """The content of one file."""
@@ -111,20 +129,22 @@ def publish_drafts(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.
         yield batch
 
 
+def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    rows = iter(rows)
+    while some := list(islice(rows, NAMES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
 def list_folders(_: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    """The names of the root's subfolders, and a null for the root itself."""
-    names = [name for name, _ in TaskFiles(root).entries(None, fs.FileType.Directory)]
-    yield pa.record_batch({"folder": pa.array([None, *names], pa.string())})
+    """The ``path`` of each of the root's subfolders, and a null for the root itself."""
+    folders = (entry.base_name for entry in TaskFiles(root).entries(None) if not entry.is_file)
+    return _in_batches(({"path": path} for path in chain([None], folders)), pa.schema({"path": pa.string()}))
 
 
 def list_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    """One ``(folder, file_name, size)`` row per file in the given folders."""
+    """One row per file in the folders that are given by their ``path``, or by name as ``folder``."""
     files = TaskFiles(root)
-    schema = pa.schema({"folder": pa.string(), "file_name": pa.string(), "size": pa.int64()})
-    for batch in batches:
-        rows = [
-            {"folder": folder, "file_name": name, "size": size}
-            for folder in batch["folder"].to_pylist()
-            for name, size in files.entries(folder, fs.FileType.File)
-        ]
-        yield pa.RecordBatch.from_pylist(rows, schema)
+    folders = chain.from_iterable(batch.to_pylist() for batch in batches)
+    paths = (row["path"] if "path" in row else escape_name(row["folder"]) for row in folders)
+    schema = pa.schema({"path": pa.string(), "folder": pa.string(), "file_name": pa.string(), "size": pa.int64()})
+    return _in_batches(chain.from_iterable(map(files.files_in, paths)), schema)

@@ -7,11 +7,11 @@ from gaugebook.operators.joins import join_lookup
 from gaugebook.workspace import materialize
 
 
-def numbered_lines(text: DataFrame, per_file: bool) -> DataFrame:
+def numbered_lines(text: DataFrame) -> DataFrame:
     """Turn a ``spark.read.text`` scan into ``(path, line_no, line)``, numbering from 1.
 
-    Numbers restart with each file or, for one text stored in parts, run on in path order. A file is
-    read in splits, and only the line counts of the splits are brought together.
+    For a text that is stored in parts, the numbers run on in path order. A file is read in splits,
+    and only the line counts of the splits are brought together.
     """
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     # Positions depend on how a scan is cut into tasks, so they are fixed before their two uses.
@@ -24,11 +24,7 @@ def numbered_lines(text: DataFrame, per_file: bool) -> DataFrame:
         ),
         "lines",
     )
-    earlier = (
-        Window.partitionBy(*(["path"] if per_file else []))
-        .orderBy("path", "split")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = Window.orderBy("path", "split").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first")
     splits = (
         lines.groupBy("path", "split")

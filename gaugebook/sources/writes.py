@@ -1,7 +1,9 @@
 """Writes that keep a table's unique key: append, merge and compaction."""
 
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import or_
 from typing import Literal
 
@@ -9,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.operators.frames import estimated_bytes
-from gaugebook.operators.merge import merge_rows
-from gaugebook.sources.table import Load, Table
+from gaugebook.operators.merge import Replaces, if_different, match_changes
+from gaugebook.sources.table import Check, Load, Table, file_of_row
+from gaugebook.workspace import materialize_with, run_together
 
 _SMALLEST_FILE_BYTES = 2**20
 _LARGEST_FILE_BYTES = 128 * 2**20
+SMALL_FILE_BYTES = 32 * 2**20
 
 
 class KeyClashError(ValueError):
@@ -40,41 +44,73 @@ def load_or_bootstrap(table: Table, build: Callable[[], DataFrame]) -> DataFrame
 
 
 def append_unique(
-    rows: DataFrame, table: Table, on_conflict: Literal["error", "skip"] = "error"
+    rows: DataFrame,
+    table: Table,
+    on_conflict: Literal["error", "skip"] = "error",
+    before_commit: Check = lambda load: None,
 ) -> Load:
     """Append rows under the table's key, all or none.
 
     A key that is already stored fails the write or, for replays, is skipped. A key that is null or
-    repeated among the rows always fails it. Only the partitions written to are checked.
+    repeated among the rows always fails it. Only the partitions written to are checked. Meanwhile
+    ``before_commit`` sees the written rows, and can fail the write too.
     """
     keys = list(table.layout.keys)
     if on_conflict == "skip":
-        new = rows.join(table.ensure().read().select(*keys), keys, "left_anti")
-        return table.append(new, lambda load: require_unique(load.rows, keys))
-    return table.append(
-        rows, lambda load: require_unique(table.read(load.partitions).unionByName(load.rows), keys)
-    )
+        rows = rows.join(table.ensure().read().select(*keys), keys, "left_anti")
+
+    def check(load: Load) -> None:
+        rivals = table.read(() if on_conflict == "skip" else load.partitions)
+        run_together(
+            table.spark, lambda: require_unique(rivals.unionByName(load.rows), keys), lambda: before_commit(load)
+        )
 
+    return table.append(rows, check)
 
-def upsert(changes: DataFrame, table: Table, remember: Sequence[str] = ()) -> DataFrame:
-    """Merge changes into the table, rewriting only the partitions in which they fall.
 
-    Returns the whole table afterwards, with the columns that :func:`merge_rows` adds. ``changes``
-    is read twice, the first time only for its partitions, and must give the same rows both times.
+def merge_changes(
+    changes: DataFrame, table: Table, replaces: Replaces = if_different, remember: Sequence[str] = ()
+) -> DataFrame:
+    """Add the changes with new keys, and let the others replace their stored rows whole.
+
+    Only files with a replaced row are rewritten, so repeating a merge writes nothing. A key that is
+    null or repeated among the written rows fails it. Returns the keys of the changes with their
+    ``outcome`` (``inserted``, ``updated`` or ``unchanged``) and, as ``old_<column>``, the stored
+    values of the columns to ``remember``.
     """
-    keys = table.layout.keys
-    touched = table.ensure().partitions_of(changes)
-    untouched = table.read(table.partitions().keys() - set(touched))
-    as_kept = {**{f"old_{name}": F.col(name) for name in remember}, "outcome": F.lit("kept")}
-    merged = merge_rows(table.read(touched), changes, keys, remember)
+    keys, columns = list(table.layout.keys), set(changes.columns)
+    changes, touched = materialize_with(
+        changes.select(*(name for name in table.ensure().schema().names if name in columns)),
+        "changes",
+        F.collect_set(table.layout.partition_label()),
+    )
+    old_values = (F.col(name).alias(f"old_{name}") for name in remember)
+    is_replaced = F.col("is_replaced")
+    matches, files = materialize_with(
+        match_changes(table.read(set(touched)), changes, keys, replaces, file_of_row().alias("file"), *old_values),
+        "matches",
+        F.collect_set(F.when(is_replaced, F.col("file"))),
+    )
+    incoming = changes.join(matches.where(~is_replaced), keys, "left_anti")
+    staying = table.read_files(files).join(matches.where(is_replaced), keys, "left_anti")
+    rows = staying.unionByName(incoming, allowMissingColumns=True)
+    table.replace_files(files, rows, lambda load: require_unique(load.rows, keys))
 
-    def check(load: Load) -> None:
-        if not set(load.partitions) <= set(touched):
-            raise ValueError("the changes moved to other partitions while they were being merged")
-        require_unique(load.rows, keys)
+    outcome = F.when(is_replaced, "updated").when(~is_replaced, "unchanged").otherwise("inserted")
+    judged = changes.select(*keys).join(matches, keys, "left").withColumn("outcome", outcome)
+    return judged.drop("file", "is_replaced")
 
-    load = table.replace(merged, check, notes=list(as_kept))
-    return load.rows.unionByName(untouched.withColumns(as_kept))
+
+def upsert(changes: DataFrame, table: Table, remember: Sequence[str] = ()) -> DataFrame:
+    """:func:`merge_changes`, returning the whole table afterwards. Unmatched rows are ``kept``."""
+    outcomes = merge_changes(changes, table, remember=remember)
+    merged, is_kept = table.read(), F.col("outcome").isNull()
+    old_values = (F.when(is_kept, F.col(name)).otherwise(F.col(f"old_{name}")) for name in remember)
+    return merged.join(outcomes, list(table.layout.keys), "left").select(
+        *merged.columns,
+        *(value.alias(f"old_{name}") for name, value in zip(remember, old_values)),
+        F.coalesce("outcome", F.lit("kept")).alias("outcome"),
+    )
 
 
 def _key_ranges(rows: DataFrame, partitions: int) -> int:
@@ -84,17 +120,57 @@ def _key_ranges(rows: DataFrame, partitions: int) -> int:
     return max(size // _LARGEST_FILE_BYTES + 1, min(cores, size // _SMALLEST_FILE_BYTES, spare_files // 2))
 
 
-def compact_table(table: Table, partitions: Collection[str] | None = None) -> Load:
-    """Rewrite partitions, by default all, as few files that each hold a sorted range of keys.
-
-    The new files take over only after their rows have been counted.
-    """
-    names = table.partitions() if partitions is None else partitions
-    before = table.read(names)
-
-    def same_count(load: Load) -> None:
+def _same_count(before: DataFrame) -> Check:
+    def check(load: Load) -> None:
         expected, found = before.count(), load.rows.count()
         if found != expected:
             raise RowCountError(f"compaction wrote {found} of {expected} rows")
 
-    return table.replace(before, same_count, key_ranges=_key_ranges(before, len(names)))
+    return check
+
+
+def _compact_files(table: Table, files: Sequence[str]) -> None:
+    if files:
+        before, partitions = table.read_files(files), {file.split("/")[1] for file in files}
+        table.replace_files(files, before, _same_count(before), _key_ranges(before, len(partitions)))
+
+
+def _small_files(table: Table, partitions: Collection[str], small_bytes: int) -> list[dict[str, int]]:
+    """The sizes of the small files, partition by partition."""
+    by_partition: dict[str, dict[str, int]] = {}
+    for file, size in table.files(partitions).items():
+        if size < small_bytes:
+            by_partition.setdefault(file.split("/")[1], {})[file] = size
+    return list(by_partition.values())
+
+
+def compact_table(table: Table, small_bytes: int = SMALL_FILE_BYTES) -> None:
+    """Merge each partition's small files into few that each hold a sorted range of keys.
+
+    Files that are large already stay. The new files take over only after their rows have been counted.
+    """
+    groups = _small_files(table, table.partitions(), small_bytes)
+    _compact_files(table, [file for files in groups if len(files) > 1 for file in files])
+
+
+def _worth_merging(files: dict[str, int], min_loads: int) -> list[str]:
+    """The files of a partition's smallest loads, up to the last that the smaller ones add half to."""
+    sizes = Counter()
+    for file, size in files.items():
+        sizes[file.partition("/")[0]] += size
+    loads = sorted(sizes, key=sizes.get)
+    smaller = accumulate(map(sizes.get, loads), initial=0)
+    count = max((n for n, (load, rest) in enumerate(zip(loads, smaller), 1) if sizes[load] <= 2 * rest), default=0)
+    chosen = set(loads[:count] if count >= min_loads else ())
+    return [file for file in files if file.partition("/")[0] in chosen]
+
+
+def merge_small_loads(table: Table, min_loads: int = 2, small_bytes: int = SMALL_FILE_BYTES) -> None:
+    """Compaction that is cheap enough to follow every write.
+
+    A load's small files are rewritten only along with enough newer ones to grow by half. Both the
+    times that a row is rewritten and a partition's small loads stay logarithmic in the writes.
+    """
+    crowded = {label for label, folders in table.partitions().items() if len(folders) >= min_loads}
+    groups = _small_files(table, crowded, small_bytes)
+    _compact_files(table, [file for files in groups for file in _worth_merging(files, min_loads)])

@@ -1,6 +1,6 @@
 """Streaming jobs on meter downloads and on the supplier's published readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,8 +8,9 @@ from gaugebook.functions.dates import month_start
 from gaugebook.functions.times import add_hours
 from gaugebook.operators.readings import latest_revision
 from gaugebook.schemas import BIGINT, DATE, DOUBLE, TEXT, TIME, schema_of
+from gaugebook.sources.csv_files import parse_csv, with_fields
 from gaugebook.sources.file_tree import FileTree
-from gaugebook.sources.meter_files import DATED_FILES, dated_only, parse_readings
+from gaugebook.sources.meter_files import DATED_FILES, METER_CSV, dated_only, typed_lines
 from gaugebook.streaming.runtime import Schedule, event_time
 
 FILE_READING_SCHEMA = schema_of(folder=TEXT, file_date=DATE, ts=TIME, kwh=DOUBLE, flag=TEXT)
@@ -19,9 +20,22 @@ SETTLED_MONTH_SCHEMA = schema_of(
 
 
 def stream_new_files(folders: FileTree, schedule: Schedule, target: str) -> StreamingQuery:
-    """Append the lines of each new monthly file, exactly once, to the Parquet folder ``target``."""
-    readings = parse_readings(dated_only(folders.read_stream(DATED_FILES)))
-    return schedule.append_to(readings.select(*FILE_READING_SCHEMA.names), target)
+    """Append the lines of each new monthly file, exactly once, to the Parquet folder ``target``.
+
+    Readings go to ``rejected=false``. Lines with too many fields go to ``rejected=true``, as ``line``.
+    """
+    blocks = folders.stream_blocks(dated_only(folders.new_files(DATED_FILES)))
+    is_rejected = F.col("reason").isNotNull()
+    lines = typed_lines(with_fields(parse_csv(blocks, METER_CSV), METER_CSV)).select(
+        *FILE_READING_SCHEMA.names, F.when(is_rejected, F.col("line")).alias("line"), is_rejected.alias("rejected")
+    )
+    return schedule.append_to(lines, target, "rejected")
+
+
+def read_file_readings(spark: SparkSession, target: str) -> DataFrame:
+    """The readings that :func:`stream_new_files` has loaded."""
+    lines = spark.read.schema(f"{FILE_READING_SCHEMA.toDDL()}, rejected boolean").parquet(target)
+    return lines.where(~F.col("rejected")).drop("rejected")
 
 
 def settled_months(intervals: DataFrame, delay_hours: int = 72) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql.types import StructType
 
 from gaugebook.functions.dates import resume_date
 from gaugebook.functions.times import add_hours
-from gaugebook.operators.cleaning import usable_reports
-from gaugebook.operators.dedupe import dedupe_text_priority, top_per_key
+from gaugebook.operators.cleaning import best_reports, usable_reports
 from gaugebook.operators.measures import cast_measures
+from gaugebook.operators.merge import if_outranking
 from gaugebook.operators.stations import attach_station_name
 from gaugebook.operators.validation import unkeyed_rows
 from gaugebook.schemas import (
@@ -23,6 +23,7 @@ from gaugebook.schemas import (
     schema_of,
 )
 from gaugebook.sources.table import Layout, Table, monthly_layout
+from gaugebook.sources.writes import merge_changes
 from gaugebook.streaming.runtime import Schedule, event_time
 from gaugebook.workspace import run_together
 
@@ -32,11 +33,8 @@ CLOSED_DAY_SCHEMA = StructType([column for column in OBSERVATIONS if column.name
 RANKED_LAYOUT = monthly_layout(
     StructType([*OBSERVATIONS, *schema_of(seq=BIGINT)]), ("station", "date"), "date"
 )
-SET_ASIDE_LAYOUT = Layout(
-    StructType([*RAW_OBSERVATIONS, *schema_of(reason=TEXT, batch_id=BIGINT)]),
-    keys=("seq",),
-    partition_name="batch",
-    partition_label=lambda: F.col("batch_id"),
+SET_ASIDE_LAYOUT = monthly_layout(
+    StructType([*RAW_OBSERVATIONS, *schema_of(reason=TEXT)]), ("seq",), "received_at"
 )
 WATERMARK_LAYOUT = Layout(
     schema_of(
@@ -81,15 +79,12 @@ def stream_complete_days(
 
 
 def merge_reports(raw: DataFrame, stations: DataFrame, table: Table) -> None:
-    """Merge raw reports into a table in :data:`RANKED_LAYOUT`, rewriting the months they fall in.
+    """Merge raw reports into a table in :data:`RANKED_LAYOUT`, writing only what they change.
 
     A report replaces a stored one only if it outranks it, so neither order nor repeats matter.
     """
-    reports = attach_station_name(usable_reports(raw), stations)
-    months = table.partitions_of(reports)
-    if months:
-        offered = cast_measures(reports).select(*table.layout.schema.names)
-        table.replace(dedupe_text_priority(offered.unionByName(table.read(months))))
+    winners = attach_station_name(best_reports(usable_reports(raw)), stations)
+    merge_changes(winners, table, if_outranking("source", "seq"))
 
 
 def stream_upserts(
@@ -97,15 +92,14 @@ def stream_upserts(
 ) -> StreamingQuery:
     """Keep a table current however late corrections come, and keep the rows that have no key."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        unkeyed = unkeyed_rows(batch, stations).withColumn("batch_id", F.lit(batch_id))
+    def handle(batch: DataFrame, _: int) -> None:
         run_together(
             table.spark,
             lambda: merge_reports(batch, stations, table),
-            lambda: set_aside.replace(unkeyed),
+            lambda: merge_changes(unkeyed_rows(batch, stations), set_aside),
         )
 
-    return schedule.keep_current(table, raw, handle)
+    return schedule.keep_current([table, set_aside], raw, handle)
 
 
 def station_progress(raw: DataFrame) -> DataFrame:
@@ -133,6 +127,6 @@ def stream_watermarks(raw: DataFrame, schedule: Schedule, table: Table) -> Strea
 
     def publish(changed: DataFrame, _: int) -> None:
         # The count only grows, so it tells the newer row even when a batch is repeated.
-        table.replace(top_per_key(table.read().unionByName(changed), ["station"], "reports"))
+        merge_changes(changed, table, if_outranking("reports"))
 
-    return schedule.keep_current(table, station_progress(raw), publish, mode="update")
+    return schedule.keep_current([table], station_progress(raw), publish, mode="update")

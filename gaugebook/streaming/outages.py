@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugebook.functions.dates import month_label
 from gaugebook.functions.times import HOUR, add_hours, clock_seconds
-from gaugebook.schemas import BIGINT, TEXT, TIME, schema_of
+from gaugebook.schemas import TEXT, TIME, schema_of
 from gaugebook.sources.table import Layout, Table
 from gaugebook.streaming.runtime import Schedule
 
 _ONGOING = "ongoing"
 
 # One partition holds each station's silence since its last delivery, with ``alert_at`` set once that
-# has become an outage. Outages that are over are filed under the batch that ended them.
+# has become an outage. Outages that are over are filed under the month in which they ended.
 SILENCE_LAYOUT = Layout(
-    schema_of(station=TEXT, silent_since=TIME, alert_at=TIME, resumed_at=TIME, ended_in=BIGINT),
+    schema_of(station=TEXT, silent_since=TIME, alert_at=TIME, resumed_at=TIME),
     keys=("station", "silent_since"),
-    partition_name="batch",
-    partition_label=lambda: F.coalesce(F.col("ended_in").cast("string"), F.lit(_ONGOING)),
+    partition_name="ended",
+    partition_label=lambda: F.coalesce(month_label("resumed_at"), F.lit(_ONGOING)),
 )
 
 
@@ -37,9 +38,7 @@ def record_silences(deliveries: DataFrame, table: Table, limit_hours: int) -> No
         now = spans.agg(F.max("last").cast("string")).first()[0]
         if now is not None:
             silences = _silences(spans, table.read([_ONGOING]), now, limit_hours)
-            # Numbered by the table, not by the stream, so that a new checkpoint overwrites nothing.
-            ended_in = F.when(F.col("resumed_at").isNotNull(), len(table.partitions()))
-            table.replace(silences.withColumn("ended_in", ended_in))
+            table.replace_files(table.files([_ONGOING]), silences)
     finally:
         spans.unpersist()
 
@@ -71,7 +70,7 @@ def stream_outages(
     Time is that of the stream, which must be in arrival order: the latest arrival from any station.
     """
     return schedule.keep_current(
-        table,
+        [table],
         raw.select("station", "received_at"),
         lambda batch, _: record_silences(batch, table, limit_hours),
     )
@@ -79,4 +78,4 @@ def stream_outages(
 
 def read_outages(table: Table) -> DataFrame:
     """All outages so far; ``resumed_at`` is null for stations that are still silent."""
-    return table.read().where(F.col("alert_at").isNotNull()).drop("ended_in")
+    return table.read().where(F.col("alert_at").isNotNull())

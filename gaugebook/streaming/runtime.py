@@ -1,6 +1,6 @@
 """Reading an inbox as a stream, and starting a job on it."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -11,7 +11,10 @@ from pyspark.sql.types import StructType
 
 from gaugebook.functions.times import clock_seconds
 from gaugebook.sources.table import Table
+from gaugebook.sources.writes import merge_small_loads
 
+_LOADS_PER_MERGE = 4
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -30,21 +33,29 @@ def event_time(time: Column) -> Column:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Keep a new stream's state on disk, one part per core, unless the session says otherwise."""
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Keep a new stream's state on disk unless the session says otherwise, in so many parts."""
+    context = spark.sparkContext
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    if context.master.partition("[")[0] == "local":
+        defaults[_SHUFFLE_PARTITIONS] = str(context.defaultParallelism)
+    settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    if partitions:
+        settings[_SHUFFLE_PARTITIONS] = str(partitions)
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)
@@ -53,35 +64,46 @@ class Schedule:
 
     With an ``interval`` such as ``"5 minutes"`` the job keeps running. Without one it handles all
     that has arrived and stops.
+
+    ``state_partitions`` is the number of parts of the job's state, which Spark fixes at the first
+    start, so choose it for the largest cluster that the job will see. The default is the session's
+    shuffle partitions or, on a single machine that sets none, its cores.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
-    def append_to(self, rows: DataFrame, path: str) -> StreamingQuery:
+    def append_to(self, rows: DataFrame, path: str, *partition_by: str) -> StreamingQuery:
         """Append each row exactly once to a Parquet folder."""
-        return self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path))
+        writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+        return self._start(rows.sparkSession, writer)
 
     def keep_current(
         self,
-        table: Table,
+        tables: Sequence[Table],
         rows: DataFrame,
         update: Callable[[DataFrame, int], None],
         mode: str = "append",
     ) -> StreamingQuery:
-        """Have ``update`` apply each batch to the table. It may see a batch again after a restart.
+        """Have ``update`` apply each batch to the tables. It may see a batch again after a restart.
 
-        Files that the job replaces are removed one batch later, which gives readers time to finish.
+        The small loads of the batches are merged as they pile up. Files that the job replaces are
+        removed one batch later, which gives readers time to finish.
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            table.drop_own_retired()
+            for table in tables:
+                table.drop_own_retired()
             update(batch, batch_id)
+            for table in tables:
+                merge_small_loads(table, _LOADS_PER_MERGE)
 
-        table.ensure()
+        for table in tables:
+            table.ensure()
         return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(handle))
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _state_defaults(spark):
+        with _state_settings(spark, self.state_partitions):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()

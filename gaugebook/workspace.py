@@ -5,7 +5,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
@@ -79,6 +79,13 @@ def materialize_with(rows: DataFrame, label: str, total: Column) -> tuple[DataFr
     return written, seen.get["total"]
 
 
+@contextmanager
+def in_background(spark: SparkSession, action: Callable[[], Any]) -> Iterator[Future]:
+    """Run a Spark action alongside the block, which does not end before the action has."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(action))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

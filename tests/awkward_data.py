@@ -106,11 +106,11 @@ def _stored_observations(rng: random.Random) -> list[dict]:
     return list(rows.values())
 
 
-def _response_body(rng: random.Random) -> str | None:
+def _response_body(rng: random.Random, stations=(*IDS[:3], *IDS[-3:]), month="2024-01", further=()) -> str | None:
     if rng.random() < 0.15:
         return rng.choice([None, "", "<html>\nbusy\n</html>", "STATION,DATE", '"STATION,DATE\n1,2'])
     names = ["STATION", "DATE", "REPORT_TYPE", "SOURCE", "NAME", "SOURCE"]
-    names += rng.sample(list(SERVICE_MEASURES), 5)
+    names += [*rng.sample(list(SERVICE_MEASURES), 5), *further]
     rng.shuffle(names)
     always_quote = rng.random() < 0.5
 
@@ -124,8 +124,8 @@ def _response_body(rng: random.Random) -> str | None:
     lines = [line_of([rng.choice([name, name.lower()]) for name in names])]
     for _ in range(25):
         known = {
-            "STATION": rng.choice(IDS[:3] + IDS[-3:]),
-            "DATE": f"2024-01-{rng.randrange(7, 12):02d}T0{rng.randrange(3)}:00:00",
+            "STATION": rng.choice(stations),
+            "DATE": f"{month}-{rng.randrange(7, 12):02d}T0{rng.randrange(3)}:00:00",
             "REPORT_TYPE": rng.choice(TYPES),
             "SOURCE": rng.choice(SOURCES),
             "NAME": 'FIELD, "NORTH"',
@@ -152,6 +152,23 @@ def _service_responses(rng: random.Random) -> list[dict]:
     ]
 
 
+def _monthly_responses(rng: random.Random) -> list[dict]:
+    months = ["2023-10", "2023-11", "2023-12", "2024-01"]
+    requests = [(station, month) for station in [*IDS, "00000900009"] for month in rng.sample(months, 3)]
+    return [
+        {
+            "response_id": number,
+            "station": station,
+            "start_date": date.fromisoformat(f"{month}-0{rng.randrange(1, 4)}"),
+            "end_date": date.fromisoformat(f"{month}-28"),
+            "fetched_at": datetime(2024, 1, 10),
+            "status": rng.choice([200] * 9 + [None, 429, 503, 503, 204]),
+            "body": _response_body(rng, [station] * 9 + [station.lstrip("0")], month, ["HourlyCloudBase"]),
+        }
+        for number, (station, month) in enumerate(requests + rng.choices(requests, k=50))
+    ]
+
+
 def _catalog_lines() -> list[dict]:
     lines = ["title", "", "1 2 NO ENTRY", " ", "x", "y", " AWSMSC\tWBAN  NAME"]
     lines += [" ".join(entry) for entry in CATALOG[:3]]
@@ -220,7 +237,7 @@ def _meter_files(rng: random.Random) -> list[dict]:
 
 
 def write_awkward_folder(folder: Path, seed: int) -> None:
-    """Write all ten input tables into ``folder``, each in shuffled row order."""
+    """Write all input tables into ``folder``, each in shuffled row order."""
     rng = random.Random(seed)
     halves = ("awsmsc", "wban", "name")
     extra = [("999999", "00006", "BY HAND"), ("100", "001", "UNLISTED"), ("999999", "00006", "")]
@@ -243,6 +260,7 @@ def write_awkward_folder(folder: Path, seed: int) -> None:
         ],
         "meter_intervals": _meter_intervals(rng),
         "meter_files": _meter_files(rng),
+        "monthly_responses": _monthly_responses(rng),
     }
     for name, rows in tables.items():
         rng.shuffle(rows)

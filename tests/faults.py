@@ -15,8 +15,8 @@ class Killed(BaseException):
 class TableKilledInMidWrite(Table):
     """Gets as far as the morning rows of a load."""
 
-    def write_files(self, rows, folder):
-        super().write_files(rows.where(F.hour("date") < 12), folder)
+    def write_files(self, rows, *target):
+        super().write_files(rows.where(F.hour("date") < 12), *target)
         raise Killed
 
 

@@ -1,13 +1,25 @@
 """Looking at how Spark would run a DataFrame."""
 
-import io
-from contextlib import redirect_stdout
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     """The text that ``explain`` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode=mode)
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+
+
+def pushed_filters(rows: DataFrame) -> list[str]:
+    """The description of each file scan, with its location, pushed filters and columns."""
+    return [node for node in physical_plan(rows, "formatted").split("\n\n") if "ReadSchema:" in node]
+
+
+def scans_of(monkeypatch) -> list[str]:
+    """A list that gains the :func:`pushed_filters` of whatever is written from now on."""
+    scans, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        scans.extend(pushed_filters(rows))
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return scans

@@ -7,22 +7,23 @@ from pyspark import TaskContext
 
 from gaugebook.operators.watermarks import file_watermark
 from gaugebook.sources import task_files
-from gaugebook.sources.csv_files import read_csv_folder, scan_csv
+from gaugebook.sources.csv_files import CsvFormat, as_blocks, parse_csv, with_fields
+from gaugebook.sources.csv_folder import read_csv_folder
 from gaugebook.sources.file_tree import FileTree
-from gaugebook.sources.meter_files import METER_CSV, read_readings
-from gaugebook.sources.observation_files import number_records, read_observations
+from gaugebook.sources.meter_files import read_readings
+from gaugebook.sources.observation_files import header_fault, number_records, read_observations
 from tests.builders import at, frame, tuples
 from tests.faults import file_states
 
 
 @pytest.fixture
 def tree_of(spark, tmp_path):
-    def lay_out(files: dict[str, str]) -> FileTree:
+    def lay_out(files: dict[str, str], **options) -> FileTree:
         root = tmp_path / "down loads+1"
         for name, content in files.items():
             (root / name).parent.mkdir(parents=True, exist_ok=True)
             (root / name).write_bytes(content.encode())
-        return FileTree(spark, root)
+        return FileTree(spark, root, **options)
 
     return lay_out
 
@@ -32,7 +33,7 @@ def test_any_name_survives_and_none_leaves_the_root(spark, tmp_path):
     files = [(name, name, f"text of {name}") for name in names]
     tree = FileTree(spark, tmp_path / "root")
     assert tree.write(frame(spark, "folder string, file_name string, content string", files)) == 7
-    assert tuples(tree.read(), "folder", "file_name", "content") == sorted(files)
+    assert tuples(tree.read_blocks(tree.listing()), "folder", "file_name", "content") == sorted(files)
     assert tuples(tree.listing(), "folder", "file_name") == sorted(zip(names, names))
     assert (tmp_path / "root/plain (1).csv/plain (1).csv").exists()
     assert [path.name for path in tmp_path.iterdir()] == ["root"]
@@ -90,21 +91,63 @@ def test_empty_files_count_as_marks_and_stray_names_do_not(tree_of):
     assert tuples(file_watermark(tree.listing())) == [("m", date(2023, 3, 1)), ("n", None)]
 
 
-def test_large_files_read_in_splits_equal_files_read_whole(spark, tree_of):
-    lines = [f"{n},A" if n % 50 else "" if n % 100 else "too,wide,line" for n in range(3_000)]
-    tree = tree_of(
-        {
-            "m 1/a+b.csv": "\r\n".join(["\ufeffkwh,flag", *lines]),
-            "m 2/b.csv": "\n".join(["flag,kwh", *lines, ""]),
-            "m 2/small.csv": "kwh\n1\n",
-        }
-    )
-    whole = tuples(scan_csv(tree, METER_CSV))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-    try:
-        assert tuples(scan_csv(tree, METER_CSV, whole_file_bytes=100)) == whole
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+@pytest.mark.parametrize("split_bytes", [1, 7, 2**20])
+def test_lines_are_the_same_wherever_the_splits_fall(spark, tree_of, split_bytes):
+    files = {
+        "m 1/a+é.csv": '\ufeffa,b\r\n1,ü\r\n\r\n2,x\ry\n3,4,5\n6,"7"\r',
+        "m 2/deep/b.csv": "b,a\n8\n\n9,10\r",
+        "header.csv": "a,b\r",
+    }
+    expected = [
+        ("m 1/a+é.csv", 2, None, "1", "ü"),
+        ("m 1/a+é.csv", 4, None, "2", "x\ry"),
+        ("m 1/a+é.csv", 5, "too_wide", "3", "4"),
+        ("m 1/a+é.csv", 6, "broken_quoting", None, None),
+        ("m 2/deep/b.csv", 2, None, None, "8"),
+        ("m 2/deep/b.csv", 4, None, "10\r", "9"),
+    ]
+    tree, csv = tree_of(files, split_bytes=split_bytes), CsvFormat(["a", "b"])
+    as_rows = frame(spark, "path string, content string", list(files.items()))
+    for blocks in (tree.read_blocks(tree.listing()), as_blocks(as_rows)):
+        assert tuples(with_fields(parse_csv(blocks, csv), csv), "path", "line_no", "reason", "a", "b") == expected
+
+
+def test_folders_are_listed_in_several_batches(tmp_path, monkeypatch):
+    for name in "abcd":
+        (tmp_path / name).mkdir()
+    monkeypatch.setattr(task_files, "NAMES_PER_BATCH", 2)
+    assert list(map(len, task_files.list_folders([], f"file:{tmp_path}"))) == [2, 2, 1]
+
+
+@pytest.mark.parametrize("split_bytes", [5, 2**20])
+def test_quoted_line_breaks_and_colliding_names_are_kept(spark, tree_of, tmp_path, split_bytes):
+    content = 'id,note,Note,\n1,"\n",b,c\n2,"a\r\n\n""b"",\nc",d\n3,stray",\n4,"x\ny"\n5,"cut'
+    table = read_csv_folder(tree_of({"a.csv": content}, split_bytes=split_bytes), str(tmp_path / "quarantine"))
+    assert table.columns == ["id", "note", "note#2", "#1"]
+    assert tuples(table) == [("1", "\n", "b", "c"), ("2", 'a\n\n"b",\nc', "d", None), ("4", "x\ny", None, None)]
+    assert tuples(spark.read.parquet(str(tmp_path / "quarantine")), "line_no") == [(8,), (11,)]
+
+
+def test_a_folder_may_be_very_wide_but_drops_no_line_unrecorded(tree_of):
+    numbers = ",".join(map(str, range(2_100)))
+    assert read_csv_folder(tree_of({"wide.csv": f"{numbers}\n{numbers}"})).select("2099").first()[0] == "2099"
+    with pytest.raises(ValueError, match="too_wide in line 2 of wide.csv"):
+        read_csv_folder(tree_of({"wide.csv": "a\n1,2"}))
+
+
+@pytest.mark.parametrize(
+    "body, fault",
+    [
+        ('\ufeff"Date",x,STATION\r\n1', None),
+        ("", "empty_file"),
+        ("<html>\nSTATION,DATE", "bad_header"),
+        ('STATION,DATE,"x', "bad_header"),
+        ('"STATION,DATE"', "bad_header"),
+        ("STATION,DATE\r", "bad_header"),
+    ],
+)
+def test_a_body_is_judged_by_its_first_line(body, fault):
+    assert header_fault(body.encode()) == fault
 
 
 def test_rejected_observation_files_and_lines_are_quarantined(spark, tree_of, tmp_path):

@@ -3,20 +3,21 @@
 from datetime import date
 
 import pytest
-from pyspark.errors import PySparkException
 
 from gaugebook.jobs import repair
-from gaugebook.jobs.backfill import backfill
-from gaugebook.jobs.meter_import import merge_revisions, monthly_import
+from gaugebook.jobs.backfill import backfill, pull_from_archive
+from gaugebook.jobs.meter_import import merge_revisions, monthly_import, repair_folders
 from gaugebook.jobs.report import RunReport
 from gaugebook.jobs.screening import quarantine_archive
 from gaugebook.jobs.weather_import import first_import, incremental_import
 from gaugebook.operators.cleaning import CleaningRules
 from gaugebook.operators.stations import Selection
 from gaugebook.schemas import METER_FILES, METERS
+from gaugebook.sources.csv_files import as_blocks
 from gaugebook.sources.file_tree import FileTree
 from gaugebook.sources.meter_files import read_dated_readings
 from gaugebook.sources.table import READING_LAYOUT, Table
+from gaugebook.workspace import scratch_path
 from tests.builders import (
     TEMPERATURE,
     archive,
@@ -31,6 +32,7 @@ from tests.builders import (
     tuples,
 )
 from tests.faults import FoldersKilledInMidWrite, Killed, TableKilledInMidWrite, file_states
+from tests.plans import pushed_filters, scans_of
 
 RUN_DATE = date(2024, 1, 5)
 TIMES = [f"2024-01-0{day}T{time}:00" for day in range(1, 8) for time in ("06:10", "23:53")]
@@ -82,10 +84,54 @@ def test_two_runs_equal_one_run_to_the_later_date(spark, inputs, table, tmp_path
     assert at_once.loaded.count() == rows
 
 
+def test_nothing_is_committed_before_its_reports_are_written(spark, inputs, table, tmp_path):
+    for name in ("summary", "faulty_rows"):
+        (tmp_path / name / name).mkdir(parents=True)
+        with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+            incremental_import(*inputs, table, RUN_DATE, report=RunReport(str(tmp_path / name)))
+        assert not table.partitions()
+
+
+def test_a_later_run_scans_only_new_rows_and_recent_months_and_repeats_no_fault(spark, table, tmp_path, monkeypatch):
+    path, stations = str(tmp_path / "archive"), catalog(spark, "A")
+    history = [report("A", f"2023-{month}-01T00:00:00", "1.2.3") for month in ("09", "10", "11", "12")]
+    archive(spark, [*history, report("A", "never"), report("Z", TIMES[0])]).write.parquet(path)
+    assert incremental_import(spark.read.parquet(path), stations, table, RUN_DATE).faulty.count() == 5
+
+    archive(spark, [report("A", TIMES[0], seq=10), report(None, TIMES[0], seq=11)]).write.mode("append").parquet(path)
+    scans = scans_of(monkeypatch)
+    result = incremental_import(spark.read.parquet(path), stations, table, RUN_DATE)
+    assert tuples(result.faulty, "seq") == [(3,), (11,)]
+    of_archive = [scan for scan in scans if "/archive" in scan]
+    assert of_archive
+    assert all("GreaterThan(seq,5)" in scan or "GreaterThanOrEqual(date,2023-11-02)" in scan for scan in of_archive)
+    assert not any("month=2023-09" in scan for scan in scans)
+
+
+def test_a_backfill_pushes_its_stations_and_days_into_the_scan(spark, tmp_path):
+    reports = [report("A", TIMES[0]), report("A", TIMES[9]), report("A", "never"), report("A", None), report("B", "")]
+    archive(spark, reports).write.parquet(f"{tmp_path}/archive")
+    wanted, day = catalog(spark, "A", "C").select("station"), date(2024, 1, 1)
+    pulled, untimed = pull_from_archive(spark.read.parquet(f"{tmp_path}/archive"), wanted, day, day)
+    assert (tuples(pulled, "seq"), tuples(untimed, "seq")) == ([(0,)], [(2,), (3,)])
+    ((wide,), (narrow,)) = pushed_filters(pulled), pushed_filters(untimed)
+    assert "In(station, [A,C])" in wide and "GreaterThanOrEqual(date,2024-01-01)" in wide
+    assert "ReadSchema: struct<seq:bigint,station:string,date:string>" in narrow
+
+
+def test_stations_beyond_those_that_can_be_listed_load_all_the_same(spark, inputs, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("gaugebook.operators.pushdown.MAX_LISTED_STATIONS", 1)
+    table.append(store(spark, [observation(station, f"2023-0{month}-01") for month, station in enumerate("ABCC", 1)]))
+    result = incremental_import(*inputs, table, RUN_DATE)
+    assert tuples(result.plan, "station", "start_date") == [("A", date(2023, 1, 2)), ("B", date(2023, 2, 2))]
+    assert tuples(result.summary, "station", "rows_added") == [("A", 8), ("B", 8)]
+    assert backfill(*inputs, Selection(["NAME"]), RUN_DATE, RUN_DATE, RunReport(f"{tmp_path}/run")).count() == 4
+
+
 def test_half_written_days_do_not_move_the_resume_date(spark, inputs, table):
     with pytest.raises(Killed):
         incremental_import(*inputs, TableKilledInMidWrite(spark, table.folder.path), RUN_DATE)
-    assert spark.read.parquet(*table.retired_folders()).count() == 8
+    assert spark.read.parquet(*table.retired_paths()).count() == 8
 
     incremental_import(*inputs, table, RUN_DATE)
     expected = [(station, at(time)) for station in "AB" for time in TIMES[:8]]
@@ -149,6 +195,10 @@ def test_unifying_names_loses_no_time_and_then_has_nothing_to_do(spark, table):
     assert after["2023-12"] == december
 
 
+def readings_in(folders):
+    return read_dated_readings(folders, scratch_path(folders.spark, "quarantine"))
+
+
 @pytest.fixture(scope="module")
 def meter_inputs(spark):
     readings = [reading("001", f"2023-0{month}-15", month * 1e-5) for month in (1, 2, 3, 3, 5, 6)]
@@ -161,10 +211,10 @@ def test_a_killed_meter_import_neither_skips_nor_doubles_a_month(spark, meter_in
     with pytest.raises(Killed):
         monthly_import(*meter_inputs, FoldersKilledInMidWrite(spark, root), run_date)
     folders = FileTree(spark, root)
-    assert read_dated_readings(folders).count() == 3
+    assert readings_in(folders).count() == 3
 
     assert monthly_import(*meter_inputs, folders, run_date) == 1
-    assert read_dated_readings(folders).count() == 5
+    assert readings_in(folders).count() == 5
     assert (root / "001/20230501.csv").read_text().splitlines() == [
         "meter_id,ts,kwh,flag",
         "001,2023-05-01T00:00:00,,",
@@ -176,16 +226,43 @@ def test_a_killed_meter_import_neither_skips_nor_doubles_a_month(spark, meter_in
     assert file_states(root) == before
 
 
-def test_a_value_that_unquoted_csv_cannot_hold_fails_the_import(spark, meter_inputs, tmp_path):
-    rows = portal(spark, [reading("001", "2023-02-01", flag="A,E")])
-    with pytest.raises(PySparkException, match="cannot hold commas"):
-        monthly_import(rows, meter_inputs[1], FileTree(spark, tmp_path), RUN_DATE)
-    assert not file_states(tmp_path)
+def test_commas_quotes_and_line_breaks_read_back_unchanged(spark, tmp_path):
+    meter, flags = 'a,"b"', ["A,E", '"', "x\r\ny\r", "urlencoded:%41", "%2C +", ""]
+    rows = portal(spark, [reading(meter, "2023-02-01", n, flag=flag) for n, flag in enumerate(flags)])
+    folders = FileTree(spark, tmp_path)
+    monthly_import(rows, frame(spark, METERS, [(meter, None)]), folders, RUN_DATE)
+    expected = [(n, meter, flag or None) for n, flag in enumerate(flags)]
+    assert tuples(readings_in(folders), "kwh", "meter_id", "flag") == expected
+
+
+def test_a_repair_fills_short_and_skipped_months_and_touches_nothing_else(spark, meter_inputs, tmp_path):
+    files = {
+        "20230301.csv": "ts\n",
+        "20230310.csv": "kwh,ts\r\nn/a,2023-03-10 00:00:00\r\n2,never\r\n2,never\r\n1,2,3\r\n",
+        "20230501.csv": "ts\n2023-05-01T00:00:00\n2023-05-15T00:00:00\n",
+    }
+    (tmp_path / "001").mkdir()
+    for name, content in files.items():
+        (tmp_path / "001" / name).write_text(content)
+    folders, before = FileTree(spark, tmp_path), file_states(tmp_path / "001")
+
+    assert tuples(repair_folders(*meter_inputs, folders, RUN_DATE)) == [
+        ("001", date(2023, 2, 1), "20230201.csv", 1, 1, 2e-5),
+        ("001", date(2023, 3, 1), "20230310.csv", 1, 4, pytest.approx(4.00003)),
+    ]
+    lines = (tmp_path / "001/20230310.csv").read_text().splitlines()
+    assert lines[:4] == ["meter_id,ts,kwh,flag", ",2023-03-10 00:00:00,n/a,", ",never,2,", ",never,2,"]
+    assert tuples(spark.read.parquet(f"{tmp_path}/_reports/*/*/rejected_lines"), "line") == [("1,2,3",)]
+    after = file_states(tmp_path / "001")
+    assert {path.name for path in before if before[path] == after[path]} == {"20230301.csv", "20230501.csv"}
+
+    assert repair_folders(*meter_inputs, folders, RUN_DATE).isEmpty()
+    assert file_states(tmp_path / "001") == after
 
 
 def test_merging_revisions_twice_changes_nothing(spark, tmp_path):
-    content = "ts,kwh\n2023-02-01T00:00:00,1\n2023-02-01T00:00:00,2\n2023-03-01T00:00:00,3\n"
-    files = frame(spark, METER_FILES, [(1, "001", "20230201.csv", content)])
+    content = "\ufeffts,kwh\n2023-02-01T00:00:00,1\n2023-02-01T00:00:00,2\n2023-03-01T00:00:00,3\n"
+    files = as_blocks(frame(spark, METER_FILES, [(1, "001", "20230201.csv", content)]))
     withdrawn = portal(spark, [reading("001", "2023-02-01"), reading("001", "2023-02-01", None)])
     table = Table(spark, tmp_path, READING_LAYOUT)
     columns = ("kwh", "old_kwh", "outcome")

@@ -31,6 +31,9 @@ from tests.comparison import assert_matches_sql
 RUNS_AND_SQL = [
     (imports.incremental_import, imports_sql.AREA_LOAD_SUMMARY),
     (imports.incremental_import_all_stations, imports_sql.OBSERVATIONS_AFTER_IMPORT),
+    (imports.import_from_service, imports_sql.ROWS_OF_TWO_DOWNLOADS),
+    (imports.import_added_measure, imports_sql.OBSERVATIONS_WITH_CLOUD_BASE),
+    (imports.onboard_new_stations, imports_sql.NEW_STATION_LOADS),
     (imports.first_import_from_files, imports_sql.OBSERVATIONS_FROM_FILES),
     (imports.replay_scheduled_imports, imports_sql.WEEKLY_LOADS),
     (imports.station_catalog_bootstrap, imports_sql.CATALOG_ENTRIES),
@@ -65,6 +68,7 @@ RUNS_AND_SQL = [
     (maintenance.unify_station_names, maintenance_sql.OBSERVATIONS_UNDER_CURRENT_NAMES),
     (maintenance.refresh_station_catalog, maintenance_sql.CATALOG_CHANGES),
     (maintenance.meter_revision_upsert, maintenance_sql.MERGED_READINGS),
+    (maintenance.repair_meter_folders, maintenance_sql.REPAIRED_METER_MONTHS),
     (audits.station_freshness, audits_sql.STATION_LAGS),
     (audits.missing_day_ranges, audits_sql.DAY_HOLES),
     (audits.monthly_coverage, audits_sql.HOUR_COVERAGE),

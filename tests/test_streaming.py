@@ -1,6 +1,6 @@
 """What the streaming jobs show between deliveries. Each delivery is a restart; rows are made up."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from itertools import count
 
@@ -12,6 +12,7 @@ from gaugebook.sources.table import Table
 from gaugebook.streaming import meters, observations, outages
 from gaugebook.streaming.runtime import Schedule, read_inbox
 from tests.builders import TEMPERATURE, archive, at, catalog, frame, reading, report, tuples
+from tests.faults import file_states
 
 
 @pytest.fixture
@@ -98,7 +99,9 @@ def test_only_higher_ranks_replace_and_unkeyed_rows_are_set_aside(spark, feed, t
 
     feed(job, RAW_OBSERVATIONS, sent("A", "1999-01-01T00:00"), sent("Z", "1999-01-01T00:00"))
     feed(job, RAW_OBSERVATIONS, best, report("A", "never"))
+    before = file_states(tmp_path / "current")
     feed(job, RAW_OBSERVATIONS, best, sent("A", "1999-01-01T00:00", source="4", seq=99))
+    assert file_states(tmp_path / "current").items() <= before.items()
     assert tuples(table.read(), TEMPERATURE, "seq") == [(2, 50)]
     assert tuples(set_aside.read(), "reason") == [("bad_time",), ("unknown_station",)]
 
@@ -117,14 +120,43 @@ def test_late_and_future_reports_never_move_the_mark(spark, feed, tmp_path):
 
 def test_each_meter_file_is_loaded_once(spark, tmp_path):
     (tmp_path / "in/001").mkdir(parents=True)
-    folders, target = FileTree(spark, tmp_path / "in"), str(tmp_path / "readings")
+    folders, target = FileTree(spark, tmp_path / "in", split_bytes=4), str(tmp_path / "readings")
 
     def rows_after(*names):
         for name in names:
-            (tmp_path / "in/001" / name).write_text("kwh\n1\n1\n")
+            (tmp_path / "in/001" / name).write_text("\ufeffkwh\r\n1\n1,2\n1")
         meters.stream_new_files(folders, Schedule(f"{tmp_path}/progress"), target).awaitTermination()
-        return spark.read.parquet(target).count()
+        return meters.read_file_readings(spark, target).where("kwh = 1").count()
 
     assert rows_after("20230301.csv", "20231341.csv", "export.csv") == 2
     assert rows_after() == 2
     assert rows_after("20230201.csv") == 4
+    assert tuples(spark.read.parquet(target).where("rejected = 'true'"), "line") == [("1,2",)] * 2
+
+
+def test_a_stream_learns_of_a_huge_file_without_reading_it(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    with (tmp_path / "in/20230301.csv").open("wb") as sparse:
+        sparse.truncate(3 * 2**30)
+    files = FileTree(spark, tmp_path / "in").new_files()
+    Schedule(f"{tmp_path}/progress").append_to(files, f"{tmp_path}/seen").awaitTermination()
+    assert tuples(spark.read.parquet(f"{tmp_path}/seen"), "size") == [(3 * 2**30,)]
+
+
+def test_the_schedule_sets_the_parts_of_the_state(spark, tmp_path):
+    archive(spark, [sent("A", "2024-01-01T10:00")]).write.parquet(f"{tmp_path}/inbox")
+    raw, usual = read_inbox(spark, f"{tmp_path}/inbox", RAW_OBSERVATIONS), spark.conf.get("spark.sql.shuffle.partitions")
+    schedule = Schedule(f"{tmp_path}/progress", state_partitions=3)
+    observations.stream_complete_days(raw, schedule, f"{tmp_path}/closed").awaitTermination()
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
+def test_folders_do_not_pile_up_batch_by_batch(spark, feed, tmp_path):
+    table = Table(spark, tmp_path / "silences", outages.SILENCE_LAYOUT)
+    for days in range(0, 31, 5):
+        delivery = sent("A", f"{date(2024, 1, 1) + timedelta(days)}T00:00")
+        feed(partial(outages.stream_outages, table=table), RAW_OBSERVATIONS, delivery)
+    assert outages.read_outages(table).count() == 6
+    assert {label: len(folders) for label, folders in table.partitions().items()} == {"2024-01": 3, "ongoing": 1}
+    assert len(list(tmp_path.glob("silences/load-*"))) <= 4

@@ -1,11 +1,13 @@
 """Tables keep their key and survive stopped writes. All rows are made up."""
 
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gaugebook.schemas import BIGINT, DOUBLE, schema_of
 from gaugebook.sources.landing import LANDING_LAYOUT, read_landed
 from gaugebook.sources.table import STATION_LAYOUT, ConcurrentWriteError, Table
 from gaugebook.sources.writes import (
@@ -13,9 +15,10 @@ from gaugebook.sources.writes import (
     RowCountError,
     append_unique,
     compact_table,
+    merge_small_loads,
     upsert,
 )
-from tests.builders import TEMPERATURE, archive, observation, report, store, tuples
+from tests.builders import TEMPERATURE, archive, at, observation, report, store, tuples
 from tests.faults import Killed, TableKilledInMidWrite, file_states
 
 STORED = [observation("A", "2023-12-31T23:00"), observation("A", "2024-01-01T01:00")]
@@ -87,23 +90,72 @@ def test_upsert_rewrites_only_touched_months_and_is_repeatable(spark, table):
     assert tuples(earlier_view) == tuples(store(spark, STORED))
 
 
-def test_upsert_never_replaces_a_month_that_it_did_not_read(spark, table, monkeypatch):
-    monkeypatch.setattr(table, "partitions_of", lambda _: ["2023-12"])
-    with pytest.raises(ValueError, match="other partitions"):
-        upsert(store(spark, [NEW]), table)
-    assert tuples(table.read()) == tuples(store(spark, STORED))
+def test_a_correction_rewrites_one_file_and_a_repeated_merge_nothing(spark, tmp_path):
+    month = [observation("A", at("2024-01-01") + timedelta(minutes=n)) for n in range(12_000)]
+    store(spark, month).write.parquet(f"{tmp_path}/source")
+    table = Table(spark, tmp_path / "table")
+    table.append(spark.read.parquet(f"{tmp_path}/source"))
+    before, corrected = table.files(["2024-01"]), {**month[5_000], TEMPERATURE: 51}
+
+    changes = store(spark, [month[0], corrected, NEW])
+    upsert(changes, table)
+    after = table.files(["2024-01"])
+    assert len(before.keys() - after.keys()) == 1
+    assert table.read_files(after.keys() - before.keys()).count() < len(month) / 10
+    assert tuples(table.read()) == tuples(store(spark, [*month[:5_000], corrected, *month[5_001:], NEW]))
+
+    states = file_states(tmp_path)
+    upsert(changes, table)
+    assert file_states(tmp_path) == states
+
+
+def test_files_that_another_job_has_replaced_are_not_replaced_again(spark, table):
+    files = table.files(["2024-01"])
+    upsert(store(spark, [{**STORED[1], TEMPERATURE: 51}]), Table(spark, table.folder.path))
+    with pytest.raises(ConcurrentWriteError):
+        table.replace_files(files, table.read_files(files))
+    assert tuples(table.read(), TEMPERATURE) == [(50,), (51,)]
+
+
+def test_a_range_of_days_opens_only_its_months(spark, table):
+    table.append(store(spark, [observation("A", "2024-01-02")]))
+    rows = table.read_days(date(2024, 1, 1), date(2024, 1, 1))
+    assert tuples(rows) == tuples(store(spark, STORED[1:]))
+    assert all("month=2024-01" in file for file in rows.inputFiles())
+
+
+def test_an_added_column_is_null_in_old_rows_and_survives_jobs_that_do_not_know_it(spark, table):
+    table.add_columns(schema_of(ceiling=BIGINT))
+    table.append(store(spark, [NEW]).withColumn("ceiling", F.lit(2_500)))
+    reopened = Table(spark, table.folder.path)
+    upsert(store(spark, [NEW, observation("C", "2024-01-01")]), reopened)
+    compact_table(reopened)
+    assert tuples(reopened.read(), "station", "ceiling") == [("A", None), ("A", None), ("B", 2_500), ("C", None)]
+    with pytest.raises(ValueError, match="other types"):
+        table.add_columns(schema_of(ceiling=DOUBLE))
 
 
 @pytest.mark.parametrize("write", [append_unique, upsert, lambda _, table: compact_table(table)])
 def test_a_killed_write_changes_nothing_and_can_be_repeated(spark, table, write):
-    rows = store(spark, [observation("B", "2024-01-01T02:00"), NEW])
+    table.append(store(spark, [observation("C", "2024-01-01")]))
+    stored, rows = tuples(table.read()), store(spark, [observation("B", "2024-01-01T02:00"), NEW])
     with pytest.raises(Killed):
         write(rows, TableKilledInMidWrite(spark, table.folder.path))
     reopened = Table(spark, table.folder.path)
-    assert reopened.retired_folders()
-    assert tuples(reopened.read()) == tuples(store(spark, STORED))
+    assert reopened.retired_paths()
+    assert tuples(reopened.read()) == stored
     write(rows, reopened)
-    assert set(tuples(reopened.read())) >= set(tuples(store(spark, STORED)))
+    assert set(tuples(reopened.read())) >= set(stored)
+
+
+def test_compaction_leaves_large_files_alone(spark, table):
+    table.append(store(spark, [observation("C", at("2024-01-01") + timedelta(seconds=n)) for n in range(20_000)]))
+    large, size = max(table.files(["2024-01"]).items(), key=lambda file: file[1])
+    for compact in (merge_small_loads, lambda table: compact_table(table, small_bytes=size)):
+        table.append(store(spark, [NEW]))
+        compact(table)
+        assert large in table.files(["2024-01"])
+        assert len(table.files(["2024-01"])) == 2
 
 
 def test_compaction_keeps_the_rows_in_fewer_sorted_files(spark, table):
@@ -121,23 +173,25 @@ def test_compaction_keeps_the_rows_in_fewer_sorted_files(spark, table):
 
 def test_a_table_drops_only_retired_files_that_it_wrote_itself(spark, table):
     later_run = Table(spark, table.folder.path)
-    compact_table(later_run)
-    of_earlier_run = later_run.retired_folders()
-    compact_table(later_run)
+    later_run.replace(later_run.read())
+    of_earlier_run = later_run.retired_paths()
+    later_run.replace(later_run.read())
     upsert(store(spark, [NEW]), later_run)
+    compact_table(later_run)
     later_run.drop_own_retired()
-    assert later_run.retired_folders() == of_earlier_run != []
+    assert later_run.retired_paths() == of_earlier_run != []
     assert tuples(Table(spark, table.folder.path).read()) == tuples(store(spark, [*STORED, NEW]))
 
 
 def test_compaction_that_loses_rows_is_not_committed(spark, table):
     class LossyTable(Table):
-        def write_files(self, rows, folder):
-            super().write_files(rows.where(F.hour("date") < 12), folder)
+        def write_files(self, rows, *target):
+            super().write_files(rows.where(F.hour("date") < 12), *target)
 
+    table.append(store(spark, [NEW]))
     with pytest.raises(RowCountError):
         compact_table(LossyTable(spark, table.folder.path))
-    assert table.read().count() == 2
+    assert table.read().count() == 3
 
 
 def test_landing_keeps_text_and_replaces_one_month_alone(spark, tmp_path):
