@@ -36,6 +36,7 @@ _FINDING_SCHEMA = pa.schema(
         "compared_with": pa.string(),
         "first_day": pa.date32(),
         "last_day": pa.date32(),
+        "present_bias": pa.float64(),
         "shifts": pa.list_(pa.struct({"shift_day": pa.date32(), "shift": pa.float64()})),
     }
 )
@@ -119,7 +120,7 @@ def _breaks(series: np.ndarray) -> list[int]:
         weight = np.sqrt(sizes * (len(part) - sizes) / len(part))
         best = np.argmax(np.abs(np.cumsum(part - part.mean())[sizes - 1]) / weight)
         before, after = np.split(part, [sizes[best]])
-        step = abs(np.median(after) - np.median(before))
+        step = min(abs(np.median(after) - np.median(before)), abs(after.mean() - before.mean()))
         noise = max(np.concatenate([before - before.mean(), after - after.mean()]).std(), _LEAST_NOISE)
         if step * weight[best] >= _MIN_SIGNIFICANCE * noise:
             found.append(start + len(before))
@@ -127,20 +128,30 @@ def _breaks(series: np.ndarray) -> list[int]:
     return sorted(found)
 
 
+def _steps(series: pa.Table, shift_days: np.ndarray) -> np.ndarray:
+    """By how much the median of a ``(day, value)`` series changes on each day; NaN next to no values."""
+    levels = np.split(series[1].to_numpy(), np.searchsorted(series[0].to_numpy(), shift_days))
+    return np.diff([np.median(level) if len(level) else np.nan for level in levels])
+
+
 def _judge_station(days: pa.Table) -> pa.Table:
-    by_neighbours, by_humidity = (days.select(["day", name]).drop_null().sort_by("day") for name in ("departure", "excess"))
+    days = days.sort_by("day")
+    by_neighbours, by_humidity = (days.select(["day", name]).drop_null() for name in ("departure", "excess"))
     has_neighbours = len(by_neighbours) >= _NEIGHBOUR_SHARE * len(by_humidity)
     compared = by_neighbours if has_neighbours else by_humidity
     finding = {"station": days["station"][0].as_py(), "shifts": []}
+    if len(by_humidity) >= _MIN_LEVEL_DAYS:
+        finding["present_bias"] = np.median(by_humidity["excess"].to_numpy()[-_MIN_LEVEL_DAYS:])
     if len(compared) >= 2 * _MIN_LEVEL_DAYS:
-        dates, departures = compared[0].to_pylist(), compared[1].to_numpy()
-        starts = _breaks(departures)
-        steps = np.diff([np.median(level) for level in np.split(departures, starts)])
+        shift_days = compared[0].to_numpy()[_breaks(compared[1].to_numpy())]
+        steps, own_steps = _steps(compared, shift_days), _steps(by_humidity, shift_days)
+        # A station pulls its group's median along, so humidity gives the truer size of a step that it confirms.
+        sizes = np.where(np.abs(own_steps - steps) < np.abs(steps) / 2, own_steps, steps)
         finding |= {
             "compared_with": "neighbours" if has_neighbours else "humidity",
-            "first_day": dates[0],
-            "last_day": dates[-1],
-            "shifts": [{"shift_day": dates[start], "shift": step} for start, step in zip(starts, steps)],
+            "first_day": compared[0][0].as_py(),
+            "last_day": compared[0][-1].as_py(),
+            "shifts": [{"shift_day": day, "shift": size} for day, size in zip(shift_days.tolist(), sizes)],
         }
     return pa.Table.from_pylist([finding], _FINDING_SCHEMA)
 
@@ -150,7 +161,8 @@ def detect_shifts(stored: DataFrame) -> DataFrame:
 
     A shift's ``shift_day`` is the first day at the new level. From ``first_day`` through ``last_day``
     the station was ``compared_with`` its ``neighbours`` or its own ``humidity``. These three are null
-    for a station that has under two weeks of either.
+    for a station that has under two weeks of either. ``present_bias`` is how far its latest week reads
+    above its humidity, which also shows a sensor that shifted before its first stored day.
     """
     days = materialize(_station_days(stored), "station-days")
     compared = days.join(_neighbour_departures(days), ["station", "day"], "left")
@@ -179,6 +191,7 @@ def adjust_history(stored: DataFrame, findings: DataFrame) -> DataFrame:
             "compared_with",
             F.get("later.shift_day", 0).alias("next_shift_day"),
             F.get("later.shift", 0).alias("next_shift"),
+            "present_bias",
             F.when(is_judged | is_shifted, total).alias("adjustment"),
         )
         .withColumn("adjusted_temperature", F.col("temperature") + F.coalesce("adjustment", F.lit(0.0)))

@@ -103,13 +103,14 @@ UNION ALL SELECT * EXCLUDE (hourlycloudbase), 2 FROM loaded2
 
 OBSERVATIONS_WITH_CLOUD_BASE = f"""
 WITH {AREA},
-names AS (SELECT station, arg_min(name, row_no) AS station_name FROM stations SEMI JOIN area USING (station) GROUP BY 1),
+names AS (
+    SELECT station, arg_min(name, row_no) AS station_name FROM stations SEMI JOIN area USING (station) GROUP BY 1),
 {_FIRST_RUN}
 SELECT * FROM stored_observations UNION ALL BY NAME SELECT * FROM loaded1
 """
 
 NEW_STATION_LOADS = f"""
-WITH {EDITION},
+WITH extra_stations AS (FROM main.extra_stations WHERE false), {EDITION},
 names AS (
     SELECT station, arg_min(name, row_no) AS station_name FROM edition ANTI JOIN stations USING (station) GROUP BY 1),
 {_FIRST_RUN},

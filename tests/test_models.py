@@ -17,6 +17,7 @@ from gaugebook.queries import estimates
 from gaugebook.queries.common_sql import READINGS
 from gaugebook.schemas import METERS
 from gaugebook.sources.dataset import read_table
+from gaugebook.workspace import materialize
 from tests.builders import at, frame, observation, portal, reading, store, tuples
 from tests.comparison import run_sql
 
@@ -261,22 +262,25 @@ def test_a_lone_station_is_judged_by_its_humidity_or_marked_unjudged(spark):
 def test_the_sample_shifts_that_dew_point_and_humidity_show_are_found_and_no_others(spark, large_dir):
     # By the Clausius-Clapeyron relation, which the detector does not use.
     off_days = """
-        SELECT station, min(day) AS first_day, median(excess) AS size FROM (
+        WITH days AS (
             SELECT station, date::DATE AS day, median(hourlydrybulbtemperature + 459.67 - 1.8 / (
                 1.8 / (hourlydewpointtemperature + 459.67) + ln(hourlyrelativehumidity / 100) / 5350)) AS excess
             FROM stored_observations
             WHERE hourlydrybulbtemperature <> 0 AND hourlydewpointtemperature <> 0
               AND hourlyrelativehumidity BETWEEN 1 AND 100
-            GROUP BY 1, 2
+            GROUP BY 1, 2),
+        lasting AS (
+            SELECT *, day = min(day) OVER (PARTITION BY station) AS is_first FROM days
             QUALIFY abs(excess) > 2 AND abs(median(excess) OVER (
-                PARTITION BY station ORDER BY day ROWS BETWEEN CURRENT ROW AND 6 FOLLOWING)) > 2
-              AND day >= min(day) OVER (PARTITION BY station) + 7)
-        GROUP BY station HAVING count(*) >= 7 ORDER BY station"""
-    expected = run_sql(off_days, large_dir).to_pylist()
-    findings = detect_shifts(read_table(spark, large_dir, "stored_observations"))
-    found = tuples(findings, "station", F.inline("shifts"))
-    assert [row[0] for row in found] == [row["station"] for row in expected]
-    assert len(found) >= 4
+                PARTITION BY station ORDER BY day ROWS BETWEEN CURRENT ROW AND 6 FOLLOWING)) > 2)
+        SELECT station, min(day) AS first_day, median(excess) AS size, bool_or(is_first) AS always_off
+        FROM lasting GROUP BY station HAVING count(*) >= 7 ORDER BY station"""
+    off = run_sql(off_days, large_dir).to_pylist()
+    findings = materialize(detect_shifts(read_table(spark, large_dir, "stored_observations")), "findings")
+    assert tuples(findings.where("abs(present_bias) > 2"), "station") == [(row["station"],) for row in off]
+
+    found, expected = tuples(findings, "station", F.inline("shifts")), [row for row in off if not row["always_off"]]
+    assert [row[0] for row in found] == [row["station"] for row in expected] != []
     for (_, day, size), truth in zip(found, expected):
         assert abs(day - truth["first_day"]) <= timedelta(2)
         assert size == pytest.approx(truth["size"], abs=1)

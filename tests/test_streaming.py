@@ -145,7 +145,8 @@ def test_a_stream_learns_of_a_huge_file_without_reading_it(spark, tmp_path):
 
 def test_the_schedule_sets_the_parts_of_the_state(spark, tmp_path):
     archive(spark, [sent("A", "2024-01-01T10:00")]).write.parquet(f"{tmp_path}/inbox")
-    raw, usual = read_inbox(spark, f"{tmp_path}/inbox", RAW_OBSERVATIONS), spark.conf.get("spark.sql.shuffle.partitions")
+    raw = read_inbox(spark, f"{tmp_path}/inbox", RAW_OBSERVATIONS)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
     schedule = Schedule(f"{tmp_path}/progress", state_partitions=3)
     observations.stream_complete_days(raw, schedule, f"{tmp_path}/closed").awaitTermination()
     assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 3

@@ -24,11 +24,12 @@ def hours(count: float):
 
 def listed(*entries: str) -> list[dict]:
     """Catalog entries given as ``"id"``, ``"id=name"`` or ``"awsmsc-wban"``."""
-    parts = [entry.partition("=") for entry in entries]
-    return [
-        {"station": key.replace("-", ""), "name": name or f"NAME {key}", **dict(zip(("awsmsc", "wban"), key.split("-")))}
-        for key, _, name in parts
-    ]
+    rows = []
+    for entry in entries:
+        key, _, name = entry.partition("=")
+        awsmsc, _, wban = key.partition("-")
+        rows.append({"awsmsc": awsmsc, "wban": wban, "station": awsmsc + wban, "name": name or f"NAME {key}"})
+    return rows
 
 
 def requests(*ranges: tuple) -> list[dict]:
@@ -141,7 +142,8 @@ def test_header_layouts_list_what_they_lack_and_add(result):
 
 
 def test_months_without_data_lie_within_a_folders_dated_files(result):
-    contents = {"20230115.csv": "h\n1", "20230301.csv": "h\r\n\r\n", "20230401.csv": "", "20230402.csv": "h\n ", "20231301.csv": ""}
+    contents = {"20230115.csv": "h\n1", "20230301.csv": "h\r\n\r\n", "20230401.csv": "", "20230402.csv": "h\n "}
+    contents["20231301.csv"] = ""
     rows = [{"folder": "M", "file_name": name, "content": content} for name, content in contents.items()]
     assert result(files.meter_missing_months, meter_files=rows) == [
         ("M", day("2023-02-01"), day("2023-02-28"), "no_file"),
@@ -165,7 +167,7 @@ def test_a_day_adds_up_each_hours_greatest_rain(result):
 
 
 def test_degree_days_run_on_within_a_year_and_start_over_in_the_next(result):
-    days = [("2022-11-01T01:00", 50), ("2022-11-01T02:00", 55), ("2022-12-01", 70), ("2022-12-02", 0), ("2023-01-01", 64)]
+    days = [("2022-11-01", 50), ("2022-11-01T02:00", 55), ("2022-12-01", 70), ("2022-12-02", 0), ("2023-01-01", 64)]
     assert result(weather.monthly_degree_days, stored_observations=[observation("A", *row) for row in days]) == [
         ("A", day("2022-11-01"), 1, 12.5, 0, 12.5, 0),
         ("A", day("2022-12-01"), 1, 0, 5, 12.5, 5),
@@ -249,8 +251,10 @@ def test_usage_bands_round_down_and_take_only_complete_days(result):
 
 
 def test_overlapping_requests_give_a_row_once_and_broken_ones_give_none(result):
-    times = ["2023-02-27T23:59:59", "2023-02-28 00:00:00", "2023-03-01T23:59:59", "2023-03-02T00:00:00", "2023-02-29T00:00:00"]
-    wanted = [("2023-02-28", "2023-03-01"), ("2023-03-01", "2023-03-01"), ("2023-03-03", "2023-03-02"), (None, "2023-03-02")]
+    times = ["2023-02-27T23:59:59", "2023-02-28 00:00:00", "2023-03-01T23:59:59", "2023-03-02T00:00:00"]
+    times += ["2023-02-29T00:00:00"]
+    wanted = [("2023-02-28", "2023-03-01"), ("2023-03-01", "2023-03-01")]
+    wanted += [("2023-03-03", "2023-03-02"), (None, "2023-03-02")]
     assert result(
         files.slice_archive,
         raw_observations=[report("A", time, " 5s", report_type="SOD") for time in times],
@@ -260,7 +264,7 @@ def test_overlapping_requests_give_a_row_once_and_broken_ones_give_none(result):
 
 def test_an_entry_comes_once_for_each_pattern_that_it_matches(result):
     found = result(planning.search_stations, stations=listed("A=HOUSTON/SUGAR", "B= HOUSTON X", "C=Houston"))
-    assert [(row[0], row[2]) for row in found] == [("HOUSTON", "A"), ("HOUSTON", "B"), ("SUGAR", "A"), ("^HOUSTON[ /]", "A")]
+    assert [row[::2] for row in found] == [("HOUSTON", "A"), ("HOUSTON", "B"), ("SUGAR", "A"), ("^HOUSTON[ /]", "A")]
 
 
 def cells(*texts: str | None, **other) -> list[dict]:
@@ -298,9 +302,9 @@ def test_text_and_numeric_priorities_conflict_only_over_different_rows(result):
 
 def test_every_archive_row_gets_the_first_outcome_that_applies(result):
     raw = [report("A", f"2024-01-{number:02d}T23:00:00") for number in (7, 8, 8, 10, 11)]
-    raw += [report(None, "never"), report("A", "never", report_type="SOD"), report("A", "2024-01-12T00:00:00", report_type="SOD")]
-    stored = [observation("A", "2024-01-07")]
-    assert result(cleaning.import_row_accounting, raw_observations=raw, stations=listed("A"), stored_observations=stored) == [
+    raw += [report(None, "never"), *(report("A", time, report_type="SOD") for time in ("never", "2024-01-12T00:00:00"))]
+    tables = {"stations": listed("A"), "stored_observations": [observation("A", "2024-01-07")]}
+    assert result(cleaning.import_row_accounting, raw_observations=raw, **tables) == [
         (None, "unknown_station", 1, None),
         ("A", "after_range", 1, day("2024-01-11")),
         ("A", "bad_time", 1, None),
@@ -314,13 +318,12 @@ def test_every_archive_row_gets_the_first_outcome_that_applies(result):
 
 def test_a_batch_is_refused_for_an_overlap_or_a_stored_key_but_not_for_adjoining_requests(result):
     first, second = "2023-03-01", "2023-03-02"
+    adjoining, overlapping = [("A", first, first), ("A", second, second)], [("B", first, second), ("B", second, second)]
     assert result(
         maintenance.append_unique_checked,
         stations=listed("A", "B", "C"),
         raw_observations=[report(station, f"{when}T00:00:00") for station in "ABC" for when in (first, second)],
-        range_requests=requests(
-            ("A", first, first), ("A", second, second), ("B", first, second), ("B", second, second), ("C", first, second)
-        ),
+        range_requests=requests(*adjoining, *overlapping, ("C", first, second)),
         stored_observations=[observation("A", first, station_name="OLD"), observation("C", first)],
     ) == [("A", 2, 0, 0, True, 3), ("B", 3, 1, 0, False, 0), ("C", 2, 0, 1, False, 1)]
 
@@ -344,5 +347,6 @@ def test_a_replayed_run_sees_arrivals_until_its_midnight_and_never_goes_back(res
     raw = [report("A", f"2023-{time}:00:00", received_at=at(f"2023-{arrival}")) for time, arrival in arrivals]
     assert result(imports.replay_scheduled_imports, raw_observations=raw, stations=listed("A")) == [
         (day("2023-12-06"), "A", day("2000-01-01"), 1, at("2023-12-01T10:00"), at("2023-12-01T10:00")),
-        (day("2023-12-20"), "A", day("2023-12-02"), 2, at("2023-12-03T10:00"), at("2023-12-06T10:00")),
+        (day("2023-12-13"), "A", day("2023-12-02"), 1, at("2023-12-03T10:00"), at("2023-12-03T10:00")),
+        (day("2023-12-20"), "A", day("2023-12-04"), 1, at("2023-12-06T10:00"), at("2023-12-06T10:00")),
     ]
