@@ -52,7 +52,7 @@ _GRANT = (
 def _version(number: str) -> str:
     spelled = number.replace(".0", "(.0)?").replace(".", r"\.")
     between = "license|international|as published by the free software foundation|either|[al]?gpl"
-    return rf"( ({between}))*( version| v)? ?v?{spelled}(?![.\d])"
+    return rf"( ({between})){{0,4}}( version| v)? ?v?{spelled}(?![.\d])"
 
 
 _GNU_NAMES = {

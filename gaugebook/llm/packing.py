@@ -82,14 +82,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, length: str = "length") -> Dat
     which mixes the corpus and does not depend on partitioning; repeated rows each get a place.
     Lengths must be from 1 to ``capacity``, as those of :func:`cut_pieces` are.
     """
-    rows = materialize(
-        pieces.select(F.struct("*").alias("row"), F.col(length).cast("long").alias("length")), "pieces"
-    )
+    wrapped = pieces.select(F.struct("*").alias("row"), F.col(length).cast("long").alias("length"))
+    rows = materialize(wrapped.withColumn("draw", F.xxhash64(F.col("row").cast("string"))), "pieces")
     histogram = _histogram(rows, capacity)
     places = pieces.sparkSession.createDataFrame(_places(plan_sequences(histogram, capacity)))
 
     blocks = max(_MIN_BLOCKS, max(histogram.values(), default=0) // _BLOCK_ROWS)
-    drawn = rows.withColumn("draw", F.xxhash64("row")).withColumn("block", F.pmod("draw", F.lit(blocks)))
+    drawn = rows.withColumn("block", F.pmod("draw", F.lit(blocks)))
     ranked = number_rows(drawn, "number", block=["block"], order="draw", by=["length"])
     rank = F.col("number") - 1
     is_its_place = (
@@ -101,6 +100,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, length: str = "length") -> Dat
         .withField("sequence_id", F.col("first_sequence") + F.floor(nth / F.col("each")))
         .withField("offset", F.col("first_offset") + nth % F.col("each") * F.col("length"))
     )
+    # Patterns, and so places, are bounded by the capacity and not by the number of pieces.
     return ranked.join(F.broadcast(places), is_its_place).select(placed.alias("row")).select("row.*")
 
 

@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SPARE_ROWS = 64
+
 
 def hash_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
     """At most ``size`` rows, chosen by the hash of ``key`` and so regardless of partitioning.
 
-    Rows are thinned to about twice that number within the scan, so that little is left to sort.
+    Rows are thinned within the scan, to safely more than that number, so that little is left to sort.
     Rows with equal keys are in or out together, up to the limit.
     """
     draw = F.xxhash64(key)
-    one_in = max(1, rows.count() // (2 * size))
+    one_in = max(1, rows.count() // (2 * size + _SPARE_ROWS))
     return rows.where(F.pmod(draw, F.lit(one_in)) == 0).orderBy(draw).limit(size)

@@ -24,7 +24,7 @@ from gaugebook.llm.zstd_files import Compression, ShardWriter, new_shards
 from gaugebook.operators.joins import join_lookup
 from gaugebook.sources.file_tree import FileTree
 from gaugebook.sources.task_files import TaskFiles
-from gaugebook.workspace import materialize_with
+from gaugebook.workspace import materialize, materialize_with
 
 _RECORDS, _MARKER, _SUFFIX = "records", "_SUCCESS", ".warc.zst"
 
@@ -48,26 +48,20 @@ _RECORD_SCHEMA = pa.schema(
 def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each distinct page with its number of ``copies`` and the ``original`` page of its payload.
 
-    Pages are shuffled by id, so a payload that very many of them share is spread over all tasks.
+    Payloads are shuffled once, by page, so one that very many pages share is spread over all tasks.
     Only digests are grouped by payload. They are SHA-256, since SHA-1 collisions can be forged.
     """
-    digested = pages.withColumn("digest", F.sha2("payload", 256))
+    keyed = pages.select(F.struct("page_id", "url", F.sha2("payload", 256).alias("digest")).alias("page"), "payload")
+    revisitable = keyed.where(F.octet_length("payload") >= min_revisit_bytes)
+    digests = materialize(revisitable.select("page"), "digests").select("page", "page.*")
     first = F.min(F.struct(F.col("page_id").isNull().alias("unnumbered"), "page_id", "url"))
-    originals = (
-        digested.where(F.octet_length("payload") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(first.alias("original"), F.count("*").alias("pages"))
-        .where(F.col("pages") > 1)
-        .drop("pages")
-    )
+    originals = digests.groupBy("digest").agg(first.alias("original"), F.count("*").alias("pages")).where("pages > 1")
+    sharing = join_lookup(digests, originals, ["digest"]).groupBy("page").agg(F.first("original").alias("original"))
     return (
-        join_lookup(digested, originals, ["digest"], "left")
-        .groupBy("page_id", "url", "digest")
-        .agg(
-            F.first("payload").alias("payload"),
-            F.first("original").alias("original"),
-            F.count("*").alias("copies"),
-        )
+        keyed.groupBy("page")
+        .agg(F.first("payload").alias("payload"), F.count("*").alias("copies"))
+        .join(sharing, "page", "left")
+        .select("page.page_id", "page.url", "payload", "copies", "original")
     )
 
 
