@@ -6,6 +6,7 @@ character, so the bytes of a row's tokens are joined before anything is read as
 """
 
 import base64
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -15,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from gaugebook.llm.columns import ArrayStream, flat_bytes, split_bytes, text_bytes, whole_text, with_computed
+from gaugebook.llm.columns import flat_bytes, split_bytes, text_bytes, whole_text, with_computed
 from gaugebook.llm.tokenizing import SharedTokenizer
 
 # Contractions, words, numbers, other signs and white space: the pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_UNKNOWN = "�".encode()
+_ENCODING = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
+_UNKNOWN = "\ufffd".encode()
 
 
 def _byte_characters() -> list[str]:
@@ -79,30 +81,43 @@ def _character_spans(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return begun, begun + ~np.append(begins_character, True)[bounds[:-1]]
 
 
+def _encoder(rows: DataFrame, tokenizer: Tokenizer) -> Callable[[pa.Array], dict[str, pa.Array]]:
+    shared = SharedTokenizer(rows, tokenizer)
+    begun, touched = _character_spans(token_bytes(tokenizer))
+
+    def encode_texts(texts: pa.Array) -> dict[str, pa.Array]:
+        ids, bounds = shared.encoder().encode(texts)
+        characters = np.insert(np.cumsum(begun[ids], dtype=np.int32), 0, 0)
+        ends = characters[1:] - np.repeat(characters[bounds[:-1]], np.diff(bounds))
+        columns = {"token_ids": ids, "token_starts": ends - touched[ids], "token_ends": ends}
+        offsets = bounds.astype(np.int32)
+        return {name: pa.ListArray.from_arrays(offsets, flat.view(np.int32)) for name, flat in columns.items()}
+
+    return encode_texts
+
+
+def _decoder(rows: DataFrame, tokenizer: Tokenizer) -> Callable[[pa.Array], dict[str, pa.Array]]:
+    tokens = token_bytes(tokenizer)
+    unknown = len(tokens)
+    table = rows.sparkSession.sparkContext.broadcast(pa.array([*tokens, _UNKNOWN], pa.large_binary()))
+
+    def decode_lists(lists: pa.Array) -> dict[str, pa.Array]:
+        flat = pc.fill_null(lists.flatten(), unknown).to_numpy()
+        known = np.where((flat >= 0) & (flat < unknown), flat, unknown)
+        data, token_bounds = flat_bytes(table.value.take(known))
+        first_tokens = lists.offsets.to_numpy()
+        return {"decoded_bytes": split_bytes(data, token_bounds[first_tokens - first_tokens[0]]).cast(pa.binary())}
+
+    return decode_lists
+
+
 def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
     """Add the arrays ``token_ids``, ``token_starts`` and ``token_ends`` for each whole text.
 
     Offsets count code points from 0, the end excluded. Tokens that share a character each span the
     whole of it. A null or empty text gives empty arrays, and no special token is ever produced.
     """
-    shared = SharedTokenizer(docs, tokenizer)
-    begun, touched = _character_spans(token_bytes(tokenizer))
-    names = ["token_ids", "token_starts", "token_ends"]
-
-    def compute(batches: ArrayStream) -> ArrayStream:
-        encoder = shared.encoder()
-        for texts in batches:
-            ids, bounds = encoder.encode(texts)
-            characters = np.concatenate([[0], np.cumsum(begun[ids])])
-            ends = characters[1:] - np.repeat(characters[bounds[:-1]], np.diff(bounds))
-            columns = [
-                pa.ListArray.from_arrays(bounds.astype(np.int32), values.astype(np.int32))
-                for values in (ids, ends - touched[ids], ends)
-            ]
-            yield pa.StructArray.from_arrays(columns, names)
-
-    fields = ", ".join(f"{name} array<int>" for name in names)
-    return with_computed(docs, text_bytes(text), fields, compute)
+    return with_computed(docs, text_bytes(text), _ENCODING, _encoder(docs, tokenizer))
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") -> DataFrame:
@@ -111,19 +126,20 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") -> Dat
     In the text, U+FFFD replaces a character of which only a part is there, as at the edge of a cut
     sequence. A null or unknown id spells U+FFFD, and a null array nothing.
     """
-    tokens = token_bytes(tokenizer)
-    unknown = len(tokens)
-    table = rows.sparkSession.sparkContext.broadcast(pa.array([*tokens, _UNKNOWN], pa.large_binary()))
-
-    def compute(batches: ArrayStream) -> ArrayStream:
-        for lists in batches:
-            flat = pc.fill_null(lists.flatten(), unknown).to_numpy()
-            known = np.where((flat >= 0) & (flat < unknown), flat, unknown)
-            data, token_bounds = flat_bytes(table.value.take(known))
-            first_tokens = lists.offsets.to_numpy()
-            joined = split_bytes(data, token_bounds[first_tokens - first_tokens[0]])
-            yield pa.StructArray.from_arrays([joined.cast(pa.binary())], ["decoded_bytes"])
-
     id_arrays = F.coalesce(F.col(ids), F.array().cast("array<int>"))
-    decoded = with_computed(rows, id_arrays, "decoded_bytes binary", compute)
+    decoded = with_computed(rows, id_arrays, "decoded_bytes binary", _decoder(rows, tokenizer))
     return decoded.withColumn("decoded_text", whole_text("decoded_bytes"))
+
+
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
+    """:func:`encode`, along with the ``decoded_bytes`` of the ids, to prove that a vocabulary loses nothing.
+
+    Both steps share one Python worker, so the ids are not sent to a second.
+    """
+    encode_texts, decode_lists = _encoder(docs, tokenizer), _decoder(docs, tokenizer)
+
+    def both(texts: pa.Array) -> dict[str, pa.Array]:
+        encoded = encode_texts(texts)
+        return encoded | decode_lists(encoded["token_ids"])
+
+    return with_computed(docs, text_bytes(text), f"{_ENCODING}, decoded_bytes binary", both)

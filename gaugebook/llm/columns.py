@@ -16,8 +16,6 @@ from gaugebook.operators.frames import compute_once
 SLICE_SIZE = 2**20
 _ROWS_AT_ONCE = 512
 
-ArrayStream = Iterator[pa.Array]
-
 
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that ``rows`` does not use, in any case."""
@@ -38,7 +36,7 @@ def text_bytes(name: str) -> Column:
     return whole_text(name).cast("binary")
 
 
-def slices(batches: ArrayStream) -> ArrayStream:
+def slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """Cut batches of bytes or lists, without nulls, into runs of about :data:`SLICE_SIZE`."""
     for values in batches:
         length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
@@ -69,9 +67,9 @@ def bounded_batches(rows: Iterable[dict], schema: pa.Schema, large: str) -> Iter
 
 
 def with_computed(
-    rows: DataFrame, source: Column, fields: str, compute: Callable[[ArrayStream], ArrayStream]
+    rows: DataFrame, source: Column, fields: str, compute: Callable[[pa.Array], dict[str, pa.Array]]
 ) -> DataFrame:
-    """Add ``fields``, which ``compute`` yields as one struct for each value of ``source``.
+    """Add ``fields``, which ``compute`` returns by name for each slice of the values of ``source``.
 
     Only the source travels to Python, and only once, however the results are filtered afterwards.
     """
@@ -79,7 +77,8 @@ def with_computed(
 
     @F.arrow_udf(schema)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return compute(slices(batches))
+        for columns in map(compute, slices(batches)):
+            yield pa.StructArray.from_arrays([columns[name] for name in schema.names], schema.names)
 
     result = spare_name(rows, "computed")
     return (
@@ -95,9 +94,9 @@ def with_text_measures(
     """Add ``fields``, the values that ``measure`` returns for each row's UTF-8 text."""
     row_type = to_arrow_type(StructType.fromDDL(fields))
 
-    def compute(batches: ArrayStream) -> ArrayStream:
-        for texts in batches:
-            yield pa.array([measure(value) for value in texts.to_pylist()], row_type)
+    def compute(texts: pa.Array) -> dict[str, pa.Array]:
+        measured = pa.array([measure(value) for value in texts.to_pylist()], row_type)
+        return {field.name: values for field, values in zip(row_type, measured.flatten())}
 
     return with_computed(rows, text_bytes(text), fields, compute)
 

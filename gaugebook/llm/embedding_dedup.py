@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.llm.columns import ArrayStream, with_computed
+from gaugebook.llm.columns import with_computed
 from gaugebook.llm.duplicate_groups import distinct_nodes, duplicated_nodes, label_rows
 from gaugebook.llm.sampling import hash_sample
 from gaugebook.llm.tiles import Tile, deal_into_tiles, map_tiles
@@ -80,16 +80,16 @@ def assign_cells(vectors: pa.ListArray, pivots: np.ndarray, threshold: float) ->
 def _cell_members(nodes: DataFrame, threshold: float, cells: Cells) -> DataFrame:
     """Each node as a host of its own cell and as a guest of those that it visits."""
     wanted = min(cells.max_pivots, nodes.count() // cells.cell_vectors + 1)
-    sample = hash_sample(nodes, F.col("key"), wanted).union(nodes.limit(1)).select("vector").toArrow()
-    pivots = _unit_rows(_matrix(sample[0].combine_chunks()[:wanted]))
+    sample = hash_sample(nodes, F.col("key"), wanted).select("vector").toArrow()
+    pivots = _unit_rows(_matrix(sample[0].combine_chunks()))
     shared = nodes.sparkSession.sparkContext.broadcast(pivots)
 
-    def compute(batches: ArrayStream) -> ArrayStream:
-        for batch in batches:
-            for start in range(0, len(batch), _PROBES_AT_ONCE):
-                homes, visits = assign_cells(batch.slice(start, _PROBES_AT_ONCE), shared.value, threshold)
-                lists = [[home, *np.flatnonzero(row)] for home, row in zip(homes, visits)]
-                yield pa.StructArray.from_arrays([pa.array(lists, pa.list_(pa.int32()))], ["cells"])
+    def compute(vectors: pa.Array) -> dict[str, pa.Array]:
+        lists = []
+        for start in range(0, len(vectors), _PROBES_AT_ONCE):
+            homes, visits = assign_cells(vectors.slice(start, _PROBES_AT_ONCE), shared.value, threshold)
+            lists += [np.append(home, np.flatnonzero(row)).astype(np.int32) for home, row in zip(homes, visits)]
+        return {"cells": pa.array(lists, pa.list_(pa.int32()))}
 
     assigned = with_computed(nodes.select("node", "copies", "vector"), F.col("vector"), "cells array<int>", compute)
     return (

@@ -78,15 +78,12 @@ def attention_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of the ids and of the decoded bytes."""
     tokenizer = byte_bpe.tokenizer_from_ranks(vocabulary_file(RANKS_FILE))
-    encoded = byte_bpe.encode(_texts(spark, data_dir), tokenizer).select(
-        "doc_id", "token_ids", F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).alias("end_offset")
-    )
-    return byte_bpe.decode(encoded, tokenizer).select(
+    return byte_bpe.round_trip(_texts(spark, data_dir), tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-        "end_offset",
+        F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).alias("end_offset"),
     )
 
 

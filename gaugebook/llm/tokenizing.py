@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gaugebook.llm.columns import ArrayStream, flat_bytes, split_bytes, text_bytes, with_computed
+from gaugebook.llm.columns import flat_bytes, split_bytes, text_bytes, with_computed
 
 ID_TYPE = np.dtype("<u4")
 
@@ -121,13 +121,10 @@ def tokenize(
     """
     shared = SharedTokenizer(docs, Tokenizer.from_file(str(tokenizer_file)))
 
-    def compute(batches: ArrayStream) -> ArrayStream:
-        encoder = shared.encoder()
-        for texts in batches:
-            ids, bounds = encoder.encode(texts)
-            if end_id is not None:
-                ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-            packed = split_bytes(ids.view(np.uint8), bounds * ID_TYPE.itemsize)
-            yield pa.StructArray.from_arrays([packed.cast(pa.binary())], ["token_ids"])
+    def compute(texts: pa.Array) -> dict[str, pa.Array]:
+        ids, bounds = shared.encoder().encode(texts)
+        if end_id is not None:
+            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+        return {"token_ids": split_bytes(ids.view(np.uint8), bounds * ID_TYPE.itemsize).cast(pa.binary())}
 
     return with_computed(docs, text_bytes(text), "token_ids binary", compute)
