@@ -26,11 +26,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from tokenizers import Tokenizer
 
 from gaugebook.filesystem import Folder
-from gaugebook.llm.columns import bounded_batches, each_row, whole_text
+from gaugebook.llm.columns import bounded_batches, each_row, slices, whole_text
 from gaugebook.llm.sampling import hash_sample
-from gaugebook.llm.tokenizing import ID_TYPE, tokenize
+from gaugebook.llm.tokenizing import ID_TYPE, SharedTokenizer, tokenize
 from gaugebook.llm.zstd_files import Compression, ShardWriter, decompressor, new_shards
 from gaugebook.operators.joins import join_lookup
 from gaugebook.sources.task_files import TaskFiles
@@ -50,20 +51,25 @@ def _shard_header(dictionary: bytes) -> bytes:
 
 
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], writer: ShardWriter, compression: Compression, dictionary: Broadcast
+    batches: Iterator[pa.RecordBatch],
+    writer: ShardWriter,
+    tokenizer: SharedTokenizer,
+    end_id: int | None,
+    compression: Compression,
+    dictionary: Broadcast,
 ) -> Iterator[pa.RecordBatch]:
-    """Stream ``(doc_id, token_ids)`` into one shard and return its index, with ``start`` from 0."""
+    """Stream the ids of ``(doc_id, text)`` into one shard and return its index, with ``start`` from 0."""
     first = next(batches, None)
     if first is None:
         return
-    compressor = compression.compressor(dictionary.value)
+    encoder, compressor = tokenizer.encoder(), compression.compressor(dictionary.value)
     header = _shard_header(dictionary.value)
     doc_ids, counts, sizes = [], array("q"), array("q")
 
     def frames() -> Iterator[bytes]:
         for batch in chain([first], batches):
             doc_ids.extend(batch["doc_id"].to_pylist())
-            for ids in batch["token_ids"]:
+            for ids in chain.from_iterable(encoder.pack(texts, end_id) for texts in slices([batch["text"]])):
                 frame = compressor.compress(packed := ids.as_py())
                 counts.append(len(packed) // ID_TYPE.itemsize)
                 sizes.append(len(frame))
@@ -141,19 +147,23 @@ class TokenStore:
         There are as many shards as shuffle partitions, unless ``shards`` says otherwise.
         """
         texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole_text(text).alias("text"))
-        with_ids = partial(tokenize, tokenizer_file=tokenizer_file, end_id=end_id)
-
         heads = texts.withColumn("text", F.substring("text", 1, compression.sample_record_bytes))
         sample = hash_sample(heads, F.col("doc_id"), compression.sample_records)
-        dictionary = compression.train(with_ids(sample).select("token_ids").toArrow()[0].to_pylist())
+        sampled_ids = tokenize(sample, tokenizer_file, end_id=end_id).select("token_ids").toArrow()
+        dictionary = compression.train(sampled_ids[0].to_pylist())
 
         order = ["doc_id", F.xxhash64("text")]
         ranges = texts.repartitionByRange(shards, *order) if shards else texts.repartitionByRange(*order)
-        tokens = with_ids(ranges.sortWithinPartitions(*order)).select("doc_id", "token_ids")
-        shared = self.spark.sparkContext.broadcast(dictionary)
         with new_shards(self.root, _SHARDS, ".tokens") as writer:
-            write = partial(_write_shard, writer=writer, compression=compression, dictionary=shared)
-            entries = materialize(tokens.mapInArrow(write, _INDEX_SCHEMA), "token-index")
+            write = partial(
+                _write_shard,
+                writer=writer,
+                tokenizer=SharedTokenizer(docs, Tokenizer.from_file(str(tokenizer_file))),
+                end_id=end_id,
+                compression=compression,
+                dictionary=self.spark.sparkContext.broadcast(dictionary),
+            )
+            entries = materialize(ranges.sortWithinPartitions(*order).mapInArrow(write, _INDEX_SCHEMA), "token-index")
         _count_across_shards(entries).write.parquet(self.root.child(_INDEX).path)
         manifest = {
             "id_type": ID_TYPE.str,

@@ -1,14 +1,15 @@
 """Token ids of whole texts, from the tokenizers library.
 
-Most words of a corpus are repeats. Texts are therefore cut at places that no token spans, a task
-encodes each distinct word once, and Arrow puts the ids of the words together again. The result is
-that of encoding each text whole, in a tenth of the time and in bounded memory.
+Most words of a corpus are repeats. Texts are therefore cut at places that no token spans, a worker
+encodes only the words that it has not met, and Arrow puts the ids of the words together again. The
+result is that of encoding each text whole, several times faster and in bounded memory.
 
 Ids are held *packed*, as little-endian unsigned 32-bit integers: ``np.frombuffer(ids, "<u4")``.
 """
 
 import os
 from array import array
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -21,8 +22,9 @@ from gaugebook.llm.columns import flat_bytes, split_bytes, text_bytes, with_comp
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHE_BYTES = 64 * 2**20
-_CACHE_ENTRY_BYTES = 130
+# A worker remembers at most so many words, of at most so many bytes: about 100 MB in all.
+_CACHED_WORDS = 650_000
+_CACHED_WORD_BYTES = 48
 _WORDS_PER_CALL = 64
 
 # Exercises every kind of cut, to find tokenizers whose tokens do span one.
@@ -56,54 +58,65 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes batches of UTF-8 texts within one task, remembering the words that it has met."""
+    """Encodes batches of UTF-8 texts, and keeps the packed ids of their words in ``known``."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    def __init__(self, tokenizer: Tokenizer, known: dict[bytes, bytes] | None = None) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         # A text that spells out a special token must not be able to inject it.
         tokenizer.encode_special_tokens = True
         self._tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = {} if known is None else known
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which the texts begin and end."""
         data, text_bounds = flat_bytes(texts)
         word_bounds = _word_bounds(data, text_bounds)
         words = split_bytes(data, word_bounds).dictionary_encode()
-        packed, id_bounds = flat_bytes(self._ids_of(words.dictionary.to_pylist()).take(words.indices))
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed, id_bounds = flat_bytes(self._ids_of(distinct).take(words.indices))
         first_words = np.searchsorted(word_bounds, text_bounds)
         return packed.view(ID_TYPE), id_bounds[first_words] // ID_TYPE.itemsize
 
+    def pack(self, texts: pa.Array, end_id: int | None) -> pa.Array:
+        """The packed ids of each text, followed by ``end_id`` if one is given."""
+        ids, bounds = self.encode(texts)
+        if end_id is not None:
+            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+        return split_bytes(ids.view(np.uint8), bounds * ID_TYPE.itemsize).cast(pa.binary())
+
     def _ids_of(self, words: list[bytes]) -> pa.Array:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
+        known = self._known
+        if len(known) > _CACHED_WORDS:
+            known.clear()
+        new = list(filterfalse(known.__contains__, words))
         for start in range(0, len(new), _WORDS_PER_CALL):
             some = new[start : start + _WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(
-                [word.decode() for word in some], add_special_tokens=False
-            )
-            packed = [array("I", encoding.ids).tobytes() for encoding in encodings]
-            self._known.update(zip(some, packed))
-            self._known_bytes += _CACHE_ENTRY_BYTES * len(some) + sum(map(len, some + packed))
-        return pa.array(list(map(self._known.__getitem__, words)), pa.large_binary())
+            encodings = self._tokenizer.encode_batch_fast(list(map(bytes.decode, some)), add_special_tokens=False)
+            known.update(zip(some, [array("I", encoding.ids).tobytes() for encoding in encodings]))
+        ids = pa.array(list(map(known.__getitem__, words)), pa.large_binary())
+        for word in new:
+            if len(word) > _CACHED_WORD_BYTES:
+                del known[word]
+        return ids
 
 
 class SharedTokenizer:
-    """A tokenizer that has been sent to the executors, so that they need no copy of its file."""
+    """A tokenizer that has been sent to the executors, so that they need no copy of its file.
+
+    An empty cache travels with it. Each worker fills its own copy, which lasts from task to task.
+    """
 
     def __init__(self, rows: DataFrame, tokenizer: Tokenizer) -> None:
         by_words, _ = WordEncoder(tokenizer).encode(pa.array([_PROBE.encode()]))
         if by_words.tolist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
             raise ValueError("the tokenizer must split texts into words before it merges")
-        self._tokenizer = rows.sparkSession.sparkContext.broadcast(tokenizer)
+        self._shared = rows.sparkSession.sparkContext.broadcast((tokenizer, {}))
 
     def encoder(self) -> WordEncoder:
-        """A new encoder for the calling task, which keeps to the task's one core."""
+        """An encoder for the calling task, which keeps to the task's one core."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        return WordEncoder(self._tokenizer.value)
+        return WordEncoder(*self._shared.value)
 
 
 def count_ids(packed: str) -> Column:
@@ -122,9 +135,6 @@ def tokenize(
     shared = SharedTokenizer(docs, Tokenizer.from_file(str(tokenizer_file)))
 
     def compute(texts: pa.Array) -> dict[str, pa.Array]:
-        ids, bounds = shared.encoder().encode(texts)
-        if end_id is not None:
-            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-        return {"token_ids": split_bytes(ids.view(np.uint8), bounds * ID_TYPE.itemsize).cast(pa.binary())}
+        return {"token_ids": shared.encoder().pack(texts, end_id)}
 
     return with_computed(docs, text_bytes(text), "token_ids binary", compute)

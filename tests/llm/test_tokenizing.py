@@ -62,7 +62,7 @@ def test_a_rank_file_encodes_as_in_tiktoken(name):
 
 
 def test_a_full_cache_starts_over(ranked, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 100)
+    monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 100)
     encoder = WordEncoder(ranked)
     for text in map(prose, range(3)):
         assert encode_by_words(encoder, [text]) == [ranked.encode(text).ids]
