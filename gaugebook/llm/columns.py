@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from gaugebook.operators.frames import compute_once
 
 # Bytes of text, or list elements, that Python works on at once. A longer value is handled alone.
-SLICE_SIZE = 2**20
+SLICE_SIZE = 4 * 2**20
 _ROWS_AT_ONCE = 512
 
 

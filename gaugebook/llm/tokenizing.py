@@ -9,11 +9,12 @@ Ids are held *packed*, as little-endian unsigned 32-bit integers: ``np.frombuffe
 
 import os
 from array import array
-from itertools import filterfalse
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,22 +23,27 @@ from gaugebook.llm.columns import flat_bytes, split_bytes, text_bytes, with_comp
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers at most so many words, of at most so many bytes: about 100 MB in all.
-_CACHED_WORDS = 650_000
-_CACHED_WORD_BYTES = 48
-_WORDS_PER_CALL = 64
+_CACHE_BYTES = 32 * 2**20
+_WORDS_PER_CALL = 256
+_NO_WORDS = pa.array([], pa.large_binary())
+
+# How byte-level and sentence-piece vocabularies spell a space.
+_SPACE_SIGNS = ("\u0120", "\u2581")
 
 # Exercises every kind of cut, to find tokenizers whose tokens do span one.
 _PROBE = "It's 12 o'clock,  said the Café.\nNo. 3 of the\n\n list, e.g., x.y \t of the end. "
 
 
-def _byte_set(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
+def _endings(belongs: Callable[[str], bool]) -> np.ndarray:
+    """For each pair of bytes: whether it ends in a character of one or two bytes that belongs."""
+    table = np.zeros((256, 256), bool)
+    for character in filter(belongs, map(chr, range(0x800))):
+        table[(..., *character.encode())] = True
+    return table
 
 
-_WHITE_SPACE = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["᠎"]
-_MAY_END_WHITE_SPACE = _byte_set(bytes(character.encode()[-1] for character in _WHITE_SPACE))
-_IS_LETTER = _byte_set(bytes(code for code in range(128) if chr(code).isalpha()))
+_ENDS_IN_LETTER = _endings(str.isalpha)
+_ENDS_VISIBLY = _endings(lambda character: not character.isspace())
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -48,33 +54,45 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Cut where a space follows a visible character, or a stop, comma or line feed a letter."""
     cut = np.zeros(len(data) + 1, bool)
-    following = data[1:]
-    before_space = np.flatnonzero(following == ord(" "))
-    cut[before_space + 1] = ~_MAY_END_WHITE_SPACE[data[before_space]]
-    before_mark = np.flatnonzero((following == ord(".")) | (following == ord(",")) | (following == ord("\n")))
-    cut[before_mark + 1] = _IS_LETTER[data[before_mark]]
+    spaces = np.flatnonzero(data[3:] == ord(" ")) + 3
+    # All longer white space has three bytes and begins with E1, E2 or E3.
+    is_longer = (data[spaces - 2] & 0xC0 == 0x80) & (data[spaces - 1] >= 0x80)
+    is_visible_longer = is_longer & ((data[spaces - 3] < 0xE1) | (data[spaces - 3] > 0xE3))
+    cut[spaces] = _ENDS_VISIBLY[data[spaces - 2], data[spaces - 1]] | is_visible_longer
+    marks = np.flatnonzero((data[3:] == ord(".")) | (data[3:] == ord(",")) | (data[3:] == ord("\n"))) + 3
+    cut[marks] = _ENDS_IN_LETTER[data[marks - 2], data[marks - 1]]
     cut[text_bounds] = True
     return np.flatnonzero(cut)
 
 
+def _in_calls(words: pa.Array) -> Iterator[pa.Array]:
+    return (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
+
+
 class WordEncoder:
-    """Encodes batches of UTF-8 texts, and keeps the packed ids of their words in ``known``."""
+    """Encodes batches of UTF-8 texts, and remembers the packed ids of a bounded number of words."""
 
-    def __init__(self, tokenizer: Tokenizer, known: dict[bytes, bytes] | None = None) -> None:
+    def __init__(self, tokenizer: Tokenizer) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         # A text that spells out a special token must not be able to inject it.
         tokenizer.encode_special_tokens = True
         self._tokenizer = tokenizer
-        self._known = {} if known is None else known
+        self._words = self._ids = _NO_WORDS
+
+        # A vocabulary marks either the last token of a word by a suffix, or the first by its space.
+        self._suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = tokenizer.get_vocab()
+        self._is_marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._is_marked[list(vocabulary.values())] = [
+            token.endswith(self._suffix) if self._suffix else token.startswith(_SPACE_SIGNS) for token in vocabulary
+        ]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which the texts begin and end."""
         data, text_bounds = flat_bytes(texts)
         word_bounds = _word_bounds(data, text_bounds)
-        words = split_bytes(data, word_bounds).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed, id_bounds = flat_bytes(self._ids_of(distinct).take(words.indices))
+        packed, id_bounds = flat_bytes(self._ids_of(split_bytes(data, word_bounds)))
         first_words = np.searchsorted(word_bounds, text_bounds)
         return packed.view(ID_TYPE), id_bounds[first_words] // ID_TYPE.itemsize
 
@@ -85,38 +103,57 @@ class WordEncoder:
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         return split_bytes(ids.view(np.uint8), bounds * ID_TYPE.itemsize).cast(pa.binary())
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        known = self._known
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-        new = list(filterfalse(known.__contains__, words))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(list(map(bytes.decode, some)), add_special_tokens=False)
-            known.update(zip(some, [array("I", encoding.ids).tobytes() for encoding in encodings]))
-        ids = pa.array(list(map(known.__getitem__, words)), pa.large_binary())
-        for word in new:
-            if len(word) > _CACHED_WORD_BYTES:
-                del known[word]
-        return ids
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            self._words = self._ids = _NO_WORDS
+        known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids, self._encode_new(coded.dictionary[known:].cast(pa.large_string()))])
+        self._words, self._ids = coded.dictionary, ids
+        return ids.take(coded.indices[known:])
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, r"\A \pL+\z").to_numpy(zero_copy_only=False)
+        plain = map(self._encode_joined, _in_calls(words.filter(is_plain)))
+        others = map(self._encode_apart, _in_calls(words.filter(~is_plain)))
+        places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([_NO_WORDS, *plain, *others]).take(places)
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        """Encode plain words as one text, which is twice as fast, if the marked tokens then part them."""
+        text = flat_bytes(words)[0].tobytes().decode()
+        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+        marked = np.flatnonzero(self._is_marked[ids])
+        if len(marked) != len(words):
+            return self._encode_apart(words)
+        bounds = np.append(0, marked + 1) if self._suffix else np.append(marked, len(ids))
+        return split_bytes(ids.view(np.uint8), bounds * ID_TYPE.itemsize)
+
+    def _encode_apart(self, words: pa.Array) -> pa.Array:
+        texts = words.to_numpy(zero_copy_only=False).tolist()
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.large_binary())
 
 
 class SharedTokenizer:
     """A tokenizer that has been sent to the executors, so that they need no copy of its file.
 
-    An empty cache travels with it. Each worker fills its own copy, which lasts from task to task.
+    A worker keeps its encoder beside its copy of the tokenizer, so known words last from task to task.
     """
 
     def __init__(self, rows: DataFrame, tokenizer: Tokenizer) -> None:
         by_words, _ = WordEncoder(tokenizer).encode(pa.array([_PROBE.encode()]))
         if by_words.tolist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
             raise ValueError("the tokenizer must split texts into words before it merges")
-        self._shared = rows.sparkSession.sparkContext.broadcast((tokenizer, {}))
+        self._shared = rows.sparkSession.sparkContext.broadcast((tokenizer, []))
 
     def encoder(self) -> WordEncoder:
-        """An encoder for the calling task, which keeps to the task's one core."""
+        """The calling worker's encoder, which keeps to the task's one core."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        return WordEncoder(*self._shared.value)
+        tokenizer, kept = self._shared.value
+        if not kept:
+            kept.append(WordEncoder(tokenizer))
+        return kept[0]
 
 
 def count_ids(packed: str) -> Column:

@@ -16,7 +16,7 @@ from tests.builders import frame, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 TEXTS = [*ODD_TEXTS, prose(1), prose(1), prose(2, 200_000)]
-AWKWARD_TEXT = st.text(" \n\t\r.,'sStrev1é日 \u0085  ́\x1cΣ!🙂", max_size=25)
+AWKWARD_TEXT = st.text(" \n\t\r.,'sStrev1é×Ж日\u3000\u00a0\u0085\u2009\u2028\u0301\x1cΣ!🙂", max_size=25)
 
 
 def tiktoken_encoding(name: str) -> tiktoken.Encoding:
@@ -62,7 +62,7 @@ def test_a_rank_file_encodes_as_in_tiktoken(name):
 
 
 def test_a_full_cache_starts_over(ranked, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 100)
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 100)
     encoder = WordEncoder(ranked)
     for text in map(prose, range(3)):
         assert encode_by_words(encoder, [text]) == [ranked.encode(text).ids]
@@ -88,8 +88,8 @@ def test_split_characters_and_unknown_ids_decode_to_replacements(spark, ranked):
     (head, head_text), (tail, _), unknown, nothing = (
         row[1:] for row in tuples(byte_bpe.decode(rows, ranked), "n", "decoded_bytes", "decoded_text")
     )
-    assert (head + tail, head_text) == ("🙂".encode(), "�")
-    assert (unknown[1], nothing) == ("�" * 3, (b"", ""))
+    assert (head + tail, head_text) == ("🙂".encode(), "\ufffd")
+    assert (unknown[1], nothing) == ("\ufffd" * 3, (b"", ""))
 
 
 def test_packed_ids_end_in_the_end_id_and_hold_no_special_token(spark):
