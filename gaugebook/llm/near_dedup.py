@@ -100,17 +100,18 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, buckets: DataFrame, words: int
 def _plausible_partners(tile: Tile, similarity: Similarity, width: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each probe with the rows outside its tree whose sketches may reach the threshold.
 
-    A pair that shares several buckets counts only in the first band that it agrees in.
+    A pair must agree in a band, but in none before the tile's, where it has been compared already.
     """
     registers = flat_bytes(tile.rows["registers"].combine_chunks())[0].view(REGISTER_TYPE).reshape(-1, REGISTERS)
     sizes, band = tile.column("n_shingles"), tile.rows["band"][0].as_py()
-    earlier_bands = registers[:, : band * width].reshape(len(registers), band, width)
+    bands = registers[:, : REGISTERS - REGISTERS % width].reshape(len(registers), -1, width)
     _, firsts, trees = np.unique(tile.column("component"), return_index=True, return_inverse=True)
     tile.roots = firsts[trees]
     for probe in range(tile.probes):
         rows = np.arange(tile.first_partner(probe), len(sizes))
         rows = rows[tile.roots[rows] != tile.roots[probe]]
-        rows = rows[~(earlier_bands[rows] == earlier_bands[probe]).all(axis=2).any(axis=1)]
+        agreed = (bands[rows] == bands[probe]).all(axis=2)
+        rows = rows[agreed.any(axis=1) & (agreed.argmax(axis=1) >= band)]
         if len(rows):
             likelihood = JointLikelihood(registers[probe], sizes[probe], registers[rows], sizes[rows])
             yield probe, rows[likelihood.may_reach(similarity.threshold, similarity.risk)]
@@ -168,25 +169,35 @@ def _around_leaders(buckets: DataFrame) -> DataFrame:
 
 
 def _unsettled(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """One group per bucket that spans components. Its largest component's members are the guests."""
+    """Groups for the buckets that span components. The members of a bucket's largest are its guests.
+
+    Near copies meet again in nearly every band. So the buckets that consist mostly of one component,
+    and hold much of it, form a single group, in which each member is sent and compared only once.
+    """
     followers = buckets.where(F.col("node") != F.col("leader")).drop("leader")
     followers = materialize(with_components(followers, components), "followers")
-    largest = (
+    spanning = (
         followers.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("components"))
-        .where(F.col("components") > 1)
-        .drop("components")
+        .agg(F.max(F.struct("count", "component"))["component"], F.max("count"), F.sum("count"))
+        .toDF("bucket", "largest", "guests", "members")
+        .where("guests < members")
+    )
+    sizes = components.groupBy(F.col("component").alias("largest")).agg((F.count("*") + 1).alias("size"))
+    judged = join_lookup(spanning, sizes, ["largest"], "left").selectExpr(
+        "bucket", "largest", "2 * guests >= members AND 4 * guests >= coalesce(size, 1) AS is_merged"
     )
-    return join_lookup(followers, largest, ["bucket"]).select(
-        F.col("bucket").alias("group"),
-        "band",
+    is_merged = F.col("is_merged")
+    members = join_lookup(followers, judged, ["bucket"]).select(
+        F.when(is_merged, F.col("largest")).otherwise(F.col("bucket")).alias("group"),
+        F.when(is_merged, 0).otherwise(F.col("band")).alias("band"),
         "node",
         "n_shingles",
         "component",
         (F.col("component") != F.col("largest")).alias("is_host"),
     )
+    return members.distinct()
 
 
 def _duplicated_texts(docs: DataFrame, sketches: DataFrame, similarity: Similarity, text: str) -> DataFrame:
