@@ -4,12 +4,14 @@ The network is fitted on a bounded sample of labelled documents, whose passages
 describe. It is then sent to the executors, which score the corpus in one scan without a shuffle.
 """
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugebook.filesystem import Folder
 from gaugebook.llm.columns import whole_text, with_text_measures
 from gaugebook.llm.gated_attention import Forward, Weights, initial_weights, train
 from gaugebook.llm.passages import FEATURES, passage_features
@@ -18,6 +20,8 @@ from gaugebook.llm.sampling import hash_sample
 # Below one half, because losing a good document costs more than keeping a doubtful one.
 MIN_SCORE = 0.3
 
+_WEIGHTS_FILE = "weights.json"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -32,24 +36,31 @@ class Training:
 
 
 def fit_classifier(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     training: Training = Training(),
     *,
     label: str = "quality",
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> Weights:
-    """Learn from texts whose ``label`` is 0 or 1. The id only draws the sample.
+    """Learn from the documents that ``labels`` marks 0 or 1. Ids only draw the sample and find its texts.
 
-    Rows with any other label, or none, are ignored. Without usable rows every text scores 0.5.
+    Any other label, or none, is ignored, and a document with several counts under each. Without
+    usable rows every text scores 0.5.
     """
-    usable = labelled.select(
-        F.col(doc_id).alias("id"), whole_text(text).alias("text"), F.col(label).try_cast("double").alias("label")
-    ).where(F.col("label").isin(0, 1) & (F.octet_length("text") <= training.max_document_bytes))
-    row = F.struct("id", "text", "label")
-    sample = hash_sample(usable, row, training.max_documents).withColumn("draw", F.xxhash64(row))
+    marks = labels.select(F.col(doc_id).alias("id"), F.col(label).try_cast("double").alias("label"))
+    chosen = hash_sample(marks.where(F.col("label").isin(0, 1)), F.struct("id", "label"), training.max_documents)
+    sample = (
+        docs.select(F.col(doc_id).alias("id"), whole_text(text).alias("text"))
+        .join(F.broadcast(chosen), "id")
+        .where(F.octet_length("text") <= training.max_document_bytes)
+        .withColumn("draw", F.xxhash64("id", "text", "label"))
+        .orderBy("draw")
+        .limit(training.max_documents)
+    )
     described = with_text_measures(
-        sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism),
+        sample.repartition(docs.sparkSession.sparkContext.defaultParallelism),
         "text",
         "passages binary",
         lambda value: (passage_features(value).tobytes(),),
@@ -62,6 +73,18 @@ def fit_classifier(
     return train(weights, bags, table["label"].to_numpy(), random, steps=training.steps) if bags else weights
 
 
+def save_classifier(weights: Weights, folder: Folder) -> None:
+    """Keep a fitted classifier in a folder that holds none yet."""
+    if folder.holds(_WEIGHTS_FILE):
+        raise FileExistsError(f"{folder.path} holds a classifier already")
+    folder.write_text(_WEIGHTS_FILE, json.dumps({name: part.tolist() for name, part in weights._asdict().items()}))
+
+
+def load_classifier(folder: Folder) -> Weights:
+    """The classifier that :func:`save_classifier` kept."""
+    return Weights(**{name: np.array(part) for name, part in json.loads(folder.read_text(_WEIGHTS_FILE)).items()})
+
+
 def score_documents(
     docs: DataFrame, weights: Weights, min_score: float = MIN_SCORE, text: str = "text"
 ) -> DataFrame:

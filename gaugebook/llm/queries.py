@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.llm import byte_bpe
 from gaugebook.llm.embedding_dedup import similar_vector_groups
+from gaugebook.llm.gated_attention import Weights
 from gaugebook.llm.licenses import scan_licenses
 from gaugebook.llm.line_dedup import remove_boilerplate
 from gaugebook.llm.near_dedup import Similarity, near_duplicate_groups
@@ -47,17 +48,19 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
-def training_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The texts with a ``quality`` label that is not held out. Of several labels the lowest counts."""
-    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
-    return join_lookup(
-        _texts(spark, data_dir), labels.groupBy("doc_id").agg(F.min("quality").alias("quality")), ["doc_id"]
-    )
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def trained_classifier(spark: SparkSession, data_dir: str) -> Weights:
+    """A quality classifier for the folder's documents, from the labels that are not held out."""
+    return fit_classifier(_texts(spark, data_dir), _training_labels(spark, data_dir))
 
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training documents that are labelled as good."""
-    return training_documents(spark, data_dir).where(F.col("quality") == 1)
+    """All documents that are labelled as good and not held out."""
+    good = _training_labels(spark, data_dir).where(F.col("quality") == 1).select("doc_id").distinct()
+    return join_lookup(_texts(spark, data_dir), good, ["doc_id"], "left_semi")
 
 
 def document_pieces(docs: DataFrame) -> DataFrame:
@@ -69,7 +72,7 @@ def document_pieces(docs: DataFrame) -> DataFrame:
 
 def attention_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a classifier that learned from the labels that are not held out."""
-    scored = score_documents(_texts(spark, data_dir), fit_classifier(training_documents(spark, data_dir)))
+    scored = score_documents(_texts(spark, data_dir), trained_classifier(spark, data_dir))
     return scored.select(
         "doc_id", is_held_out().alias("held_out"), "score", "predicted", "n_passages", "top_passage", "top_attention"
     )

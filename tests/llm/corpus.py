@@ -20,9 +20,9 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "It's 12 o'clock,  I'll go.\r\n\r\n  Indented ... text!  ",
-    "naïve café no break \u0085 é é　 日本語のテキスト 🙂🙂 é ́ ΟΔΟΣ İ",
+    "naïve café\u00a0no\u2003break \u0085 é é\u3000 日本語のテキスト 🙂🙂 e\u0301 \u0301 ΟΔΟΣ İ",
     "spelled out: <|endoftext|> <|startoftext|>",
-    "nul \x00 and \x1c separators \x1f �",
+    "nul \x00 and \x1c separators \x1f \ufffd",
     "x" * 5_000,
 ]
 

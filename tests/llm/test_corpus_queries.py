@@ -62,7 +62,8 @@ def test_the_rules_measure_exactly_and_agree_with_held_out_labels(spark, medium_
     rows = {row.doc_id: row for row in queries.likelihood_ratio_rules(spark, medium_dir).collect()}
     measured = {doc_id: tuple(row[name] for name in MEASURES) for doc_id, row in rows.items()}
     assert measured == {doc_id: plain_measures(text) for doc_id, text in texts.items()}
-    assert all(rows[doc_id].kept == (label == 1 and rows[doc_id].n_words >= 50) for doc_id, label in held_out_labels.items())
+    for doc_id, label in held_out_labels.items():
+        assert rows[doc_id].kept == (label == 1 and rows[doc_id].n_words >= 50)
 
 
 def test_the_round_trip_gives_the_digests_of_tiktoken(spark, medium_dir, texts):

@@ -9,9 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from gaugebook.filesystem import Folder
 from gaugebook.llm.gated_attention import Forward, Weights, initial_weights
 from gaugebook.llm.passages import FEATURES, PASSAGE_BYTES, passage_features
-from gaugebook.llm.quality_classifier import Training, fit_classifier, score_documents
+from gaugebook.llm.quality_classifier import Training, fit_classifier, load_classifier, save_classifier, score_documents
 from gaugebook.llm.quality_rules import apply_rules, count_ngrams, fit_log_ratios, text_measures
 from tests.builders import frame, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, junk, prose, with_clashing_columns, words_of
@@ -33,7 +34,7 @@ def plain_measures(text: str | None) -> tuple:
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from(["a ", "b ", "a\n", "\n", "\r", "é#", "\x0b", "\x1c", " ", "<"])).map("".join))
+@given(st.lists(st.sampled_from(["a ", "b ", "a\n", "\n", "\r", "é#", "\x0b", "\x1c", "\u00a0", "<"])).map("".join))
 def test_measures_follow_their_definitions(text):
     assert text_measures(text.encode()) == plain_measures(text)
 
@@ -45,7 +46,7 @@ def test_the_ratio_is_the_mean_log_ratio_of_the_smoothed_counts(spark):
 
 
 def test_every_ngram_of_a_very_long_text_is_counted(spark):
-    text = prose(1, 250_000)
+    text = prose(1, 10_000) * 70
     assert count_ngrams(documents(spark, [text, text])).sum() == 2 * (len(text.encode()) - 2)
 
 
@@ -105,7 +106,7 @@ def labelled(spark):
 
 
 def test_attention_finds_the_one_bad_passage_of_unseen_documents(spark, labelled):
-    weights = fit_classifier(labelled)
+    weights = fit_classifier(labelled, labelled)
     good = [*map(prose, range(1_000, 1_030)), prose(1, 20_000)]
     bad = [*map(spoilt_at_the_end, range(2_000, 2_030)), spoilt_at_the_end(3, 2_000)]
     docs = with_clashing_columns(documents(spark, [*good, *bad, *ODD_TEXTS]), "score", "predicted")
@@ -117,14 +118,15 @@ def test_attention_finds_the_one_bad_passage_of_unseen_documents(spark, labelled
     assert null.score == empty.score
 
 
-def test_the_bounded_sample_and_the_weights_do_not_depend_on_partitioning(labelled):
+def test_the_bounded_sample_and_the_weights_do_not_depend_on_partitioning(spark, labelled, tmp_path):
     training = Training(max_documents=30, steps=20)
-    one, other = (fit_classifier(labelled.repartition(parts), training) for parts in (1, 5))
-    assert all(np.array_equal(*parts) for parts in zip(one, other))
+    one, other = (fit_classifier(*[labelled.repartition(parts)] * 2, training) for parts in (1, 5))
+    save_classifier(one, Folder(spark, tmp_path))
+    assert all(np.array_equal(*parts) for parts in zip(load_classifier(Folder(spark, tmp_path)), other))
 
 
 def test_without_labels_every_text_scores_one_half(spark):
     nothing = documents(spark, [])
-    weights = fit_classifier(nothing.withColumn("quality", F.lit(1)))
+    weights = fit_classifier(nothing, nothing.withColumn("quality", F.lit(1)))
     assert tuples(score_documents(documents(spark, [junk(1)]), weights), "score", "predicted") == [(0.5, 1)]
     assert score_documents(nothing, weights).collect() == []

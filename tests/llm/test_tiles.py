@@ -13,7 +13,9 @@ from tests.builders import frame, tuples
 def test_every_pair_with_a_host_meets_exactly_once(spark):
     shapes = [(90, 70), (1, 60), (35, 0), (3, 2), (1, 0), (0, 5)]
     members = [
-        (group, 1_000 * group + n, n < hosts) for group, (hosts, guests) in enumerate(shapes) for n in range(hosts + guests)
+        (group, 1_000 * group + n, n < hosts)
+        for group, (hosts, guests) in enumerate(shapes)
+        for n in range(hosts + guests)
     ]
     tiled = deal_into_tiles(frame(spark, "g int, node long, is_host boolean", members), ["g"], F.lit(0.1))
 
