@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from gaugebook.llm.line_dedup import remove_boilerplate
 from gaugebook.llm.near_dedup import drop_near_duplicates
 from gaugebook.llm.packing import pack_pieces
-from gaugebook.llm.quality_classifier import fit_classifier, score_documents
+from gaugebook.llm.quality_classifier import score_documents
 from gaugebook.llm.quality_rules import apply_rules, fit_log_ratios
 from gaugebook.llm.queries import (
     SEQUENCE_TOKENS,
     document_pieces,
     read_corpus_table,
-    training_documents,
+    trained_classifier,
     trusted_documents,
 )
 from gaugebook.session import build_session
@@ -40,7 +40,7 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that the classifier rejects. Null is scored as empty; without labels all stay."""
-    scored = score_documents(docs, fit_classifier(training_documents(spark, sf_dir)))
+    scored = score_documents(docs, trained_classifier(spark, sf_dir))
     return scored.where(F.col("predicted") == 1).select(DOCUMENT_COLUMNS)
 
 
