@@ -24,8 +24,8 @@ from gaugebook.llm.tiles import Tile, deal_into_tiles, map_tiles
 from gaugebook.operators.components import connected_components
 from gaugebook.workspace import materialize
 
-# Covers the rounding of distances that are taken as square roots of small differences.
-_DISTANCE_SLACK = 1e-6
+# Covers rounding, even that of distances which are taken as square roots of small differences.
+_SLACK = 1e-6
 _PROBES_AT_ONCE = 256
 
 
@@ -71,8 +71,8 @@ def assign_cells(vectors: pa.ListArray, pivots: np.ndarray, threshold: float) ->
     to_pivots = _distances(_unit_rows(_matrix(vectors, width))[:, :width] @ pivots.T)
     homes = to_pivots.argmin(axis=1)
     to_home = to_pivots.min(axis=1, keepdims=True)
-    reach = 2 * (_distances(threshold) + _DISTANCE_SLACK)
-    between = _distances(pivots[homes] @ pivots.T) + _DISTANCE_SLACK
+    reach = 2 * (_distances(threshold) + _SLACK)
+    between = _distances(pivots[homes] @ pivots.T) + _SLACK
     may_meet = (to_pivots - to_home <= reach) & (to_pivots**2 - to_home**2 <= reach * between)
     return homes, may_meet & (np.arange(len(pivots)) < homes[:, None])
 
@@ -108,13 +108,15 @@ def _linked_rows(tile: Tile, threshold: float) -> Iterator[tuple[int, np.ndarray
     for start in range(0, tile.probes, _PROBES_AT_ONCE):
         probes = np.arange(start, min(start + _PROBES_AT_ONCE, tile.probes))
         first = tile.first_partner(start)
-        near = units[probes] @ units[first:].T >= threshold - _DISTANCE_SLACK
-        for probe in probes[near.any(axis=1)]:
-            rows = first + np.flatnonzero(near[probe - start])
-            rows = rows[rows >= tile.first_partner(probe)]
-            # Summed in one fixed order, so that a pair at the threshold fares alike in any tile.
-            cosines = (matrix[rows] * matrix[probe]).sum(axis=1) / (norms[rows] * norms[probe])
-            yield probe, rows[cosines >= threshold]
+        margins = units[probes] @ units[first:].T - threshold
+        for probe in probes[margins.max(axis=1, initial=-np.inf) >= -_SLACK]:
+            partner = tile.first_partner(probe)
+            margin = margins[probe - start, partner - first :]
+            close = partner + np.flatnonzero(np.abs(margin) <= _SLACK)
+            # Summed again in one fixed order, so that a pair at the threshold fares alike in any tile.
+            cosines = (matrix[close] * matrix[probe]).sum(axis=1) / (norms[close] * norms[probe])
+            margin[close - partner] = cosines - threshold
+            yield probe, partner + np.flatnonzero(margin >= 0)
 
 
 def _join_tile(tile: Tile, threshold: float) -> pa.Table:

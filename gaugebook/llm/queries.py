@@ -22,6 +22,7 @@ from gaugebook.llm.quality_rules import apply_rules, fit_log_ratios
 from gaugebook.llm.token_store import TokenStore
 from gaugebook.llm.tokenizing import tokenize, vocabulary_file
 from gaugebook.llm.warc import read_warc, write_warc
+from gaugebook.operators.frames import use_all_cores
 from gaugebook.operators.joins import join_lookup
 from gaugebook.workspace import scratch_path
 
@@ -39,8 +40,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, spread over all cores if their files are too small to give each a split."""
+    return use_all_cores(read_corpus_table(spark, data_dir, "documents"), "doc_id")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return read_documents(spark, data_dir).select("doc_id", "text")
 
 
 def is_held_out() -> Column:
@@ -123,8 +129,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_site_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that five or more sources share."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return remove_boilerplate(docs)
+    return remove_boilerplate(read_documents(spark, data_dir).select("doc_id", "source", "text"))
 
 
 def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ REGISTER_TYPE = np.dtype("<u2")
 BASE = 1.001
 RATE = 20
 
-_POINTS_PER_ROUND = 8 * REGISTERS
+_POINTS_AT_ONCE = 8 * REGISTERS
 _ELEMENTS_AT_ONCE = 2**16
 _GRID = np.linspace(0, 1, 65)
 
@@ -37,7 +37,7 @@ def _sketch_part(elements: np.ndarray) -> np.ndarray:
     """
     minima, clocks, drawn = np.full(REGISTERS, np.inf), 0.0, 0
     while len(elements):
-        steps = -(-_POINTS_PER_ROUND // len(elements))
+        steps = -(-_POINTS_AT_ONCE // len(elements))
         counters = np.arange(drawn + 1, drawn + steps + 1, dtype=np.uint64)
         bits = _mix(elements + (GOLDEN_RATIO * counters)[:, None]).view(np.int64)
         gaps = -np.log((bits >> 12) * 2.0**-52 + (0.5 + 2.0**-53))
