@@ -21,7 +21,7 @@ from gaugebook.llm.quality_rules import apply_rules, fit_log_ratios
 from gaugebook.llm.queries import (
     SEQUENCE_TOKENS,
     document_pieces,
-    read_corpus_table,
+    read_documents,
     trained_classifier,
     trusted_documents,
 )
@@ -85,7 +85,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder, and return the placed pieces."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
