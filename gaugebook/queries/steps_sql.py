@@ -12,7 +12,7 @@ from gaugebook.queries.common_sql import (
     WINNERS,
     typed_measures,
 )
-from gaugebook.schemas import MEASURES, METER_COLUMNS
+from gaugebook.schemas import MEASURES
 
 _REPORT_KEYS = "seq, station, date, report_type, source"
 _DIRTY_FLAGS = ", ".join(
@@ -23,10 +23,6 @@ _SCRUBBED = ", ".join(
     f"if(dirty_{name}, regexp_replace({name}, '[^0-9.]', '', 'g'), {name}) AS {name}"
     for name in MEASURES
 )
-_BY_LOWER_CASE_NAME = ", ".join(
-    f"nullif(fields[list_position([lower(n) FOR n IN header], '{name}')], '') AS {name}"
-    for name in sorted(METER_COLUMNS)
-)
 _REQUEST_DAYS = """request_days AS (
     SELECT request, station, start_date AS first_day,
            unnest(generate_series(start_date, end_date, INTERVAL 1 DAY))::DATE AS day
@@ -41,8 +37,13 @@ FROM tokens QUALIFY len(token) >= 2
 """
 
 METER_FILE_TEXT = f"""
-WITH {METER_LINES}
-SELECT {_BY_LOWER_CASE_NAME} FROM meter_text WHERE ends_with(file_name, '.csv')
+WITH {METER_LINES},
+cells AS (
+    SELECT folder, file_name, line_no, nullif(fields[place], '') AS value, lower(header[place]) AS name,
+           row_number() OVER (PARTITION BY folder, file_name, line_no, name ORDER BY place) AS turn
+    FROM (SELECT *, generate_subscripts(header, 1) AS place FROM meter_text WHERE ends_with(file_name, '.csv')))
+SELECT * EXCLUDE (folder, file_name, line_no)
+FROM (PIVOT cells ON if(turn = 1, name, name || '#' || turn) USING first(value) GROUP BY folder, file_name, line_no)
 """
 
 AREA_ENTRIES = """
