@@ -25,6 +25,10 @@ class Folder:
         """The subfolder of that name."""
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether the folder has been made."""
+        return self._fs.exists(self._location)
+
     def create(self) -> Folder:
         """Make the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._location)
@@ -32,7 +36,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """Sorted names of the folder's entries; none if it does not exist."""
-        if not self._fs.exists(self._location):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._location))
 

@@ -34,6 +34,15 @@ def sort_observations(rows: DataFrame, by: Sequence[str] = ("date", "source", "s
     return rows.orderBy(*(F.asc_nulls_last(name) for name in by))
 
 
+def spare_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that ``rows`` does not use, in any case."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly expression that later filters refer to.
 

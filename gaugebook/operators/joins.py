@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from gaugebook.functions.times import DAY, clock_seconds
-from gaugebook.operators.frames import estimated_bytes, union_batches
+from gaugebook.operators.frames import estimated_bytes, spare_name, union_batches
 from gaugebook.workspace import materialize, materialize_with
 
 BROADCAST_BYTES = 64 * 2**20
@@ -66,26 +66,26 @@ def salted_join(
     which separates even identical rows and, unlike a random number, is the same in a retried task.
     """
     keys = list(on)
+    hot_key, slice_count, salt = (spare_name(rows, stem) for stem in ("hot_key", "slices", "salt"))
     hot = materialize(
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"))
+        .agg(F.ceil(F.count("*") / rows_per_slice).alias(slice_count))
+        .where(F.col(slice_count) > 1)
+        .orderBy(F.desc(slice_count))
         .limit(_MAX_HOT_KEYS)
-        .select(F.struct(*keys).alias("_hot_key"), "_slices"),
+        .select(F.struct(*keys).alias(hot_key), slice_count),
         "hot-keys",
     )
 
-    def with_slices(side: DataFrame) -> DataFrame:
+    def salted(side: DataFrame, value: Column) -> DataFrame:
         # Structs compare their null fields as equal, so a hot null key is split too.
-        return side.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
-
-    slices = F.coalesce("_slices", F.lit(1))
-    salt = F.pmod(F.xxhash64(F.spark_partition_id()), slices)
-    every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
-    left = with_slices(rows).withColumn("_salt", salt).drop(*hot.columns)
-    right = with_slices(lookup).withColumn("_salt", every_salt).drop(*hot.columns)
-    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        with_slices = side.join(F.broadcast(hot), F.struct(*keys) == F.col(hot_key), "left")
+        return with_slices.withColumn(salt, value).drop(hot_key, slice_count)
+
+    slices = F.coalesce(slice_count, F.lit(1))
+    left = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id()), slices))
+    right = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return left.join(right.hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def asof_join(

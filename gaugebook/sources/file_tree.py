@@ -72,6 +72,8 @@ class FileTree:
         A block has the listing's columns but ``size``, its ``content``, its file's first line as
         ``header``, and the number of that file's ``lines_before`` it. Empty files give no block.
         """
+        if not self.root.exists():
+            raise FileNotFoundError(f"there is no folder {self.root.path}")
         sizes = F.struct(F.sum("size"), F.max("size"))
         files, (total, largest) = materialize_with(files, "files", sizes)
         tasks = self._tasks(total or 0)

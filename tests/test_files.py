@@ -112,6 +112,11 @@ def test_lines_are_the_same_wherever_the_splits_fall(spark, tree_of, split_bytes
         assert tuples(with_fields(parse_csv(blocks, csv), csv), "path", "line_no", "reason", "a", "b") == expected
 
 
+def test_reading_a_mistyped_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_csv_folder(FileTree(spark, tmp_path / "downlods"))
+
+
 def test_folders_are_listed_in_several_batches(tmp_path, monkeypatch):
     for name in "abcd":
         (tmp_path / name).mkdir()
