@@ -10,22 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from gaugebook.operators.frames import compute_once
+from gaugebook.operators.frames import compute_once, spare_name
 
 # Bytes of text, or list elements, that Python works on at once. A longer value is handled alone.
 SLICE_SIZE = 4 * 2**20
 _ROWS_AT_ONCE = 512
 
 
-def spare_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that ``rows`` does not use, in any case."""
-    taken = {name.lower() for name in rows.columns}
-    name = f"_{stem}"
-    while name in taken:
-        name += "_"
-    return name
-
-
 def whole_text(name: str) -> Column:
     """A text column as valid UTF-8, with null as the empty text."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))

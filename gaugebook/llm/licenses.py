@@ -12,9 +12,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.llm.columns import spare_name, whole_text
+from gaugebook.llm.columns import whole_text
 from gaugebook.llm.license_catalog import CATEGORIES, CUES, HEADER, RULES, SENTENCE_CUES, SENTENCES, Rule
-from gaugebook.operators.frames import compute_once
+from gaugebook.operators.frames import compute_once, spare_name
 
 # Sentences that are not in the catalog and may stand between two of a rule, such as list numbers.
 _MAX_GAP = 3

@@ -11,8 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.llm.columns import spare_name, whole_text
-from gaugebook.operators.frames import compute_once
+from gaugebook.llm.columns import whole_text
+from gaugebook.operators.frames import compute_once, spare_name
 from gaugebook.operators.joins import join_lookup
 from gaugebook.workspace import materialize
 

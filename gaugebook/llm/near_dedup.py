@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugebook.llm.columns import flat_bytes, spare_name, whole_text, with_text_measures
+from gaugebook.llm.columns import flat_bytes, whole_text, with_text_measures
 from gaugebook.llm.duplicate_groups import distinct_nodes, duplicated_nodes, label_rows, with_components
 from gaugebook.llm.set_sketch import REGISTER_TYPE, REGISTERS, JointLikelihood, sketch
 from gaugebook.llm.tiles import Tile, deal_into_tiles, map_tiles
 from gaugebook.llm.words import shingle_set
 from gaugebook.operators.components import connected_components
+from gaugebook.operators.frames import spare_name
 from gaugebook.operators.joins import join_lookup
 from gaugebook.workspace import materialize, materialize_with
 

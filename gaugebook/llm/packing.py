@@ -12,10 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.llm.columns import spare_name
 from gaugebook.llm.packing_plan import Pattern, plan_sequences
 from gaugebook.llm.tokenizing import ID_TYPE, count_ids
-from gaugebook.operators.frames import number_rows
+from gaugebook.operators.frames import number_rows, spare_name
 from gaugebook.workspace import materialize
 
 # The pieces of one length are numbered in at least so many blocks, of at most about so many rows.
