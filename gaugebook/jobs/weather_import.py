@@ -104,17 +104,19 @@ def incremental_import(
     table.add_columns(observation_schema(rules.measures))
     plan = plan_from_table(stations, table, as_of, selection, earliest)
     # A time just before midnight is rounded into the first day of the range.
-    requests = plan.where("selected").withColumn("start_date", F.date_sub("start_date", int(rules.round_hours)))
+    lead_days = int(rules.round_hours)
+    requests = plan.where("selected").withColumn("start_date", F.date_sub("start_date", lead_days))
     if isinstance(source, Download):
         raw, failed = download_reports(source, requests, rules.measures, report)
-        requested = raw
     else:
         raw, failed = lowercase_columns(source), None
-        requested = raw.where(may_be_requested(requests, as_of))
 
-    reports = usable_reports(requested, rules)
-    days = reports.select("station", F.to_date("date").alias("day")).distinct()
+    # Three narrow columns show which days there are. Only those days are then read in full.
+    reported = usable_reports(raw.where(may_be_requested(requests, as_of)), rules)
+    days = reported.select("station", F.to_date("date").alias("day")).distinct()
     finished = materialize(_finished_ranges(days, plan), "finished")
+    gaining = finished.withColumn("start_date", F.date_sub("first_day", lead_days))
+    requested = raw.where(may_be_requested(gaining, as_of))
     unlisted_measures = {name: F.lit(None) for name in table.layout.schema.names if name not in rules.columns}
     mark, written = ScreeningMark(table), {}
 
@@ -128,7 +130,7 @@ def incremental_import(
             summary = load_summary(load.rows).withColumn("run_date", F.lit(as_of))
             written.update(summary=report.write("summary", summary), faulty=faults.result())
 
-        rows = _observations(reports, finished, rules).withColumns(unlisted_measures)
+        rows = _observations(usable_reports(requested, rules), finished, rules).withColumns(unlisted_measures)
         load = append_unique(rows, table, before_commit=write_reports)
     mark.advance()
     if compact:

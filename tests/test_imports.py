@@ -1,5 +1,6 @@
 """The imports across several runs, stops and restarts. All reports and readings are made up."""
 
+import re
 from datetime import date
 
 import pytest
@@ -104,9 +105,13 @@ def test_a_later_run_scans_only_new_rows_and_recent_months_and_repeats_no_fault(
     assert tuples(result.faulty, "seq") == [(3,), (11,)]
     of_archive = [scan for scan in scans if "/archive" in scan]
     assert of_archive
-    assert all("GreaterThan(seq,5)" in scan or "GreaterThanOrEqual(date,2023-11-02)" in scan for scan in of_archive)
+    assert all(re.search(r"GreaterThan\(seq,5\)|GreaterThanOrEqual\(date,2023-1[12]", scan) for scan in of_archive)
     assert not any("month=2023-09" in scan for scan in scans)
 
+    scans.clear()
+    incremental_import(spark.read.parquet(path), catalog(spark, "A", "NEVER HEARD"), table, RUN_DATE)
+    assert not any("2000-01-01" in scan and TEMPERATURE in scan for scan in scans)
+
 
 def test_a_backfill_pushes_its_stations_and_days_into_the_scan(spark, tmp_path):
     reports = [report("A", TIMES[0]), report("A", TIMES[9]), report("A", "never"), report("A", None), report("B", "")]

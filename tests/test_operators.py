@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from gaugebook.operators import joins
 from gaugebook.operators.components import connected_components
 from gaugebook.operators.frames import number_rows, union_batches
-from gaugebook.operators.merge import merge_rows
 from gaugebook.operators.series import find_runs, repeat_rows, with_next
 from tests.builders import at, frame, tuples
 from tests.plans import physical_plan
@@ -152,18 +151,6 @@ def test_components_join_long_chains_and_hubs_that_span_many_batches(spark):
     assert found == sorted((n, min(group)) for group in groups for n in group if n != min(group))
 
 
-def test_merge_treats_two_nulls_as_equal_and_replaces_rows_whole(spark):
-    schema = "key int, value double"
-    stored = frame(spark, schema, [(1, 1.0), (2, None), (3, 3.0)])
-    changes = frame(spark, schema, [(2, None), (3, None), (4, None)])
-    assert tuples(merge_rows(stored, changes, ["key"], remember=["value"])) == [
-        (1, 1.0, 1.0, "kept"),
-        (2, None, None, "unchanged"),
-        (3, None, 3.0, "updated"),
-        (4, None, None, "inserted"),
-    ]
-
-
 def test_batches_align_by_name_and_keep_repeats(spark):
     first, second = frame(spark, "a int, b int", [(1, 2)]), frame(spark, "c int, a int", [(3, 4)])
     assert tuples(union_batches(first, second, first)) == [(1, 2, None), (1, 2, None), (4, None, 3)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.schemas import BIGINT, DOUBLE, schema_of
 from gaugebook.sources.landing import LANDING_LAYOUT, read_landed
-from gaugebook.sources.table import STATION_LAYOUT, ConcurrentWriteError, Table
+from gaugebook.sources.table import STATION_LAYOUT, ConcurrentWriteError, Layout, Table
 from gaugebook.sources.writes import (
     KeyClashError,
     RowCountError,
@@ -18,7 +18,7 @@ from gaugebook.sources.writes import (
     merge_small_loads,
     upsert,
 )
-from tests.builders import TEMPERATURE, archive, at, observation, report, store, tuples
+from tests.builders import TEMPERATURE, archive, at, frame, observation, report, store, tuples
 from tests.faults import Killed, TableKilledInMidWrite, file_states
 
 STORED = [observation("A", "2023-12-31T23:00"), observation("A", "2024-01-01T01:00")]
@@ -90,6 +90,18 @@ def test_upsert_rewrites_only_touched_months_and_is_repeatable(spark, table):
     assert tuples(earlier_view) == tuples(store(spark, STORED))
 
 
+def test_merge_treats_two_nulls_as_equal_and_replaces_rows_whole(spark, tmp_path):
+    table = Table(spark, tmp_path, Layout(schema_of(key=BIGINT, value=DOUBLE), ["key"]))
+    table.append(frame(spark, table.layout.schema, [(1, 1.0), (2, None), (3, 3.0)]))
+    changes = frame(spark, table.layout.schema, [(2, None), (3, None), (4, None)])
+    assert tuples(upsert(changes, table, remember=["value"])) == [
+        (1, 1.0, 1.0, "kept"),
+        (2, None, None, "unchanged"),
+        (3, None, 3.0, "updated"),
+        (4, None, None, "inserted"),
+    ]
+
+
 def test_a_correction_rewrites_one_file_and_a_repeated_merge_nothing(spark, tmp_path):
     month = [observation("A", at("2024-01-01") + timedelta(minutes=n)) for n in range(12_000)]
     store(spark, month).write.parquet(f"{tmp_path}/source")
