@@ -5,15 +5,16 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from gaugebook.operators.frames import compute_once, spare_name
 
-# Bytes of text, or list elements, that Python works on at once. A longer value is handled alone.
-SLICE_SIZE = 4 * 2**20
+# Bytes of text, or list elements, that Python works on at once. No value is cut to fit.
+SLICE_SIZE = 2 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_AT_ONCE = 512
 
 
@@ -27,12 +28,22 @@ def text_bytes(name: str) -> Column:
     return whole_text(name).cast("binary")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python one slice at a time, unless it has set its own batch size.
+
+    By default a batch of texts has tens of megabytes, which each task holds several times over,
+    outside the Java heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_SIZE)
+
+
 def slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """Cut batches of bytes or lists, without nulls, into runs of about :data:`SLICE_SIZE`."""
     for values in batches:
         length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-        totals = np.cumsum(length(values).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(totals // SLICE_SIZE, prepend=-1))
+        sizes = length(values).to_numpy().astype(np.int64)
+        starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_SIZE, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(values)]):
             yield values[start:end]
 
@@ -65,6 +76,7 @@ def with_computed(
     Only the source travels to Python, and only once, however the results are filtered afterwards.
     """
     schema = StructType.fromDDL(fields)
+    use_small_batches(rows.sparkSession)
 
     @F.arrow_udf(schema)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.llm.columns import SLICE_SIZE, slices, text_bytes, with_text_measures
+from gaugebook.llm.columns import SLICE_SIZE, slices, text_bytes, use_small_batches, with_text_measures
 from gaugebook.workspace import run_together
 
 SYMBOLS = b"#*$%&|<>"
@@ -86,6 +86,7 @@ def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def count_ngrams(docs: DataFrame, text: str = "text") -> np.ndarray:
     """N-grams per bucket over all whole texts. Each task sends at most one row per bucket."""
+    use_small_batches(docs.sparkSession)
     partial = docs.select(text_bytes(text)).mapInArrow(_count_in_task, "bucket long, count long")
     totals = partial.groupBy("bucket").sum("count").toArrow()
     counts = np.zeros(_BUCKETS, np.int64)

@@ -23,7 +23,7 @@ from gaugebook.llm.columns import flat_bytes, split_bytes, text_bytes, with_comp
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHE_BYTES = 32 * 2**20
+_CACHE_BYTES = 16 * 2**20
 _WORDS_PER_CALL = 256
 _NO_WORDS = pa.array([], pa.large_binary())
 

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gaugebook.filesystem import Folder
 from gaugebook.llm import warc_format
-from gaugebook.llm.columns import bounded_batches, each_row, text_bytes
+from gaugebook.llm.columns import bounded_batches, each_row, text_bytes, use_small_batches
 from gaugebook.llm.sampling import hash_sample
 from gaugebook.llm.zstd_files import Compression, ShardWriter, new_shards
 from gaugebook.operators.joins import join_lookup
@@ -110,6 +110,7 @@ def write_warc(
     give an archive without files.
     """
     spark = pages.sparkSession
+    use_small_batches(spark)
     date = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select(
         F.col(page_id).cast("long").alias("page_id"),
