@@ -14,10 +14,15 @@ def _replace(text: Column, old: str, new: str) -> Column:
 
 
 def lines_of(content: Column) -> Column:
-    """The lines of a text whose lines end in LF or CRLF. The last may be without an ending."""
-    plain = _replace(content, "\r\n", "\n")
-    unended = plain.cast("binary").substr(F.lit(1), F.octet_length(plain) - 1).cast("string")
-    return F.when(content != "", F.split(F.when(content.endswith("\n"), unended).otherwise(plain), "\n"))
+    """The lines of a text whose lines end in LF or CRLF."""
+    return F.split(_replace(content, "\r\n", "\n"), "\n")
+
+
+def without_last_ending(content: Column) -> Column:
+    """A text without the LF or CRLF that ends its last line; null if it has no line at all."""
+    ending = F.when(content.endswith("\r\n"), 2).when(content.endswith("\n"), 1).otherwise(0)
+    rest = content.cast("binary").substr(F.lit(1), F.octet_length(content) - ending)
+    return F.when(content != "", rest.cast("string"))
 
 
 def first_line(content: Column) -> Column:

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.functions.text import first_line, lines_of, plain_fields, quoted_fields
+from gaugebook.functions.text import first_line, lines_of, plain_fields, quoted_fields, without_last_ending
 from gaugebook.operators.frames import compute_once
 from gaugebook.sources.file_tree import FileTree
 
@@ -89,7 +89,7 @@ def split_lines(blocks: DataFrame, csv: CsvFormat) -> DataFrame:
     named = compute_once(blocks, "_names", csv.names(F.col("header"))).drop("header")
     return (
         compute_once(named, "_header", description)
-        .select("*", F.posexplode(lines_of(F.col("content"))).alias("line_no", "line"))
+        .select("*", F.posexplode(lines_of(without_last_ending(F.col("content")))).alias("line_no", "line"))
         .withColumn("line_no", F.col("lines_before") + F.col("line_no") + 1)
         .drop("_names", "content", "lines_before")
     )
