@@ -32,6 +32,7 @@ from gaugebook.operators.frames import input_bytes
 
 _SCHEMA_FILE = "_schema.json"
 _MARKER = "_COMMITTED"
+_EARLIER_MARKERS = ("_APPENDS", "_REPLACES")
 
 _INPUT_BYTES_PER_SLICE = 8 * 2**20
 _MAX_SLICES = 16
@@ -300,6 +301,8 @@ class Table:
         for load in reversed(self._loads()):
             if self.folder.holds(marker := f"{load}/{_MARKER}"):
                 return _Contents(**json.loads(self.folder.read_text(marker)))
+            if any(self.folder.holds(f"{load}/{name}") for name in _EARLIER_MARKERS):
+                raise ValueError(f"{self.folder.path} is in an earlier format; append its rows to a new table")
         return _Contents()
 
     def _loads(self) -> list[str]:

@@ -60,6 +60,13 @@ def test_folders_with_other_content_are_refused(spark, table, tmp_path):
         Table(spark, tmp_path).ensure()
 
 
+def test_a_table_in_the_earlier_format_is_refused_rather_than_read_as_empty(table, tmp_path):
+    (marker,) = tmp_path.glob("observations/load-*/_COMMITTED")
+    marker.rename(marker.with_name("_APPENDS"))
+    with pytest.raises(ValueError, match="earlier format"):
+        table.read()
+
+
 def test_columns_are_matched_by_name(spark, table):
     rows = store(spark, [NEW])
     table.append(rows.select(*reversed(rows.columns)))
