@@ -43,8 +43,8 @@ def _licenses(docs: DataFrame, args: Namespace) -> DataFrame:
 
 
 def _dedup_lines(docs: DataFrame, args: Namespace) -> DataFrame:
-    """Remove the lines that many sites share."""
-    return line_dedup.remove_boilerplate(docs, args.min_sites, site=args.site_column)
+    """Remove the lines that many sites share. With --originals-by, a shared text stays in its first row."""
+    return line_dedup.remove_boilerplate(docs, args.min_sites, site=args.site_column, originals_by=args.originals_by)
 
 
 def _dedup_texts(docs: DataFrame, args: Namespace) -> DataFrame:
@@ -101,7 +101,7 @@ def build_parser() -> ArgumentParser:
     command("train", _train, labels=str)
     command("score", _score, classifier=str)
     command("licenses", _licenses)
-    command("dedup-lines", _dedup_lines, min_sites=line_dedup.MIN_SITES, site_column="source")
+    command("dedup-lines", _dedup_lines, min_sites=line_dedup.MIN_SITES, site_column="source", originals_by="")
     command("dedup-texts", _dedup_texts, shingle_words=Similarity.shingle_words, threshold=Similarity.threshold)
     command("dedup-embeddings", _dedup_embeddings, threshold=0.9)
     command("encode", _encode, ranks=str)

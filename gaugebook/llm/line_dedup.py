@@ -18,6 +18,9 @@ from gaugebook.workspace import materialize
 
 MIN_SITES = 5
 
+# Shared lines that a row is the first to hold are its own writing from so many characters on.
+MIN_ORIGINAL_CHARS = 150
+
 # A sketch has at most 2 ** bits registers. Estimates within so many standard errors are recounted.
 _SKETCH_BITS = 10
 _STANDARD_ERRORS = 7
@@ -30,13 +33,13 @@ def _lines(text: Column) -> Column:
 
 
 def _hashed_lines(docs: DataFrame, text: str, carried: Column) -> DataFrame:
-    """``carried``, the ``position`` from 0 and the ``line_hash`` of every line that is not blank."""
+    """``carried``, ``position`` from 0, ``chars`` and ``line_hash`` of every line that is not blank."""
     content = F.btrim("line", F.lit(_WHITE_SPACE))
     rows = docs.select(carried, whole_text(text).alias("text"))
     return (
         rows.select(rows.columns[0], F.posexplode(_lines(F.col("text"))).alias("position", "line"))
         .where(content != "")
-        .select(rows.columns[0], "position", F.md5(content).alias("line_hash"))
+        .select(rows.columns[0], "position", F.length(content).alias("chars"), F.md5(content).alias("line_hash"))
     )
 
 
@@ -50,7 +53,7 @@ def cross_site_lines(
     """
     site_hash = F.xxhash64(F.col(site).cast("string")).alias("site")
     sightings = _hashed_lines(docs.where(F.col(site).isNotNull()), text, site_hash)
-    sightings = materialize(sightings.drop("position"), "line-sightings")
+    sightings = materialize(sightings.select("site", "line_hash"), "line-sightings")
 
     doubt = min_sites * _STANDARD_ERRORS * 1.04 / math.sqrt(2**_SKETCH_BITS)
     estimates = materialize(
@@ -70,21 +73,58 @@ def cross_site_lines(
     return clear.unionByName(recounted.withColumn("is_exact", F.lit(True)))
 
 
-def remove_lines(docs: DataFrame, unwanted: DataFrame, *, text: str = "text") -> DataFrame:
+def _originals(found: DataFrame) -> DataFrame:
+    """For each text that is an original: its first ``id``, and the positions of its ``own`` lines."""
+    holder = F.struct(F.col("id").isNull().alias("lacks_id"), "id", "key", "position", "chars")
+    return (
+        found.groupBy("line_hash")
+        .agg(F.min(holder).alias("first"))
+        .select("first.*")
+        .groupBy("key", "id")
+        .agg(F.sum("chars").alias("chars"), F.collect_list("position").alias("own"))
+        .where(F.col("chars") >= MIN_ORIGINAL_CHARS)
+        .drop("chars")
+    )
+
+
+def _with_unwanted_positions(
+    docs: DataFrame, positions: str, unwanted: DataFrame, text: str, originals_by: str | None
+) -> DataFrame:
+    """Add ``positions``: the lines that a row loses, or null. Only hashes and numbers are grouped."""
+    key, cuts = spare_name(docs, "text_hash"), spare_name(docs, "cuts")
+    text_hash = F.sha2(whole_text(text), 256)
+    row_id = F.col(originals_by) if originals_by else F.lit(0)
+    lines = _hashed_lines(docs, text, F.struct(text_hash.alias("key"), row_id.alias("id")).alias("row"))
+    found = join_lookup(lines, unwanted.select("line_hash"), ["line_hash"], "left_semi")
+    if originals_by:
+        found = materialize(found, "unwanted-lines")
+    found = found.select("row.*", "position", "chars", "line_hash")
+
+    by_text, lost = found.groupBy("key").agg(F.collect_set("position").alias("shared")), F.col(cuts)["shared"]
+    if originals_by:
+        by_text, own = by_text.join(_originals(found), "key", "left"), F.col(cuts)["own"]
+        is_original = own.isNotNull() & row_id.eqNullSafe(F.col(cuts)["id"])
+        lost = F.when(is_original, F.array_except(lost, own)).otherwise(lost)
+    lookup = by_text.select(F.col("key").alias(key), F.struct(*by_text.columns[1:]).alias(cuts))
+    marked = join_lookup(docs.withColumn(key, text_hash), lookup, [key], "left")
+    return marked.withColumn(positions, lost).drop(key, cuts)
+
+
+def remove_lines(
+    docs: DataFrame, unwanted: DataFrame, *, text: str = "text", originals_by: str | None = None
+) -> DataFrame:
     """Remove from every text the lines whose ``line_hash`` is listed; add ``n_removed_lines``.
 
     The other lines, blank ones included, stay as they are and in order. A null text stays null, and
-    one that loses every line becomes empty. Only hashes and line numbers are grouped, by text
-    rather than by id, so ids may be null or repeated.
-    """
-    key, positions, lines = (spare_name(docs, stem) for stem in ("text_hash", "positions", "lines"))
-    text_hash = F.sha2(whole_text(text), 256)
-    found = join_lookup(
-        _hashed_lines(docs, text, text_hash.alias(key)), unwanted.select("line_hash"), ["line_hash"], "left_semi"
-    )
-    by_text = found.groupBy(key).agg(F.collect_set("position").alias(positions))
+    one that loses every line becomes empty. Rows are matched by text, so ids may be null or repeated.
 
-    marked = join_lookup(docs.withColumn(key, text_hash), by_text, [key], "left")
+    ``originals_by`` names a column, such as an id or a crawl time, that says which row had a line
+    first. A row that is first with :data:`MIN_ORIGINAL_CHARS` characters of listed lines keeps each of
+    them once, so a syndicated article survives in one place. Nulls come last, the hash of the text
+    breaks ties, and repeated rows fare alike.
+    """
+    positions, lines = spare_name(docs, "positions"), spare_name(docs, "lines")
+    marked = _with_unwanted_positions(docs, positions, unwanted, text, originals_by)
     has_unwanted = F.col(positions).isNotNull()
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(positions))
     rejoined = F.array_join(F.transform(staying, lambda position: F.col(lines)[position]), "\n")
@@ -96,16 +136,23 @@ def remove_lines(docs: DataFrame, unwanted: DataFrame, *, text: str = "text") ->
                 "n_removed_lines": F.when(has_unwanted, F.size(positions)).otherwise(0).cast("long"),
             }
         )
-        .drop(key, positions, lines)
+        .drop(positions, lines)
     )
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = MIN_SITES, *, text: str = "text", site: str = "source"
+    docs: DataFrame,
+    min_sites: int = MIN_SITES,
+    *,
+    text: str = "text",
+    site: str = "source",
+    originals_by: str | None = None,
 ) -> DataFrame:
-    """Remove every occurrence of the :func:`cross_site_lines`, as :func:`remove_lines` does.
+    """Remove the :func:`cross_site_lines`, as :func:`remove_lines` does.
 
-    A text that ``min_sites`` sites carry whole consists of such lines, and becomes empty. Rows
-    without a site add nothing to the counts, but lose the boilerplate like any other.
+    A text that ``min_sites`` sites carry whole consists of such lines, and becomes empty, except in
+    the first copy if ``originals_by`` is given. Rows without a site add nothing to the counts, but
+    lose the boilerplate like any other.
     """
-    return remove_lines(docs, cross_site_lines(docs, min_sites, text=text, site=site), text=text)
+    shared = cross_site_lines(docs, min_sites, text=text, site=site)
+    return remove_lines(docs, shared, text=text, originals_by=originals_by)

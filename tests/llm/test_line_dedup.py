@@ -6,7 +6,7 @@ import pytest
 
 from gaugebook.llm.line_dedup import cross_site_lines, remove_boilerplate
 from tests.builders import tuples
-from tests.llm.corpus import documents, with_clashing_columns
+from tests.llm.corpus import documents, prose, with_clashing_columns
 
 CASES = [
     ("a", "Menu\nfirst\n\nTwo sites\nMenu", "first\n\nTwo sites", 2),
@@ -52,5 +52,34 @@ def test_sketches_decide_clear_cases_and_exact_counts_those_near_the_threshold(s
     assert by_spread[4_000].sites == pytest.approx(4_000, rel=0.15)
 
 
-def test_no_rows_give_no_rows(spark):
-    assert remove_boilerplate(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("joins", ["spark", "without_broadcasts"])
+def test_a_syndicated_text_stays_in_its_first_row_without_the_boilerplate(spark, request, joins):
+    request.getfixturevalue(joins)
+    article = prose(1, 300)
+    cases = [
+        (None, "a", article, ""),
+        (1, "a", "Menu\nnews", "news"),
+        (2, "b", f"Menu\n{article}", article),
+        (2, "b", f"Menu\n{article}", article),
+        (3, "c", f"Menu\n{article}", ""),
+        (4, "d", f"{article}\na comment", "a comment"),
+        (5, None, None, None),
+    ]
+    ids, sites, texts, expected = zip(*cases)
+    docs = with_clashing_columns(documents(spark, texts, ids, sites), "own", "shared", "chars", "_cuts")
+    cleaned = remove_boilerplate(docs, min_sites=3, originals_by="doc_id")
+    assert cleaned.columns == [*docs.columns, "n_removed_lines"]
+    assert tuples(cleaned, "doc_id", "text") == list(zip(ids, expected))
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_one_of_several_texts_with_the_same_id_is_the_original(spark, doc_id):
+    article = prose(1, 300)
+    docs = documents(spark, [f"{article}\n{n}" for n in range(3)], [doc_id] * 3, "abc")
+    cleaned = remove_boilerplate(docs, min_sites=3, originals_by="doc_id")
+    assert sorted(text[:-1] for (text,) in tuples(cleaned, "text")) == ["", "", f"{article}\n"]
+
+
+@pytest.mark.parametrize("originals_by", [None, "doc_id"])
+def test_no_rows_give_no_rows(spark, originals_by):
+    assert remove_boilerplate(documents(spark, []), originals_by=originals_by).collect() == []
