@@ -47,11 +47,12 @@ def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and drop the documents that held nothing else.
 
-    ``n_chars`` is counted anew where a text changed. Null and blank texts pass as they are.
+    An article or passage that many sources carry stays in the least id that holds it. ``n_chars`` is
+    counted anew where a text changed. Null and blank texts pass as they are.
     """
     is_changed = F.col("n_removed_lines") > 0
     return (
-        remove_boilerplate(docs.select(DOCUMENT_COLUMNS))
+        remove_boilerplate(docs.select(DOCUMENT_COLUMNS), originals_by="doc_id")
         .where(~is_changed | F.col("text").rlike(r"\S"))
         .withColumn("n_chars", F.when(is_changed, F.length("text")).otherwise(F.col("n_chars")))
         .select(DOCUMENT_COLUMNS)
