@@ -62,3 +62,8 @@ def test_stages_take_odd_rows_and_no_rows(spark, data_dir, name, stage):
 def test_a_document_of_nothing_but_boilerplate_goes(spark, data_dir):
     docs = documents(spark, [f"{FOOTER}\n", *(f"{n}\n{FOOTER}" for n in range(4))], sources="abcde")
     assert tuples(corpus_pipeline.strip_boilerplate(spark, docs, data_dir), "text") == [(str(n),) for n in range(4)]
+
+
+def test_one_copy_survives_of_a_text_that_many_sources_carry(spark, data_dir):
+    docs = documents(spark, [CLEAN[0]] * 6, range(10, 16), "abcdef")
+    assert tuples(corpus_pipeline.strip_boilerplate(spark, docs, data_dir), "doc_id", "text") == [(10, CLEAN[0])]
