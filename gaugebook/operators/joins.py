@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType, VariantType
 
 from gaugebook.functions.times import DAY, clock_seconds
 from gaugebook.operators.frames import estimated_bytes, spare_name, union_batches
@@ -27,8 +27,8 @@ def _is_surely_small(lookup: DataFrame) -> bool:
 
 
 def _write_and_measure(lookup: DataFrame) -> tuple[DataFrame, int]:
-    """The materialized lookup and its uncompressed size: a word per field, plus any text."""
-    variable = (StringType, ArrayType, StructType)
+    """The materialized lookup and its uncompressed size: a word per field, plus any longer values."""
+    variable = (StringType, BinaryType, ArrayType, MapType, StructType, VariantType)
     texts = [F.col(c.name).cast("string") for c in lookup.schema if isinstance(c.dataType, variable)]
     row_bytes = 8 * (len(lookup.columns) + 1) + F.octet_length(F.concat_ws("", *texts))
     return materialize_with(lookup, "lookup", F.coalesce(F.sum(row_bytes), F.lit(0)))

@@ -64,6 +64,13 @@ def test_lookups_are_broadcast_only_within_their_measured_limit(hot_rows, lookup
     assert joined.count() == 301
 
 
+@pytest.mark.parametrize("form", ["cast({} AS binary)", "map(1, {})", "array({})", "cast({} AS variant)"])
+def test_long_values_of_any_type_count_towards_the_broadcast_limit(hot_rows, lookup, monkeypatch, form):
+    grown = lookup.withColumn("label", F.explode(F.array(F.expr(form.format("repeat(label, 1000)")))))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2_000)
+    assert "SortMergeJoin" in physical_plan(joins.join_lookup(hot_rows, grown, ["key"]))
+
+
 @pytest.mark.parametrize("tolerance_hours", [3, 30])
 def test_asof_join_equals_brute_force(spark, tolerance_hours):
     rng = random.Random(5)
