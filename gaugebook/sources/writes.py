@@ -1,5 +1,6 @@
 """Writes that keep a table's unique key: append, merge and compaction."""
 
+import logging
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from functools import reduce
@@ -15,6 +16,8 @@ from gaugebook.operators.merge import Replaces, if_different, match_changes
 from gaugebook.sources.table import Check, Load, Table, file_of_row
 from gaugebook.workspace import materialize_with, run_together
 
+_log = logging.getLogger(__name__)
+
 _SMALLEST_FILE_BYTES = 2**20
 _LARGEST_FILE_BYTES = 128 * 2**20
 SMALL_FILE_BYTES = 32 * 2**20
@@ -28,12 +31,23 @@ class RowCountError(RuntimeError):
     """A rewrite did not give the number of rows that it should have."""
 
 
-def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
-    """Raise :class:`KeyClashError` if any key is repeated or has a null part."""
+def require_unique(rows: DataFrame, keys: Sequence[str], inherited: DataFrame | None = None) -> None:
+    """Raise :class:`KeyClashError` if any key is repeated or has a null part.
+
+    ``inherited`` are the rows from before a write. A faulty key that they held just as often is not
+    that write's doing, and is only logged.
+    """
     faulty = reduce(or_, (F.col(key).isNull() for key in keys), F.col("count") > 1)
-    clash = rows.groupBy(*keys).count().where(faulty).first()
+
+    def clashes(among: DataFrame) -> DataFrame:
+        return among.groupBy(*keys).count().where(faulty)
+
+    clash = clashes(rows).first()
+    new_clash = clashes(rows).subtract(clashes(inherited)).first() if clash and inherited is not None else clash
+    if new_clash:
+        raise KeyClashError(f"null or repeated key: {new_clash.asDict()}")
     if clash:
-        raise KeyClashError(f"null or repeated key: {clash.asDict()}")
+        _log.warning("the table already held null or repeated keys, such as %s", clash.asDict())
 
 
 def load_or_bootstrap(table: Table, build: Callable[[], DataFrame]) -> DataFrame:
@@ -62,7 +76,9 @@ def append_unique(
     def check(load: Load) -> None:
         rivals = table.read(() if on_conflict == "skip" else load.partitions)
         run_together(
-            table.spark, lambda: require_unique(rivals.unionByName(load.rows), keys), lambda: before_commit(load)
+            table.spark,
+            lambda: require_unique(rivals.unionByName(load.rows), keys, inherited=rivals),
+            lambda: before_commit(load),
         )
 
     return table.append(rows, check)
