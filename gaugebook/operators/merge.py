@@ -5,6 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugebook.operators.frames import spare_name
+from gaugebook.operators.joins import join_lookup
+
 # Given a stored row and a change with its key, as structs: whether the change takes its place.
 Replaces = Callable[[Column, Column], Column]
 
@@ -23,15 +26,34 @@ def if_outranking(*rank: str) -> Replaces:
     return lambda old, new: rank_of(new) > rank_of(old)
 
 
+def split_by_span(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], time: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share a key with ``other``, and those that cannot and so need no join on it.
+
+    A series is a key without its ``time``. A row can only meet one of ``other`` if it lies between
+    the first and the last time that its series has there.
+    """
+    series = [key for key in keys if key != time]
+    if time not in keys or not series:
+        return rows, rows.limit(0)
+    first, last = spare_name(rows, "first"), spare_name(rows, "last")
+    spans = other.groupBy(*series).agg(F.min(time).alias(first), F.max(time).alias(last))
+    marked = join_lookup(rows, spans, series, "left")
+    is_within = F.col(time).between(F.col(first), F.col(last)).eqNullSafe(True)
+    return marked.where(is_within).select(*rows.columns), marked.where(~is_within).select(*rows.columns)
+
+
 def match_changes(
     stored: DataFrame, changes: DataFrame, keys: Sequence[str], replaces: Replaces, *of_stored: Column
 ) -> DataFrame:
-    """The keys that both sides hold, whether each ``is_replaced``, and the columns ``of_stored``.
+    """The changes, with whether their stored row ``is_replaced`` and the columns ``of_stored``.
 
-    Keys must be unique on both sides. Only the columns that the changes have are compared.
+    Both are null for a new key. A change comes once for each stored row with its key. Only the
+    columns that the changes have are compared.
     """
-    values = F.struct(*(name for name in changes.columns if name not in keys))
-    paired = stored.select(*keys, values.alias("_old"), *of_stored).join(
-        changes.select(*keys, values.alias("_new")), list(keys)
-    )
-    return paired.withColumn("is_replaced", replaces(F.col("_old"), F.col("_new"))).drop("_old", "_new")
+    values, old = F.struct(*(name for name in changes.columns if name not in keys)), F.col("_old")
+    # Series compress so well that their size on disk is no guide to the cost of a broadcast.
+    rivals = stored.select(*keys, values.alias("_old"), *of_stored).hint("merge")
+    paired = changes.join(rivals, list(keys), "left")
+    return paired.withColumn("is_replaced", F.when(old.isNotNull(), replaces(old, values))).drop("_old")

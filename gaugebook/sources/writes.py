@@ -11,8 +11,9 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.operators.frames import estimated_bytes
-from gaugebook.operators.merge import Replaces, if_different, match_changes
+from gaugebook.operators.dedupe import top_per_key
+from gaugebook.operators.frames import estimated_bytes, union_batches
+from gaugebook.operators.merge import Replaces, if_different, match_changes, split_by_span
 from gaugebook.sources.table import Check, Load, Table, file_of_row
 from gaugebook.workspace import materialize_with, run_together
 
@@ -92,29 +93,38 @@ def merge_changes(
     Only files with a replaced row are rewritten, so repeating a merge writes nothing. A key that is
     null or repeated among the written rows fails it. Returns the keys of the changes with their
     ``outcome`` (``inserted``, ``updated`` or ``unchanged``) and, as ``old_<column>``, the stored
-    values of the columns to ``remember``.
+    values of the columns to ``remember``. A change that replaces all stored copies of a row leaves one.
     """
-    keys, columns = list(table.layout.keys), set(changes.columns)
-    changes, touched = materialize_with(
+    keys, time, columns = list(table.layout.keys), table.layout.time, set(changes.columns)
+    changes, (touched, change_count) = materialize_with(
         changes.select(*(name for name in table.ensure().schema().names if name in columns)),
         "changes",
-        F.collect_set(table.layout.partition_label()),
+        F.struct(F.collect_set(table.layout.partition_label()), F.count("*")),
     )
+    stored = table.read(set(touched)).withColumn("_file", file_of_row())
+    contested, new = split_by_span(changes, stored, keys, time)
+    rivals, _ = split_by_span(stored, changes, keys, time)
     old_values = (F.col(name).alias(f"old_{name}") for name in remember)
     is_replaced = F.col("is_replaced")
-    matches, files = materialize_with(
-        match_changes(table.read(set(touched)), changes, keys, replaces, file_of_row().alias("file"), *old_values),
+    matches, (files, match_count) = materialize_with(
+        match_changes(rivals, contested, keys, replaces, F.col("_file"), *old_values),
         "matches",
-        F.collect_set(F.when(is_replaced, F.col("file"))),
+        F.struct(F.collect_set(F.when(is_replaced, F.col("_file"))), F.count("*")),
     )
-    incoming = changes.join(matches.where(~is_replaced), keys, "left_anti")
-    staying = table.read_files(files).join(matches.where(is_replaced), keys, "left_anti")
-    rows = staying.unionByName(incoming, allowMissingColumns=True)
-    table.replace_files(files, rows, lambda load: require_unique(load.rows, keys))
-
+    if match_count and match_count + new.count() > change_count:
+        # Some change has met several stored copies of its key.
+        require_unique(contested, keys)
+        matches = top_per_key(matches, keys, ~is_replaced)
     outcome = F.when(is_replaced, "updated").when(~is_replaced, "unchanged").otherwise("inserted")
-    judged = changes.select(*keys).join(matches, keys, "left").withColumn("outcome", outcome)
-    return judged.drop("file", "is_replaced")
+    judged = union_batches(matches, new)
+
+    rewritten, replaced = table.read_files(files), matches.where(is_replaced).select(*keys)
+    rows = judged.where(outcome != "unchanged").select(*changes.columns)
+    if files:
+        at_risk, safe = split_by_span(rewritten, replaced, keys, time)
+        rows = union_batches(safe, at_risk.join(replaced, keys, "left_anti"), rows)
+    table.replace_files(files, rows, lambda load: require_unique(load.rows, keys, inherited=rewritten))
+    return judged.select(*keys, *(f"old_{name}" for name in remember), outcome.alias("outcome"))
 
 
 def upsert(changes: DataFrame, table: Table, remember: Sequence[str] = ()) -> DataFrame:

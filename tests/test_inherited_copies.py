@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from gaugebook import schemas
-from gaugebook.queries import imports, workbench
+from gaugebook.queries import imports, maintenance, workbench
 from gaugebook.sources.writes import KeyClashError, append_unique
 from tests.builders import TEMPERATURE, archive, at, catalog, frame, observation, report, store, tuples
 
@@ -45,3 +45,8 @@ def test_a_download_is_loaded_and_the_copies_are_logged(spark, data_dir, caplog)
 def test_a_further_copy_is_still_refused(spark, data_dir):
     with pytest.raises(KeyClashError):
         append_unique(store(spark, COPIES[:1]), workbench.observation_table(spark, data_dir))
+
+
+def test_a_merge_replaces_copies_by_one_row_and_multiplies_none(spark, data_dir):
+    merged = tuples(maintenance.upsert_corrections(spark, data_dir), "outcome", TEMPERATURE)
+    assert merged == [*[("inserted", 51)] * 2, *[("kept", 50)] * 2, *[("unchanged", 50)] * 2, ("updated", 51)]
