@@ -50,3 +50,7 @@ def test_a_further_copy_is_still_refused(spark, data_dir):
 def test_a_merge_replaces_copies_by_one_row_and_multiplies_none(spark, data_dir):
     merged = tuples(maintenance.upsert_corrections(spark, data_dir), "outcome", TEMPERATURE)
     assert merged == [*[("inserted", 51)] * 2, *[("kept", 50)] * 2, *[("unchanged", 50)] * 2, ("updated", 51)]
+
+
+def test_a_measure_is_added_and_is_null_in_every_copy(spark, data_dir):
+    assert tuples(imports.import_added_measure(spark, data_dir), "hourlycloudbase") == [*[(None,)] * 6, (900,)]
