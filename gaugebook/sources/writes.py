@@ -67,15 +67,18 @@ def append_unique(
     """Append rows under the table's key, all or none.
 
     A key that is already stored fails the write or, for replays, is skipped. A key that is null or
-    repeated among the rows always fails it. Only the partitions written to are checked. Meanwhile
-    ``before_commit`` sees the written rows, and can fail the write too.
+    repeated among the rows always fails it. They are compared only with the stored rows that lie
+    within their series' span. Meanwhile ``before_commit`` sees the written rows, and can fail the write too.
     """
     keys = list(table.layout.keys)
     if on_conflict == "skip":
         rows = rows.join(table.ensure().read().select(*keys), keys, "left_anti")
 
     def check(load: Load) -> None:
-        rivals = table.read(() if on_conflict == "skip" else load.partitions)
+        if on_conflict == "skip":
+            rivals = table.read(())
+        else:
+            rivals, _ = split_by_span(table.read(load.partitions), load.rows, keys, table.layout.time)
         run_together(
             table.spark,
             lambda: require_unique(rivals.unionByName(load.rows), keys, inherited=rivals),

@@ -37,8 +37,13 @@ def data_dir(spark, tmp_path_factory):
     return write_folder_with_copies(spark, tmp_path_factory.mktemp("copies"))
 
 
-def test_a_download_is_loaded_and_the_copies_are_logged(spark, data_dir, caplog):
+def test_a_download_is_loaded(spark, data_dir):
     assert tuples(imports.import_from_service(spark, data_dir), "date", TEMPERATURE) == [(at("2024-01-02"), 51)]
+
+
+def test_copies_among_the_appended_times_are_logged(spark, data_dir, caplog):
+    around = [{**COPIES[0], "date": at(time)} for time in ("2024-01-01T00:30", "2024-01-01T01:30")]
+    append_unique(store(spark, around), workbench.observation_table(spark, data_dir))
     assert "already held null or repeated keys" in caplog.text
 
 
@@ -54,3 +59,8 @@ def test_a_merge_replaces_copies_by_one_row_and_multiplies_none(spark, data_dir)
 
 def test_a_measure_is_added_and_is_null_in_every_copy(spark, data_dir):
     assert tuples(imports.import_added_measure(spark, data_dir), "hourlycloudbase") == [*[(None,)] * 6, (900,)]
+
+
+def test_the_key_check_of_an_import_leaves_out_the_history_before_its_days(spark, data_dir, caplog):
+    assert tuples(imports.incremental_import(spark, data_dir), "min_date", "max_date") == [(at("2024-01-02"),) * 2]
+    assert "already held" not in caplog.text
