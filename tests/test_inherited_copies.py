@@ -64,3 +64,8 @@ def test_a_measure_is_added_and_is_null_in_every_copy(spark, data_dir):
 def test_the_key_check_of_an_import_leaves_out_the_history_before_its_days(spark, data_dir, caplog):
     assert tuples(imports.incremental_import(spark, data_dir), "min_date", "max_date") == [(at("2024-01-02"),) * 2]
     assert "already held" not in caplog.text
+
+
+def test_an_import_of_all_stations_keeps_every_earlier_row(spark, data_dir):
+    table = tuples(imports.incremental_import_all_stations(spark, data_dir))
+    assert table == tuples(store(spark, [*COPIES, observation("A", "2024-01-02", 51, station_name="HOUSTON")]))
