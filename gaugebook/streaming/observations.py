@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from gaugebook.functions.arrays import last_of_each
 from gaugebook.functions.dates import resume_date
 from gaugebook.functions.times import add_hours
 from gaugebook.operators.cleaning import best_reports, usable_reports
@@ -55,20 +56,23 @@ def closed_days(raw: DataFrame, delay_hours: int = 72) -> DataFrame:
     A day's deadline is ``delay_hours`` after it ends, and it closes when a report's time reaches
     that. Reports that arrive after their deadline, or before their own time, are dropped. As long as
     the stream is in arrival order, the result does not depend on where batches end.
+
+    The state has one entry per station and open day, which lists that day's timely reports, so the
+    state store is visited once for all of them. Winners are chosen when the day closes.
     """
     time, arrival = F.col("date"), F.col("received_at")
     deadline = add_hours(F.to_date(time).cast("timestamp_ntz"), 24 + delay_hours)
-    winner = F.max(F.struct("source", "seq", "report_type", *MEASURES))
-    winners = (
-        usable_reports(raw)
-        .where((time <= arrival) & (arrival < deadline))
-        .withColumn("event_time", event_time(time))
+    # Numbers take half the room of their text in the state.
+    timely = cast_measures(usable_reports(raw).where((time <= arrival) & (arrival < deadline)))
+    ranked = F.struct("date", "source", "seq", "report_type", *MEASURES)
+    return (
+        timely.withColumn("event_time", event_time(time))
         .withWatermark("event_time", f"{delay_hours} hours")
-        .groupBy("date", "station", F.window("event_time", "1 day"))
-        .agg(winner.alias("winner"))
-        .select("station", "date", "winner.*")
+        .groupBy("station", F.window("event_time", "1 day"))
+        .agg(F.sort_array(F.collect_list(ranked)).alias("reports"))
+        .select("station", F.inline(last_of_each(F.col("reports"), "date")))
+        .select(*CLOSED_DAY_SCHEMA.names)
     )
-    return cast_measures(winners).select(*CLOSED_DAY_SCHEMA.names)
 
 
 def stream_complete_days(

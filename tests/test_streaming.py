@@ -53,6 +53,16 @@ def test_a_day_is_emitted_at_its_deadline_and_then_forgotten(spark, feed, tmp_pa
     assert emitted() == [(51,)]
 
 
+def test_a_stations_open_day_is_one_entry_of_state(spark, feed, tmp_path):
+    target = str(tmp_path / "closed")
+    deliver = partial(feed, partial(observations.stream_complete_days, target=target), RAW_OBSERVATIONS)
+    assert deliver(*(sent("A", f"2024-01-01T{hour:02d}:00") for hour in range(24))) == 1
+    sources = ["7", "10", None]
+    later = [sent("A", f"2024-01-01T0{n}:00", "2024-01-02", f"6{n}", source=code) for n, code in enumerate(sources)]
+    assert deliver(*later, sent("B", "2024-01-05T00:00")) == 1
+    assert tuples(spark.read.parquet(target), TEMPERATURE) == [*[(50,)] * 23, (60,)]
+
+
 def test_a_month_settles_even_on_a_row_that_is_itself_too_late(spark, feed, tmp_path):
     target = str(tmp_path / "settled")
     deliver = partial(feed, partial(meters.stream_settled_months, target=target), METER_INTERVALS)
