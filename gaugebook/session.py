@@ -19,6 +19,26 @@ _LOCAL_JVM_OPTIONS = (
     "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m -XX:CICompilerCount=8"
 )
 
+# A row of a series takes 2 to 12 bytes in Parquet and some thirty times that in a sort, so a split
+# of Spark's usual 128 MB would need gigabytes. A split cannot be smaller than a row group.
+_SPLIT_BYTES = 8 * 2**20
+_SPLIT_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": _SPLIT_BYTES,
+    "spark.sql.files.openCostInBytes": _SPLIT_BYTES // 32,
+    "parquet.block.size": _SPLIT_BYTES,
+}
+
+
+def use_small_splits(spark: SparkSession) -> None:
+    """From now on, read and write files in pieces that a task can sort in memory.
+
+    A session that has chosen its own split size is left as it is.
+    """
+    if spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None:
+        for name, value in _SPLIT_SETTINGS.items():
+            if spark.conf.get(name, None) is None and spark.conf.get(f"spark.hadoop.{name}", None) is None:
+                spark.conf.set(name, str(value))
+
 
 def _local_settings(cores: int) -> dict[str, str]:
     return {

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook import schemas
+from gaugebook.session import use_small_splits
 
 TABLE_SCHEMAS = {
     "raw_observations": schemas.RAW_OBSERVATIONS,
@@ -21,6 +22,7 @@ TABLE_SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema, so that ids always stay text."""
+    use_small_splits(spark)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

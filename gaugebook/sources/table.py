@@ -29,6 +29,7 @@ from gaugebook import schemas
 from gaugebook.filesystem import Folder, OwnFolder
 from gaugebook.functions.dates import month_label
 from gaugebook.operators.frames import input_bytes
+from gaugebook.session import use_small_splits
 
 _SCHEMA_FILE = "_schema.json"
 _MARKER = "_COMMITTED"
@@ -111,6 +112,7 @@ class Table:
     """A partitioned table in a folder; by default one of hourly observations."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = OBSERVATION_LAYOUT) -> None:
+        use_small_splits(spark)
         self.spark = spark
         self.folder = Folder(spark, path)
         self.layout = layout
