@@ -3,8 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gaugebook.sources import writes
 from gaugebook.sources.dataset import TABLE_SCHEMAS, read_table
 from gaugebook.sources.table import Table
+from gaugebook.streaming.observations import RANKED_LAYOUT, merge_reports
+from tests.builders import TEMPERATURE, archive, catalog, report, tuples
 
 ROWS = 200_000
 
@@ -35,3 +38,20 @@ def test_a_table_bounds_its_splits_unless_the_session_has_chosen(plain, tmp_path
         plain.conf.set("spark.sql.files.maxPartitionBytes", chosen)
     Table(plain, tmp_path)
     assert plain.conf.get("spark.sql.files.maxPartitionBytes") == expected
+
+
+def test_a_batch_is_joined_only_where_it_overlaps_the_table(spark, tmp_path, monkeypatch):
+    def merge(days, temperature):
+        reports = [report("A", f"2024-01-0{day}T00:00:00", temperature, seq=int(temperature)) for day in days]
+        merge_reports(archive(spark, reports), catalog(spark, "A"), table)
+
+    def counting(stored, changes, *rest):
+        joined.append((stored.count(), changes.count()))
+        return match(stored, changes, *rest)
+
+    table, joined, match = Table(spark, tmp_path, RANKED_LAYOUT), [], writes.match_changes
+    monkeypatch.setattr(writes, "match_changes", counting)
+    merge([1, 2, 3], "50")
+    merge([3, 4, 5], "51")
+    assert joined == [(0, 0), (1, 1)]
+    assert tuples(table.read(), TEMPERATURE) == [*[(50,)] * 2, *[(51,)] * 3]
