@@ -69,10 +69,15 @@ def append_unique(
     A key that is already stored fails the write or, for replays, is skipped. A key that is null or
     repeated among the rows always fails it. They are compared only with the stored rows that lie
     within their series' span. Meanwhile ``before_commit`` sees the written rows, and can fail the write too.
+
+    Skipping reads the rows several times, so materialize those that are costly to compute.
     """
     keys = list(table.layout.keys)
     if on_conflict == "skip":
-        rows = rows.join(table.ensure().read().select(*keys), keys, "left_anti")
+        stored = table.ensure().read().select(*keys)
+        contested, new = split_by_span(rows, stored, keys, table.layout.time)
+        held, _ = split_by_span(stored, rows, keys, table.layout.time)
+        rows = new.unionByName(contested.join(held.hint("merge"), keys, "left_anti"))
 
     def check(load: Load) -> None:
         if on_conflict == "skip":

@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gaugebook.jobs import repair
 from gaugebook.sources import writes
 from gaugebook.sources.dataset import TABLE_SCHEMAS, read_table
 from gaugebook.sources.table import Table
 from gaugebook.streaming.observations import RANKED_LAYOUT, merge_reports
-from tests.builders import TEMPERATURE, archive, catalog, report, tuples
+from tests.builders import TEMPERATURE, archive, catalog, observation, report, store, tuples
 
 ROWS = 200_000
 
@@ -55,3 +56,12 @@ def test_a_batch_is_joined_only_where_it_overlaps_the_table(spark, tmp_path, mon
     merge([3, 4, 5], "51")
     assert joined == [(0, 0), (1, 1)]
     assert tuples(table.read(), TEMPERATURE) == [*[(50,)] * 2, *[(51,)] * 3]
+
+
+def test_a_replay_counts_its_rows_without_cleaning_the_archive_again(spark, tmp_path):
+    archive(spark, [report("A", f"2024-01-0{day}T00:00:00") for day in range(1, 6)]).write.parquet(f"{tmp_path}/raw")
+    raw, table = spark.read.parquet(f"{tmp_path}/raw"), Table(spark, tmp_path / "table")
+    table.append(store(spark, [observation("A", "2024-01-02"), observation("A", "2024-01-04")]))
+    counts = repair.replay_archive(raw, catalog(spark, "A"), table)
+    assert tuples(counts) == [("A", "NAME A", 2, 3, 2, 5)]
+    assert not set(raw.inputFiles()) & set(counts.inputFiles())
