@@ -7,7 +7,8 @@ from gaugebook.operators.cleaning import best_reports, clean_observations, usabl
 from gaugebook.operators.dedupe import REPORT_KEY, top_per_key
 from gaugebook.operators.frames import union_batches
 from gaugebook.operators.joins import join_lookup
-from gaugebook.operators.ranges import covered_days
+from gaugebook.operators.merge import split_by_span
+from gaugebook.operators.ranges import covered_days, within_requests
 from gaugebook.operators.stations import attach_station_name, station_names
 from gaugebook.sources.table import Table
 from gaugebook.sources.writes import append_unique, upsert
@@ -23,20 +24,25 @@ def append_requested(
     Keys are checked before anything is written. Returns one row per non-empty batch.
     """
     keys = list(table.layout.keys)
-    reports = usable_reports(archive).withColumn("day", F.to_date("date"))
-    requested = best_reports(join_lookup(reports, covered_days(requests), ["station", "day"]))
-    stored_keys = table.ensure().read().select(*keys, F.lit(True).alias("is_stored"))
-    offered = materialize(
-        attach_station_name(requested, stations).join(stored_keys, keys, "left"), "offered"
-    )
-    verdicts = (
-        offered.groupBy("station")
+    requested = best_reports(within_requests(usable_reports(archive), requests))
+    offered = materialize(attach_station_name(requested, stations), "offered")
+    stored = table.ensure().read().select(*keys)
+    contested, _ = split_by_span(offered.select(*keys), stored, keys, table.layout.time)
+    rivals, _ = split_by_span(stored, offered, keys, table.layout.time)
+    clashes = contested.join(rivals.hint("merge"), keys, "left_semi")
+    verdicts = materialize(
+        offered.groupBy("station", F.to_date("date").alias("day"))
+        .agg(F.count("*").alias("winners"))
+        .join(covered_days(requests).hint("merge"), ["station", "day"])
+        .groupBy("station")
         .agg(
-            F.sum("requests").alias("batch_rows"),
-            F.count_if(F.col("requests") > 1).alias("repeated_keys"),
-            F.count("is_stored").alias("stored_keys"),
+            F.sum(F.col("winners") * F.col("requests")).alias("batch_rows"),
+            F.sum(F.when(F.col("requests") > 1, F.col("winners")).otherwise(0)).alias("repeated_keys"),
         )
-        .withColumn("appended", F.col("repeated_keys") + F.col("stored_keys") == 0)
+        .join(clashes.groupBy("station").agg(F.count("*").alias("stored_keys")), "station", "left")
+        .fillna({"stored_keys": 0})
+        .withColumn("appended", F.col("repeated_keys") + F.col("stored_keys") == 0),
+        "verdicts",
     )
     accepted = verdicts.where("appended").select("station")
     table.append(join_lookup(offered, accepted, ["station"], "left_semi"))

@@ -47,13 +47,11 @@ def covered_days(requests: DataFrame) -> DataFrame:
     return day_spine(distinct_pieces).groupBy("station", "day").agg(F.sum("count").alias("requests"))
 
 
-def slice_observations(
-    raw: DataFrame, requests: DataFrame, measures: Iterable[str] = MEASURES
-) -> DataFrame:
-    """The raw rows that some request covers, once each, with ``date`` parsed and these measures.
+def within_requests(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows whose ``station`` and parsed ``date`` some request covers, once each.
 
-    The requests of a station and month are folded into one bit per day. Every raw row therefore
-    meets at most one lookup row, however many requests overlap.
+    The requests of a station and month are folded into one bit per day. Every row therefore meets
+    at most one lookup row, however many requests overlap.
     """
     day_bits = F.expr("shiftleft(2L, day(end_date)) - shiftleft(1L, day(start_date))")
     wanted = (
@@ -61,9 +59,16 @@ def slice_observations(
         .groupBy("station", month_start("start_date").alias("_month"))
         .agg(F.bit_or(day_bits).alias("_days"))
     )
-    dated = parse_times(raw.select("seq", "station", "date", "report_type", "source", *measures))
     return (
-        join_lookup(dated.withColumn("_month", month_start("date")), wanted, ["station", "_month"])
+        join_lookup(rows.withColumn("_month", month_start("date")), wanted, ["station", "_month"])
         .where(F.getbit("_days", F.dayofmonth("date")) == 1)
-        .select(*dated.columns)
+        .select(*rows.columns)
     )
+
+
+def slice_observations(
+    raw: DataFrame, requests: DataFrame, measures: Iterable[str] = MEASURES
+) -> DataFrame:
+    """The raw rows that some request covers, once each, with ``date`` parsed and these measures."""
+    dated = parse_times(raw.select("seq", "station", "date", "report_type", "source", *measures))
+    return within_requests(dated, requests)

@@ -1,14 +1,17 @@
 """What one task holds and what a job moves must not outgrow the input. All rows are made up."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from gaugebook.jobs import repair
+from gaugebook.operators import joins
 from gaugebook.sources import writes
 from gaugebook.sources.dataset import TABLE_SCHEMAS, read_table
 from gaugebook.sources.table import Table
 from gaugebook.streaming.observations import RANKED_LAYOUT, merge_reports
-from tests.builders import TEMPERATURE, archive, catalog, observation, report, store, tuples
+from tests.builders import TEMPERATURE, archive, catalog, frame, observation, report, store, tuples
 
 ROWS = 200_000
 
@@ -65,3 +68,13 @@ def test_a_replay_counts_its_rows_without_cleaning_the_archive_again(spark, tmp_
     counts = repair.replay_archive(raw, catalog(spark, "A"), table)
     assert tuples(counts) == [("A", "NAME A", 2, 3, 2, 5)]
     assert not set(raw.inputFiles()) & set(counts.inputFiles())
+
+
+def test_requests_for_more_days_than_can_be_broadcast_do_not_shuffle_the_archive(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2_000)
+    monkeypatch.setattr(joins, "salted_join", lambda *_: pytest.fail("the lookup was too large"))
+    ranges = [("A", date(2023, 1, 1), date(2023, 12, 31)), ("A", date(2023, 5, 2), date(2023, 5, 2))]
+    requests = frame(spark, TABLE_SCHEMAS["range_requests"], ranges)
+    raw, table = archive(spark, [report("A", f"2023-05-0{day}T00:00:00") for day in (1, 2, 3)]), Table(spark, tmp_path)
+    table.append(store(spark, [observation("A", "2023-05-01")]))
+    assert tuples(repair.append_requested(raw, requests, catalog(spark, "A"), table)) == [("A", 4, 1, 1, False, 1)]
