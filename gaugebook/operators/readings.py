@@ -70,11 +70,16 @@ def cooling_degrees(temperature: Column) -> Column:
     return F.greatest(temperature - BALANCE_TEMPERATURE, F.lit(0.0))
 
 
+def is_estimated() -> Column:
+    """Whether a published row is flagged as an estimate."""
+    return F.col("flag").eqNullSafe("E")
+
+
 def latest_revision() -> list[Column]:
     """Aggregates that give the ``kwh`` of an interval's last published row, and if ``estimated``."""
     return [
         F.max_by("kwh", "seq").alias("kwh"),
-        F.max_by(F.col("flag").eqNullSafe("E"), "seq").alias("estimated"),
+        F.max_by(is_estimated(), "seq").alias("estimated"),
     ]
 
 

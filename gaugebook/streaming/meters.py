@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugebook.functions.arrays import last_of_each
 from gaugebook.functions.dates import month_start
 from gaugebook.functions.times import add_hours
-from gaugebook.operators.readings import latest_revision
+from gaugebook.operators.frames import compute_once
+from gaugebook.operators.readings import is_estimated
 from gaugebook.schemas import BIGINT, DATE, DOUBLE, TEXT, TIME, schema_of
 from gaugebook.sources.csv_files import parse_csv, with_fields
 from gaugebook.sources.file_tree import FileTree
@@ -45,29 +47,30 @@ def settled_months(intervals: DataFrame, delay_hours: int = 72) -> DataFrame:
     are dropped. The stream must be in arrival order.
 
     Calendar months are no fixed-width windows. Instead each row opens a session from its arrival to
-    its month's deadline. All revisions of a reading merge into one session, a row that comes too late
-    opens none, and the sessions of a month end, and leave the state, together.
+    its month's deadline. All rows of a meter and month merge into one session, which is one entry of
+    the state. A row that comes too late opens none, and the sessions of a month end, and leave the
+    state, together. Only then is the last revision of each reading chosen.
     """
     deadline = add_hours(F.add_months(month_start("ts"), 1).cast("timestamp_ntz"), delay_hours)
     time_left = F.make_interval(secs=(deadline - F.col("received_at")).cast("long"))
     timed = intervals.withColumn("arrival", event_time(F.col("received_at"))).withWatermark(
         "arrival", "0 seconds"
     )
-    readings = (
-        timed.groupBy("ts", "meter_id", F.session_window("arrival", time_left))
-        .agg(*latest_revision())
-        .where(F.col("kwh").isNotNull())
-    )
+    revision = F.struct("ts", "seq", "kwh", is_estimated().alias("estimated"))
+    months = timed.groupBy(
+        "meter_id", month_start("ts").alias("month_start"), F.session_window("arrival", time_left)
+    ).agg(F.sort_array(F.collect_list(revision)).alias("revisions"))
+    current = F.filter(last_of_each(F.col("revisions"), "ts"), lambda row: row["kwh"].isNotNull())
     return (
-        readings.groupBy(
-            "meter_id", month_start("ts").alias("month_start"), F.window("session_window", "1 hour")
-        )
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_if("estimated").alias("estimated_readings"),
-            F.sum("kwh").alias("kwh_sum"),
+        compute_once(months, "current", current)
+        .where(F.size("current") > 0)
+        .select(
+            "meter_id",
+            "month_start",
+            F.size("current").cast("long").alias("readings"),
+            F.size(F.filter("current", lambda row: row["estimated"])).cast("long").alias("estimated_readings"),
+            F.aggregate("current", F.lit(0.0), lambda total, row: total + row["kwh"]).alias("kwh_sum"),
         )
-        .select(*SETTLED_MONTH_SCHEMA.names)
     )
 
 

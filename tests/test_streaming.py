@@ -83,6 +83,15 @@ def test_a_month_settles_even_on_a_row_that_is_itself_too_late(spark, feed, tmp_
     assert emitted() == [("M", date(2023, 3, 1), 1, 0, -2.0)]
 
 
+def test_a_meters_open_month_is_one_entry_of_state(spark, feed, tmp_path):
+    target = str(tmp_path / "settled")
+    deliver = partial(feed, partial(meters.stream_settled_months, target=target), METER_INTERVALS)
+    assert deliver(*(reading("M", f"2023-03-{day:02d}", flag="E") for day in range(1, 31))) == 1
+    revised, withdrawn = reading("M", "2023-03-01", 3.0, received_at=at("2023-03-31")), reading("N", "2023-03-31", None)
+    assert deliver(revised, withdrawn, reading("M", "2023-04-04")) == 1
+    assert tuples(spark.read.parquet(target)) == [("M", date(2023, 3, 1), 30, 29, 32.0)]
+
+
 def test_an_outage_opens_while_silent_and_closes_on_resuming(spark, feed, tmp_path):
     table = Table(spark, tmp_path / "silences", outages.SILENCE_LAYOUT)
     deliver = partial(feed, partial(outages.stream_outages, table=table), RAW_OBSERVATIONS)
