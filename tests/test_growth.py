@@ -78,3 +78,7 @@ def test_requests_for_more_days_than_can_be_broadcast_do_not_shuffle_the_archive
     raw, table = archive(spark, [report("A", f"2023-05-0{day}T00:00:00") for day in (1, 2, 3)]), Table(spark, tmp_path)
     table.append(store(spark, [observation("A", "2023-05-01")]))
     assert tuples(repair.append_requested(raw, requests, catalog(spark, "A"), table)) == [("A", 4, 1, 1, False, 1)]
+
+
+def test_raw_reports_are_read_in_bounded_pieces(plain, tmp_path):
+    assert largest_task(plain, tmp_path, "raw_observations", TEMPERATURE) <= ROWS / 4
