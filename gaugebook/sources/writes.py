@@ -22,6 +22,7 @@ _log = logging.getLogger(__name__)
 _SMALLEST_FILE_BYTES = 2**20
 _LARGEST_FILE_BYTES = 128 * 2**20
 SMALL_FILE_BYTES = 32 * 2**20
+_ROWS_PER_SORT = 1_000_000
 
 
 class KeyClashError(ValueError):
@@ -147,16 +148,20 @@ def upsert(changes: DataFrame, table: Table, remember: Sequence[str] = ()) -> Da
     )
 
 
-def _key_ranges(rows: DataFrame, partitions: int) -> int:
-    """Enough ranges to keep files within their size, and more for idle cores if still worth a file."""
+def _key_ranges(rows: DataFrame, count: int, partitions: int) -> int:
+    """Enough ranges to keep files within their size, and more while that still leaves fewer files.
+
+    A task sorts a whole range, so those further ones keep it to a bounded number of rows, or use idle cores.
+    """
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     spare_files = len(rows.inputFiles()) - partitions
-    return max(size // _LARGEST_FILE_BYTES + 1, min(cores, size // _SMALLEST_FILE_BYTES, spare_files // 2))
+    wanted = max(count // _ROWS_PER_SORT + 1, min(cores, size // _SMALLEST_FILE_BYTES))
+    return max(size // _LARGEST_FILE_BYTES + 1, min(wanted, spare_files // 2))
 
 
-def _same_count(before: DataFrame) -> Check:
+def _same_count(expected: int) -> Check:
     def check(load: Load) -> None:
-        expected, found = before.count(), load.rows.count()
+        found = load.rows.count()
         if found != expected:
             raise RowCountError(f"compaction wrote {found} of {expected} rows")
 
@@ -166,7 +171,8 @@ def _same_count(before: DataFrame) -> Check:
 def _compact_files(table: Table, files: Sequence[str]) -> None:
     if files:
         before, partitions = table.read_files(files), {file.split("/")[1] for file in files}
-        table.replace_files(files, before, _same_count(before), _key_ranges(before, len(partitions)))
+        count = before.count()
+        table.replace_files(files, before, _same_count(count), _key_ranges(before, count, len(partitions)))
 
 
 def _small_files(table: Table, partitions: Collection[str], small_bytes: int) -> list[dict[str, int]]:

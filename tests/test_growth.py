@@ -82,3 +82,13 @@ def test_requests_for_more_days_than_can_be_broadcast_do_not_shuffle_the_archive
 
 def test_raw_reports_are_read_in_bounded_pieces(plain, tmp_path):
     assert largest_task(plain, tmp_path, "raw_observations", TEMPERATURE) <= ROWS / 4
+
+
+def test_compaction_sizes_its_sorts_by_rows_however_well_they_compress(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(writes, "_ROWS_PER_SORT", 100, raising=False)
+    table = Table(spark, tmp_path)
+    for station in "ABCDEF":
+        table.append(store(spark, [observation(station, f"2024-01-{day:02d}") for day in range(1, 31)]))
+    writes.compact_table(table)
+    sizes = [table.read_files([file]).count() for file in table.files(["2024-01"])]
+    assert len(sizes) == 2 and sum(sizes) == 180 and max(sizes) <= 100
