@@ -9,9 +9,10 @@ from gaugebook.jobs import repair
 from gaugebook.operators import joins
 from gaugebook.sources import writes
 from gaugebook.sources.dataset import TABLE_SCHEMAS, read_table
-from gaugebook.sources.table import Table
+from gaugebook.sources.table import READING_LAYOUT, Table
 from gaugebook.streaming.observations import RANKED_LAYOUT, merge_reports
-from tests.builders import TEMPERATURE, archive, catalog, frame, observation, report, store, tuples
+from tests.builders import TEMPERATURE, archive, catalog, frame, observation, reading, report, store, tuples
+from tests.plans import physical_plan
 
 ROWS = 200_000
 
@@ -92,3 +93,15 @@ def test_compaction_sizes_its_sorts_by_rows_however_well_they_compress(spark, tm
     writes.compact_table(table)
     sizes = [table.read_files([file]).count() for file in table.files(["2024-01"])]
     assert len(sizes) == 2 and sum(sizes) == 180 and max(sizes) <= 100
+
+
+def test_the_outcomes_of_a_merge_need_no_second_join(spark, tmp_path):
+    def readings(*kwh):
+        rows = [reading("M", f"2024-01-0{day}", value) for day, value in enumerate(kwh, 1)]
+        return frame(spark, READING_LAYOUT.schema, rows)
+
+    table = Table(spark, tmp_path, READING_LAYOUT)
+    table.append(readings(1.0, 2.0))
+    outcomes = writes.merge_changes(readings(1.0, None, 3.0), table, remember=["kwh"])
+    assert tuples(outcomes, "outcome", "old_kwh") == [("inserted", None), ("unchanged", 1.0), ("updated", 2.0)]
+    assert not any("Join" in line and ", ts#" in line for line in physical_plan(outcomes).splitlines())
