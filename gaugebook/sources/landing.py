@@ -32,7 +32,8 @@ LANDING_LAYOUT = Layout(
     partition_name="obs_month",
     partition_label=observation_month,
     file_format="csv",
-    options=VERBATIM_CSV,
+    # Files whose values may span lines are read whole anyway, so gzip costs no parallelism.
+    options={**VERBATIM_CSV, "compression": "gzip"},
 )
 
 

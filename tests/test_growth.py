@@ -1,5 +1,6 @@
 """What one task holds and what a job moves must not outgrow the input. All rows are made up."""
 
+import gzip
 from datetime import date
 
 import pytest
@@ -9,6 +10,7 @@ from gaugebook.jobs import repair
 from gaugebook.operators import joins
 from gaugebook.sources import writes
 from gaugebook.sources.dataset import TABLE_SCHEMAS, read_table
+from gaugebook.sources.landing import LANDING_LAYOUT
 from gaugebook.sources.table import READING_LAYOUT, Table
 from gaugebook.streaming.observations import RANKED_LAYOUT, merge_reports
 from tests.builders import TEMPERATURE, archive, catalog, frame, observation, reading, report, store, tuples
@@ -105,3 +107,11 @@ def test_the_outcomes_of_a_merge_need_no_second_join(spark, tmp_path):
     outcomes = writes.merge_changes(readings(1.0, None, 3.0), table, remember=["kwh"])
     assert tuples(outcomes, "outcome", "old_kwh") == [("inserted", None), ("unchanged", 1.0), ("updated", 2.0)]
     assert not any("Join" in line and ", ts#" in line for line in physical_plan(outcomes).splitlines())
+
+
+def test_landed_months_are_compressed_csv_with_headers(spark, tmp_path):
+    Table(spark, tmp_path, LANDING_LAYOUT).replace(archive(spark, [report("A", "2023-12-01T00:00:00")] * 500))
+    (file,) = tmp_path.glob("load-*/obs_month=2023-12/part-*")
+    text = gzip.decompress(file.read_bytes()).decode()
+    assert text.startswith("seq,station,date,") and len(text.splitlines()) == 501
+    assert file.stat().st_size < len(text) / 4
