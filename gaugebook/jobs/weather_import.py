@@ -28,7 +28,7 @@ from gaugebook.sources.observation_files import read_observations
 from gaugebook.sources.service import fetch_page
 from gaugebook.sources.table import STATION_LAYOUT, Load, Table
 from gaugebook.sources.writes import append_unique, merge_small_loads
-from gaugebook.workspace import in_background, materialize, materialize_with, run_together
+from gaugebook.workspace import in_background, materialize, run_together
 
 
 @dataclass(frozen=True)
@@ -190,17 +190,15 @@ def replay_imports(
 
     Returns one row per run and station that gained rows, with the ``start_date`` of its range.
     """
-    dated = {"day": F.to_date("date"), "arrival": F.to_date("received_at")}
-    reports = materialize(usable_reports(archive).withColumns(dated), "reports")
-    days = materialize(reports.groupBy("station", "day").agg(F.min("arrival").alias("arrival")), "days")
+    raw, arrival = lowercase_columns(archive), F.to_date("received_at")
+    by_day = usable_reports(raw).groupBy("station", F.to_date("date").alias("day"))
+    days = materialize(by_day.agg(F.min(arrival).alias("arrival")), "days")
     summaries = []
     for run_date in sorted(run_dates):
-        has_arrived = F.col("arrival") <= F.lit(run_date)
         plan = plan_requests(stations, table.ensure().read(), run_date)
-        finished, first_day = materialize_with(
-            _finished_ranges(days.where(has_arrived), plan), "finished", F.min("first_day")
-        )
-        seen = reports.where(has_arrived & (F.col("day") >= F.lit(first_day or run_date)))
+        finished = materialize(_finished_ranges(days.where(F.col("arrival") <= F.lit(run_date)), plan), "finished")
+        gaining = finished.withColumn("start_date", F.col("first_day"))
+        seen = usable_reports(raw.where(may_be_requested(gaining, run_date) & (arrival <= F.lit(run_date))))
         load = table.append(_observations(seen, finished, DAILY_RULES))
         summaries.append(
             load_summary(load.rows)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugebook.jobs import repair
+from gaugebook.jobs.weather_import import replay_imports
 from gaugebook.operators import joins
 from gaugebook.sources import writes
 from gaugebook.sources.dataset import TABLE_SCHEMAS, read_table
@@ -14,7 +15,7 @@ from gaugebook.sources.landing import LANDING_LAYOUT
 from gaugebook.sources.table import READING_LAYOUT, Table
 from gaugebook.streaming.observations import RANKED_LAYOUT, merge_reports
 from tests.builders import TEMPERATURE, archive, catalog, frame, observation, reading, report, store, tuples
-from tests.plans import physical_plan
+from tests.plans import physical_plan, scans_of
 
 ROWS = 200_000
 
@@ -115,3 +116,11 @@ def test_landed_months_are_compressed_csv_with_headers(spark, tmp_path):
     text = gzip.decompress(file.read_bytes()).decode()
     assert text.startswith("seq,station,date,") and len(text.splitlines()) == 501
     assert file.stat().st_size < len(text) / 4
+
+
+def test_replayed_imports_read_measures_only_for_the_days_that_they_load(spark, tmp_path, monkeypatch):
+    archive(spark, [report("A", f"2024-01-0{day}T00:00:00") for day in (1, 2, 3)]).write.parquet(f"{tmp_path}/raw")
+    raw, table, scans = spark.read.parquet(f"{tmp_path}/raw"), Table(spark, tmp_path / "table"), scans_of(monkeypatch)
+    assert tuples(replay_imports(raw, catalog(spark, "A"), table, [date(2024, 1, 10)]), "rows_added") == [(2,)]
+    (wide,) = [scan for scan in scans if TEMPERATURE in scan]
+    assert "GreaterThanOrEqual(date,2024-01-01)" in wide
