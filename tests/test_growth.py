@@ -124,3 +124,7 @@ def test_replayed_imports_read_measures_only_for_the_days_that_they_load(spark,
     assert tuples(replay_imports(raw, catalog(spark, "A"), table, [date(2024, 1, 10)]), "rows_added") == [(2,)]
     (wide,) = [scan for scan in scans if TEMPERATURE in scan]
     assert "GreaterThanOrEqual(date,2024-01-01)" in wide
+
+
+def test_meter_readings_are_read_in_bounded_pieces(plain, tmp_path):
+    assert largest_task(plain, tmp_path, "meter_intervals", "meter_id") <= ROWS / 4
