@@ -31,14 +31,13 @@ def replay_rows(
     work = Folder(archive.sparkSession, work_folder)
     waiting, inbox = work.child("waiting"), work.child("inbox").create()
     delivery = _delivery_number(archive, "seq", deliveries)
-    numbered = use_all_cores(archive, "seq").withColumn("delivery", delivery)
-    # A delivery may come from only a few tasks; small row groups let every core read it.
-    numbered.write.option("parquet.block.size", 2 * 2**20).partitionBy("delivery").parquet(waiting.path)
-
     stream = read_inbox(work.spark, inbox.path, archive.schema)
     for number in range(deliveries):
-        if waiting.holds(f"delivery={number}"):
-            waiting.move(f"delivery={number}", inbox, f"delivery-{number}")
+        # Filtering streams the rows through, where one partitioned write would sort them all.
+        rows, name = use_all_cores(archive.where(delivery == number), "seq"), f"delivery-{number}"
+        # A delivery may come from only a few tasks; small row groups let every core read it.
+        rows.write.option("parquet.block.size", 2 * 2**20).parquet(waiting.child(name).path)
+        waiting.move(name, inbox, name)
         start(stream, Schedule(f"{work.path}/progress")).awaitTermination()
 
 

@@ -4,6 +4,7 @@ import gzip
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gaugebook.jobs import repair
@@ -14,6 +15,7 @@ from gaugebook.sources.dataset import TABLE_SCHEMAS, read_table
 from gaugebook.sources.landing import LANDING_LAYOUT
 from gaugebook.sources.table import READING_LAYOUT, Table
 from gaugebook.streaming.observations import RANKED_LAYOUT, merge_reports
+from gaugebook.streaming.replay import replay_rows
 from tests.builders import TEMPERATURE, archive, catalog, frame, observation, reading, report, store, tuples
 from tests.plans import physical_plan, scans_of
 
@@ -128,3 +130,13 @@ def test_replayed_imports_read_measures_only_for_the_days_that_they_load(spark,
 
 def test_meter_readings_are_read_in_bounded_pieces(plain, tmp_path):
     assert largest_task(plain, tmp_path, "meter_intervals", "meter_id") <= ROWS / 4
+
+
+def test_an_archive_is_delivered_in_order_without_being_sorted(spark, tmp_path, monkeypatch):
+    def start(stream, schedule):
+        return schedule.keep_current([], stream, lambda batch, _: batches.append(tuples(batch, "seq")))
+
+    batches = []
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("a partitioned write sorts"))
+    replay_rows(archive(spark, [report("A", None)] * 6), start, str(tmp_path))
+    assert batches == [[(0,), (1,)], [(2,), (3,)], [(4,), (5,)]]
