@@ -3,9 +3,7 @@
 import logging
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
-from functools import reduce
 from itertools import accumulate
-from operator import or_
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -14,6 +12,7 @@ from pyspark.sql import functions as F
 from gaugebook.operators.dedupe import top_per_key
 from gaugebook.operators.frames import estimated_bytes, union_batches
 from gaugebook.operators.merge import Replaces, if_different, match_changes, split_by_span
+from gaugebook.operators.uniqueness import is_whole, suspect_blocks
 from gaugebook.sources.table import Check, Load, Table, file_of_row
 from gaugebook.workspace import materialize_with, run_together
 
@@ -39,7 +38,9 @@ def require_unique(rows: DataFrame, keys: Sequence[str], inherited: DataFrame |
     ``inherited`` are the rows from before a write. A faulty key that they held just as often is not
     that write's doing, and is only logged.
     """
-    faulty = reduce(or_, (F.col(key).isNull() for key in keys), F.col("count") > 1)
+    if suspect_blocks(rows, keys).isEmpty():
+        return
+    faulty = ~is_whole(keys) | (F.col("count") > 1)
 
     def clashes(among: DataFrame) -> DataFrame:
         return among.groupBy(*keys).count().where(faulty)

@@ -23,3 +23,19 @@ def scans_of(monkeypatch) -> list[str]:
 
     monkeypatch.setattr(DataFrameWriter, "__init__", record)
     return scans
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a DataFrame, and count the rows that all its shuffles wrote."""
+
+    def within(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return within(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return within(node.plan())
+        written, below = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(within(below.apply(n)) for n in range(below.size()))
+
+    rows.collect()
+    return within(rows._jdf.queryExecution().executedPlan())
