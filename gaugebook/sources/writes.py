@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from gaugebook.operators.dedupe import top_per_key
 from gaugebook.operators.frames import estimated_bytes, union_batches
 from gaugebook.operators.merge import Replaces, if_different, match_changes, split_by_span
-from gaugebook.operators.uniqueness import is_whole, suspect_blocks
+from gaugebook.operators.uniqueness import faulty_keys, suspect_blocks
 from gaugebook.sources.table import Check, Load, Table, file_of_row
-from gaugebook.workspace import materialize_with, run_together
+from gaugebook.workspace import materialize, materialize_with, run_together
 
 _log = logging.getLogger(__name__)
 
@@ -38,15 +38,14 @@ def require_unique(rows: DataFrame, keys: Sequence[str], inherited: DataFrame |
     ``inherited`` are the rows from before a write. A faulty key that they held just as often is not
     that write's doing, and is only logged.
     """
-    if suspect_blocks(rows, keys).isEmpty():
+    suspects = suspect_blocks(rows, keys)
+    if suspects.isEmpty():
         return
-    faulty = ~is_whole(keys) | (F.col("count") > 1)
-
-    def clashes(among: DataFrame) -> DataFrame:
-        return among.groupBy(*keys).count().where(faulty)
-
-    clash = clashes(rows).first()
-    new_clash = clashes(rows).subtract(clashes(inherited)).first() if clash and inherited is not None else clash
+    suspects = materialize(suspects, "suspect-keys")
+    clashes = materialize(faulty_keys(rows, keys, suspects), "faulty-keys")
+    new_clash = clash = clashes.first()
+    if clash and inherited is not None:
+        new_clash = clashes.subtract(faulty_keys(inherited, keys, suspects)).first()
     if new_clash:
         raise KeyClashError(f"null or repeated key: {new_clash.asDict()}")
     if clash:

@@ -4,9 +4,10 @@ from datetime import timedelta
 
 import pytest
 
-from gaugebook.operators.uniqueness import suspect_blocks
+from gaugebook.operators.uniqueness import faulty_keys, suspect_blocks
 from gaugebook.sources.writes import KeyClashError, require_unique
-from tests.builders import at, frame
+from gaugebook.workspace import materialize
+from tests.builders import at, frame, tuples
 from tests.plans import shuffled_rows
 
 KEYS = ["station", "date"]
@@ -31,3 +32,18 @@ def test_one_faulty_key_among_many_is_found(spark, row):
 
 def test_times_within_one_second_are_different_keys(spark):
     require_unique(series(spark, ("A", at("2023-03-01T00:53:00.5"))), KEYS)
+
+
+def test_one_repeated_key_does_not_send_the_whole_table_through_a_shuffle(spark):
+    rows = series(spark, HOURLY[100])
+    faulty = faulty_keys(rows, KEYS, materialize(suspect_blocks(rows, KEYS), "suspects"))
+    assert 0 < shuffled_rows(faulty) <= 65
+    assert tuples(faulty) == [(*HOURLY[100], 2)]
+
+
+def test_an_inherited_fault_does_not_hide_a_new_one_beside_it(spark):
+    faults = [HOURLY[100], ("A", None)]
+    before = series(spark, *faults)
+    require_unique(series(spark, *faults, ("C", at("2024-01-01"))), KEYS, inherited=before)
+    with pytest.raises(KeyClashError):
+        require_unique(series(spark, *faults, HOURLY[101]), KEYS, inherited=before)
