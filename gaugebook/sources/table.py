@@ -251,9 +251,11 @@ class Table:
             return typed.repartitionByRange(key_ranges, *order).sortWithinPartitions(*order), 0
         # Rebalancing packs small partitions into one task and splits very large ones over many.
         # A few slices per partition also share out a busy month that stays below that size.
+        # A series keeps to one slice, so the many months that hold only a few series get few files.
+        series = [key for key in layout.keys if key != layout.time] or layout.keys
         slices = min(size // _INPUT_BYTES_PER_SLICE + 1, _MAX_SLICES)
         balanced = (
-            typed.withColumn("_slice", F.pmod(F.xxhash64(*layout.keys), slices))
+            typed.withColumn("_slice", F.pmod(F.xxhash64(*series), slices))
             .hint("rebalance", layout.partition_name, "_slice")
             .drop("_slice")
         )

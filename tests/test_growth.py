@@ -140,3 +140,13 @@ def test_an_archive_is_delivered_in_order_without_being_sorted(spark, tmp_path,
     monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("a partitioned write sorts"))
     replay_rows(archive(spark, [report("A", None)] * 6), start, str(tmp_path))
     assert batches == [[(0,), (1,)], [(2,), (3,)], [(4,), (5,)]]
+
+
+def test_a_large_write_does_not_scatter_a_quiet_month_over_many_files(plain, tmp_path, monkeypatch):
+    monkeypatch.setattr("gaugebook.sources.table.input_bytes", lambda _: 2**30)
+    plain.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = store(plain, [observation("A", f"2001-0{month}-{day:02d}") for month in (1, 2) for day in range(1, 29)])
+    table = Table(plain, tmp_path)
+    table.append(rows)
+    assert len(table.read().inputFiles()) == 2
+    assert tuples(table.read()) == tuples(rows)
