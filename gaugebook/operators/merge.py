@@ -52,8 +52,15 @@ def match_changes(
     Both are null for a new key. A change comes once for each stored row with its key. Only the
     columns that the changes have are compared.
     """
-    values, old = F.struct(*(name for name in changes.columns if name not in keys)), F.col("_old")
+    compared = [name for name in changes.columns if name not in keys]
+    # Unlike a struct, separate columns stay out of the shuffle if ``replaces`` does not look at them.
+    old_names = {name: f"_old_{number}" for number, name in enumerate(compared)}
+    renamed = (F.col(name).alias(old_name) for name, old_name in old_names.items())
     # Series compress so well that their size on disk is no guide to the cost of a broadcast.
-    rivals = stored.select(*keys, values.alias("_old"), *of_stored).hint("merge")
-    paired = changes.join(rivals, list(keys), "left")
-    return paired.withColumn("is_replaced", F.when(old.isNotNull(), replaces(old, values))).drop("_old")
+    rivals = stored.select(*keys, F.lit(True).alias("_is_stored"), *renamed, *of_stored).hint("merge")
+    old = F.struct(*(F.col(old_name).alias(name) for name, old_name in old_names.items()))
+    return (
+        changes.join(rivals, list(keys), "left")
+        .withColumn("is_replaced", F.when(F.col("_is_stored"), replaces(old, F.struct(*compared))))
+        .drop("_is_stored", *old_names.values())
+    )

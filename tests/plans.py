@@ -1,5 +1,7 @@
 """Looking at how Spark would run a DataFrame."""
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameWriter
 
 
@@ -39,3 +41,9 @@ def shuffled_rows(rows: DataFrame) -> int:
 
     rows.collect()
     return within(rows._jdf.queryExecution().executedPlan())
+
+
+def shuffled_columns(rows: DataFrame) -> list[list[str]]:
+    """The names of the columns that each shuffle carries."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", physical_plan(rows, "formatted"))
+    return [re.findall(r"(\w+)#", columns) for columns in inputs]

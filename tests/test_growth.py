@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gaugebook.jobs import repair
 from gaugebook.jobs.weather_import import replay_imports
 from gaugebook.operators import joins
+from gaugebook.operators.merge import if_outranking, match_changes
 from gaugebook.sources import writes
 from gaugebook.sources.dataset import TABLE_SCHEMAS, read_table
 from gaugebook.sources.landing import LANDING_LAYOUT
@@ -17,7 +18,7 @@ from gaugebook.sources.table import READING_LAYOUT, Table
 from gaugebook.streaming.observations import RANKED_LAYOUT, merge_reports
 from gaugebook.streaming.replay import replay_rows
 from tests.builders import TEMPERATURE, archive, catalog, frame, observation, reading, report, store, tuples
-from tests.plans import physical_plan, scans_of
+from tests.plans import physical_plan, pushed_filters, scans_of, shuffled_columns
 
 ROWS = 200_000
 
@@ -150,3 +151,17 @@ def test_a_large_write_does_not_scatter_a_quiet_month_over_many_files(plain, tmp
     table.append(rows)
     assert len(table.read().inputFiles()) == 2
     assert tuples(table.read()) == tuples(rows)
+
+
+def test_ranking_a_report_neither_reads_nor_shuffles_stored_measures(spark, tmp_path):
+    def ranked(*seqs):
+        rows = [observation("A", f"2024-01-0{day}", source=None, seq=seq) for day, seq in enumerate(seqs, 1)]
+        return frame(spark, RANKED_LAYOUT.schema, rows)
+
+    table = Table(spark, tmp_path, RANKED_LAYOUT)
+    table.append(ranked(5, 5))
+    matches = match_changes(table.read(), ranked(4, 6, 7), RANKED_LAYOUT.keys, if_outranking("source", "seq"))
+    (scan,) = pushed_filters(matches)
+    assert TEMPERATURE not in scan
+    assert sum(TEMPERATURE in columns for columns in shuffled_columns(matches)) == 1
+    assert tuples(matches, "seq", "is_replaced") == [(4, False), (6, True), (7, None)]
