@@ -12,8 +12,8 @@ from pyspark.sql.types import DataType
 from gaugebook.defaults import REPORT_TYPES
 from gaugebook.functions.times import parse_timestamp, round_to_hour
 from gaugebook.operators.dedupe import dedupe_numeric_priority, dedupe_text_priority
-from gaugebook.operators.frames import arrange_columns, compute_once, lowercase_columns
-from gaugebook.operators.measures import cast_measures, scrub_dirty_columns
+from gaugebook.operators.frames import arrange_columns, compute_once, lowercase_columns, spare_name
+from gaugebook.operators.measures import cast_measures, pack_measures, scrub_dirty_columns, unpack_measures
 from gaugebook.operators.stations import attach_station_name
 from gaugebook.schemas import MEASURES, SERVICE_MEASURES, observation_schema
 
@@ -94,13 +94,19 @@ def usable_reports(raw: DataFrame, rules: CleaningRules = DAILY_RULES) -> DataFr
 
 
 def best_reports(reports: DataFrame, rules: CleaningRules = DAILY_RULES) -> DataFrame:
-    """The winning report of each station and time, with typed measures. Only winners are parsed."""
+    """The winning report of each station and time, with typed measures. Only winners are parsed.
+
+    The measures pass through the sorts and the shuffle of the choice packed into one text.
+    """
+    measures, carriers = rules.measure_columns, [spare_name(reports, stem) for stem in ("packed", "unpacked")]
+    narrow = reports.withColumns(dict(zip(carriers, pack_measures(measures)))).drop(*measures)
     if rules.priority == "numeric":
-        winners = dedupe_numeric_priority(reports, on_error="error" if rules.strict else "drop")
+        winners = dedupe_numeric_priority(narrow, on_error="error" if rules.strict else "drop")
     else:
-        winners = dedupe_text_priority(reports)
-    on_error = "error" if rules.strict else "null"
-    return cast_measures(winners, rules.measure_columns, missing=rules.missing, on_error=on_error)
+        winners = dedupe_text_priority(narrow)
+    on_error, cells = "error" if rules.strict else "null", unpack_measures(*map(F.col, carriers))
+    typed = cast_measures(winners, measures, missing=rules.missing, on_error=on_error, cells=cells)
+    return typed.select(*(f"`{name}`" for name in reports.columns))
 
 
 def clean_observations(

@@ -15,6 +15,8 @@ from gaugebook.functions.measures import is_dirty, is_filled, parse_measure, scr
 from gaugebook.operators.joins import join_lookup
 from gaugebook.schemas import MEASURES
 
+_SEPARATOR = ","
+
 
 def cast_measures(
     rows: DataFrame,
@@ -22,10 +24,12 @@ def cast_measures(
     *,
     missing: float | None = 0,
     on_error: Literal["null", "error"] = "null",
+    cells: Column | None = None,
 ) -> DataFrame:
     """Replace the text of each measure by a number of its type, truncating integers toward zero.
 
-    Missing cells become ``missing``. Malformed cells become null, or fail the query.
+    Missing cells become ``missing``. Malformed cells become null, or fail the query. The texts are
+    those of the measures' columns, or else of the array ``cells``.
     """
 
     def parse(text: Column) -> Column:
@@ -35,7 +39,7 @@ def cast_measures(
         complaint = F.concat(F.lit("malformed measure: "), text)
         return F.when(parse_measure(text).isNull(), F.raise_error(complaint)).otherwise(value)
 
-    parsed = rows.withColumn("_values", F.transform(F.array(*measures), parse))
+    parsed = rows.withColumn("_values", F.transform(F.array(*measures) if cells is None else cells, parse))
     typed = {
         name: F.expr(f"CAST(_values[{index}] AS {kind.simpleString()})")
         for index, (name, kind) in enumerate(measures.items())
@@ -43,6 +47,22 @@ def cast_measures(
     return parsed.withColumns(typed).drop("_values")
 
 
+def pack_measures(measures: Collection[str]) -> tuple[Column, Column]:
+    """A row's measure texts as one text, which takes a third of their room in a sort or shuffle.
+
+    Null cells become empty, which is missing too. Where a cell holds the separator itself, that text
+    is null and the second column has the cells as an array.
+    """
+    cells, is_ambiguous = F.array(*measures), F.concat_ws("", *measures).contains(_SEPARATOR)
+    joined = F.concat_ws(_SEPARATOR, *(F.coalesce(name, F.lit("")) for name in measures))
+    return F.when(~is_ambiguous, joined), F.when(is_ambiguous, cells)
+
+
+def unpack_measures(packed: Column, unpacked: Column) -> Column:
+    """The array of cells for the two columns of :func:`pack_measures`."""
+    return F.coalesce(F.split(packed, _SEPARATOR), unpacked)
+
+
 def measure_name(index: Column, measures: Collection[str] = MEASURES) -> Column:
     """The name of the measure at a zero-based position."""
     return F.get(F.lit(list(measures)), index)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gaugebook.jobs import repair
 from gaugebook.jobs.weather_import import replay_imports
 from gaugebook.operators import joins
+from gaugebook.operators.cleaning import CleaningRules, clean_observations
 from gaugebook.operators.merge import if_outranking, match_changes
 from gaugebook.sources import writes
 from gaugebook.sources.dataset import TABLE_SCHEMAS, read_table
@@ -165,3 +166,14 @@ def test_ranking_a_report_neither_reads_nor_shuffles_stored_measures(spark, tmp_
     assert TEMPERATURE not in scan
     assert sum(TEMPERATURE in columns for columns in shuffled_columns(matches)) == 1
     assert tuples(matches, "seq", "is_replaced") == [(4, False), (6, True), (7, None)]
+
+
+def test_reports_are_chosen_with_their_measures_packed_and_none_is_shifted(spark):
+    texts = ["-5", "1,2", None, "", ",", "1.2.3", "-3s"]
+    reports = [
+        report("A", f"2024-01-0{day}T00:00:00", text, file_id=day, hourlywindspeed=str(day))
+        for day, text in enumerate(texts, 1)
+    ]
+    clean = clean_observations(archive(spark, reports), catalog(spark, "A"), CleaningRules(keep_sign=False))
+    assert max(map(len, shuffled_columns(clean))) <= 7
+    assert tuples(clean, "hourlywindspeed", TEMPERATURE) == list(enumerate([-5, 12, 0, 0, 0, None, 3], 1))
