@@ -14,7 +14,7 @@ from gaugebook.operators.frames import spare_name
 _HOURS_PER_BLOCK = 64
 
 
-def _is_whole(keys: Sequence[str]) -> Column:
+def is_whole(keys: Sequence[str]) -> Column:
     """Whether no part of the key is null."""
     return reduce(and_, (F.col(key).isNotNull() for key in keys))
 
@@ -38,7 +38,7 @@ def suspect_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     bit, so it is sound if it has as many bits as rows. A key without a time is a block of its own.
     """
     parts, bit = _block_and_bit(rows, keys)
-    bits = F.bit_count(F.bit_or(F.when(_is_whole(keys), bit).otherwise(0)))
+    bits = F.bit_count(F.bit_or(F.when(is_whole(keys), bit).otherwise(0)))
     suspects = rows.groupBy(*parts).agg((F.count("*") > bits).alias("suspect")).where("suspect").drop("suspect")
     return suspects.select(F.struct("*").alias("block"))
 
@@ -48,4 +48,4 @@ def faulty_keys(rows: DataFrame, keys: Sequence[str], blocks: DataFrame) -> Data
     parts, _ = _block_and_bit(rows, keys)
     block = spare_name(rows, "block")
     suspects = rows.withColumn(block, F.struct(*parts)).join(blocks.toDF(block), block, "left_semi")
-    return suspects.groupBy(*keys).count().where(~_is_whole(keys) | (F.col("count") > 1))
+    return suspects.groupBy(*keys).count().where(~is_whole(keys) | (F.col("count") > 1))

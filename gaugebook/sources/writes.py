@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gaugebook.operators.dedupe import top_per_key
 from gaugebook.operators.frames import estimated_bytes, union_batches
 from gaugebook.operators.merge import Replaces, if_different, match_changes, split_by_span
-from gaugebook.operators.uniqueness import faulty_keys, suspect_blocks
+from gaugebook.operators.uniqueness import faulty_keys, is_whole, suspect_blocks
 from gaugebook.sources.table import Check, Load, Table, file_of_row
 from gaugebook.workspace import materialize, materialize_with, run_together
 
@@ -137,11 +137,21 @@ def merge_changes(
 
 
 def upsert(changes: DataFrame, table: Table, remember: Sequence[str] = ()) -> DataFrame:
-    """:func:`merge_changes`, returning the whole table afterwards. Unmatched rows are ``kept``."""
+    """:func:`merge_changes`, returning the whole table afterwards. Unmatched rows are ``kept``.
+
+    A row outside the span that its series had before can only be ``inserted``, and one outside the
+    span of its series' changes only ``kept``. Neither is looked up.
+    """
+    keys, time, before = list(table.layout.keys), table.layout.time, table.ensure().read()
     outcomes = merge_changes(changes, table, remember=remember)
     merged, is_kept = table.read(), F.col("outcome").isNull()
+    within, beyond = split_by_span(merged, before, keys, time)
+    outcomes, _ = split_by_span(outcomes, before, keys, time)
+    contested, untouched = split_by_span(within, outcomes, keys, time)
+    # A null key lies in no span either, but a merge never adds one.
+    inserted = beyond.withColumn("outcome", F.when(is_whole(keys), "inserted"))
     old_values = (F.when(is_kept, F.col(name)).otherwise(F.col(f"old_{name}")) for name in remember)
-    return merged.join(outcomes, list(table.layout.keys), "left").select(
+    return union_batches(contested.join(outcomes.hint("merge"), keys, "left"), untouched, inserted).select(
         *merged.columns,
         *(value.alias(f"old_{name}") for name, value in zip(remember, old_values)),
         F.coalesce("outcome", F.lit("kept")).alias("outcome"),

@@ -19,7 +19,7 @@ from gaugebook.sources.table import READING_LAYOUT, Table
 from gaugebook.streaming.observations import RANKED_LAYOUT, merge_reports
 from gaugebook.streaming.replay import replay_rows
 from tests.builders import TEMPERATURE, archive, catalog, frame, observation, reading, report, store, tuples
-from tests.plans import physical_plan, pushed_filters, scans_of, shuffled_columns
+from tests.plans import physical_plan, pushed_filters, scans_of, shuffled_columns, shuffled_rows
 
 ROWS = 200_000
 
@@ -177,3 +177,16 @@ def test_reports_are_chosen_with_their_measures_packed_and_none_is_shifted(spark
     clean = clean_observations(archive(spark, reports), catalog(spark, "A"), CleaningRules(keep_sign=False))
     assert max(map(len, shuffled_columns(clean))) <= 7
     assert tuples(clean, "hourlywindspeed", TEMPERATURE) == list(enumerate([-5, 12, 0, 0, 0, None, 3], 1))
+
+
+def test_an_upsert_looks_up_outcomes_only_within_the_earlier_span(spark, tmp_path):
+    def readings(days, kwh, *more):
+        rows = [reading("M", f"2024-01-{day:02d}", kwh) for day in days]
+        return frame(spark, READING_LAYOUT.schema, [*rows, *more])
+
+    table = Table(spark, tmp_path, READING_LAYOUT)
+    table.append(readings([1, 3], 1.0, reading(None, "2024-01-09", 1.0)))
+    merged = writes.upsert(readings(range(2, 32), 2.0), table, remember=["kwh"])
+    assert not any("BroadcastHashJoin" in line and ", ts#" in line for line in physical_plan(merged).splitlines())
+    assert shuffled_rows(merged) < 10
+    assert tuples(merged, "outcome", "old_kwh") == [*[("inserted", None)] * 29, *[("kept", 1.0)] * 2, ("updated", 1.0)]
