@@ -11,6 +11,16 @@ from gaugebook.operators.readings import INTERVALS_PER_HOUR, grid_readings
 from gaugebook.workspace import materialize
 
 _HISTORY_DAYS = 28
+_READINGS_PER_TASK = 500_000
+
+
+def _by_meter(intervals: DataFrame) -> DataFrame:
+    """Deal whole meters to as many tasks as their rows need, so that no later step has to shuffle.
+
+    Unlike a station, a meter cannot be much busier than the others: it has 96 intervals a day.
+    """
+    cores = intervals.sparkSession.sparkContext.defaultParallelism
+    return intervals.repartition(cores * (intervals.count() // (cores * _READINGS_PER_TASK) + 1), "meter_id")
 
 
 def _complete_hours(intervals: DataFrame) -> DataFrame:
@@ -40,6 +50,13 @@ def _with_history(hours: DataFrame) -> DataFrame:
     ).withColumn("usual_for_type", median.over(same_day_type.rangeBetween(-_HISTORY_DAYS, -1)))
 
 
+def _with_level(hours: DataFrame) -> DataFrame:
+    """Add ``level``: the median by which the hours of the day before exceeded their usual use."""
+    of_day = F.median(F.col("actual_kwh") - F.col("usual")).over(Window.partitionBy("meter_id", "day"))
+    day_before = Window.partitionBy("meter_id").orderBy(F.unix_date("day")).rangeBetween(-1, -1)
+    return hours.withColumn("level", of_day).withColumn("level", F.max("level").over(day_before))
+
+
 def forecast_day_ahead(intervals: DataFrame, first_forecast_day: date) -> DataFrame:
     """Forecast the complete hours from a day on, beside their actual use and yesterday's.
 
@@ -48,20 +65,13 @@ def forecast_day_ahead(intervals: DataFrame, first_forecast_day: date) -> DataFr
     meters and learned from the days before ``first_forecast_day``.
     """
     actual, usual = F.col("actual_kwh"), F.col("usual")
-    hours = materialize(_with_history(_complete_hours(intervals)), "hours")
-    levels = hours.groupBy("meter_id", F.date_add("day", 1).alias("day")).agg(
-        F.median(actual - usual).alias("level")
-    )
+    hours = materialize(_with_level(_with_history(_complete_hours(_by_meter(intervals)))), "hours")
     corrections = {
         "for_type": F.coalesce(F.col("usual_for_type") - usual, F.lit(0.0)),
         "for_yesterday": F.col("naive_kwh") - usual,
         "for_level": F.coalesce("level", F.lit(0.0)),
     }
-    rows = (
-        hours.where(F.col("naive_kwh").isNotNull())
-        .join(levels, ["meter_id", "day"], "left")
-        .withColumns({**corrections, "surprise": actual - usual})
-    )
+    rows = hours.where(F.col("naive_kwh").isNotNull()).withColumns({**corrections, "surprise": actual - usual})
 
     # Scaling each row by its own size keeps spikes and large meters from deciding the weights.
     fitted = [*corrections, "surprise"]

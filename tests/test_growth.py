@@ -1,7 +1,7 @@
 """What one task holds and what a job moves must not outgrow the input. All rows are made up."""
 
 import gzip
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.jobs import repair
 from gaugebook.jobs.weather_import import replay_imports
+from gaugebook.models import forecast
 from gaugebook.operators import joins
 from gaugebook.operators.cleaning import CleaningRules, clean_observations
 from gaugebook.operators.merge import if_outranking, match_changes
@@ -18,7 +19,7 @@ from gaugebook.sources.landing import LANDING_LAYOUT
 from gaugebook.sources.table import READING_LAYOUT, Table
 from gaugebook.streaming.observations import RANKED_LAYOUT, merge_reports
 from gaugebook.streaming.replay import replay_rows
-from tests.builders import TEMPERATURE, archive, catalog, frame, observation, reading, report, store, tuples
+from tests.builders import TEMPERATURE, archive, catalog, frame, observation, portal, reading, report, store, tuples
 from tests.plans import physical_plan, pushed_filters, scans_of, shuffled_columns, shuffled_rows
 
 ROWS = 200_000
@@ -190,3 +191,19 @@ def test_an_upsert_looks_up_outcomes_only_within_the_earlier_span(spark, tmp_pat
     assert not any("BroadcastHashJoin" in line and ", ts#" in line for line in physical_plan(merged).splitlines())
     assert shuffled_rows(merged) < 10
     assert tuples(merged, "outcome", "old_kwh") == [*[("inserted", None)] * 29, *[("kept", 1.0)] * 2, ("updated", 1.0)]
+
+
+def test_a_forecast_takes_more_tasks_for_more_readings_and_shuffles_once(spark, monkeypatch):
+    def recording(hours, label):
+        seen.append((len(shuffled_columns(hours)), hours.rdd.getNumPartitions()))
+        return materialize(hours, label)
+
+    seen, materialize = [], forecast.materialize
+    monkeypatch.setattr(forecast, "materialize", recording)
+    monkeypatch.setattr(forecast, "_READINGS_PER_TASK", 96, raising=False)
+    times = [datetime(2023, 12, 30) + timedelta(minutes=15 * n) for n in range(3 * 96)]
+    readings = [reading(meter, time) for meter in "ABCDEF" for time in times]
+    forecasts = forecast.forecast_day_ahead(portal(spark, readings), date(2024, 1, 1))
+    ((shuffles, tasks),) = seen
+    assert shuffles == 1 and tasks >= len(readings) / 96 and not shuffled_columns(forecasts)
+    assert tuples(forecasts, "actual_kwh", "predicted_kwh") == [(4.0, 4.0)] * 6 * 24
